@@ -16,6 +16,7 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 SLOTS_PER_HOUR = HOUR // SLOT
 SLOTS_PER_DAY = DAY // SLOT
+HOURS_PER_DAY = DAY // HOUR
 
 _ORIGIN = datetime.min
 

@@ -18,6 +18,7 @@ from loadcast.sources.history_files import (
     read_lines,
     rejected_lines,
 )
+from loadcast.sources.lookups import lookup_tables
 from loadcast.sources.store import Store
 
 
@@ -48,8 +49,14 @@ def bootstrap_history(store: Store, histories: Mapping[Series, DataFrame], now:
 
 def install(store: Store, lines: DataFrame, now: datetime) -> None:
     """Create the service's tables, load both histories, move them to `now` and list the regions to forecast."""
-    empty_tables = (store.features, store.models, store.forecasts, store.run_log)
-    run_together(store.spark, partial(load_histories, store, lines), *[table.create for table in empty_tables])
+    regions, steps = lookup_tables(store.spark)
+    run_together(
+        store.spark,
+        partial(load_histories, store, lines),
+        partial(store.region_lookup.create, regions.coalesce(1)),
+        partial(store.step_lookup.create, steps.coalesce(1)),
+        *[table.create for table in (store.features, store.models, store.forecasts, store.run_log)],
+    )
     histories = {series: table.read() for series, table in store.history.items()}
     run_together(
         store.spark,

@@ -38,14 +38,16 @@ def logged_step(
 
     def log(outcomes: DataFrame) -> DataFrame:
         entries = outcomes.select(
-            F.lit(step).alias("step"),
+            F.lit(step).cast("long").alias("step"),
             "region",
             time_literal(window.score_start).alias("utc_ts"),
             time_literal(utc_now()).alias("run_ts"),
             F.when(F.col("error_message").isNull(), SUCCESS).otherwise(FAILURE).alias("success_flag"),
             F.coalesce(F.substring("error_message", 1, MAX_MESSAGE_LENGTH), F.lit("")).alias("error_message"),
         )
-        return store.run_log.upsert(entries).where(F.col("success_flag") == SUCCESS).select("region")
+        # A shuffle of its own lets Spark gather these few rows into few files.
+        logged = store.run_log.upsert(entries.repartition(*store.run_log.key))
+        return logged.where(F.col("success_flag") == SUCCESS).select("region")
 
     try:
         yield log

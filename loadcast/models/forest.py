@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_BINS = 48
+_BINS = 32
 _MAX_DEPTH = 16
 
 # A gain below this share of the squared load is floating-point noise.
@@ -21,9 +21,9 @@ _NEGLIGIBLE_GAIN = 1e-20
 class ForestSettings:
     """How a forest is grown. Equal settings and rows give an equal forest."""
 
-    trees: int = 12
+    trees: int = 10
     max_depth: int = 10
-    min_leaf_rows: int = 5
+    min_leaf_rows: int = 10
     predictor_share: float = 1 / 3
     seed: int = 42
 
@@ -52,7 +52,7 @@ class Forest:
         reached = np.ones((len(self.value), len(inputs)), dtype=np.intp)
         for node, offset, threshold in zip(reached, self.predictor.astype(np.intp) * len(inputs), self.threshold):
             for _ in range(levels):
-                node += node + (by_predictor[offset[node] + rows] > threshold[node])
+                node += node + (by_predictor.take(offset.take(node) + rows) > threshold.take(node))
         return reached
 
     def votes(self, inputs: np.ndarray, depth: int | None = None) -> np.ndarray:
@@ -120,34 +120,35 @@ def _grow_tree(bins: np.ndarray, load: np.ndarray, settings: ForestSettings, ran
     gain = np.zeros(predictor_count)
 
     flat_bins, row_start = bins.ravel(), np.arange(row_count) * predictor_count
-    centred = np.tile(load - load.mean(), tried_count)
-    min_gain = _NEGLIGIBLE_GAIN * np.square(load).sum()
+    centred, min_gain = load - load.mean(), _NEGLIGIBLE_GAIN * np.square(load).sum()
     value[1] = load.mean()
     place = np.zeros(row_count, dtype=np.intp)
+
+    def bin_in(predictor_by_node: np.ndarray) -> np.ndarray:
+        return flat_bins.take(row_start + predictor_by_node.take(place))
+
     for level in range(settings.max_depth):
         width = 2**level
         tried = random.random((predictor_count, width)).argsort(axis=0)[:tried_count]
-        choice, cut, removed = _best_splits(flat_bins[tried[:, place] + row_start], place, width, centred, settings)
-        split = np.flatnonzero(removed > min_gain)
-        predictor[width + split], last_left_bin[width + split] = tried[choice[split], split], cut[split]
-        gain += np.bincount(predictor[width + split], removed[split], predictor_count)
-
-        place += place + (flat_bins[row_start + predictor[width:][place]] > last_left_bin[width:][place])
+        first_cell = place * _BINS
+        offers = np.hstack([_error_removed(first_cell + bin_in(choice), centred, width, settings) for choice in tried])
+        split = np.flatnonzero(offers.max(axis=1) > min_gain)
+        best, cut = np.divmod(offers[split].argmax(axis=1), _BINS)
+        predictor[width + split], last_left_bin[width + split] = tried[best, split], cut
+        gain += np.bincount(tried[best, split], offers[split].max(axis=1), predictor_count)
+
+        place += place + (bin_in(predictor[width:]) > last_left_bin[width:].take(place))
         sizes = np.bincount(place, minlength=2 * width)
         value[2 * width : 4 * width] = np.bincount(place, load, 2 * width) / np.maximum(sizes, 1)
     return predictor, last_left_bin, value, gain
 
 
-def _best_splits(bins: np.ndarray, place: np.ndarray, width: int, load: np.ndarray, settings: ForestSettings) -> tuple:
-    """For each node of a level: which tried predictor to split, after which bin, and the squared error it removes."""
-    shape = (width, len(bins), _BINS)
-    cell = (place * (shape[1] * _BINS) + np.arange(shape[1])[:, None] * _BINS + bins).ravel()
-    left_rows = np.bincount(cell, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2, dtype=float)
-    left_sum = np.bincount(cell, load, np.prod(shape)).reshape(shape).cumsum(axis=2)
-    rows, total = np.maximum(left_rows[:, :1, -1:], 1), left_sum[:, :1, -1:]
+def _error_removed(cell: np.ndarray, load: np.ndarray, width: int, settings: ForestSettings) -> np.ndarray:
+    """By node and bin, the squared error that a cut after the bin removes. `cell` is each row's node and bin."""
+    left_rows = np.bincount(cell, minlength=width * _BINS).reshape(width, _BINS).cumsum(axis=1)
+    left_sum = np.bincount(cell, load, width * _BINS).reshape(width, _BINS).cumsum(axis=1)
+    rows = np.maximum(left_rows[:, -1:], 1)
     right_rows = rows - left_rows
-
+    surplus = left_sum - left_rows * (left_sum[:, -1:] / rows)
     is_allowed = np.minimum(left_rows, right_rows) >= settings.min_leaf_rows
-    removed = np.square(left_sum - left_rows * (total / rows)) * rows / np.maximum(left_rows * right_rows, 1)
-    removed = (removed * is_allowed).reshape(width, -1)
-    return *np.divmod(removed.argmax(axis=1), _BINS), removed.max(axis=1)
+    return np.square(surplus) * (rows * is_allowed) / np.maximum(left_rows * right_rows, 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.models.forest import ForestSettings
 from loadcast.operators.alignment import CycleInputs, whole_region
-from loadcast.operators.features import feature_engineering, train_score_split
+from loadcast.operators.features import complete_rows, feature_engineering, train_score_split
 from loadcast.schemas import LAG_COLUMNS, PREDICTORS
 from loadcast.session import cached
 from loadcast.sources.folders import materialize
@@ -21,7 +21,7 @@ def pooled_forecast(inputs: CycleInputs, settings: ForestSettings = POOLED_SETTI
     Load and lags are divided by the region's mean absolute load, `scale_mw`, so that large and small regions teach
     the same model. The model's size does not grow with the number of regions.
     """
-    complete = train_score_split(feature_engineering(inputs), inputs.window).dropna(subset=PREDICTORS)
+    complete = train_score_split(complete_rows(feature_engineering(inputs)), inputs.window)
     scaled = (
         complete.withColumn("scale_mw", F.avg(F.abs("label_mw")).over(whole_region()))
         .where(F.col("scale_mw") > 0)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from loadcast.functions.timegrid import SLOTS_PER_DAY, time_literal
@@ -67,21 +68,22 @@ def score(rows: DataFrame, models: DataFrame, keep: Sequence[str], on: Sequence[
     model's rows get an `error_message` instead, and the other models are not affected.
     """
     carried = [*on, *keep]
-    schema = StructType(rows.select(*carried).schema.fields + optional(REAL, "load_pred") + optional(TEXT, "error_message"))
+    outcome = optional(REAL, "load_pred") + optional(TEXT, "error_message")
+    schema = StructType(rows.select(*carried).schema.fields + outcome).toNullable()
 
     def run(group: pa.Table, model: pa.Table) -> pa.Table:
         try:
-            predictions, message = pa.array(_predict(group, model)), None
+            predictions, message = _predict(group, model), None
         except Exception as error:
-            predictions, message = pa.nulls(len(group), pa.float64()), describe(error)
-        messages = pa.repeat(pa.scalar(message, pa.string()), len(group))
-        return group.select(carried).append_column("load_pred", predictions).append_column("error_message", messages)
+            predictions, message = pa.nulls(len(group)), describe(error)
+        columns = [*group.select(carried).columns, predictions, pa.repeat(message, len(group))]
+        return pa.table(columns, schema=to_arrow_schema(schema))
 
     groups = rows.select(*dict.fromkeys([*carried, *PREDICTORS])).groupBy(*on)
 
     # Fresh aliases keep the two sides apart when `rows` were derived from `models`.
     blobs = models.select(*[F.col(name).alias(name) for name in (*on, "model_blob")])
-    return groups.cogroup(blobs.groupBy(*on)).applyInArrow(run, schema.toNullable())
+    return groups.cogroup(blobs.groupBy(*on)).applyInArrow(run, schema)
 
 
 def describe(error: Exception) -> str:

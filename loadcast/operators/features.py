@@ -75,6 +75,11 @@ def train_score_split(features: DataFrame, window: ForecastWindow) -> DataFrame:
     )
 
 
+def complete_rows(features: DataFrame) -> DataFrame:
+    """The rows that have all predictors. Only the temperature and the lags can be missing."""
+    return features.where(" AND ".join(f"{name} IS NOT NULL" for name in ("temperature", *LAG_COLUMNS)))
+
+
 def select_predictors(features: DataFrame) -> DataFrame:
-    """Keep the rows that have all predictors, and add these as the array of doubles `predictors`."""
-    return features.dropna(subset=PREDICTORS).withColumn("predictors", F.array(*PREDICTORS))
+    """The complete rows, with their predictors as the array of doubles `predictors`."""
+    return complete_rows(features).withColumn("predictors", F.array(*PREDICTORS))

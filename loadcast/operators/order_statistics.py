@@ -10,6 +10,9 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.operators.skew import salted_join
+from loadcast.sources.folders import materialize
+
 # A band spans about 1.6 percent of its values' magnitude. The shift makes the logarithm of every double positive.
 _BANDS_PER_E_FOLD = 64
 _LOG_SHIFT = 746
@@ -32,8 +35,8 @@ def percent_positions(percents: Iterable[int]) -> Callable[[Column], Column]:
 def values_at(counts: DataFrame, keys: Sequence[str], positions: Callable[[Column], Column]) -> DataFrame:
     """Per group of `counts`, its `size` and the array `picked` of its values at the wanted positions.
 
-    `counts` has a `value` and its `frequency` per row. `positions` maps a group's size to an ascending array of
-    positions, counted from 1 at the lowest value.
+    `counts` comes from `count_values`. `positions` maps a group's size to an ascending array of
+    positions, counted from 1 at the lowest value. `at_or_below` counts the values that do not exceed each picked one.
     """
     banded = counts.select(*keys, "value", "frequency", _band(F.col("value")).alias("band"))
     by_band = Window.partitionBy(*keys).orderBy("band")
@@ -55,16 +58,25 @@ def values_at(counts: DataFrame, keys: Sequence[str], positions: Callable[[Colum
     return (
         banded.join(wanted_bands, [*keys, "band"])
         .withColumn("reached", F.col("below_band") + F.sum("frequency").over(by_value))
-        .select(*keys, "size", "value", F.explode(_covered(F.col("wanted"))))
+        .select(*keys, "size", "value", "reached", F.explode(_covered(F.col("wanted"))))
         .groupBy(*keys)
-        .agg(F.max("size").alias("size"), F.sort_array(F.collect_list("value")).alias("picked"))
+        .agg(
+            F.max("size").alias("size"),
+            F.sort_array(F.collect_list("value")).alias("picked"),
+            F.sort_array(F.collect_list("reached")).alias("at_or_below"),
+        )
     )
 
 
-def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per group of `counts`, its exact median as column `name`: the mean of the middle two for an even size."""
-    middle = values_at(counts, keys, lambda size: F.array(F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1))
-    return middle.select(*keys, ((F.col("picked")[0] + F.col("picked")[1]) / 2).alias(name))
+def with_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str, spread_by: str) -> DataFrame:
+    """Add each group's exact median of `value` as column `name`: the mean of the middle two for an even size."""
+
+    def middle(size: Column) -> Column:
+        return F.array(F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1)
+
+    picked = values_at(count_values(rows, keys, value), keys, middle)
+    medians = picked.select(*keys, ((F.col("picked")[0] + F.col("picked")[1]) / 2).alias(name))
+    return salted_join(rows, materialize(medians, "medians"), keys, spread_by)
 
 
 def _band(value: Column) -> Column:

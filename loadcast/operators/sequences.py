@@ -1,8 +1,9 @@
 """Order-dependent work on sequences of any length.
 
 A window over a whole key would put a busy key's rows into one task. These operators cut each key's rows into
-stretches of time and run the window per stretch. What a stretch must know about the others comes from one summary
-row per stretch, of which a key has no more than the calendar allows.
+stretches of time and run the window per stretch. What a stretch must know about the others comes either from copies
+of the rows just across its border, or from one summary row per stretch, of which a key has no more than the calendar
+allows.
 
 In all of them `order` starts with a time column and is unique within `keys`, and neither holds nulls.
 """
@@ -17,16 +18,49 @@ from loadcast.functions.timegrid import HOUR, period_number
 
 STRETCH = 6 * HOUR
 
+# How a column is totalled: by `F.sum`, `F.min` or `F.max`.
+Total = Callable[[Column | str], Column]
+
+
+def with_next_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
+    """Add the key's `next` row as a struct, or null if none follows within `reach`."""
+    length = max(STRETCH, 4 * reach)
+    own, earliest = period_number(time, length), period_number(F.col(time) - F.lit(reach), length)
+    following = F.lead(_row(rows, keys, [time])).over(Window.partitionBy("stretch", *keys).orderBy(time))
+    return (
+        rows.select("*", F.posexplode(F.sequence(own, earliest)).alias("copy_no", "stretch"))
+        .withColumn("next", following)
+        .where(F.col("copy_no") == 0)
+        .select(*rows.columns, F.when(F.col("next")[time] - F.col(time) <= F.lit(reach), F.col("next")).alias("next"))
+    )
+
+
+def asof_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
+    """Add as the struct `state` the key's latest row of `states` that is 0 to `reach` older than the row, or null."""
+    own, last_reached = period_number(time, STRETCH), period_number(F.col(time) + F.lit(reach), STRETCH)
+    offers = states.select(
+        *keys, time, _row(states, keys, [time]).alias("offer"), F.explode(F.sequence(own, last_reached)).alias("stretch")
+    )
+    in_order = Window.partitionBy("stretch", *keys).orderBy(time, F.col("offer").isNull())
+    is_fresh = F.col(time) - F.col("state")[time] <= F.lit(reach)
+    return (
+        rows.withColumn("stretch", own)
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumn("state", F.last("offer", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("offer").isNull())
+        .select(*rows.columns, F.when(is_fresh, F.col("state")).alias("state"))
+    )
+
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: timedelta = STRETCH
 ) -> DataFrame:
-    """Add each row's `position` in its key, counted from 1, and the `previous` and `next` row as structs."""
-    row = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
+    """Add each row's `position` in its key, counted from 1, and the `previous` and `next` row, however far away."""
+    row = _row(rows, keys, order)
     cut = rows.withColumn("stretch", period_number(order[0], stretch))
     across = Window.partitionBy(*keys).orderBy("stretch")
     surroundings = (
-        cut.groupBy(*keys, "stretch")
+        cut.groupBy("stretch", *keys)
         .agg(F.min(row).alias("head"), F.max(row).alias("tail"), F.count("*").alias("size"))
         .select(
             *keys,
@@ -36,8 +70,8 @@ def with_neighbours(
             (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
         )
     )
-    within = Window.partitionBy(*keys, "stretch").orderBy(*order)
-    return cut.join(surroundings, [*keys, "stretch"]).select(
+    within = Window.partitionBy("stretch", *keys).orderBy(*order)
+    return cut.join(surroundings, ["stretch", *keys]).select(
         *rows.columns,
         (F.col("rows_before") + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lag(row).over(within), "row_before").alias("previous"),
@@ -50,55 +84,62 @@ def find_runs(
 ) -> DataFrame:
     """One row per maximal run of two or more rows in which `continues(row, next_row)` holds throughout.
 
-    A run has its `run_no` within the key, its `row_count`, and as structs its `first` and `last` row and the row
-    `following` it.
+    A run has its `row_count`, and as structs its `first` and `last` row and the row `following` it.
     """
-    row = F.struct(*[name for name in rows.columns if name not in keys])
-    linked_back = F.coalesce(continues(F.col("previous"), row), F.lit(False))
-    linked_on = F.coalesce(continues(row, F.col("next")), F.lit(False))
-    ends = (
-        with_neighbours(rows, keys, order)
-        .where(linked_back != linked_on)
-        .select(*keys, *order, row.alias("row"), F.col("position").alias("row_no"), F.col("next").alias("following"))
+
+    def links(earlier: Column, later: Column) -> Column:
+        return F.coalesce(continues(earlier, later), F.lit(False))
+
+    def at_end(column: str) -> Column:
+        return F.when(F.col("links_on"), F.lead(column).over(within)).otherwise(F.col(column))
+
+    row, previous, following = _row(rows, keys, order), F.col("previous"), F.col("next")
+    within = Window.partitionBy("stretch", *keys).orderBy(*order)
+    pieces = (
+        rows.withColumn("stretch", period_number(order[0], STRETCH))
+        .withColumns(
+            {"previous": F.lag(row).over(within), "next": F.lead(row).over(within), "at": F.row_number().over(within)}
+        )
+        .withColumns({"row": row, "links_back": links(previous, row), "links_on": links(row, following)})
+        .where((F.col("links_back") != F.col("links_on")) | previous.isNull() | following.isNull())
+        .withColumns({"last": at_end("row"), "following": at_end("next"), "row_count": at_end("at") - F.col("at") + 1})
+        .where(~F.col("links_back"))
     )
-    # Each run leaves exactly its first and its last row, so odd positions open a run.
+
+    # Only a stretch's first and last piece can be part of a longer run. Just those meet in the key's null lane.
+    is_inner = previous.isNotNull() & F.col("following").isNotNull()
+    lane = Window.partitionBy(*keys, "lane").orderBy(*order)
+    carries_on = previous.isNull() & links(F.lag("last").over(lane), F.col("row"))
+    next_piece = F.lead("row").over(lane)
     return (
-        with_neighbours(ends, keys, order)
-        .where(F.col("position") % 2 == 1)
-        .select(
-            *keys,
-            F.ceil(F.col("position") / 2).alias("run_no"),
-            (F.col("next.row_no") - F.col("row_no") + 1).alias("row_count"),
-            F.col("row").alias("first"),
-            F.col("next.row").alias("last"),
-            F.col("next.following").alias("following"),
+        pieces.withColumn("lane", F.when(is_inner, F.col("stretch")))
+        .withColumns({"run_no": F.count_if(~carries_on).over(lane), "following": F.coalesce("following", next_piece)})
+        .groupBy(*keys, "lane", "run_no")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("row").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by("following", "last").alias("following"),
         )
+        .where(F.col("row_count") > 1)
+        .drop("lane", "run_no")
     )
 
 
-def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Callable[[str], Column]],
-    backwards: bool = False,
+def totals_from_here_on(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
 ) -> DataFrame:
-    """Replace each column named in `totals` by its running `F.sum`, `F.min` or `F.max`, the current row included."""
-    direction = F.desc if backwards else F.asc
+    """Replace each column of `totals` by its total over the row itself and all later rows of the key."""
     cut = rows.withColumn("stretch", period_number(order[0], STRETCH))
-    earlier = Window.partitionBy(*keys).orderBy(direction("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        cut.groupBy(*keys, "stretch")
+        cut.groupBy("stretch", *keys)
         .agg(*[total(name).alias(name) for name, total in totals.items()])
-        .select(*keys, "stretch", *[total(name).over(earlier).alias(name) for name, total in totals.items()])
-    )
-    # The carried row has no time of its own and goes first in its stretch.
-    nulls_first = F.desc_nulls_first if backwards else F.asc_nulls_first
-    so_far = (
-        Window.partitionBy(*keys, "stretch")
-        .orderBy(*map(nulls_first, order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .select(*keys, "stretch", *[total(name).over(later).alias(name) for name, total in totals.items()])
     )
+    # The carried row has no time of its own and is met first in its stretch.
+    backwards = Window.partitionBy("stretch", *keys).orderBy(*map(F.desc_nulls_first, order))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, 0)
     return (
         cut.unionByName(carried, allowMissingColumns=True)
         .select(*[totals[name](name).over(so_far).alias(name) if name in totals else name for name in rows.columns])
@@ -106,10 +147,6 @@ def accumulate(
     )
 
 
-def asof_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add to each row, as the struct `state`, its key's latest row of `states` at or before its `time`, or null."""
-    state = F.struct(time, *[name for name in states.columns if name not in (*keys, time)])
-    timeline = rows.withColumn("is_row", F.lit(True)).unionByName(
-        states.select(*keys, time, state.alias("state"), F.lit(False).alias("is_row")), allowMissingColumns=True
-    )
-    return accumulate(timeline, keys, [time, "is_row"], {"state": F.max}).where("is_row").drop("is_row")
+def _row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """All columns but the keys, as a struct that sorts like the rows."""
+    return F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadcast.jobs.cycle import build_features
 from loadcast.jobs.upkeep import refresh_corrected_features
-from loadcast.operators.alignment import CycleInputs, pair_on_hour
+from loadcast.operators.alignment import CycleInputs, align_on_grid, pair_on_hour
 from loadcast.operators.features import (
     feature_engineering,
     gap_free_series,
@@ -24,6 +24,11 @@ def hour_align_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_on_hour(*read_tables(spark, data_dir, "demand_real", "temperature_real"))
 
 
+def aligned_raw_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cycle's grid before any gap is filled: what was really known in each slot, horizon included."""
+    return without_faults(align_on_grid(current_inputs(spark, data_dir)))
+
+
 def imputed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free quarter-hourly load and temperature for every metered region, with the source of each value."""
     demand, temperature = read_tables(spark, data_dir, "demand_real", "temperature_real")

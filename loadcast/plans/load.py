@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.reports import load, patterns, shapes
+from loadcast.reports import load, patterns, rolling, shapes
 from loadcast.sources.tables import read_table, read_tables
 
 
@@ -28,7 +28,7 @@ def calendar_load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level, spread and extremes of the trailing 24 hours, at every quarter hour."""
-    return load.trailing_day(read_table(spark, data_dir, "demand_real"))
+    return rolling.trailing_day(read_table(spark, data_dir, "demand_real"))
 
 
 def steepest_load_ramps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Queries that load history, set up the live tables and merge writes into them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.jobs.ingest import copy_live_tables, merge_demand
+from loadcast.functions.timegrid import DAY
+from loadcast.jobs.ingest import backfill_from_profile, copy_live_tables, merge_demand
 from loadcast.jobs.install import bootstrap_history, install, load_histories
 from loadcast.operators.series import calendar_profile_join, perturb_values, stack_series
 from loadcast.operators.skew import salted_join
-from loadcast.plans.inputs import empty_store
+from loadcast.plans.inputs import current_window, empty_store
 from loadcast.schemas import DEMAND, TEMPERATURE, Series
 from loadcast.sources.history_files import validate_lines
 from loadcast.sources.store import Store
@@ -76,6 +77,15 @@ def perturb_readings_scenario(spark: SparkSession, data_dir: str, seed: int = 42
     return readings.withColumn("scenario_reading", perturb_values("reading", ["series", "region", "utc_ts"], seed))
 
 
+def backfill_live_tables(spark: SparkSession, data_dir: str, span: timedelta = 365 * DAY) -> DataFrame:
+    """The live tables carried on for `span` without a feed, with noisy readings of the archives' matching days."""
+    store, live = empty_store(spark), read_both_series(spark, data_dir, "real")
+    copy_live_tables(store, live)
+    first = current_window(live[DEMAND]).score_start
+    backfill_from_profile(store, read_both_series(spark, data_dir, "history"), first, first + span)
+    return _live_readings(store)
+
+
 def _load_history(spark: SparkSession, data_dir: str, series: Series) -> DataFrame:
     store = empty_store(spark)
     load_histories(store, read_table(spark, data_dir, "history_lines"), [series])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.plans.inputs import current_window
+from loadcast.plans.inputs import current_inputs, current_window
 from loadcast.reports import anomalies, coverage, feeds
 from loadcast.schemas import DEMAND
 from loadcast.sources.tables import read_both_series, read_table, read_tables
@@ -14,6 +14,16 @@ def region_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.roster(*tables)
 
 
+def cycle_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A check before the cycle: each region's window, the readings in it, and whether its weather is announced."""
+    return coverage.readiness(current_inputs(spark, data_dir))
+
+
+def imputation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's training year is filled rather than measured, and the means that fill it."""
+    return coverage.filled_shares(current_inputs(spark, data_dir))
+
+
 def temperature_hour_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours with several temperature rows, which make a region's feature step fail."""
     return coverage.crowded_hours(*read_tables(spark, data_dir, "temperature_real", "demand_real"))
@@ -68,3 +78,8 @@ def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each streamed load reading, with the period in which it was the known value."""
     return feeds.revisions(read_table(spark, data_dir, "demand_feed"))
+
+
+def temperature_announcement_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's first announced temperatures, which forecasts rely on, were from the final ones."""
+    return feeds.announcement_error(read_table(spark, data_dir, "temperature_feed"))

@@ -1,5 +1,2 @@
-WITH bounds AS ({{current_window}}),
-regions AS (SELECT DISTINCT region FROM demand_history),
-demand AS (SELECT * FROM demand_real),
-raw AS ({{raw_slots}})
+WITH raw AS ({{aligned_raw_slots}})
 {{feature_rows}}

@@ -4,26 +4,30 @@ from collections.abc import Mapping
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from loadcast.functions.numeric import array_sum
 from loadcast.functions.seasonality import is_weekend
-from loadcast.functions.timegrid import DAY, HOUR, SLOTS_PER_DAY, time_literal
-from loadcast.operators.order_statistics import count_values, medians, percent_positions, values_at
+from loadcast.functions.timegrid import DAY, HOUR, MICROSECOND, SLOTS_PER_DAY
+from loadcast.operators.order_statistics import count_values, percent_positions, values_at, with_median
 from loadcast.operators.per_region import Columns, per_region
 from loadcast.operators.sequences import find_runs
 from loadcast.operators.series import history_slice, measured_loads, slot_loads, stack_series
 from loadcast.operators.skew import salted_join
 from loadcast.schemas import LONG, REAL, Series, optional
+from loadcast.sources.folders import materialize
 from loadcast.window import ForecastWindow
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor, and the usual limit for an outlier.
 _SCORE_FACTOR = 0.6745
 OUTLIER_SCORE = 3.5
 
-_DRIFT_BINS = 10
+# A median over a window holds the group's distinct values in memory.
+MAX_WINDOW_ROWS = 250_000
+
+_DECILES = range(10, 100, 10)
 _MIN_SLOTS_PER_DAY = SLOTS_PER_DAY // 2
 _MIN_SEGMENT_DAYS = 3
 
@@ -49,20 +53,29 @@ def stuck_runs(demand: DataFrame, min_duration: timedelta = HOUR, max_pause: tim
     )
 
 
-def outliers(demand: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame:
-    """Readings far from the median of their region, hour and day type, measured in median absolute deviations."""
-    group = ["region", "hourofday", "weekend"]
-    loads = measured_loads(demand).withColumns({"hourofday": F.hour("utc_ts"), "weekend": is_weekend("utc_ts")})
-    counts = count_values(loads, group, "load_mw")
-    centred = salted_join(counts, medians(counts, group, "median_mw"), group, spread_by="value")
-    deviations = centred.withColumn("value", F.abs(F.col("value") - F.col("median_mw")))
-    usual = medians(deviations, [*group, "median_mw"], "mad_mw")
-    score = F.try_divide(_SCORE_FACTOR * (F.col("load_mw") - F.col("median_mw")), F.col("mad_mw"))
-    return (
-        salted_join(loads, usual, group, spread_by="utc_ts")
-        .select("region", "utc_ts", "load_mw", "median_mw", "mad_mw", score.alias("score"))
-        .where(F.abs("score") > limit)
+def outliers(demand: DataFrame, limit: float = OUTLIER_SCORE, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """Readings far from the median of their region, hour and day type, measured in median absolute deviations.
+
+    The groups are counted first. Those of up to `max_window_rows` get both medians from a window, in one shuffle.
+    Larger ones get the same exact medians without ever being in one task.
+    """
+    group = ["hour_type", "region"]
+    load, deviation = F.col("load_mw"), F.abs(F.col("load_mw") - F.col("median_mw"))
+    loads = measured_loads(demand).withColumn("hour_type", F.hour("utc_ts") * 2 + is_weekend("utc_ts").cast("int"))
+    large = materialize(loads.groupBy(*group).count().where(F.col("count") > max_window_rows), "large-groups")
+
+    whole_group = Window.partitionBy(*group)
+    measured = (
+        loads.join(large, group, "left_anti")
+        .withColumn("median_mw", F.median(load).over(whole_group))
+        .withColumn("mad_mw", F.median(deviation).over(whole_group))
     )
+    if not large.isEmpty():
+        centred = with_median(loads.join(large, group, "left_semi"), group, load, "median_mw", spread_by="utc_ts")
+        measured = measured.unionByName(with_median(centred, group, deviation, "mad_mw", spread_by="utc_ts"))
+
+    score = F.try_divide(_SCORE_FACTOR * (load - F.col("median_mw")), F.col("mad_mw")).alias("score")
+    return measured.select("region", "utc_ts", "load_mw", "median_mw", "mad_mw", score).where(F.abs("score") > limit)
 
 
 def input_drift(tables: Mapping[Series, DataFrame], window: ForecastWindow, recent: timedelta = 7 * DAY) -> DataFrame:
@@ -71,33 +84,23 @@ def input_drift(tables: Mapping[Series, DataFrame], window: ForecastWindow, rece
     The bins are the deciles of the earlier readings. Half a reading is added to each, so that none is empty.
     """
     group = ["series", "region"]
-    is_recent = F.col("utc_ts") > time_literal(window.end - recent)
-    counts = (
-        history_slice(stack_series(tables), window.start, window.end)
-        .where(F.col("reading").isNotNull())
-        .groupBy(*group, F.col("reading").alias("value"))
-        .agg(F.count_if(~is_recent).alias("frequency"), F.count_if(is_recent).alias("recent_frequency"))
-    )
-    deciles = percent_positions(range(100 // _DRIFT_BINS, 100, 100 // _DRIFT_BINS))
-    edges = values_at(counts, group, deciles)
-    binned = salted_join(counts, edges, group, spread_by="value").withColumn(
-        "bin", F.size(F.filter("picked", lambda edge: edge < F.col("value")))
+    readings = stack_series(tables).where(F.col("reading").isNotNull())
+    baseline = count_values(history_slice(readings, window.start, window.end - recent), group, "reading")
+    edges = values_at(baseline, group, percent_positions(_DECILES))
+    up_to_each_edge = [F.count_if(F.col("reading") <= F.col("picked")[edge]) for edge in range(len(_DECILES))]
+    counted = (
+        salted_join(history_slice(readings, window.end - recent + MICROSECOND, window.end), edges, group, "utc_ts")
+        .groupBy(*group, F.col("size").alias("baseline_count"), "at_or_below")
+        .agg(F.count("*").alias("recent_count"), F.array(*up_to_each_edge).alias("recent_at_or_below"))
     )
 
-    def shares(frequency: str) -> Column:
-        sizes = [F.sum(F.when(F.col("bin") == bin_no, F.col(frequency)).otherwise(0)) for bin_no in range(_DRIFT_BINS)]
-        return F.array(*[(size + 0.5) / (F.sum(frequency) + _DRIFT_BINS / 2) for size in sizes])
+    def shares(running: str, total: str) -> Column:
+        ends, starts = F.array_append(running, F.col(total)), F.array_prepend(running, F.lit(0).cast("long"))
+        return F.zip_with(ends, starts, lambda end, start: (end - start + 0.5) / (F.col(total) + F.size(ends) / 2))
 
-    terms = F.zip_with(shares("recent_frequency"), shares("frequency"), lambda new, old: (new - old) * F.log(new / old))
-    return (
-        binned.groupBy(*group)
-        .agg(
-            F.sum("frequency").alias("baseline_count"),
-            F.sum("recent_frequency").alias("recent_count"),
-            array_sum(terms).alias("psi"),
-        )
-        .where(F.col("recent_count") > 0)
-    )
+    recent_shares, baseline_shares = shares("recent_at_or_below", "recent_count"), shares("at_or_below", "baseline_count")
+    terms = F.zip_with(recent_shares, baseline_shares, lambda new, old: (new - old) * F.log(new / old))
+    return counted.select(*group, "baseline_count", "recent_count", array_sum(terms).alias("psi"))
 
 
 def level_segments(demand: DataFrame, min_shift: float = 0.15) -> DataFrame:

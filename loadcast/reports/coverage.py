@@ -8,16 +8,19 @@ from loadcast.functions.timegrid import (
     HOUR,
     MINUTE,
     SLOTS_PER_DAY,
+    SLOTS_PER_HOUR,
     elapsed,
     is_on_grid,
     month_start,
     period_number,
+    period_of,
     period_start,
     time_literal,
 )
-from loadcast.operators.alignment import hourly_temperature, with_hour
+from loadcast.operators.alignment import CycleInputs, hourly_temperature, with_hour
+from loadcast.operators.features import gap_free_series, without_faults
 from loadcast.operators.lookups import listed_regions
-from loadcast.operators.series import distinct_regions, latest_timestamp, measured_loads
+from loadcast.operators.series import distinct_regions, history_slice, latest_timestamp, measured_loads, slot_loads
 
 _SLOTS_PER_MASK = SLOTS_PER_DAY // 2
 
@@ -37,6 +40,43 @@ def roster(demand: DataFrame, temperature: DataFrame, forecast_regions: DataFram
     )
 
 
+def readiness(inputs: CycleInputs) -> DataFrame:
+    """Per region of a cycle: the window, the loads and temperature hours in it, and the horizon slots with weather."""
+    window = inputs.window
+    loads = slot_loads(history_slice(inputs.demand, window.start, window.end)).groupBy("region")
+    hours = hourly_temperature(history_slice(inputs.temperature, window.start, window.score_end)).groupBy("region")
+    first_slot = F.greatest(F.col("hour") * SLOTS_PER_HOUR, F.lit(period_of(window.score_start)))
+    slot_after = F.least((F.col("hour") + 1) * SLOTS_PER_HOUR, F.lit(period_of(window.score_end) + 1))
+    announced = F.when(F.col("temperature").isNotNull() & (first_slot < slot_after), slot_after - first_slot)
+    weather = hours.agg(
+        F.count("temperature").alias("temperature_hours"),
+        F.count_if(F.col("temperature_rows") > 1).alias("crowded_hours"),
+        F.sum(announced).alias("announced_slots"),
+    )
+    bounds = {"train_from": window.start, "start_ts": window.score_start, "score_until": window.score_end}
+    return (
+        inputs.regions.withColumns({name: time_literal(moment) for name, moment in bounds.items()})
+        .join(loads.agg(F.max("utc_ts").alias("last_load_ts"), F.count("*").alias("load_slots")), "region", "left")
+        .join(weather, "region", "left")
+        .fillna(0)
+    )
+
+
+def filled_shares(inputs: CycleInputs) -> DataFrame:
+    """Per region that can be aligned: its fill means, and its training slots by where their values came from."""
+    counts = [
+        F.count_if(F.col(f"{series}_source") == source).alias(f"{series}_{source}_slots")
+        for series in ("load", "temperature")
+        for source in ("observed", "previous_day", "mean")
+    ]
+    return (
+        without_faults(gap_free_series(inputs))
+        .where(~inputs.window.is_horizon())
+        .groupBy("region")
+        .agg(F.max("mean_load_mw").alias("mean_load_mw"), F.max("mean_temperature").alias("mean_temperature"), *counts)
+    )
+
+
 def crowded_hours(temperature: DataFrame, demand: DataFrame) -> DataFrame:
     """The hours with several temperature rows, which fail a region's feature step, and the load slots in them."""
     hours = (

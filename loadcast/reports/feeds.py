@@ -11,7 +11,7 @@ from loadcast.operators.order_statistics import count_values, percent_positions,
 from loadcast.operators.sequences import with_neighbours
 from loadcast.operators.series import stack_series
 from loadcast.operators.writes import valid_writes
-from loadcast.schemas import DEMAND, WRITE_ORDER, Series, required_names
+from loadcast.schemas import DEMAND, TEMPERATURE, WRITE_ORDER, Series, required_names
 
 _KEY = ["region", "utc_ts"]
 _NULL_RULES = {"region": "null_region", "utc_ts": "null_time", "flag": "null_flag"}
@@ -64,3 +64,23 @@ def lateness(feeds: Mapping[Series, DataFrame]) -> DataFrame:
     delays = values_at(count_values(writes, group, "delay"), group, percent_positions(percents.values()))
     named = [F.col("picked")[index].alias(name) for index, name in enumerate(percents)]
     return tallies.join(delays.select(*group, *named), group)
+
+
+def announcement_error(temperature_feed: DataFrame) -> DataFrame:
+    """Per region, the first known temperature of each reading minus its last, over all readings that have a value."""
+    write = F.struct(*WRITE_ORDER, "temperature")
+    error = F.col("error")
+    return (
+        valid_writes(temperature_feed, TEMPERATURE)
+        .where(F.col("temperature").isNotNull())
+        .groupBy(*_KEY)
+        .agg((F.min(write)["temperature"] - F.max(write)["temperature"]).alias("error"))
+        .groupBy("region")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(error != 0).alias("revised_readings"),
+            F.avg(error).alias("bias_degrees"),
+            F.avg(F.abs(error)).alias("mae_degrees"),
+            F.max(F.abs(error)).alias("max_error_degrees"),
+        )
+    )

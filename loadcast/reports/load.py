@@ -11,20 +11,18 @@ from loadcast.functions.timegrid import (
     HOUR,
     MICROSECOND,
     SLOT,
-    SLOTS_PER_DAY,
     SLOTS_PER_HOUR,
     month_start,
     period_number,
-    period_number_up,
     period_start,
 )
 from loadcast.operators.lookups import with_region_details
 from loadcast.operators.order_statistics import count_values, percent_positions, values_at
-from loadcast.operators.sequences import with_neighbours
+from loadcast.operators.sequences import with_next_within
 from loadcast.operators.series import measured_loads, slot_loads
 
-# The rank error of an estimated percentile is at most one over this.
-_SKETCH_ACCURACY = 1000
+# A KLL sketch of this size misplaces a percentile by about 0.15 percent of the rows at most.
+_SKETCH_SIZE = 2000
 
 
 def resample(demand: DataFrame) -> DataFrame:
@@ -45,12 +43,13 @@ def resample(demand: DataFrame) -> DataFrame:
 
 def daily_energy(demand: DataFrame) -> DataFrame:
     """Energy, coverage and peak per region and day. A load holds until the next, for 15 minutes or until midnight."""
-    readings = with_neighbours(measured_loads(demand).select("region", "utc_ts", "load_mw"), ["region"], ["utc_ts"])
+    loads = measured_loads(demand).select("region", "utc_ts", "load_mw")
     start, day_length = period_number("utc_ts", MICROSECOND), DAY // MICROSECOND
     until_next = period_number("next.utc_ts", MICROSECOND) - start
     held = F.least(until_next, F.lit(SLOT // MICROSECOND), day_length - start % day_length)
     days = (
-        readings.withColumn("held", held)
+        with_next_within(loads, ["region"], "utc_ts", SLOT)
+        .withColumn("held", held)
         .groupBy("region", F.to_date("utc_ts").alias("utc_date"))
         .agg(
             (F.sum("held") / (HOUR / MICROSECOND)).alias("covered_hours"),
@@ -115,49 +114,6 @@ def calendar_rollup(demand: DataFrame, region_lookup: DataFrame) -> DataFrame:
     )
 
 
-def trailing_day(demand: DataFrame) -> DataFrame:
-    """For every on-grid row, the count, mean, extremes and deviation of all loads in the 24 hours up to it.
-
-    Readings are first summarised under the quarter hour that they lead up to, so a frame has at most 96 rows.
-    """
-    slots = demand.groupBy("region", period_number_up("utc_ts").alias("slot")).agg(
-        F.max("utc_ts").alias("utc_ts"),
-        F.max_by("load_mw", "utc_ts").alias("load_mw"),
-        F.count("load_mw").alias("size"),
-        F.avg("load_mw").alias("mean"),
-        F.var_pop("load_mw").alias("variance"),
-        F.min("load_mw").alias("lowest"),
-        F.max("load_mw").alias("highest"),
-    )
-    in_order = Window.partitionBy("region").orderBy("slot")
-    last_day = in_order.rangeBetween(1 - SLOTS_PER_DAY, 0)
-
-    # Squares are taken around the region's mean, which keeps the digits of a small deviation on a large load.
-    centre = F.avg("mean").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    offset = F.col("mean") - F.col("centre")
-    frames = slots.withColumn("centre", centre).withColumns(
-        {
-            "reading_count": F.sum("size").over(last_day),
-            "offsets": F.sum(F.col("size") * offset).over(last_day),
-            "squares": F.sum(F.col("size") * (F.col("variance") + offset * offset)).over(last_day),
-            "min_mw": F.min("lowest").over(last_day),
-            "max_mw": F.max("highest").over(last_day),
-        }
-    )
-    count, offsets = F.col("reading_count"), F.col("offsets")
-    scatter = F.when(F.col("min_mw") < F.col("max_mw"), F.col("squares") - offsets * offsets / count)
-    return frames.where(F.col("utc_ts") == period_start("slot")).select(
-        "region",
-        "utc_ts",
-        "load_mw",
-        "reading_count",
-        (F.col("centre") + F.try_divide(offsets, count)).alias("mean_mw"),
-        "min_mw",
-        "max_mw",
-        F.when(count > 1, F.sqrt(F.greatest(scatter, F.lit(0.0)) / (count - 1))).alias("stddev_mw"),
-    )
-
-
 def steepest_ramps(demand: DataFrame, top: int = 10) -> DataFrame:
     """Each region's `top` largest rises and falls between two on-grid loads one hour apart."""
     same_minute = Window.partitionBy("region", F.col("slot") % SLOTS_PER_HOUR).orderBy("slot")
@@ -192,13 +148,19 @@ def duration_curve(demand: DataFrame) -> DataFrame:
 
 
 def monthly_percentiles(demand: DataFrame, percents: Sequence[int] = (5, 50, 95, 99)) -> DataFrame:
-    """Estimated load percentiles per region and month, and per month over all regions with a null `region`."""
-    estimates = F.percentile_approx("load_mw", [percent / 100 for percent in percents], _SKETCH_ACCURACY)
-    named = [F.col("estimates")[index].alias(f"p{percent:02d}_mw") for index, percent in enumerate(percents)]
+    """Estimated load percentiles per region and month, and per month over all regions with a null `region`.
+
+    Each reading enters one sketch of bounded size. The month's sketch is merged from those of its regions.
+    """
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent:02d}_mw")
+        for percent in percents
+    ]
     return (
         measured_loads(demand)
-        .withColumn("month_start", month_start("utc_ts"))
+        .groupBy(month_start("utc_ts").alias("month_start"), "region")
+        .agg(F.count("*").alias("size"), F.kll_sketch_agg_double("load_mw", _SKETCH_SIZE).alias("sketch"))
         .groupingSets([["region", "month_start"], ["month_start"]], "region", "month_start")
-        .agg(F.count("*").alias("reading_count"), estimates.alias("estimates"))
-        .select("region", "month_start", "reading_count", *named)
+        .agg(F.sum("size").alias("reading_count"), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .select("region", "month_start", "reading_count", *estimates)
     )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.parsing import format_whole_seconds
-from loadcast.functions.timegrid import SECOND, SLOT, elapsed, is_on_grid, period_number, period_number_up
+from loadcast.functions.timegrid import SECOND, SLOT, elapsed, is_on_grid, period_number, period_number_up, time_literal
 from loadcast.operators.alignment import time_spine
-from loadcast.operators.sequences import accumulate, find_runs
+from loadcast.operators.sequences import find_runs, totals_from_here_on, with_neighbours
 from loadcast.operators.series import time_range
 from loadcast.schemas import FEATURE_STEP, STEPS, SUCCESS
 from loadcast.session import spread
@@ -75,17 +75,19 @@ def incidents(run_log: DataFrame) -> DataFrame:
     def both_failed(entry: Column, following: Column) -> Column:
         return (entry["success_flag"] != SUCCESS) & (following["success_flag"] != SUCCESS)
 
+    group = ["region", "step"]
     decided = run_log.where(F.col("success_flag").isNotNull())
-    return find_runs(decided, ["region", "step"], ["run_ts", "utc_ts"], both_failed).select(
-        "region",
-        "step",
-        F.col("run_no").cast("int").alias("streak_no"),
+    streaks = find_runs(decided, group, ["run_ts", "utc_ts"], both_failed).select(
+        *group,
+        "first.utc_ts",
         F.col("first.run_ts").alias("first_run_ts"),
         F.col("last.run_ts").alias("last_run_ts"),
         F.col("row_count").alias("failures"),
         F.col("first.error_message").alias("first_message"),
         F.col("following.run_ts").alias("recovered_ts"),
     )
+    numbered = with_neighbours(streaks, group, ["first_run_ts", "utc_ts"])
+    return numbered.select(*group, F.col("position").cast("int").alias("streak_no"), *streaks.columns[3:])
 
 
 def cycle_models(run_log: DataFrame, archive: DataFrame) -> DataFrame:
@@ -113,51 +115,51 @@ def stale_cycles(run_log: DataFrame, demand_feed: DataFrame) -> DataFrame:
     each size that holds its slot, and a cycle's year is tiled with the fewest such blocks. A running total backwards
     in time per block then tells each cycle what arrived there after it was built.
     """
-    tick = F.col("start_ts") - F.lit(SLOT)
     cycles = (
         run_log.where((F.col("step") == FEATURE_STEP) & (F.col("success_flag") == SUCCESS))
         .groupBy("region", F.col("utc_ts").alias("start_ts"))
         .agg(F.max("run_ts").alias("at"))
-        .withColumns({"first": period_number_up(tick - F.expr("INTERVAL 1 YEAR")), "last": period_number(tick)})
     )
-    questions = cycles.select("region", "start_ts", "at", F.inline(_tiles()), F.lit(True).alias("is_cycle"))
+    last_start, last_run = run_log.agg(F.max("utc_ts"), F.max("run_ts")).first()
 
-    # Most writes are fresh readings that lie after every cycle; they are dropped at the scan.
-    latest_start = run_log.agg(F.max("utc_ts")).scalar()
+    # Readings later than every cycle are dropped at the scan, and all arrivals after the last run count as one moment.
     arrivals = (
-        demand_feed.where(F.col("region").isNotNull() & (F.col("utc_ts") < latest_start) & is_on_grid("utc_ts"))
-        .groupBy("region", period_number("utc_ts").alias("slot"), F.col("received_at").alias("at"))
-        .agg(F.count_distinct("write_id").alias("late_writes"))
-        .withColumn("stale_since", F.col("at"))
+        demand_feed.where(F.col("region").isNotNull() & (F.col("utc_ts") < time_literal(last_start)))
+        .where(is_on_grid("utc_ts"))
+        .withColumn("at", F.least("received_at", time_literal(last_run) + F.lit(SECOND)))
+        .groupBy("region", period_number("utc_ts").alias("slot"), "at")
+        .agg(F.count_distinct("write_id").alias("late_writes"), F.min("received_at").alias("stale_since"))
     )
     last_arrivals = arrivals.groupBy("region", "slot").agg(F.max("at").alias("at"), F.lit(1).alias("slots_changed"))
-    events = (
-        arrivals.unionByName(last_arrivals, allowMissingColumns=True)
-        .select("*", F.posexplode(F.array(*[F.shiftright("slot", size) for size in range(_BLOCK_SIZES)])))
-        .withColumnsRenamed({"pos": "size", "col": "block"})
-        .withColumn("is_cycle", F.lit(False))
+    filed = _with_block_sizes(arrivals.unionByName(last_arrivals, allowMissingColumns=True)).withColumns(
+        {"block": _block_of(F.col("slot")), "is_cycle": F.lit(False)}
     )
 
     totals = {"late_writes": F.sum, "slots_changed": F.sum, "stale_since": F.min}
-    timeline = questions.unionByName(events, allowMissingColumns=True)
+    timeline = _tile_training_years(cycles).withColumn("is_cycle", F.lit(True)).unionByName(filed, True)
     return (
-        accumulate(timeline, ["region", "size", "block"], ["at", "is_cycle"], totals, backwards=True)
+        totals_from_here_on(timeline, ["region", "size", "block"], ["at", "is_cycle"], totals)
         .where(F.col("is_cycle") & (F.col("late_writes") > 0))
         .groupBy("region", "start_ts", F.col("at").alias("built_ts"))
         .agg(*[total(name).alias(name) for name, total in totals.items()])
     )
 
 
-def _tiles() -> Column:
-    """The fewest aligned blocks, as `size` and `block`, that cover the slots from `first` through `last`."""
+def _tile_training_years(cycles: DataFrame) -> DataFrame:
+    """One row per cycle and each of the fewest blocks, by `size` and `block`, that make up its training year."""
+    tick = F.col("start_ts") - F.lit(SLOT)
+    years = cycles.withColumns({"first": period_number_up(tick - F.expr("INTERVAL 1 YEAR")), "last": period_number(tick)})
+    lowest, highest = _block_of(F.col("first") - 1) + 1, _block_of(F.col("last") + 1) - 1
+
+    # Of the blocks inside the year, only an end whose twin lies outside is not covered by the next size.
+    ends = F.array(F.when(lowest % 2 == 1, lowest), F.when(highest % 2 == 0, highest))
+    tiles = _with_block_sizes(years).withColumn("block", F.explode(ends))
+    return tiles.where(F.col("block").between(lowest, highest)).select(*cycles.columns, "size", "block")
+
 
-    def of_size(size: Column) -> Column:
-        lowest = F.call_function("shiftright", F.col("first") - 1, size) + 1
-        highest = F.call_function("shiftright", F.col("last") + 1, size) - 1
+def _with_block_sizes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_SIZES - 1))))
 
-        # Of the blocks inside the range, only an end whose twin lies outside is not covered by the next size.
-        ends = F.array(F.when(lowest % 2 == 1, lowest), F.when(highest % 2 == 0, highest))
-        inside = F.filter(ends, lambda block: block.between(lowest, highest))
-        return F.transform(inside, lambda block: F.struct(size.alias("size"), block.alias("block")))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_BLOCK_SIZES - 1)), of_size))
+def _block_of(slot: Column) -> Column:
+    return F.call_function("shiftright", slot, F.col("size"))

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import euclidean_distance
+from loadcast.functions.timegrid import HOURS_PER_DAY
 from loadcast.operators.neighbours import nearest_neighbours
 from loadcast.operators.series import measured_loads
 from loadcast.sources.folders import materialize
 
-HOURS_PER_DAY = 24
 _MIN_PROFILE_RANGE_MW = 1e-6
 
 

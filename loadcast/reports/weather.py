@@ -11,7 +11,7 @@ from loadcast.functions.timegrid import HOUR, SECOND, elapsed, period_number, pe
 from loadcast.operators.alignment import hourly_temperature, with_hour
 from loadcast.operators.neighbours import nearest_neighbours
 from loadcast.operators.per_region import Columns, per_region
-from loadcast.operators.sequences import asof_join, with_neighbours
+from loadcast.operators.sequences import asof_join, with_next_within
 from loadcast.operators.series import distinct_regions, measured_loads
 from loadcast.schemas import LONG, REAL, optional
 from loadcast.sources.folders import materialize
@@ -31,19 +31,18 @@ def measured_temperatures(temperature: DataFrame) -> DataFrame:
 def latest_temperature(demand: DataFrame, temperature: DataFrame, max_age: timedelta = 3 * HOUR) -> DataFrame:
     """Every demand row with its region's latest known temperature, unless that is older than `max_age`."""
     known = measured_temperatures(temperature).select("region", "utc_ts", "temperature")
-    match = F.when(F.col("utc_ts") - F.col("state.utc_ts") <= F.lit(max_age), F.col("state"))
-    return asof_join(demand.select("region", "utc_ts", "load_mw"), known, ["region"], "utc_ts").select(
-        "region", "utc_ts", "load_mw", match["utc_ts"].alias("temperature_ts"), match["temperature"].alias("temperature")
+    loads = demand.select("region", "utc_ts", "load_mw")
+    return asof_join(loads, known, ["region"], "utc_ts", max_age).select(
+        *loads.columns, F.col("state.utc_ts").alias("temperature_ts"), "state.temperature"
     )
 
 
 def interpolate(temperature: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
     """Temperature at every quarter hour, on straight lines between readings that are at most `max_gap` apart."""
     known = measured_temperatures(temperature).select("region", "utc_ts", "temperature")
-    is_bridged = F.col("next.utc_ts") - F.col("utc_ts") <= F.lit(max_gap)
-    last_slot = F.when(is_bridged, period_number_up("next.utc_ts") - 1).otherwise(period_number("utc_ts"))
+    last_slot = F.coalesce(period_number_up("next.utc_ts") - 1, period_number("utc_ts"))
     slots = (
-        with_neighbours(known, ["region"], ["utc_ts"])
+        with_next_within(known, ["region"], "utc_ts", max_gap)
         .withColumns({"first_slot": period_number_up("utc_ts"), "last_slot": last_slot})
         .where(F.col("first_slot") <= F.col("last_slot"))
         .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
@@ -65,12 +64,17 @@ def borrow_temperature(
 ) -> DataFrame:
     """For each hour with load but no temperature, that of the nearest of the region's `donors` that has one."""
     known = measured_temperatures(temperature)
-    hours = hourly_temperature(known).select("region", "hour", "temperature")
-    lacking = with_hour(demand).select("region", "hour").distinct().join(hours, ["region", "hour"], "left_anti")
+    lacking = (
+        with_hour(known.unionByName(demand.select("region", "utc_ts"), allowMissingColumns=True))
+        .groupBy("region", "hour")
+        .agg(F.count("temperature").alias("own_values"))
+        .where(F.col("own_values") == 0)
+    )
+    lent = hourly_temperature(known).withColumnRenamed("region", "donor_region")
     offer = F.when(F.col("temperature").isNotNull(), F.struct("rank", "donor_region", "distance_km", "temperature"))
     return (
         lacking.join(_nearest_stations(region_lookup, distinct_regions(known), donors), "region", "left")
-        .join(hours.withColumnRenamed("region", "donor_region"), ["donor_region", "hour"], "left")
+        .join(lent, ["donor_region", "hour"], "left")
         .groupBy("region", period_start("hour", HOUR).alias("hour_ts"))
         .agg(F.min(offer).alias("best"))
         .select("region", "hour_ts", "best.donor_region", "best.distance_km", "best.temperature")

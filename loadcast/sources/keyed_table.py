@@ -21,6 +21,9 @@ from loadcast.sources.folders import finished_folders
 VERSION = "table_version"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+# The success marker is what finishes a folder. Short pages let a filter on time skip most of a region's year.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.page.row.count.limit": "4096"}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -52,10 +55,10 @@ class KeyedTable:
         """The number of the last finished write, or 0."""
         return _last_version(self._current_folders())
 
-    def create(self) -> None:
-        """Write the table with its schema and no rows, unless it exists."""
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Write the table with its first `rows`, by default with just its schema, unless it exists."""
         if not self.version():
-            self.load(self._scan([]))
+            self.load(self._scan([]) if rows is None else rows)
 
     def load(self, rows: DataFrame) -> None:
         """Make `rows`, which come from another table with the same key, the whole content."""
@@ -124,7 +127,7 @@ class KeyedTable:
     def _add_folder(self, rows: DataFrame, version: int, kind: str) -> str:
         # The random ending keeps a retry clear of the remains of a failed attempt.
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{name}")
         return name
 
 

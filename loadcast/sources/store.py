@@ -21,6 +21,8 @@ class Store:
         self.history = {s: self._declare(f"{s.name}_history", s.schema, READING_KEY) for s in ALL_SERIES}
         self.live = {s: self._declare(f"{s.name}_real", s.live_schema, READING_KEY, WRITE_ORDER) for s in ALL_SERIES}
         self.regions = self._declare("regions", schemas.REGIONS, ["region"])
+        self.region_lookup = self._declare("region_lookup", schemas.REGION_LOOKUP, ["region"])
+        self.step_lookup = self._declare("step_lookup", schemas.STEP_LOOKUP, ["step"])
         self.features = self._declare("features", schemas.FEATURES, ["region"], kind=GroupedTable)
         self.models = self._declare("models", schemas.MODELS, ["region", "start_ts"])
         self.model_reviews = self._declare("model_reviews", schemas.MODEL_REVIEWS, ["region", "start_ts"])

@@ -4,6 +4,8 @@ import pytest
 
 from loadcast.session import build_session
 from loadcast.sources.store import Store
+from tests.awkward_tables import awkward_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +23,19 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """Several weeks of realistic readings."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture

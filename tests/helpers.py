@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -35,6 +36,18 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

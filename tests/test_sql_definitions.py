@@ -3,7 +3,6 @@
 import pytest
 
 from loadcast.plans.catalog import named_queries, sql_definition
-from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_rows, run_sql, write_tables
 
 QUERIES = named_queries()
@@ -13,13 +12,6 @@ WITH_SQL = [name for name in QUERIES if sql_definition(name)]
 TOLERANCES = {"rolling_load_statistics": 1e-6, "calendar_load_rollup": 1e-6, "daily_energy_and_peak": 1e-6}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return f"{data_root}/sf0.01"
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
     expected = run_sql(data_dir, sql_definition(name))
