@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadcast.plans.catalog import sql_definition
 from loadcast.sources.tables import TABLE_SCHEMAS
 
 at = datetime.fromisoformat
@@ -56,6 +57,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined_rows(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of one of the package's SQL definitions."""
+    return run_sql(data_dir, sql_definition(name)).to_pandas()
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     selected = rows.select(*columns) if columns else rows
