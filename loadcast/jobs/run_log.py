@@ -21,11 +21,6 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def succeeded(outcomes: DataFrame) -> DataFrame:
-    """The rows that carry no `error_message`."""
-    return outcomes.where(F.col("error_message").isNull()).drop("error_message")
-
-
 @contextmanager
 def logged_step(
     store: Store, step: int, window: ForecastWindow, regions: DataFrame

@@ -34,30 +34,33 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """Per tree and node, the `predictor` tested, the `threshold` above which rows go right, and the mean `value`.
+    """Per tree and node: the `predictor` tested, the last bin that goes left as `cut`, and the mean load as `value`.
 
-    `gain` is the squared error that each predictor's splits removed; `limits` is the range of the training load.
+    `value` counts from the overall mean, `centre`, so that single precision is enough. `edges` are each predictor's
+    upper bin edges, `gain` is the squared error that its splits removed, and `limits` is the range of the load.
     """
 
     predictor: np.ndarray
-    threshold: np.ndarray
+    cut: np.ndarray
     value: np.ndarray
+    centre: np.ndarray
+    edges: np.ndarray
     gain: np.ndarray
     limits: np.ndarray
 
     def nodes(self, inputs: np.ndarray, depth: int | None = None) -> np.ndarray:
         """The node that each row of `inputs` reaches in each tree after `depth` tests, by default its leaf."""
-        by_predictor, rows = np.ravel(inputs, order="F"), np.arange(len(inputs))
+        flat_inputs, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
         levels = self.predictor.shape[1].bit_length() - 1 if depth is None else depth
         reached = np.ones((len(self.value), len(inputs)), dtype=np.intp)
-        for node, offset, threshold in zip(reached, self.predictor.astype(np.intp) * len(inputs), self.threshold):
+        for node, predictor, threshold in zip(reached, self.predictor, self.edges[self.predictor, self.cut]):
             for _ in range(levels):
-                node += node + (by_predictor.take(offset.take(node) + rows) > threshold.take(node))
+                node += node + (flat_inputs.take(row_start + predictor.take(node)) > threshold.take(node))
         return reached
 
     def votes(self, inputs: np.ndarray, depth: int | None = None) -> np.ndarray:
         """What each tree predicts for each row."""
-        return np.take_along_axis(self.value, self.nodes(inputs, depth), axis=1)
+        return np.take_along_axis(self.centre + self.value.astype(float), self.nodes(inputs, depth), axis=1)
 
     def predict(self, inputs: np.ndarray, depth: int | None = None) -> np.ndarray:
         """The mean vote. Stopping at `depth` gives exactly the forest that would have been grown to that depth."""
@@ -89,15 +92,24 @@ def grow_forest(inputs: np.ndarray, load: np.ndarray, settings: ForestSettings)
     """Fit a forest of `load` on the columns of `inputs`."""
     if not len(load):
         raise ValueError("No training row is free of nulls")
-    edges = np.array([_bin_edges(column) for column in inputs.T])
-    bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, inputs.T)], dtype=np.uint8).T
+    columns = np.ascontiguousarray(inputs.T)
+    edges = np.array([_bin_edges(column) for column in columns])
+    bins = np.column_stack([cuts.searchsorted(column).astype(np.uint8) for cuts, column in zip(edges, columns)])
+    centre, min_gain = load.mean(), _NEGLIGIBLE_GAIN * np.square(load).sum()
     trees = [
-        _grow_tree(bins[rows], load[rows], settings, np.random.default_rng([settings.seed, tree, 1]))
+        _grow_tree(bins[rows], load[rows] - centre, min_gain, settings, np.random.default_rng([settings.seed, tree, 1]))
         for tree, rows in enumerate(tree_rows(len(load), settings))
     ]
-    predictor, last_left_bin, value, gain = map(np.array, zip(*trees))
-    limits = np.array([load.min(), load.max()])
-    return Forest(predictor.astype(np.uint8), edges[predictor, last_left_bin], value, gain.sum(axis=0), limits)
+    predictor, cut, value, gain = map(np.array, zip(*trees))
+    return Forest(
+        predictor=predictor.astype(np.uint8),
+        cut=cut.astype(np.uint8),
+        value=np.nan_to_num(value.astype(np.float32)),
+        centre=np.array(centre),
+        edges=edges,
+        gain=gain.sum(axis=0),
+        limits=np.array([load.min(), load.max()]),
+    )
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
@@ -109,18 +121,19 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     return edges
 
 
-def _grow_tree(bins: np.ndarray, load: np.ndarray, settings: ForestSettings, random: np.random.Generator) -> tuple:
+def _grow_tree(
+    bins: np.ndarray, load: np.ndarray, min_gain: float, settings: ForestSettings, random: np.random.Generator
+) -> tuple[np.ndarray, ...]:
     """One tree as arrays by node. A node that finds no split sends all rows left, where other predictors are tried."""
     row_count, predictor_count = bins.shape
     tried_count = max(1, round(predictor_count * settings.predictor_share))
     inner_nodes = 2**settings.max_depth
     predictor = np.zeros(inner_nodes, dtype=np.intp)
-    last_left_bin = np.full(inner_nodes, _BINS - 1)
+    cut = np.full(inner_nodes, _BINS - 1)
     value = np.zeros(2 * inner_nodes)
     gain = np.zeros(predictor_count)
 
     flat_bins, row_start = bins.ravel(), np.arange(row_count) * predictor_count
-    centred, min_gain = load - load.mean(), _NEGLIGIBLE_GAIN * np.square(load).sum()
     value[1] = load.mean()
     place = np.zeros(row_count, dtype=np.intp)
 
@@ -131,16 +144,16 @@ def _grow_tree(bins: np.ndarray, load: np.ndarray, settings: ForestSettings, ran
         width = 2**level
         tried = random.random((predictor_count, width)).argsort(axis=0)[:tried_count]
         first_cell = place * _BINS
-        offers = np.hstack([_error_removed(first_cell + bin_in(choice), centred, width, settings) for choice in tried])
+        offers = np.hstack([_error_removed(first_cell + bin_in(choice), load, width, settings) for choice in tried])
         split = np.flatnonzero(offers.max(axis=1) > min_gain)
-        best, cut = np.divmod(offers[split].argmax(axis=1), _BINS)
-        predictor[width + split], last_left_bin[width + split] = tried[best, split], cut
+        best, cut[width + split] = np.divmod(offers[split].argmax(axis=1), _BINS)
+        predictor[width + split] = tried[best, split]
         gain += np.bincount(tried[best, split], offers[split].max(axis=1), predictor_count)
 
-        place += place + (bin_in(predictor[width:]) > last_left_bin[width:].take(place))
+        place += place + (bin_in(predictor[width:]) > cut[width:].take(place))
         sizes = np.bincount(place, minlength=2 * width)
         value[2 * width : 4 * width] = np.bincount(place, load, 2 * width) / np.maximum(sizes, 1)
-    return predictor, last_left_bin, value, gain
+    return predictor, cut, value, gain
 
 
 def _error_removed(cell: np.ndarray, load: np.ndarray, width: int, settings: ForestSettings) -> np.ndarray:

@@ -13,13 +13,17 @@ from pyspark.sql.types import StructField, StructType
 
 from loadcast.functions.timegrid import SLOTS_PER_DAY, time_literal
 from loadcast.models.forest import Forest, ForestSettings, grow_forest, tree_rows
-from loadcast.operators.per_region import Columns, per_region
-from loadcast.schemas import FEATURES, FIT_FIELDS, PREDICTORS, REAL, TEXT, optional
+from loadcast.operators.features import select_predictors
+from loadcast.operators.per_region import Columns, per_region, to_numpy
+from loadcast.schemas import FIT_FIELDS, PREDICTORS, REAL, TEXT, optional
 from loadcast.window import ForecastWindow
 
 # A model's `holdout_mae` is measured on this many of its latest training rows.
 HOLDOUT_SLOTS = 7 * SLOTS_PER_DAY
 
+_LABELLED = ("region", "utc_ts", "load_mw")
+_ERROR_FIELD = optional(TEXT, "error_message")
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -45,7 +49,7 @@ def fit_each_region(
         training, later = _split(columns, cutoff)
         return task(training, later) if len(training) else None
 
-    return per_region(features.select(*FEATURES.names), "utc_ts", run, fields)
+    return per_region(select_predictors(features, *_LABELLED), "utc_ts", run, fields)
 
 
 def train_forests(features: DataFrame, window: ForecastWindow, settings: ForestSettings) -> DataFrame:
@@ -57,7 +61,7 @@ def train_forests(features: DataFrame, window: ForecastWindow, settings: ForestS
         except Exception as error:
             return {"error_message": describe(error)}
 
-    fits = per_region(features.select(*FEATURES.names), "utc_ts", run, FIT_FIELDS + optional(TEXT, "error_message"))
+    fits = per_region(select_predictors(features, *_LABELLED), "utc_ts", run, FIT_FIELDS + _ERROR_FIELD)
     return fits.withColumns({"start_ts": time_literal(window.score_start), "trend_origin": time_literal(window.start)})
 
 
@@ -68,8 +72,7 @@ def score(rows: DataFrame, models: DataFrame, keep: Sequence[str], on: Sequence[
     model's rows get an `error_message` instead, and the other models are not affected.
     """
     carried = [*on, *keep]
-    outcome = optional(REAL, "load_pred") + optional(TEXT, "error_message")
-    schema = StructType(rows.select(*carried).schema.fields + outcome).toNullable()
+    schema = StructType(rows.select(*carried).schema.fields + optional(REAL, "load_pred") + _ERROR_FIELD).toNullable()
 
     def run(group: pa.Table, model: pa.Table) -> pa.Table:
         try:
@@ -79,11 +82,14 @@ def score(rows: DataFrame, models: DataFrame, keep: Sequence[str], on: Sequence[
         columns = [*group.select(carried).columns, predictions, pa.repeat(message, len(group))]
         return pa.table(columns, schema=to_arrow_schema(schema))
 
-    groups = rows.select(*dict.fromkeys([*carried, *PREDICTORS])).groupBy(*on)
-
     # Fresh aliases keep the two sides apart when `rows` were derived from `models`.
     blobs = models.select(*[F.col(name).alias(name) for name in (*on, "model_blob")])
-    return groups.cogroup(blobs.groupBy(*on)).applyInArrow(run, schema)
+    return select_predictors(rows, *carried).groupBy(*on).cogroup(blobs.groupBy(*on)).applyInArrow(run, schema)
+
+
+def succeeded(outcomes: DataFrame) -> DataFrame:
+    """The rows of `train_forests` or `score` that carry no `error_message`."""
+    return outcomes.where(F.col("error_message").isNull()).drop("error_message")
 
 
 def describe(error: Exception) -> str:
@@ -92,31 +98,28 @@ def describe(error: Exception) -> str:
 
 
 def _split(columns: dict[str, np.ndarray], cutoff: datetime) -> tuple[Sample, Sample]:
-    times, load = columns["utc_ts"], columns["load_mw"]
-    by_predictor = np.array([columns[name] for name in PREDICTORS], dtype=float)
+    times, inputs, load = columns["utc_ts"], columns["predictors"], columns["load_mw"]
     is_later = times > np.datetime64(cutoff)
-    is_training = ~(is_later | np.isnan(load) | np.isnan(by_predictor).any(axis=0))
-    training, later = (
-        Sample(times[rows], by_predictor.compress(rows, axis=1).T, load[rows]) for rows in (is_training, is_later)
-    )
+    is_training = ~(is_later | np.isnan(load) | np.isnan(inputs).any(axis=1))
+    training, later = (Sample(times[rows], inputs[rows], load[rows]) for rows in (is_training, is_later))
     return training, later
 
 
 def _fit_and_measure(training: Sample, settings: ForestSettings) -> Columns:
     """Fit a forest, and measure the copy that comes back from its stored bytes."""
     blob = grow_forest(training.inputs, training.load, settings).to_bytes()
-    votes = Forest.from_bytes(blob).votes(training.inputs)
+    forest = Forest.from_bytes(blob)
 
     # A row's held-out prediction comes from the trees that never saw it.
     unseen = ~tree_rows(len(training), settings)
     rows = np.flatnonzero(unseen.any(axis=0))[-HOLDOUT_SLOTS:]
-    holdout_errors = votes[:, rows].mean(axis=0, where=unseen[:, rows]) - training.load[rows]
+    holdout_errors = forest.votes(training.inputs[rows]).mean(axis=0, where=unseen[:, rows]) - training.load[rows]
     return {
         "train_rows": len(training),
         "mean_load_mw": training.load.mean(),
         "mean_temperature": training.inputs[:, PREDICTORS.index("temperature")].mean(),
         "baseline_rmse": training.load.std(),
-        "train_rmse": np.sqrt(np.square(votes.mean(axis=0) - training.load).mean()),
+        "train_rmse": np.sqrt(np.square(forest.predict(training.inputs) - training.load).mean()),
         "holdout_mae": np.abs(holdout_errors).mean() if len(rows) else None,
         "model_blob": blob,
     }
@@ -125,7 +128,7 @@ def _fit_and_measure(training: Sample, settings: ForestSettings) -> Columns:
 def _predict(group: pa.Table, model: pa.Table) -> np.ndarray:
     if not len(model):
         raise LookupError("No model is stored for this region and forecast start")
-    inputs = np.array([group[name].to_numpy() for name in PREDICTORS], dtype=float).T
+    inputs = to_numpy(group["predictors"])
     if np.isnan(inputs).any():
         raise ValueError("A row to score has a null predictor")
     return Forest.from_bytes(model["model_blob"][0].as_py()).predict(inputs)

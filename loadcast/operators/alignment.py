@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import (
@@ -142,11 +142,11 @@ def align_on_grid(inputs: CycleInputs, keep_unmatched: bool = False) -> DataFram
     )
 
 
-def region_order():
+def region_order() -> WindowSpec:
     """A region's slots in time order. On the gap-free grid, a number of rows is a number of quarter hours."""
     return Window.partitionBy("region").orderBy("utc_ts")
 
 
-def whole_region():
+def whole_region() -> WindowSpec:
     """All slots of a region. It keeps the order of `region_order`, so both share one sort and sums repeat exactly."""
     return region_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -80,6 +80,6 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.where(" AND ".join(f"{name} IS NOT NULL" for name in ("temperature", *LAG_COLUMNS)))
 
 
-def select_predictors(features: DataFrame) -> DataFrame:
-    """The complete rows, with their predictors as the array of doubles `predictors`."""
-    return complete_rows(features).withColumn("predictors", F.array(*PREDICTORS))
+def select_predictors(features: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns, and the 27 predictors as one array of doubles, `predictors`, neither scaled nor encoded."""
+    return features.select(*kept, F.array(*PREDICTORS).alias("predictors"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import euclidean_distance
+from loadcast.session import spread
 from loadcast.sources.folders import materialize
 
 MAX_CELLS = 1024
@@ -82,7 +83,8 @@ def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, sl
     squared_reach = F.get(_closest_members(count), count - 1)["distance"] ** 2 - slack
     reach = F.when(F.col("squared_reach") < 0, -1.0).otherwise(F.coalesce(F.sqrt("squared_reach"), F.lit(math.inf)))
     searches = (
-        seekers.select("id", "vector", home_block)
+        spread(seekers, "id")
+        .select("id", "vector", home_block)
         .join(blocks, "block", "left")
         .select("id", "vector", "block", squared_reach.alias("squared_reach"))
         .withColumn("block", F.explode(F.array_union(F.array("block"), blocks_within("vector", reach))))
@@ -122,8 +124,8 @@ def _closest_members(count: int) -> Column:
         return F.struct(member["id"].alias("neighbour"), distance.alias("distance"))
 
     def sortable(found: Column) -> Column:
-        steps = F.rint(found["distance"] / _RESOLUTION)
-        return F.struct(steps.alias("steps"), found["neighbour"].alias("neighbour"), found["distance"].alias("distance"))
+        steps = F.rint(found["distance"] / _RESOLUTION).alias("steps")
+        return F.struct(steps, found["neighbour"].alias("neighbour"), found["distance"].alias("distance"))
 
     others = F.filter("members", lambda member: member["id"] != F.col("id"))
     return F.slice(F.sort_array(F.transform(F.transform(others, measure), sortable)), 1, count)

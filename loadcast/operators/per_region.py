@@ -5,6 +5,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -19,8 +20,8 @@ def per_region(
 ) -> DataFrame:
     """Call `task` once per region and return what it gives, with `region` in front.
 
-    `task` gets the region's columns sorted by `order`, with NaN for a null number. It returns an array or a single
-    value per field, where NaN or a missing field means null, or None to leave the region out.
+    `task` gets the region's columns from `to_numpy`, sorted by `order`. It returns an array or a single value per
+    field, where NaN or a missing field means null, or None to leave the region out.
 
     A region's rows are held in memory together, so `rows` must already be reduced to slots, hours or days.
     """
@@ -29,7 +30,7 @@ def per_region(
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         ordered = table.drop_columns("region").sort_by(order)
-        result = task({name: ordered[name].to_numpy() for name in ordered.column_names})
+        result = task({name: to_numpy(ordered[name]) for name in ordered.column_names})
         if result is None:
             return arrow_schema.empty_table()
         values = [{"region": key[0].as_py(), **result}.get(name) for name in arrow_schema.names]
@@ -39,3 +40,10 @@ def per_region(
         return pa.table(arrays, schema=arrow_schema)
 
     return rows.groupBy("region").applyInArrow(run, schema)
+
+
+def to_numpy(column: pa.ChunkedArray) -> np.ndarray:
+    """A column with NaN for a null number. A column of equally long arrays becomes a matrix."""
+    if pa.types.is_list(column.type):
+        return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+    return column.to_numpy()

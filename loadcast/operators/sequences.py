@@ -38,9 +38,8 @@ def with_next_within(rows: DataFrame, keys: Sequence[str], time: str, reach: tim
 def asof_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
     """Add as the struct `state` the key's latest row of `states` that is 0 to `reach` older than the row, or null."""
     own, last_reached = period_number(time, STRETCH), period_number(F.col(time) + F.lit(reach), STRETCH)
-    offers = states.select(
-        *keys, time, _row(states, keys, [time]).alias("offer"), F.explode(F.sequence(own, last_reached)).alias("stretch")
-    )
+    reached = F.explode(F.sequence(own, last_reached)).alias("stretch")
+    offers = states.select(*keys, time, _row(states, keys, [time]).alias("offer"), reached)
     in_order = Window.partitionBy("stretch", *keys).orderBy(time, F.col("offer").isNull())
     is_fresh = F.col(time) - F.col("state")[time] <= F.lit(reach)
     return (

@@ -7,6 +7,7 @@ from loadcast.jobs.cycle import build_features
 from loadcast.jobs.upkeep import refresh_corrected_features
 from loadcast.operators.alignment import CycleInputs, align_on_grid, pair_on_hour
 from loadcast.operators.features import (
+    complete_rows,
     feature_engineering,
     gap_free_series,
     select_predictors,
@@ -53,8 +54,8 @@ def features_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and scoring rows for any learner: the label, and the 27 predictors as one array."""
     inputs = current_inputs(spark, data_dir)
-    rows = select_predictors(train_score_split(feature_engineering(inputs), inputs.window))
-    return rows.select("region", "utc_ts", "row_role", "label_mw", "predictors")
+    rows = train_score_split(complete_rows(feature_engineering(inputs)), inputs.window)
+    return select_predictors(rows, "region", "utc_ts", "row_role", "label_mw")
 
 
 def replace_region_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def skill_by_lead(runs: DataFrame, demand: DataFrame) -> DataFrame:
     """Per region and slot of the horizon, the error of all runs beside that of repeating the day before."""
     first, last = time_range(runs)
     actuals = actual_loads(demand, first and first - DAY, last)
-    day_before = actuals.select("region", (F.col("utc_ts") + F.lit(DAY)).alias("utc_ts"), F.col("actual_mw").alias("naive_mw"))
+    day_before = actuals.withColumn("utc_ts", F.col("utc_ts") + F.lit(DAY)).withColumnRenamed("actual_mw", "naive_mw")
     return (
         runs.where(F.col("load_pred").isNotNull())
         .join(actuals, _SLOT_KEY)
@@ -97,7 +97,7 @@ def error_bands(runs: DataFrame, demand: DataFrame) -> DataFrame:
     errors = count_values(scored, group, F.col("actual_mw") - F.col("load_pred"))
     bands = values_at(errors, group, percent_positions([10, 90]))
     newest = latest_per_key(runs.select("region", *RUN_ORDER), ["region"], RUN_ORDER)
-    lower, upper = (F.when(F.col("size") >= _MIN_BAND_ERRORS, F.col("load_pred") + F.col("picked")[end]) for end in (0, 1))
+    band = F.when(F.col("size") >= _MIN_BAND_ERRORS, F.col("picked"))
     return (
         predictions.join(newest, ["region", *RUN_ORDER], "left_semi")
         .join(bands, group, "left")
@@ -106,8 +106,8 @@ def error_bands(runs: DataFrame, demand: DataFrame) -> DataFrame:
             "lead_hour",
             "load_pred",
             F.coalesce("size", F.lit(0)).alias("error_count"),
-            lower.alias("lower_mw"),
-            upper.alias("upper_mw"),
+            (F.col("load_pred") + band[0]).alias("lower_mw"),
+            (F.col("load_pred") + band[1]).alias("upper_mw"),
         )
     )
 

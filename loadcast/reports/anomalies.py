@@ -98,7 +98,8 @@ def input_drift(tables: Mapping[Series, DataFrame], window: ForecastWindow, rece
         ends, starts = F.array_append(running, F.col(total)), F.array_prepend(running, F.lit(0).cast("long"))
         return F.zip_with(ends, starts, lambda end, start: (end - start + 0.5) / (F.col(total) + F.size(ends) / 2))
 
-    recent_shares, baseline_shares = shares("recent_at_or_below", "recent_count"), shares("at_or_below", "baseline_count")
+    recent_shares = shares("recent_at_or_below", "recent_count")
+    baseline_shares = shares("at_or_below", "baseline_count")
     terms = F.zip_with(recent_shares, baseline_shares, lambda new, old: (new - old) * F.log(new / old))
     return counted.select(*group, "baseline_count", "recent_count", array_sum(terms).alias("psi"))
 

@@ -140,10 +140,9 @@ def steepest_ramps(demand: DataFrame, top: int = 10) -> DataFrame:
 def duration_curve(demand: DataFrame) -> DataFrame:
     """Per region and whole percent, the exact load that this share of its readings reaches or exceeds."""
     highest_first = count_values(demand, ["region"], -F.col("load_mw"))
-    return (
-        values_at(highest_first, ["region"], percent_positions(range(101)))
-        .select("region", F.col("size").alias("reading_count"), F.posexplode("picked").alias("exceeded_percent", "value"))
-        .select("region", "exceeded_percent", "reading_count", (0 - F.col("value")).alias("load_mw"))
+    curves = values_at(highest_first, ["region"], percent_positions(range(101)))
+    return curves.select("region", "size", F.posexplode("picked").alias("exceeded_percent", "value")).select(
+        "region", "exceeded_percent", F.col("size").alias("reading_count"), (0 - F.col("value")).alias("load_mw")
     )
 
 

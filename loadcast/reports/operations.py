@@ -148,7 +148,8 @@ def stale_cycles(run_log: DataFrame, demand_feed: DataFrame) -> DataFrame:
 def _tile_training_years(cycles: DataFrame) -> DataFrame:
     """One row per cycle and each of the fewest blocks, by `size` and `block`, that make up its training year."""
     tick = F.col("start_ts") - F.lit(SLOT)
-    years = cycles.withColumns({"first": period_number_up(tick - F.expr("INTERVAL 1 YEAR")), "last": period_number(tick)})
+    year_before = tick - F.expr("INTERVAL 1 YEAR")
+    years = cycles.withColumns({"first": period_number_up(year_before), "last": period_number(tick)})
     lowest, highest = _block_of(F.col("first") - 1) + 1, _block_of(F.col("last") + 1) - 1
 
     # Of the blocks inside the year, only an end whose twin lies outside is not covered by the next size.

@@ -38,10 +38,8 @@ def typical_day(demand: DataFrame) -> DataFrame:
 def autocorrelation(demand: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Per region and lag, how closely a measured load follows the one that many quarter hours before it."""
     in_order = Window.partitionBy("region").orderBy("slot")
-    earlier = [
-        F.struct(F.lit(lag).alias("lag_slots"), F.max("load_mw").over(in_order.rangeBetween(-lag, -lag)).alias("earlier"))
-        for lag in lags
-    ]
+    loads_back = {lag: F.max("load_mw").over(in_order.rangeBetween(-lag, -lag)) for lag in lags}
+    earlier = [F.struct(F.lit(lag).alias("lag_slots"), load.alias("earlier")) for lag, load in loads_back.items()]
     pairs = (
         slot_loads(demand)
         .select("region", "load_mw", F.array(*earlier).alias("lagged"))

@@ -28,11 +28,10 @@ def trailing_day(demand: DataFrame) -> DataFrame:
 
     own_hour = _add_up([_as_totals(F.col("own")[quarter]) for quarter in quarters])
     between = in_order.rangeBetween(1 - HOURS_PER_DAY, -1)
-    slots = hours.select(
-        "*",
-        F.first("own").over(in_order.rangeBetween(-HOURS_PER_DAY, -HOURS_PER_DAY)).alias("day_before"),
-        F.struct(*[total(own_hour[name]).over(between).alias(name) for name, total in _TOTALS.items()]).alias("between"),
-    ).select("*", F.posexplode("own").alias("quarter", "last"))
+    whole_hours = F.struct(*[total(own_hour[name]).over(between).alias(name) for name, total in _TOTALS.items()])
+    day_before = F.first("own").over(in_order.rangeBetween(-HOURS_PER_DAY, -HOURS_PER_DAY))
+    framed = hours.withColumns({"between": whole_hours, "day_before": day_before})
+    slots = framed.select("*", F.posexplode("own").alias("quarter", "last"))
 
     ends = [F.when(F.col("quarter") >= q, F.col("own")[q]).otherwise(F.col("day_before")[q]) for q in quarters]
     day = _add_up([F.col("between"), *map(_as_totals, ends)])

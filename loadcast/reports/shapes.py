@@ -39,7 +39,7 @@ def most_similar(demand: DataFrame, count: int = 3, tolerance: float = 0.0005) -
 
 
 def cluster_days(demand: DataFrame, clusters: int = 6, seed: int = 42) -> DataFrame:
-    """Sort all complete region-days into `clusters` typical shapes by k-means, with each day's distance to its centre."""
+    """Sort all complete region-days into `clusters` typical shapes by k-means, with their distance to the centre."""
     shapes = materialize(
         _hourly_means(demand, [F.col("region"), F.to_date("utc_ts").alias("utc_date")])
         .where(F.col("magnitude") > 0)
@@ -49,7 +49,8 @@ def cluster_days(demand: DataFrame, clusters: int = 6, seed: int = 42) -> DataFr
     if shapes.isEmpty():
         return shapes.select("region", "utc_date", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("centre_distance"))
 
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(shapes.select(array_to_vector("shape").alias("features")))
+    vectors = shapes.select(array_to_vector("shape").alias("features"))
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
     seeds = [centre.tolist() for centre in model.clusterCenters()]
     found = _describe_clusters(shapes, seeds)
 

@@ -38,8 +38,8 @@ def read_lines(spark: SparkSession, files: Mapping[Series, str]) -> DataFrame:
     split = ["series", "file_name", "split_start"]
 
     # Only one row per file split passes through the running total.
-    running = Window.partitionBy("series").orderBy("file_name", "split_start")
-    offsets = lines.groupBy(*split).count().select(*split, (F.sum("count").over(running) - F.col("count")).alias("skip"))
+    so_far = F.sum("count").over(Window.partitionBy("series").orderBy("file_name", "split_start"))
+    offsets = lines.groupBy(*split).count().withColumn("skip", so_far - F.col("count"))
     line_id = F.col("skip") + F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
     return lines.join(offsets, split).withColumn("line_id", line_id).select(*HISTORY_LINES.names)
 

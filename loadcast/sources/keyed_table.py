@@ -114,10 +114,9 @@ class KeyedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the table's columns; one that they lack is null."""
-        given = rows.columns
-        return rows.selectExpr(
-            *[f"CAST({f.name if f.name in given else 'NULL'} AS {f.dataType.simpleString()}) {f.name}" for f in self.schema]
-        )
+        values = {name: f"`{name}`" for name in rows.columns}
+        casts = [f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) `{f.name}`" for f in self.schema]
+        return rows.selectExpr(*casts)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         version = self.version() + 1

@@ -28,7 +28,9 @@ class Store:
         self.model_reviews = self._declare("model_reviews", schemas.MODEL_REVIEWS, ["region", "start_ts"])
         self.forecasts = self._declare("forecasts", schemas.FORECASTS, READING_KEY)
         self.run_log = self._declare("run_log", schemas.RUN_LOG, ["step", "utc_ts", "region", "run_ts"])
-        self.rejected_lines = self._declare("rejected_lines", schemas.REJECTED_LINES, ["series", "file_name", "line_id"])
+        self.rejected_lines = self._declare(
+            "rejected_lines", schemas.REJECTED_LINES, ["series", "file_name", "line_id"]
+        )
         self.rejected_writes = self._declare(
             "rejected_writes", schemas.REJECTED_WRITES, ["series", "write_id"], ["received_at"]
         )

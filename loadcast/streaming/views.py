@@ -135,9 +135,9 @@ class ForecastMisses(LiveView):
         self._alerts.upsert(checked.withColumn("is_raised", F.coalesce(is_miss, F.lit(False))))
 
     def read(self) -> DataFrame:
-        error_mw = (F.col("forecast_mw") - F.col("load_mw")).alias("error_mw")
-        raised = self._alerts.read().where("is_raised")
-        return raised.select("region", "utc_ts", "forecast_mw", F.col("load_mw").alias("actual_mw"), error_mw, "write_id")
+        raised = self._alerts.read().where("is_raised").withColumnRenamed("load_mw", "actual_mw")
+        error_mw = (F.col("forecast_mw") - F.col("actual_mw")).alias("error_mw")
+        return raised.select("region", "utc_ts", "forecast_mw", "actual_mw", error_mw, "write_id")
 
 
 class ReportingSessions(LiveView):

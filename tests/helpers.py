@@ -21,7 +21,8 @@ at = datetime.fromisoformat
 
 
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema.toNullable()))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable()))
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -76,7 +77,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     """Equal columns, types and rows in any order. Doubles may differ by `tolerance`."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type) or pa.types.is_list(field.type)]
+    inexact = [field.name for field in actual.schema if field.type == pa.float64() or pa.types.is_list(field.type)]
     order = [(name, "ascending") for name in actual.column_names if name not in inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:

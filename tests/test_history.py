@@ -92,16 +92,16 @@ def test_profile_day_that_a_target_reads(spark, target, day_offset, source):
 
 
 def test_a_real_reading_replaces_a_backfilled_one(spark, store):
-    profiles = {
-        DEMAND: frame(spark, [(at("2020-01-31 12:30") + i * SLOT, "a", 1000) for i in range(9)], DEMAND.schema),
-        TEMPERATURE: frame(spark, [(at(f"2020-01-31 {hour}:00"), "a", None, hour) for hour in (12, 18)], TEMPERATURE.schema),
-    }
+    loads = [(at("2020-01-31 12:30") + i * SLOT, "a", 1000) for i in range(9)]
+    degrees = [(at(f"2020-01-31 {hour}:00"), "a", None, hour) for hour in (12, 18)]
+    profiles = {DEMAND: frame(spark, loads, DEMAND.schema), TEMPERATURE: frame(spark, degrees, TEMPERATURE.schema)}
     backfill_from_profile(store, profiles, NOW, NOW + SLOT)
     apply_writes(store, {DEMAND: frame(spark, [(at("2024-01-30 12:30"), "a", 5, NOW, 1)], DEMAND.feed_schema)})
     real, stand_in = rows_of(store.live[DEMAND].read(), "utc_ts", "load_mw")
     assert real == (at("2024-01-30 12:30"), 5)
     assert stand_in[0] == at("2024-01-30 12:45") and 949.9 <= stand_in[1] <= 1059.9
-    assert rows_of(store.live[TEMPERATURE].read(), "utc_ts", "temperature", "flag") == [(at("2024-01-30 18:00"), None, 18)]
+    weather = rows_of(store.live[TEMPERATURE].read(), "utc_ts", "temperature", "flag")
+    assert weather == [(at("2024-01-30 18:00"), None, 18)]
 
 
 def test_backfill_keeps_the_live_demand_and_stays_near_the_archive(spark, sample_dir):

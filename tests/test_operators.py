@@ -123,8 +123,9 @@ def test_nearest_neighbours_are_exact_when_cells_span_several_blocks(spark, monk
     distances = np.linalg.norm(vectors[:, None] - vectors[:200], axis=2)
     np.fill_diagonal(distances, np.inf)
     nearest = distances.argsort(axis=1, kind="stable")[:, :3]
-    found = rows_of(nearest_neighbours(points(spark, vectors), points(spark, vectors[:200]), 3), "id", "rank", "neighbour")
-    assert found == [(seeker, rank + 1, other) for (seeker, rank), other in np.ndenumerate(nearest)]
+    expected = [(seeker, rank + 1, other) for (seeker, rank), other in np.ndenumerate(nearest)]
+    found = nearest_neighbours(points(spark, vectors), points(spark, vectors[:200]), 3)
+    assert rows_of(found, "id", "rank", "neighbour") == expected
 
 
 def test_slack_bounds_what_a_neighbour_search_can_miss(spark, monkeypatch):

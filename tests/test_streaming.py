@@ -22,7 +22,7 @@ from loadcast.streaming.retraining import retrain_on_drift
 from loadcast.streaming.service import rolling_forecast, stream_upsert
 from loadcast.streaming.views import AlignedReadings, ForecastMisses, HourlyLoad, ReportingSessions
 from tests.awkward_tables import awkward_tables
-from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, run_sql
+from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, run_sql, to_pandas
 from tests.seasonal_data import TICK, demand_rows, fill_store, temperature_rows
 
 Delivery = Mapping[Series, list[tuple]]
@@ -154,18 +154,26 @@ def test_only_a_drifting_region_is_retrained(spark, store, tmp_path):
     def noisy(sizes, *span):
         return [(time, region, load + noise.gauss(0, 3)) for time, region, load in demand_rows(sizes, *span)]
 
-    fill_store(store, noisy({"steady": 100, "jumps": 100}), temperature_rows(["steady", "jumps"], last=later + 6 * HOUR))
+    weather = temperature_rows(["steady", "jumps"], last=later + 7 * HOUR)
+    fill_store(store, noisy({"steady": 100, "jumps": 100, "no weather": 100}), weather)
     next_day = stamped(noisy({"steady": 100, "jumps": 160}, TICK + SLOT, later), later)
-    deliver_with_a_crash(spark, tmp_path, retrain_on_drift(store), [{DEMAND: []}, {DEMAND: next_day}])
+    next_slot = stamped(noisy({"steady": 100}, later + SLOT, later + SLOT), later + SLOT, len(next_day))
+    deliver_with_a_crash(spark, tmp_path, retrain_on_drift(store), [{DEMAND: w} for w in ([], next_day, next_slot)])
 
-    first, second = TICK + SLOT, later + SLOT
+    first, second, third = TICK + SLOT, later + SLOT, later + 2 * SLOT
     assert rows_of(store.model_reviews.read(), "region", "start_ts", "reviewed_slots", "verdict") == [
         ("jumps", first, 0, "no_model"),
         ("jumps", second, 96, "degraded"),
+        ("jumps", third, 0, "healthy"),
+        ("no weather", first, 0, "no_model"),
+        ("no weather", second, 0, "no_model"),
+        ("no weather", third, 0, "waiting"),
         ("steady", first, 0, "no_model"),
         ("steady", second, 96, "healthy"),
+        ("steady", third, 96, "healthy"),
     ]
-    assert rows_of(store.models.read(), "region", "start_ts") == [("jumps", first), ("jumps", second), ("steady", first)]
-    published = store.forecasts.read().where(F.col("start_ts") == time_literal(second))
-    (_, jump_slots, jumps), (_, steady_slots, steady) = rows_of(published.groupBy("region").agg(F.count("*"), F.avg("load_mw")))
-    assert jump_slots == steady_slots == 24 and 115 < steady < 135 < jumps
+    trained = rows_of(store.models.read(), "region", "start_ts")
+    assert trained == [("jumps", first), ("jumps", second), ("steady", first)]
+    published = to_pandas(store.forecasts.read().where(F.col("start_ts") == time_literal(third))).groupby("region")
+    assert published.size().to_dict() == {"jumps": 24, "steady": 24}
+    assert 115 < published.load_mw.mean()["steady"] < 135 < published.load_mw.mean()["jumps"]
