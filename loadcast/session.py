@@ -15,6 +15,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for a region's year of slots, and for all the generated code that a stream needs again in each batch.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 TASKS_PER_CORE = 3
 
