@@ -9,15 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions.timegrid import floor_moment, time_literal
 from loadcast.operators.series import distinct_regions, rebase_series
+from loadcast.operators.writes import as_writes
 from loadcast.schemas import ALL_SERIES, DEMAND, Series
 from loadcast.session import cached, run_together
-from loadcast.sources.history_files import (
-    lines_of_unknown_series,
-    loadable_rows,
-    parse_lines,
-    read_lines,
-    rejected_lines,
-)
+from loadcast.sources.history_files import loadable_rows, read_lines, rejected_lines
 from loadcast.sources.lookups import lookup_tables
 from loadcast.sources.store import Store
 
@@ -25,13 +20,9 @@ from loadcast.sources.store import Store
 def load_histories(store: Store, lines: DataFrame, wanted: Sequence[Series] = ALL_SERIES) -> None:
     """Upsert the valid `lines` of the wanted series into their history tables, and quarantine the others."""
     with ExitStack() as caches:
-        rejects, loads = lines_of_unknown_series(lines), []
-        for series in wanted:
-            parsed = parse_lines(lines, series)
-            loaded = caches.enter_context(cached(loadable_rows(parsed, series)))
-            rejects = rejects.unionByName(rejected_lines(parsed, loaded))
-            loads.append(partial(store.history[series].upsert, loaded))
-        run_together(store.spark, *loads, partial(store.rejected_lines.upsert, rejects))
+        loaded = {series: caches.enter_context(cached(loadable_rows(lines, series))) for series in wanted}
+        upserts = [partial(store.history[series].upsert, rows) for series, rows in loaded.items()]
+        run_together(store.spark, *upserts, partial(store.rejected_lines.upsert, rejected_lines(lines, loaded)))
 
 
 def bootstrap_history(store: Store, histories: Mapping[Series, DataFrame], now: datetime) -> None:
@@ -42,7 +33,7 @@ def bootstrap_history(store: Store, histories: Mapping[Series, DataFrame], now:
 
     def shift(series: Series) -> None:
         moved = rebase_series(histories[series], floor_moment(now + series.lead, series.cadence))
-        store.live[series].upsert(moved.withColumn("received_at", time_literal(now)))
+        store.live[series].upsert(as_writes(moved, time_literal(now)))
 
     run_together(store.spark, *[partial(shift, series) for series in histories])
 

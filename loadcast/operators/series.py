@@ -26,7 +26,7 @@ _LEAP_DAY = 229
 
 
 def history_slice(readings: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
-    """The readings from `first` through `last`. The bounds are constants, so they reach the file scan."""
+    """The readings from `first` through `last`. The bounds are constants, so they apply right at the scan."""
     return readings.where(F.col("utc_ts").between(time_literal(first), time_literal(last)))
 
 

@@ -25,12 +25,12 @@ def upsert_series(
     """`target` after a merge with `source`; both hold each key once.
 
     Matched rows take the source's values, nulls included; new keys are inserted; other rows stay. With `precedence`,
-    a target row that is higher in those columns than its source row stays too.
+    a target row that has those columns filled and is higher in them than its source row stays too.
     """
     untouched = target.join(source.select(*key), list(key), "left_anti")
     if precedence:
         # Parquet statistics answer this filter for bulk-loaded rows, which have no stamp and never win.
-        rivals = target.where(F.col(precedence[0]).isNotNull()).join(source.select(*key), list(key), "left_semi")
+        rivals = target.where(F.col(precedence[-1]).isNotNull()).join(source.select(*key), list(key), "left_semi")
         contest = rivals.withColumn("is_source", F.lit(False)).unionByName(source.withColumn("is_source", F.lit(True)))
         source = latest_per_key(contest, key, [*precedence, "is_source"]).drop("is_source")
     return untouched.unionByName(source).select(*target.columns)

@@ -4,37 +4,36 @@ Nothing is unquoted or trimmed, an empty field is null, and lines may end in a c
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.parsing import parse_integer, parse_number, parse_region, parse_time
+from loadcast.operators.series import stack_series
 from loadcast.schemas import ALL_SERIES, HISTORY_LINES, READING_KEY, Series
 
-# For each column, how its text is read and the reason given when it cannot be.
-_FIELD_READERS = {
-    "utc_ts": (parse_time, "time"),
-    "region": (parse_region, "region"),
-    "load_mw": (parse_number, "value"),
-    "temperature": (parse_number, "value"),
-    "flag": (parse_integer, "flag"),
+# For each column, how its text is read, and the reason given when it cannot be.
+_PARSERS = {
+    "utc_ts": parse_time,
+    "region": parse_region,
+    "load_mw": parse_number,
+    "temperature": parse_number,
+    "flag": parse_integer,
 }
+_REASONS = {"utc_ts": "time", "region": "region", "load_mw": "value", "temperature": "value", "flag": "flag"}
+_MOST_FIELDS = max(len(series.schema) for series in ALL_SERIES)
 
 
 def read_lines(spark: SparkSession, files: Mapping[Series, str]) -> DataFrame:
-    """The raw lines of the files, folders or patterns given per series, numbered by file name and position."""
-    texts = [
-        spark.read.text(path, lineSep="\n").select(
-            F.lit(series.name).alias("series"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
-        for series, path in files.items()
+    """The raw lines of the files, folders or patterns given, numbered per series by file name and position."""
+    columns = [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("read_order"),
     ]
-    lines = reduce(DataFrame.unionByName, texts)
+    texts = {series: spark.read.text(path, lineSep="\n").select(*columns) for series, path in files.items()}
+    lines = stack_series(texts)
     split = ["series", "file_name", "split_start"]
 
     # Only one row per file split passes through the running total.
@@ -44,47 +43,60 @@ def read_lines(spark: SparkSession, files: Mapping[Series, str]) -> DataFrame:
     return lines.join(offsets, split).withColumn("line_id", line_id).select(*HISTORY_LINES.names)
 
 
-def parse_lines(lines: DataFrame, series: Series) -> DataFrame:
-    """The lines of one series with their typed fields and, unless they are well formed, the first `reason` why not."""
-    texts = [F.get("fields", position) for position in range(len(series.schema))]
-    values = {}
-    reason = F.when(F.size("fields") != len(texts), "fields")
-    for column, text in zip(series.schema, texts):
-        parse, fault = _FIELD_READERS[column.name]
-        values[column.name] = parse(text)
-        unreadable = F.col(column.name).isNull()
-        reason = reason.when(unreadable & (text != "") if column.nullable else unreadable, fault)
+def loadable_rows(lines: DataFrame, series: Series) -> DataFrame:
+    """The reading of the first well-formed line of each key, with that line's `line_id`."""
+    measures = [F.min_by(name, "line_id").alias(name) for name in series.schema.names if name not in READING_KEY]
+
+    # Spark would copy the parsing into the filter below; a generator of one row keeps it from doing the work twice.
     return (
         lines.where(F.col("series") == series.name)
-        .withColumn("fields", F.split(F.regexp_replace("line", r"\r\z", ""), "\t", len(texts) + 1))
-        .select(*HISTORY_LINES.names, "fields", F.inline(F.array(F.struct(*[v.alias(n) for n, v in values.items()]))))
-        .select(*HISTORY_LINES.names, *values, reason.alias("reason"))
+        .withColumn("fields", _fields())
+        .withColumn("values", F.explode(F.array(_values(series))))
+        .where(_fault(series, F.col("values")).isNull())
+        .select("line_id", "values.*")
+        .groupBy(*READING_KEY)
+        .agg(*measures, F.min("line_id").alias("line_id"))
     )
 
 
-def loadable_rows(parsed: DataFrame, series: Series) -> DataFrame:
-    """The reading of the first well-formed line of each key, with that line's `line_id`."""
-    values = [F.min_by(name, "line_id").alias(name) for name in series.schema.names if name not in READING_KEY]
-    return parsed.where(F.col("reason").isNull()).groupBy(*READING_KEY).agg(*values, F.min("line_id").alias("line_id"))
+def rejected_lines(lines: DataFrame, loaded: Mapping[Series, DataFrame]) -> DataFrame:
+    """The lines of the `loaded` series that were not loaded, and those of no known series, each with its `reason`.
 
+    They are found by `line_id`, which stays evenly spread however often a key repeats. Only they are parsed again.
+    """
+    ids = stack_series({series: rows.select("line_id") for series, rows in loaded.items()})
+    left_over = lines.join(ids, ["line_id", "series"], "left_anti").withColumn("fields", _fields())
+    reasons = [
+        F.when(F.col("series") == series.name, F.coalesce(_fault(series, _values(series)), F.lit("duplicate")))
+        for series in loaded
+    ]
+    is_unknown = ~F.col("series").isin([series.name for series in ALL_SERIES])
+    reason = F.coalesce(*reasons, F.lit("series")).alias("reason")
+    is_wanted = is_unknown | F.col("series").isin([series.name for series in loaded])
+    return left_over.where(is_wanted).select(*HISTORY_LINES.names, reason)
 
-def rejected_lines(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
-    """All other lines, with their reason. They are found by `line_id`, which stays even however often a key repeats."""
-    return parsed.join(loaded.select("line_id"), "line_id", "left_anti").select(
-        *HISTORY_LINES.names, F.coalesce("reason", F.lit("duplicate")).alias("reason")
-    )
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Every line that a load would reject, with its reason, without loading anything."""
+    return rejected_lines(lines, {series: loadable_rows(lines, series) for series in ALL_SERIES})
 
 
-def lines_of_unknown_series(lines: DataFrame) -> DataFrame:
-    """The lines that belong to neither series, as rejects."""
-    is_known = F.col("series").isin([series.name for series in ALL_SERIES])
-    return lines.where(~is_known).select(*HISTORY_LINES.names, F.lit("series").alias("reason"))
+def _fields() -> Column:
+    return F.split(F.regexp_replace("line", r"\r\z", ""), "\t", _MOST_FIELDS + 1)
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Every line that a load would reject, with its reason, without loading anything."""
-    rejects = lines_of_unknown_series(lines)
-    for series in ALL_SERIES:
-        parsed = parse_lines(lines, series)
-        rejects = rejects.unionByName(rejected_lines(parsed, loadable_rows(parsed, series)))
-    return rejects
+def _values(series: Series) -> Column:
+    """The typed `fields` of a line as a struct, with null for one that is empty or unreadable."""
+    columns = enumerate(series.schema.names)
+    return F.struct(*[_PARSERS[name](F.get("fields", position)).alias(name) for position, name in columns])
+
+
+def _fault(series: Series, values: Column) -> Column:
+    """The first reason why `fields` and their typed `values` are not a well-formed line, or null."""
+    fault = F.when(F.size("fields") != len(series.schema), "fields")
+    for position, column in enumerate(series.schema):
+        is_unreadable = values[column.name].isNull()
+        if column.nullable:
+            is_unreadable &= F.get("fields", position) != ""
+        fault = fault.when(is_unreadable, _REASONS[column.name])
+    return fault

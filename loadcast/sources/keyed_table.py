@@ -8,26 +8,34 @@ nothing, and a DataFrame keeps showing the table as it was when it was read. A t
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadcast.functions.timegrid import MICROSECOND, period_number, period_of
 from loadcast.operators.constraints import require_filled, require_unique
 from loadcast.operators.upsert import latest_per_key, upsert_series
-from loadcast.schemas import LONG, required, required_names
+from loadcast.schemas import LONG, optional, required_names
 from loadcast.sources.folders import finished_folders
 
 VERSION = "table_version"
+
+# Spark does not use Parquet statistics on a `timestamp_ntz` column, so each row's time is also stored as a number.
+_TIME_NUMBER = "table_time"
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 # The success marker is what finishes a folder. Short pages let a filter on time skip most of a region's year.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.page.row.count.limit": "4096"}
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`.
+    """A table with one row per `key`. `time` names the key column by which `between` can skip stored data.
 
     The row written last wins, unless `precedence` names columns: then the row that is highest in them wins,
     whatever the order of the writes.
@@ -38,18 +46,28 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     precedence: Sequence[str] = ()
+    time: str | None = None
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
         """The current rows. `narrow` may filter on key columns; it runs before competing rows are compared."""
-        return self.read_versioned(narrow).drop(VERSION)
+        return self._resolve(self._current_folders(), narrow).select(*self.schema.names)
+
+    def read_between(self, first: datetime, last: datetime) -> DataFrame:
+        """The current rows whose time lies from `first` through `last`."""
+        return self.read(lambda rows: rows.where(self.between(first, last)))
 
-    def read_versioned(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read_versioned(self) -> DataFrame:
         """The current rows, each with the `table_version` that wrote it."""
-        return self._resolve(self._current_folders(), narrow)
+        return self._resolve(self._current_folders()).select(*self.schema.names, VERSION)
 
-    def keys(self) -> DataFrame:
-        """The stored keys, possibly repeated. Cheaper than `read`, as no rows are compared."""
-        return self._scan(self._current_folders()).select(*self.key)
+    def between(self, first: datetime, last: datetime) -> Column:
+        """A filter on stored rows, such as those that `upsert` returns, that skips the files and pages outside it."""
+        return F.col(_TIME_NUMBER).between(period_of(first, MICROSECOND), period_of(last, MICROSECOND))
+
+    def keys(self, since: datetime | None = None) -> DataFrame:
+        """The stored keys, from the time `since` on and possibly repeated. Cheaper than `read`: nothing is compared."""
+        rows = self._scan(self._current_folders())
+        return (rows.where(self.between(since, datetime.max)) if since else rows).select(*self.key)
 
     def version(self) -> int:
         """The number of the last finished write, or 0."""
@@ -62,52 +80,53 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Make `rows`, which come from another table with the same key, the whole content."""
-        self._write(rows, _SNAPSHOT)
+        self._write(self._conform(rows), _SNAPSHOT)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Update or insert `rows` and return them as stored.
 
         A missing required field fails the write. So does a repeated key, unless `precedence` settles it.
         """
-        rows = self._conform(rows)
-        if self.precedence:
-            return self._write(latest_per_key(rows, self.key, self.precedence), _CHANGES)
-        return self._write(require_unique(rows, self.key), _CHANGES)
+        return self._write(self._settle(self._conform(rows)), _CHANGES)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, which makes reads plain scans again. May run beside the writer."""
         folders = self._current_folders()
         if len(folders) > 1:
-            self._add_folder(self._resolve(folders), _last_version(folders), _SNAPSHOT)
+            rows = self._resolve(folders)
+            in_time_order = rows.sortWithinPartitions(_TIME_NUMBER) if self.time else rows
+            self._add_folder(in_time_order, _last_version(folders), _SNAPSHOT)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that a later snapshot has replaced. Their owner may delete them once no job reads them."""
         folders = finished_folders(self.spark, self.path)
         return [f"{self.path}/{name}" for name in folders[: _snapshot_position(folders)]]
 
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.precedence) if self.precedence else require_unique(rows, self.key)
+
     def _overlay(self, snapshot: DataFrame | None, changes: DataFrame, change_sets: int) -> DataFrame:
         if change_sets > 1:
             changes = latest_per_key(changes, self.key, [*self.precedence, VERSION])
         return changes if snapshot is None else upsert_series(snapshot, changes, self.key, self.precedence)
 
-    def _resolve(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def _resolve(self, folders: list[str], narrow: KeyFilter | None = None) -> DataFrame:
         def scan(names: list[str]) -> DataFrame:
             return narrow(self._scan(names)) if narrow else self._scan(names)
 
         if len(folders) <= 1:
-            rows = scan(folders)
-        elif _SNAPSHOT in folders[0]:
-            rows = self._overlay(scan(folders[:1]), scan(folders[1:]), len(folders) - 1)
-        else:
-            rows = self._overlay(None, scan(folders), len(folders))
-        return rows.select(*self.schema.names, VERSION)
+            return scan(folders)
+        if _SNAPSHOT in folders[0]:
+            return self._overlay(scan(folders[:1]), scan(folders[1:]), len(folders) - 1)
+        return self._overlay(None, scan(folders), len(folders))
 
     def _current_folders(self) -> list[str]:
         folders = finished_folders(self.spark, self.path)
         return folders[_snapshot_position(folders) :]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        stored = StructType(self.schema.fields + required(LONG, VERSION))
+        hidden = [VERSION, _TIME_NUMBER] if self.time else [VERSION]
+        stored = StructType(self.schema.fields + optional(LONG, *hidden))
         if not folders:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored]).limit(0)
         return self.spark.read.schema(stored).parquet(*[f"{self.path}/{name}" for name in folders])
@@ -120,8 +139,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         version = self.version() + 1
-        checked = require_filled(self._conform(rows), required_names(self.schema))
-        return self._scan([self._add_folder(checked.withColumn(VERSION, F.lit(version).cast(LONG)), version, kind)])
+        stamped = require_filled(rows, required_names(self.schema)).withColumn(VERSION, F.lit(version).cast(LONG))
+        if self.time:
+            stamped = stamped.withColumn(_TIME_NUMBER, period_number(self.time, MICROSECOND))
+        return self._scan([self._add_folder(stamped, version, kind)])
 
     def _add_folder(self, rows: DataFrame, version: int, kind: str) -> str:
         # The random ending keeps a retry clear of the remains of a failed attempt.
@@ -131,16 +152,17 @@ class KeyedTable:
 
 
 class GroupedTable(KeyedTable):
-    """A table in which `key` names a group of rows, such as a region's, that is always replaced as a whole."""
+    """A table in which `key` names a group of rows, such as a region's, that an upsert replaces as a whole."""
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace the groups that occur in `rows`, leave the others, and return `rows` as stored."""
-        return self._write(rows, _CHANGES)
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _overlay(self, snapshot: DataFrame | None, changes: DataFrame, change_sets: int) -> DataFrame:
         newest = changes.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
         if change_sets > 1:
-            changes = changes.join(newest, [*self.key, VERSION], "left_semi")
+            # Most writes replace every group, so all but the key columns of most folders can stay unread.
+            in_use = [version for (version,) in newest.select(VERSION).distinct().collect()]
+            changes = changes.where(F.col(VERSION).isin(in_use)).join(newest, [*self.key, VERSION], "left_semi")
         return changes if snapshot is None else snapshot.join(newest, list(self.key), "left_anti").unionByName(changes)
 
 

@@ -17,23 +17,22 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables: dict[str, KeyedTable] = {}
+        table, write_key, cycle_key = self._declare, ["series", "write_id"], ["region", "start_ts"]
 
-        self.history = {s: self._declare(f"{s.name}_history", s.schema, READING_KEY) for s in ALL_SERIES}
-        self.live = {s: self._declare(f"{s.name}_real", s.live_schema, READING_KEY, WRITE_ORDER) for s in ALL_SERIES}
-        self.regions = self._declare("regions", schemas.REGIONS, ["region"])
-        self.region_lookup = self._declare("region_lookup", schemas.REGION_LOOKUP, ["region"])
-        self.step_lookup = self._declare("step_lookup", schemas.STEP_LOOKUP, ["step"])
-        self.features = self._declare("features", schemas.FEATURES, ["region"], kind=GroupedTable)
-        self.models = self._declare("models", schemas.MODELS, ["region", "start_ts"])
-        self.model_reviews = self._declare("model_reviews", schemas.MODEL_REVIEWS, ["region", "start_ts"])
-        self.forecasts = self._declare("forecasts", schemas.FORECASTS, READING_KEY)
-        self.run_log = self._declare("run_log", schemas.RUN_LOG, ["step", "utc_ts", "region", "run_ts"])
-        self.rejected_lines = self._declare(
-            "rejected_lines", schemas.REJECTED_LINES, ["series", "file_name", "line_id"]
-        )
-        self.rejected_writes = self._declare(
-            "rejected_writes", schemas.REJECTED_WRITES, ["series", "write_id"], ["received_at"]
-        )
+        self.history = {s: table(f"{s.name}_history", s.schema, READING_KEY) for s in ALL_SERIES}
+        self.live = {s: table(f"{s.name}_real", s.live_schema, READING_KEY, WRITE_ORDER, "utc_ts") for s in ALL_SERIES}
+        self.rejected_lines = table("rejected_lines", schemas.REJECTED_LINES, ["series", "file_name", "line_id"])
+        self.rejected_writes = table("rejected_writes", schemas.REJECTED_WRITES, write_key, ["received_at"])
+
+        self.regions = table("regions", schemas.REGIONS, ["region"])
+        self.region_lookup = table("region_lookup", schemas.REGION_LOOKUP, ["region"])
+        self.step_lookup = table("step_lookup", schemas.STEP_LOOKUP, ["step"])
+
+        self.features = table("features", schemas.FEATURES, ["region"], time="utc_ts", kind=GroupedTable)
+        self.models = table("models", schemas.MODELS, cycle_key, time="start_ts")
+        self.model_reviews = table("model_reviews", schemas.MODEL_REVIEWS, cycle_key, time="start_ts")
+        self.forecasts = table("forecasts", schemas.FORECASTS, READING_KEY, time="utc_ts")
+        self.run_log = table("run_log", schemas.RUN_LOG, ["step", "utc_ts", "region", "run_ts"], time="utc_ts")
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
@@ -45,7 +44,8 @@ class Store:
         schema: StructType,
         key: Sequence[str],
         precedence: Sequence[str] = (),
+        time: str | None = None,
         kind: type[KeyedTable] = KeyedTable,
     ) -> KeyedTable:
-        self.tables[name] = kind(self.spark, f"{self.root}/{name}", schema, key, precedence)
+        self.tables[name] = kind(self.spark, f"{self.root}/{name}", schema, key, precedence, time)
         return self.tables[name]

@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from loadcast.schemas import LONG, TEXT, optional, required
+from loadcast.functions.timegrid import DAY, MICROSECOND, SLOT
+from loadcast.schemas import DEMAND, LONG, TEXT, optional, required
 from loadcast.sources.keyed_table import GroupedTable, KeyedTable
 from tests.helpers import frame, rows_of
+from tests.seasonal_data import TICK, demand_rows
 
 SCHEMA = StructType(required(TEXT, "key") + optional(LONG, "value", "stamp"))
 
@@ -84,6 +86,21 @@ def test_precedence_beats_write_order_even_across_a_compaction(spark, table, ord
     assert content(ranked) == [("a", None), ("b", 2)]
 
 
+def test_a_time_range_skips_stored_data(spark, store):
+    table = store.live[DEMAND]
+    table.load(frame(spark, demand_rows({"a": 1}, TICK - DAY, TICK - SLOT), DEMAND.schema).coalesce(1))
+    table.upsert(frame(spark, [(TICK, "a", 2), (TICK + MICROSECOND, "a", 3)], DEMAND.schema))
+
+    # The data pages of the older file are corrupted for the test, so only a read that skips them succeeds.
+    older = next(Path(table.path).glob("*snapshot*/*.parquet"))
+    older.write_bytes(b"PAR1" + bytes(200) + older.read_bytes()[204:])
+    older.with_name(f".{older.name}.crc").unlink()
+    assert rows_of(table.read_between(TICK, TICK), "load_mw") == [(2,)]
+    assert table.keys(since=TICK).count() == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
 def test_groups_are_replaced_as_a_whole(spark, tmp_path):
     grouped = GroupedTable(spark, str(tmp_path / "groups"), SCHEMA, ["key"])
     write(grouped, ("a", 1), ("a", 2), ("b", 3), ("", 4))
