@@ -1,7 +1,6 @@
 """First-time setup: from history files to live tables."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +10,7 @@ from loadcast.functions.timegrid import floor_moment, time_literal
 from loadcast.operators.series import distinct_regions, rebase_series
 from loadcast.operators.writes import as_writes
 from loadcast.schemas import ALL_SERIES, DEMAND, Series
-from loadcast.session import cached, run_together
+from loadcast.session import run_together
 from loadcast.sources.history_files import loadable_rows, read_lines, rejected_lines
 from loadcast.sources.lookups import lookup_tables
 from loadcast.sources.store import Store
@@ -19,10 +18,9 @@ from loadcast.sources.store import Store
 
 def load_histories(store: Store, lines: DataFrame, wanted: Sequence[Series] = ALL_SERIES) -> None:
     """Upsert the valid `lines` of the wanted series into their history tables, and quarantine the others."""
-    with ExitStack() as caches:
-        loaded = {series: caches.enter_context(cached(loadable_rows(lines, series))) for series in wanted}
-        upserts = [partial(store.history[series].upsert, rows) for series, rows in loaded.items()]
-        run_together(store.spark, *upserts, partial(store.rejected_lines.upsert, rejected_lines(lines, loaded)))
+    upserts = [partial(store.history[series].upsert, loadable_rows(lines, series)) for series in wanted]
+    loaded = dict(zip(wanted, run_together(store.spark, *upserts)))
+    store.rejected_lines.upsert(rejected_lines(lines, loaded))
 
 
 def bootstrap_history(store: Store, histories: Mapping[Series, DataFrame], now: datetime) -> None:

@@ -1,14 +1,14 @@
 """One forest for all regions, fitted across the cluster by MLlib."""
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.models.forest import ForestSettings
 from loadcast.operators.alignment import CycleInputs, whole_region
-from loadcast.operators.features import complete_rows, feature_engineering, train_score_split
-from loadcast.schemas import LAG_COLUMNS, PREDICTORS
+from loadcast.operators.features import complete_rows, feature_engineering, select_predictors, train_score_split
+from loadcast.schemas import LAG_COLUMNS
 from loadcast.session import cached
 from loadcast.sources.folders import materialize
 
@@ -27,7 +27,7 @@ def pooled_forecast(inputs: CycleInputs, settings: ForestSettings = POOLED_SETTI
         .where(F.col("scale_mw") > 0)
         .withColumns({name: F.col(name) / F.col("scale_mw") for name in ("label_mw", *LAG_COLUMNS)})
     )
-    assembler = VectorAssembler(inputCols=list(PREDICTORS), outputCol="predictors")
+    matrix = select_predictors(scaled, "region", "utc_ts", "scale_mw", "label_mw")
     learner = RandomForestRegressor(
         featuresCol="predictors",
         labelCol="label_mw",
@@ -37,9 +37,10 @@ def pooled_forecast(inputs: CycleInputs, settings: ForestSettings = POOLED_SETTI
         featureSubsetStrategy=str(float(settings.predictor_share)),
         seed=settings.seed,
     )
-    with cached(assembler.transform(scaled).select("region", "utc_ts", "scale_mw", "label_mw", "predictors")) as rows:
+    with cached(matrix):
+        rows = matrix.withColumn("predictors", array_to_vector("predictors"))
         training, horizon = rows.where(~inputs.window.is_horizon()), rows.where(inputs.window.is_horizon())
-        if not horizon.count():
+        if horizon.isEmpty():
             scored = horizon.withColumn("prediction", F.lit(None))
         else:
             scored = learner.fit(training).transform(horizon)

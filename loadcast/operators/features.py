@@ -20,7 +20,13 @@ def without_faults(grid: DataFrame) -> DataFrame:
 
 def series_means(grid: DataFrame) -> DataFrame:
     """Add `mean_load_mw` and `mean_temperature`, taken over the region's slots that have a raw value."""
-    return grid.withColumns({f"mean_{name}": F.avg(name).over(whole_region()) for name in _FILLED})
+
+    def mean(name: str) -> Column:
+        # Summing errors must not make the mean of a constant series differ from that constant.
+        average, lowest, highest = (total(name).over(whole_region()) for total in (F.avg, F.min, F.max))
+        return F.least(F.greatest(average, lowest), highest)
+
+    return grid.withColumns({f"mean_{name}": mean(name) for name in _FILLED})
 
 
 def seasonal_impute(grid: DataFrame) -> DataFrame:

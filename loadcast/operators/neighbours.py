@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import euclidean_distance
-from loadcast.session import spread
 from loadcast.sources.folders import materialize
 
 MAX_CELLS = 1024
@@ -83,7 +82,7 @@ def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, sl
     squared_reach = F.get(_closest_members(count), count - 1)["distance"] ** 2 - slack
     reach = F.when(F.col("squared_reach") < 0, -1.0).otherwise(F.coalesce(F.sqrt("squared_reach"), F.lit(math.inf)))
     searches = (
-        spread(seekers, "id")
+        seekers.repartition(max(1, int(cells.blocks.sum())), "id")
         .select("id", "vector", home_block)
         .join(blocks, "block", "left")
         .select("id", "vector", "block", squared_reach.alias("squared_reach"))

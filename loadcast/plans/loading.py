@@ -89,7 +89,7 @@ def backfill_live_tables(spark: SparkSession, data_dir: str, span: timedelta = 3
 def _load_history(spark: SparkSession, data_dir: str, series: Series) -> DataFrame:
     store = empty_store(spark)
     load_histories(store, read_table(spark, data_dir, "history_lines"), [series])
-    return store.history[series].read()
+    return store.history[series].read().select(*series.schema.names)
 
 
 def _live_readings(store: Store) -> DataFrame:

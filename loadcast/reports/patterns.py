@@ -46,7 +46,8 @@ def autocorrelation(demand: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
         .select("region", "load_mw", F.inline("lagged"))
         .withColumn("later", F.when(F.col("earlier").isNotNull(), F.col("load_mw")))
     )
-    spreads = F.stddev_pop("earlier") * F.stddev_pop("later")
+    both_vary = (F.min("earlier") < F.max("earlier")) & (F.min("later") < F.max("later"))
+    spreads = F.when(both_vary, F.stddev_pop("earlier") * F.stddev_pop("later"))
     return pairs.groupBy("region", "lag_slots").agg(
         F.count("earlier").alias("pair_count"),
         F.try_divide(F.covar_pop("earlier", "later"), spreads).alias("correlation"),

@@ -48,6 +48,11 @@ class Series:
     lead: timedelta
     schema: T.StructType = field(compare=False, repr=False)
 
+    @property
+    def history_schema(self) -> T.StructType:
+        """A reading with the number of the line that it was loaded from."""
+        return T.StructType(self.schema.fields + optional(LONG, "line_id"))
+
     @property
     def live_schema(self) -> T.StructType:
         """A reading with the stamp of the write that set it. Bulk-loaded readings have no stamp."""

@@ -19,7 +19,7 @@ class Store:
         self.tables: dict[str, KeyedTable] = {}
         table, write_key, cycle_key = self._declare, ["series", "write_id"], ["region", "start_ts"]
 
-        self.history = {s: table(f"{s.name}_history", s.schema, READING_KEY) for s in ALL_SERIES}
+        self.history = {s: table(f"{s.name}_history", s.history_schema, READING_KEY) for s in ALL_SERIES}
         self.live = {s: table(f"{s.name}_real", s.live_schema, READING_KEY, WRITE_ORDER, "utc_ts") for s in ALL_SERIES}
         self.rejected_lines = table("rejected_lines", schemas.REJECTED_LINES, ["series", "file_name", "line_id"])
         self.rejected_writes = table("rejected_writes", schemas.REJECTED_WRITES, write_key, ["received_at"])
