@@ -10,7 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from loadcast.functions.timegrid import SLOTS_PER_DAY
+
 _BINS = 32
+_MIN_RUNS = 100
 _MAX_DEPTH = 16
 
 # A gain below this share of the squared load is floating-point noise.
@@ -79,13 +82,18 @@ class Forest:
 
 
 def tree_rows(row_count: int, settings: ForestSettings) -> np.ndarray:
-    """Which rows each tree learns from. Pairs of trees halve the rows between them, so that every row is used."""
-    half = (row_count + 1) // 2
-    seen = np.zeros((settings.trees, row_count), dtype=bool)
+    """Which rows each tree learns from. Pairs of trees halve the rows between them, so that every row is used.
+
+    Rows are dealt in runs of up to a day. Neighbouring slots are so alike that a tree which has seen one would
+    otherwise seem to predict the next, and the error on its unseen rows would flatter it.
+    """
+    run = np.arange(row_count) // np.clip(row_count // _MIN_RUNS, 1, SLOTS_PER_DAY)
+    half = (run[-1] + 2) // 2
+    seen = np.zeros((settings.trees, run[-1] + 1), dtype=bool)
     for tree in range(settings.trees):
-        shuffled = np.random.default_rng([settings.seed, tree // 2]).permutation(row_count)
+        shuffled = np.random.default_rng([settings.seed, tree // 2]).permutation(run[-1] + 1)
         seen[tree, shuffled[-half:] if tree % 2 else shuffled[:half]] = True
-    return seen
+    return seen[:, run]
 
 
 def grow_forest(inputs: np.ndarray, load: np.ndarray, settings: ForestSettings) -> Forest:

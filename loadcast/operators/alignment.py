@@ -1,5 +1,6 @@
 """Bringing quarter-hourly load and hourly temperature onto one time grid."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -31,8 +32,14 @@ class CycleInputs:
     regions: DataFrame
     window: ForecastWindow
 
+    def named(self, regions: Iterable[str]) -> "CycleInputs":
+        """The inputs for those of the regions that are named. The filter reaches the file scans."""
+        is_named = F.col("region").isin(list(regions))
+        demand, temperature, kept = (rows.where(is_named) for rows in (self.demand, self.temperature, self.regions))
+        return CycleInputs(demand, temperature, kept, self.window)
+
     def only(self, regions: DataFrame) -> "CycleInputs":
-        """The inputs for a few `regions`. The others' readings are dropped early instead of being aligned first."""
+        """The inputs for a table of few `regions`. The others' readings are dropped instead of being aligned first."""
         demand, temperature = (rows.join(regions, "region", "left_semi") for rows in (self.demand, self.temperature))
         return CycleInputs(demand, temperature, regions, self.window)
 
@@ -87,37 +94,21 @@ def pair_on_hour(demand: DataFrame, temperature: DataFrame) -> DataFrame:
     )
 
 
-def align_on_grid(inputs: CycleInputs, keep_unmatched: bool = False) -> DataFrame:
-    """One row per region and slot of the window, with the raw `load_mw` and `temperature`, null where unknown.
-
-    By default a slot gets its values only if its hour has a temperature row and the slot has a demand row or lies in
-    the horizon. A region with two temperature rows in an hour, or two demand rows in a slot, cannot be aligned: all
-    its rows carry a `fault` that says why. With `keep_unmatched` neither series depends on the other, and the
-    earliest temperature of an hour counts.
+def gap_fill_join(spine: DataFrame, demand: DataFrame, temperature: DataFrame) -> DataFrame:
+    """Every slot of `spine` with its load and its hour's earliest temperature, and the number of rows behind each.
 
-    The spine and both series meet in one shuffle by region, which the later windows and the training reuse. Off-grid
-    demand is dropped and temperature is reduced to hours before it, so the window bounds every region's rows.
+    The three inputs are stacked and grouped instead of joined. Once each is `spread` by region that takes no further
+    shuffle, and the later windows and the training reuse the same partitions. Off-grid demand is dropped and
+    temperature is reduced to hours beforehand, so the calendar bounds every region's rows.
     """
-    window = inputs.window
-    spine = time_spine(spread(inputs.regions, "region"), window.start, window.score_end).select(
-        "region", "slot", F.lit(True).alias("is_wanted")
-    )
-    loads = (
-        history_slice(inputs.demand, window.start, window.end)
-        .where(is_on_grid("utc_ts"))
-        .select("region", period_number("utc_ts").alias("slot"), "load_mw", F.lit(True).alias("is_demand"))
-    )
-    hours = hourly_temperature(history_slice(inputs.temperature, window.start, window.score_end))
-    hour_start = F.col("hour") * SLOTS_PER_HOUR
-    weather = spread(hours, "region").select(
-        "region",
-        F.explode(F.sequence(hour_start, hour_start + (SLOTS_PER_HOUR - 1))).alias("slot"),
-        "temperature",
-        "temperature_rows",
-    )
-    slots = (
-        spine.unionByName(spread(loads, "region"), allowMissingColumns=True)
-        .unionByName(weather, allowMissingColumns=True)
+    wanted = spine.select("region", "slot", F.lit(True).alias("is_wanted"))
+    loads = demand.where(is_on_grid("utc_ts")).select("region", period_number("utc_ts").alias("slot"), "load_mw")
+    first_slot = F.col("hour") * SLOTS_PER_HOUR
+    slots_of_hour = F.explode(F.sequence(first_slot, first_slot + (SLOTS_PER_HOUR - 1))).alias("slot")
+    hours = spread(hourly_temperature(temperature), "region")
+    return (
+        wanted.unionByName(spread(loads, "region").withColumn("is_demand", F.lit(True)), allowMissingColumns=True)
+        .unionByName(hours.select("region", slots_of_hour, "temperature", "temperature_rows"), allowMissingColumns=True)
         .groupBy("region", "slot")
         .agg(
             F.count("is_demand").alias("demand_rows"),
@@ -127,6 +118,21 @@ def align_on_grid(inputs: CycleInputs, keep_unmatched: bool = False) -> DataFram
         .withColumn("utc_ts", period_start("slot"))
     )
 
+
+def align_on_grid(inputs: CycleInputs, keep_unmatched: bool = False) -> DataFrame:
+    """One row per region and slot of the window, horizon included, with the raw `load_mw` and `temperature` or null.
+
+    By default a slot gets its values only if its hour has a temperature row and the slot has a demand row or lies in
+    the horizon. A region with two temperature rows in an hour, or two demand rows in a slot, cannot be aligned: all
+    its rows carry a `fault` that says why. With `keep_unmatched` neither series depends on the other, and the
+    earliest temperature of an hour counts.
+    """
+    window = inputs.window
+    slots = gap_fill_join(
+        time_spine(spread(inputs.regions, "region"), window.start, window.score_end),
+        history_slice(inputs.demand, window.start, window.end),
+        history_slice(inputs.temperature, window.start, window.score_end),
+    )
     fault = F.when(F.col("demand_rows") > 1, F.concat(F.lit("Several demand rows at "), "utc_ts"))
     is_usable = F.lit(True)
     if not keep_unmatched:

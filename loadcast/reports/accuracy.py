@@ -76,7 +76,7 @@ def revision_spread(runs: DataFrame) -> DataFrame:
     prediction = F.col("load_pred")
     revision = F.coalesce(F.abs(prediction - F.col("previous.load_pred")), F.lit(0.0))
     return (
-        with_neighbours(runs.where(prediction.isNotNull()), _SLOT_KEY, RUN_ORDER)
+        with_neighbours(runs.where(prediction.isNotNull()), _SLOT_KEY, RUN_ORDER, stretch=HOUR)
         .groupBy(*_SLOT_KEY)
         .agg(
             F.count("*").alias("run_count"),
