@@ -66,8 +66,11 @@ class Forest:
         return np.take_along_axis(self.centre + self.value.astype(float), self.nodes(inputs, depth), axis=1)
 
     def predict(self, inputs: np.ndarray, depth: int | None = None) -> np.ndarray:
-        """The mean vote. Stopping at `depth` gives exactly the forest that would have been grown to that depth."""
-        return self.votes(inputs, depth).mean(axis=0).clip(*self.limits)
+        """The median vote, which ignores the few trees that a spike or a filled gap leads astray.
+
+        Stopping at `depth` gives exactly the forest that would have been grown to that depth.
+        """
+        return np.median(self.votes(inputs, depth), axis=0).clip(*self.limits)
 
     def to_bytes(self) -> bytes:
         """The forest as a NumPy archive, which holds no code."""
@@ -121,9 +124,14 @@ def grow_forest(inputs: np.ndarray, load: np.ndarray, settings: ForestSettings)
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
-    """Upper bin edges, spread over the distinct values so that a long filled gap does not use them all up."""
-    distinct = np.unique(column)
-    above = np.unique(np.arange(_BINS) * len(distinct) // _BINS)[1:]
+    """Upper bin edges, spread evenly over the distinct values.
+
+    The most common value gets a bin to itself. It is usually the mean that fills gaps, and a tree must be able to
+    tell those rows from real ones nearby.
+    """
+    distinct, counts = np.unique(column, return_counts=True)
+    evenly = np.arange(_BINS - 1) * len(distinct) // (_BINS - 2)
+    above = np.unique([*evenly, counts.argmax(), counts.argmax() + 1])[1:-1]
     edges = np.full(_BINS, np.inf)
     edges[: len(above)] = distinct[above - 1] / 2 + distinct[above] / 2
     return edges

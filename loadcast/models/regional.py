@@ -113,14 +113,14 @@ def _fit_and_measure(training: Sample, settings: ForestSettings) -> Columns:
     # A row's held-out prediction comes from the trees that never saw it.
     unseen = ~tree_rows(len(training), settings)
     rows = np.flatnonzero(unseen.any(axis=0))[-HOLDOUT_SLOTS:]
-    holdout_errors = forest.votes(training.inputs[rows]).mean(axis=0, where=unseen[:, rows]) - training.load[rows]
+    held_out = np.nanmedian(np.where(unseen[:, rows], forest.votes(training.inputs[rows]), np.nan), axis=0)
     return {
         "train_rows": len(training),
         "mean_load_mw": training.load.mean(),
         "mean_temperature": training.inputs[:, PREDICTORS.index("temperature")].mean(),
         "baseline_rmse": training.load.std(),
         "train_rmse": np.sqrt(np.square(forest.predict(training.inputs) - training.load).mean()),
-        "holdout_mae": np.abs(holdout_errors).mean() if len(rows) else None,
+        "holdout_mae": np.abs(held_out - training.load[rows]).mean() if len(rows) else None,
         "model_blob": blob,
     }
 

@@ -1,4 +1,6 @@
-"""Every query that plain SQL can state gives the rows of that SQL."""
+"""Every query that plain SQL can state gives the rows of that SQL, and every query copes with empty tables."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -12,13 +14,31 @@ WITH_SQL = [name for name in QUERIES if sql_definition(name)]
 TOLERANCES = {"rolling_load_statistics": 1e-6, "calendar_load_rollup": 1e-6, "daily_energy_and_peak": 1e-6}
 
 
+def run_selected(request, test, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries that `test` was selected for. They go side by side, as one alone leaves most cores idle."""
+    names = {item.callspec.params["name"] for item in request.session.items if item.function is test}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    return run_selected(request, test_query_matches_its_sql, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def results_without_data(request, spark, tmp_path_factory) -> dict[str, Future]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return run_selected(request, test_empty_tables_give_no_rows, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(data_dir, sql_definition(name))
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected, TOLERANCES.get(name, 1e-9))
+    assert_same_rows(results[name].result(), expected, TOLERANCES.get(name, 1e-9))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path, {})).collect() == []
+def test_empty_tables_give_no_rows(results_without_data, name):
+    assert len(results_without_data[name].result()) == 0

@@ -174,6 +174,10 @@ def test_only_a_drifting_region_is_retrained(spark, store, tmp_path):
     ]
     trained = rows_of(store.models.read(), "region", "start_ts")
     assert trained == [("jumps", first), ("jumps", second), ("steady", first)]
+    weeks_ago = (F.col("utc_ts") == time_literal(TICK - 21 * DAY)) & (F.col("region") != "no weather")
+    learned, measured = (table.read().where(weeks_ago) for table in (store.features, store.live[DEMAND]))
+    assert rows_of(learned, "region", "load_mw") == rows_of(measured, "region", "load_mw")
+
     published = to_pandas(store.forecasts.read().where(F.col("start_ts") == time_literal(third))).groupby("region")
     assert published.size().to_dict() == {"jumps": 24, "steady": 24}
     assert 115 < published.load_mw.mean()["steady"] < 135 < published.load_mw.mean()["jumps"]
