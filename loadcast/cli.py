@@ -1,7 +1,7 @@
 """The command line: `python -m loadcast --help`."""
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -13,6 +13,7 @@ from loadcast.jobs.ingest import backfill_from_profile
 from loadcast.jobs.install import install_files
 from loadcast.jobs.run_log import utc_now
 from loadcast.jobs.upkeep import expire_models
+from loadcast.models.forest import ForestSettings
 from loadcast.plans.catalog import named_queries
 from loadcast.schemas import ALL_SERIES, Series
 from loadcast.session import build_session
@@ -21,7 +22,7 @@ from loadcast.streaming.feeds import start_stream
 from loadcast.streaming.retraining import retrain_on_drift
 from loadcast.streaming.service import rolling_forecast, stream_upsert
 
-STREAM_JOBS = {"upsert": stream_upsert, "forecast": rolling_forecast, "retrain-on-drift": retrain_on_drift}
+FORECASTING_STREAMS = {"forecast": rolling_forecast, "retrain-on-drift": retrain_on_drift}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,37 +31,40 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.run(options)
 
 
-def _install(options: argparse.Namespace) -> None:
+def _install(options: Namespace) -> None:
     """Create a store from tab-separated history files, shifted to end at the present."""
     install_files(build_session(), _paths(options), options.store, options.now)
 
 
-def _cycle(options: argparse.Namespace) -> None:
+def _cycle(options: Namespace) -> None:
     """Build features, train, and publish the next six hours."""
-    run_cycle(_store(options), options.now, options.region)
+    run_cycle(_store(options), options.now, options.region, _forest(options))
 
 
-def _catch_up(options: argparse.Namespace) -> None:
+def _catch_up(options: Namespace) -> None:
     """Run the cycles of a time range that have not finished."""
-    catch_up(_store(options), options.first, options.last)
+    catch_up(_store(options), options.first, options.last, _forest(options))
 
 
-def _backfill(options: argparse.Namespace) -> None:
+def _backfill(options: Namespace) -> None:
     """Write the live tables over a time range from the history's matching calendar days, with noise."""
     store = _store(options)
     histories = {series: table.read() for series, table in store.history.items()}
     backfill_from_profile(store, histories, options.first, options.last)
 
 
-def _stream(options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
     """Process the Parquet files of writes that arrive in the two inbox folders."""
     store = _store(options)
     every = options.every_minutes and options.every_minutes * MINUTE
-    job = STREAM_JOBS[options.job](store)
+    if options.job in FORECASTING_STREAMS:
+        job = FORECASTING_STREAMS[options.job](store, settings=_forest(options))
+    else:
+        job = stream_upsert(store)
     start_stream(store.spark, _paths(options), job, every, options.files_per_batch).awaitTermination()
 
 
-def _compact(options: argparse.Namespace) -> None:
+def _compact(options: Namespace) -> None:
     """Fold each table's changes into a snapshot, and print the folders that are no longer needed."""
     store = _store(options)
     if options.expire_models:
@@ -71,7 +75,7 @@ def _compact(options: argparse.Namespace) -> None:
             print(folder)
 
 
-def _show(options: argparse.Namespace) -> None:
+def _show(options: Namespace) -> None:
     """Print or export a table of a store."""
     tables = _store(options).tables
     if options.table not in tables:
@@ -79,52 +83,62 @@ def _show(options: argparse.Namespace) -> None:
     _deliver(tables[options.table].read(), options.output)
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(options: Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     _deliver(named_queries()[options.name](build_session(), options.data_dir), options.output)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list(_: Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loadcast", description="Forecast regional electricity load. Times are UTC.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="loadcast", description="Forecast regional electricity load. Times are UTC.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[argparse.Namespace], None], on_store: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if on_store:
-            added.add_argument("store", help="the store's folder on shared storage")
         return added
 
-    install, cycle, stream = command("install", _install), command("cycle", _cycle), command("stream", _stream)
+    store, paths, now, time_range, forest, output = (ArgumentParser(add_help=False) for _ in range(6))
+    store.add_argument("store", help="the store's folder on shared storage")
     for series in ALL_SERIES:
-        install.add_argument(f"--{series.name}", required=True, help="a file, folder or pattern")
-        stream.add_argument(f"--{series.name}", required=True, help="the inbox folder")
-    for timed in (install, cycle):
-        timed.add_argument("--now", type=_utc_time, default=utc_now(), help="default: the clock")
+        paths.add_argument(f"--{series.name}", required=True, help=f"where the {series.name} files are")
+    now.add_argument("--now", type=_utc_time, default=utc_now(), help="default: the clock")
+    time_range.add_argument("--first", type=_utc_time, required=True)
+    time_range.add_argument("--last", type=_utc_time, default=utc_now(), help="default: the clock")
+    forest.add_argument("--trees", type=int, default=ForestSettings.trees)
+    forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    output.add_argument("--output", help="write all rows to this new Parquet folder instead of printing the first")
+
+    command("install", _install, store, paths, now)
+
+    cycle = command("cycle", _cycle, store, now, forest)
     cycle.add_argument("--region", action="append", help="only this region; may be repeated")
-    stream.add_argument("--job", choices=STREAM_JOBS, default="forecast")
+
+    command("catch-up", _catch_up, store, time_range, forest)
+
+    stream = command("stream", _stream, store, paths, forest)
+    stream.add_argument("--job", choices=["upsert", *FORECASTING_STREAMS], default="forecast")
     stream.add_argument("--every-minutes", type=float, help="keep running; default: stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
 
-    for ranged in (command("catch-up", _catch_up), command("backfill", _backfill)):
-        ranged.add_argument("--first", type=_utc_time, required=True)
-        ranged.add_argument("--last", type=_utc_time, default=utc_now(), help="default: the clock")
-    compact = command("compact", _compact)
+    command("backfill", _backfill, store, time_range)
+
+    compact = command("compact", _compact, store)
     compact.add_argument("--expire-models", action="store_true", help="also thin the registry; no cycle may be running")
 
-    show, query = command("show", _show), command("query", _query, on_store=False)
+    show = command("show", _show, store, output)
     show.add_argument("table")
+
+    query = command("query", _query, output)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")
-    for reader in (show, query):
-        reader.add_argument("--output", help="write all rows to this new Parquet folder instead of printing the first")
-    command("list", _list, on_store=False)
+
+    command("list", _list)
     return parser
 
 
@@ -133,11 +147,15 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def _store(options: argparse.Namespace) -> Store:
+def _store(options: Namespace) -> Store:
     return Store(build_session(), options.store)
 
 
-def _paths(options: argparse.Namespace) -> dict[Series, str]:
+def _forest(options: Namespace) -> ForestSettings:
+    return ForestSettings(trees=options.trees, max_depth=options.max_depth)
+
+
+def _paths(options: Namespace) -> dict[Series, str]:
     return {series: getattr(options, series.name) for series in ALL_SERIES}
 
 

@@ -1,6 +1,8 @@
 """The predictors that follow from a slot's time alone. All hours and days are UTC."""
 
 import math
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,17 +46,17 @@ def calendar_flags(time: Column | str) -> dict[str, Column]:
     return {name: flag.cast("tinyint") for name, flag in flags.items()}
 
 
-def trend_index(time: Column | str, origin: Column) -> Column:
-    """The stepwise linear trend, which is 0 at `origin`."""
-    return F.floor(elapsed(origin, time, TREND_STEP)) / TREND_STEPS_PER_CYCLE
+def trend_index(time: Column | str, origin: Column, step: timedelta = TREND_STEP) -> Column:
+    """The stepwise linear trend, which is 0 at `origin`. With a `step` of a day it would gain 1 a year."""
+    return F.floor(elapsed(origin, time, step)) / TREND_STEPS_PER_CYCLE
 
 
-def fourier_features(trend: Column, weekend: Column) -> dict[str, Column]:
+def fourier_features(trend: Column, weekend: Column, harmonics: Sequence[int] = HARMONICS) -> dict[str, Column]:
     """Cosine and sine waves over the trend: one set for weekends (`wk`), one for working days (`wd`)."""
     day_types = {"wk": weekend, "wd": 1 - weekend}
     return {
         f"{day_type}freq{wave.__name__}{harmonic}": wave(trend * (2 * math.pi * harmonic)) * applies
-        for harmonic in HARMONICS
+        for harmonic in harmonics
         for day_type, applies in day_types.items()
         for wave in (F.cos, F.sin)
     }

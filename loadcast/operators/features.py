@@ -1,12 +1,14 @@
 """From the aligned grid to the model's predictors. Nothing here shuffles: the grid is already split by region."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.seasonality import calendar_flags, calendar_parts, fourier_features, trend_index
 from loadcast.functions.timegrid import SLOTS_PER_DAY, time_literal
 from loadcast.operators.alignment import CycleInputs, align_on_grid, region_order, whole_region
-from loadcast.schemas import FEATURES, LAG_COLUMNS, PREDICTORS
+from loadcast.schemas import FEATURES, LAG_COLUMNS, LAGS, PREDICTORS
 from loadcast.window import ForecastWindow
 
 # The columns that are filled, each with the column that says where its value came from.
@@ -20,21 +22,22 @@ def without_faults(grid: DataFrame) -> DataFrame:
 
 def series_means(grid: DataFrame) -> DataFrame:
     """Add `mean_load_mw` and `mean_temperature`, taken over the region's slots that have a raw value."""
+    region = whole_region()
 
     def mean(name: str) -> Column:
         # Summing errors must not make the mean of a constant series differ from that constant.
-        average, lowest, highest = (total(name).over(whole_region()) for total in (F.avg, F.min, F.max))
+        average, lowest, highest = (total(name).over(region) for total in (F.avg, F.min, F.max))
         return F.least(F.greatest(average, lowest), highest)
 
     return grid.withColumns({f"mean_{name}": mean(name) for name in _FILLED})
 
 
-def seasonal_impute(grid: DataFrame) -> DataFrame:
-    """Fill load and temperature with the raw value of a day earlier, or else with the means that `grid` carries.
+def seasonal_impute(grid: DataFrame, period: int = SLOTS_PER_DAY) -> DataFrame:
+    """Fill load and temperature with the raw value `period` slots earlier, or else with the means `grid` carries.
 
     A filled value never fills another. `load_source` and `temperature_source` name the rule that applied.
     """
-    day_before = {f"{name}_day_before": F.lag(name, SLOTS_PER_DAY).over(region_order()) for name in _FILLED}
+    day_before = {f"{name}_day_before": F.lag(name, period).over(region_order()) for name in _FILLED}
     filled = {}
     for name, source in _FILLED.items():
         choices = {"observed": name, "previous_day": f"{name}_day_before", "mean": f"mean_{name}"}
@@ -49,10 +52,10 @@ def gap_free_series(inputs: CycleInputs, keep_unmatched: bool = False) -> DataFr
     return seasonal_impute(series_means(align_on_grid(inputs, keep_unmatched)))
 
 
-def lag_features(series: DataFrame) -> DataFrame:
-    """Add the filled load of earlier slots; null where a lag reaches back before the grid."""
+def lag_features(series: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Add as `lag24` and so on the filled load that many slots earlier; null where that lies before the grid."""
     in_order = region_order()
-    return series.withColumns({name: F.lag("load_mw", slots).over(in_order) for name, slots in LAG_COLUMNS.items()})
+    return series.withColumns({f"lag{slots}": F.lag("load_mw", slots).over(in_order) for slots in lags})
 
 
 def time_features(slots: DataFrame, trend_origin: Column) -> DataFrame:

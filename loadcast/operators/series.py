@@ -89,9 +89,11 @@ def rebase_series(readings: DataFrame, anchor: datetime) -> DataFrame:
     return readings.withColumn("utc_ts", F.col("utc_ts") + F.lit(anchor - floor_moment(latest, MINUTE)))
 
 
-def perturb_values(value: str, key: Sequence[Column | str], seed: int) -> Column:
+def perturb_values(
+    value: str, key: Sequence[Column | str], seed: int, factors: tuple[float, float] = NOISE_FACTOR_RANGE
+) -> Column:
     """`value` times a uniform factor that is fixed by `seed` and the row's `key`, to one decimal."""
-    low, high = NOISE_FACTOR_RANGE
+    low, high = factors
     return F.round(F.col(value) * (low + (high - low) * keyed_uniform(seed, *key)), 1)
 
 

@@ -39,11 +39,15 @@ from loadcast.streaming.feeds import Batch, StreamJob
 
 
 class LiveView(ABC):
-    """A result that a stream keeps current, with its state and checkpoint under `root`."""
+    """A result that a stream keeps current, with its checkpoint and its `tables` under `root`.
+
+    The tables can be compacted like those of a store, also while the stream runs.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self.tables: dict[str, KeyedTable] = {}
         self.job = StreamJob(self.update, f"{root}/checkpoint")
 
     @abstractmethod
@@ -57,25 +61,33 @@ class LiveView(ABC):
     def _table(
         self, name: str, fields: list[StructField], key: Sequence[str], precedence: Sequence[str] = ()
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", StructType(fields), key, precedence)
+        self.tables[name] = KeyedTable(self.spark, f"{self.root}/{name}", StructType(fields), key, precedence)
+        return self.tables[name]
+
+
+class ViewByHour(LiveView):
+    """A view whose rows for one region and hour follow from the readings of that region and hour."""
+
+    def __init__(self, spark: SparkSession, root: str, *feeds: Series) -> None:
+        super().__init__(spark, root)
+        self._readings = {s: self._table(s.name, s.live_schema.fields, READING_KEY, WRITE_ORDER) for s in feeds}
 
-    def _readings_of_touched_hours(self, batch: Batch) -> dict[Series, DataFrame]:
-        """Store the batch, and return all current readings of the region-hours that it writes to."""
-        tables = {s: self._table(s.name, s.live_schema.fields, READING_KEY, WRITE_ORDER) for s in batch}
-        upserts = [partial(table.upsert, valid_writes(batch[series], series)) for series, table in tables.items()]
+    def _readings_of_touched_hours(self, batch: Batch) -> list[DataFrame]:
+        """Store the batch, and return per feed all current readings of the region-hours that it writes to."""
+        upserts = [partial(table.upsert, valid_writes(batch[s], s)) for s, table in self._readings.items()]
         written = [with_hour(rows).select("region", "hour") for rows in run_together(self.spark, *upserts)]
         touched = reduce(DataFrame.union, written).distinct()
-        return {
-            series: table.read(lambda rows: with_hour(rows).join(touched, ["region", "hour"], "left_semi"))
-            for series, table in tables.items()
-        }
+        return [
+            table.read(lambda rows: with_hour(rows).join(touched, ["region", "hour"], "left_semi"))
+            for table in self._readings.values()
+        ]
 
 
-class HourlyLoad(LiveView):
+class HourlyLoad(ViewByHour):
     """Count, mean and extremes of the current load readings per region and hour."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, DEMAND)
         fields = (
             required(TEXT, "region")
             + required(TIME, "hour_ts")
@@ -85,8 +97,8 @@ class HourlyLoad(LiveView):
         self._hours = self._table("hours", fields, ["region", "hour_ts"])
 
     def update(self, batch: Batch, batch_id: int) -> None:
-        readings = self._readings_of_touched_hours({DEMAND: batch[DEMAND]})[DEMAND]
-        hours = with_hour(readings).groupBy("region", period_start("hour", HOUR).alias("hour_ts"))
+        (demand,) = self._readings_of_touched_hours(batch)
+        hours = with_hour(demand).groupBy("region", period_start("hour", HOUR).alias("hour_ts"))
         self._hours.upsert(
             hours.agg(
                 F.count("*").alias("reading_count"),
@@ -101,18 +113,17 @@ class HourlyLoad(LiveView):
         return self._hours.read()
 
 
-class AlignedReadings(LiveView):
+class AlignedReadings(ViewByHour):
     """Every load reading with the earliest temperature reading of its hour. Either may arrive or change first."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, DEMAND, TEMPERATURE)
         weather = optional(TIME, "temperature_ts") + optional(REAL, "temperature") + optional(INT, "flag")
         self._pairs = self._table("pairs", DEMAND.schema.fields + weather, READING_KEY)
 
     def update(self, batch: Batch, batch_id: int) -> None:
-        readings = self._readings_of_touched_hours(batch)
-        weather = hourly_temperature(readings[TEMPERATURE])
-        self._pairs.upsert(with_hour(readings[DEMAND]).join(weather, ["region", "hour"], "left"))
+        demand, temperature = self._readings_of_touched_hours(batch)
+        self._pairs.upsert(with_hour(demand).join(hourly_temperature(temperature), ["region", "hour"], "left"))
 
     def read(self) -> DataFrame:
         return self._pairs.read().select("region", "utc_ts", "load_mw", "temperature_ts", "temperature", "flag")
@@ -141,25 +152,23 @@ class ForecastMisses(LiveView):
 
 
 class ReportingSessions(LiveView):
-    """Each region's periods in which every write came less than `gap` after the one before.
-
-    Stored rows carry the number of the batch that wrote them, so a batch that is delivered again starts from the
-    same state and counts nothing twice.
-    """
+    """Each region's periods in which every write came less than `gap` after the one before."""
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = 25 * MINUTE) -> None:
         super().__init__(spark, root)
         self._gap = gap
-        region, batch_id = required(TEXT, "region"), required(LONG, "batch_id")
-        self._seen = self._table("seen_writes", region + WRITE_ORDER_FIELDS + batch_id, ["write_id", "batch_id"])
-        bounds = required(TIME, "first_received_at", "last_received_at")
-        fields = region + bounds + required(LONG, "write_count") + required(BOOLEAN, "is_absorbed") + batch_id
-        self._sessions = self._table("sessions", fields, ["region", "first_received_at"])
+        region, bounds = required(TEXT, "region"), required(TIME, "first_received_at", "last_received_at")
+        seen = region + WRITE_ORDER_FIELDS + required(LONG, "batch_id")
+        sessions = region + bounds + required(LONG, "write_count") + required(BOOLEAN, "is_absorbed")
+        self._seen = self._table("seen_writes", seen, ["write_id", "batch_id"])
+        self._sessions = self._table("sessions", sessions, ["region", "first_received_at"])
 
     def update(self, batch: Batch, batch_id: int) -> None:
-        is_earlier = F.col("batch_id") < batch_id
+        # Each batch writes the sessions exactly once, so their version shows whether this one has been counted.
+        if self._sessions.version() > batch_id:
+            return
         arrivals = batch[DEMAND].select("region", *WRITE_ORDER).dropna().distinct()
-        unseen = arrivals.join(self._seen.keys().where(is_earlier), "write_id", "left_anti")
+        unseen = arrivals.join(self._seen.keys().where(F.col("batch_id") < batch_id), "write_id", "left_anti")
         new_writes = self._seen.upsert(unseen.withColumn("batch_id", F.lit(batch_id)))
 
         # Writes within one gap-long period always share a session, so a busy region shrinks to one row per period.
@@ -169,9 +178,8 @@ class ReportingSessions(LiveView):
             F.count("*").alias("write_count"),
         )
         regions = new_writes.select("region").distinct()
-        stored = self._sessions.read(lambda rows: rows.where(is_earlier).join(regions, "region", "left_semi"))
-        changes = self._merge(stored.where(~F.col("is_absorbed")), bursts)
-        self._sessions.upsert(changes.withColumn("batch_id", F.lit(batch_id)))
+        stored = self._sessions.read(lambda rows: rows.join(regions, "region", "left_semi"))
+        self._sessions.upsert(self._merge(stored.where(~F.col("is_absorbed")), bursts))
 
     def read(self) -> DataFrame:
         previous_end = F.lag("last_received_at").over(Window.partitionBy("region").orderBy("first_received_at"))

@@ -27,7 +27,7 @@ def test_install_backfill_stream_forecast_and_compact(tmp_path, capsys):
     main(["install", store, *files, "--now", f"{now}Z"])
     main(["backfill", store, "--first", str(now + SLOT), "--last", str(now + SLOT)])
     main(["stream", store, *inboxes, "--job", "upsert"])
-    main(["cycle", store, "--now", str(now + 2 * SLOT)])
+    main(["cycle", store, "--now", str(now + 2 * SLOT), "--region", "61752", "--trees", "4"])
     main(["catch-up", store, "--first", str(now + SLOT), "--last", str(now + 2 * SLOT)])
     main(["compact", store, "--expire-models"])
     assert f"{store}/forecasts/" in capsys.readouterr().out

@@ -92,7 +92,13 @@ def test_a_second_merge_changes_nothing(spark, awkward_dir, store):
 def test_views(spark, awkward_dir, tmp_path, name, kind):
     static = [published_forecasts(read_table(spark, awkward_dir, "forecast_runs"))] if kind is ForecastMisses else []
     view = kind(spark, str(tmp_path / "view"), *static)
-    deliver_with_a_crash(spark, tmp_path, view.job, shuffled_deliveries())
+
+    def update_and_compact(batch, batch_id):
+        view.job.handle(batch, batch_id)
+        for table in view.tables.values() if batch_id == 1 else ():
+            table.compact()
+
+    deliver_with_a_crash(spark, tmp_path, StreamJob(update_and_compact, view.job.checkpoint), shuffled_deliveries())
     assert_same_rows(view.read().toArrow(), run_sql(awkward_dir, sql_definition(name)))
 
 
