@@ -23,7 +23,7 @@ def trailing_day(demand: DataFrame) -> DataFrame:
         demand.withColumns({"slot": period_number_up("utc_ts"), "on_grid": is_on_grid("utc_ts")})
         .groupBy("region", F.floor(F.col("slot") / SLOTS_PER_HOUR).alias("hour"))
         .agg(F.avg("load_mw").alias("mean"), F.array(*map(_summarise_quarter, quarters)).alias("own"))
-        .withColumn("centre", F.avg("mean").over(whole_region))
+        .withColumn("centre", F.percentile_approx("mean", 0.5, 100).over(whole_region))
     )
 
     own_hour = _add_up([_as_totals(F.col("own")[quarter]) for quarter in quarters])

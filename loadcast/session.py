@@ -19,7 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
-TASKS_PER_CORE = 3
+
+# Several tasks per core even out how hashing deals a small number of regions.
+TASKS_PER_CORE = 5
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

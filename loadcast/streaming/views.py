@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from loadcast.functions.timegrid import HOUR, MINUTE, SECOND, elapsed, period_number, period_start
+from loadcast.functions.timegrid import HOUR, MINUTE, SECOND, elapsed, floor_time, period_number
 from loadcast.operators.alignment import hourly_temperature, with_hour
 from loadcast.operators.writes import last_writes, valid_writes
 from loadcast.schemas import (
@@ -98,7 +98,7 @@ class HourlyLoad(ViewByHour):
 
     def update(self, batch: Batch, batch_id: int) -> None:
         (demand,) = self._readings_of_touched_hours(batch)
-        hours = with_hour(demand).groupBy("region", period_start("hour", HOUR).alias("hour_ts"))
+        hours = demand.groupBy("region", floor_time("utc_ts", HOUR).alias("hour_ts"))
         self._hours.upsert(
             hours.agg(
                 F.count("*").alias("reading_count"),

@@ -25,9 +25,10 @@ def test_outliers_are_the_same_when_groups_are_too_large_for_a_window(spark, awk
     assert_same_rows(found.toArrow(), run_sql(awkward_dir, sql_definition("load_outliers")))
 
 
-def test_a_small_deviation_on_a_large_load_keeps_its_digits(spark):
-    demand = frame(spark, [(at("2024-01-01") + i * SLOT, "a", 1e9 + i % 2) for i in range(200)], DEMAND.schema)
-    deviations = to_pandas(trailing_day(demand).where("reading_count = 96")).stddev_mw
+def test_a_small_deviation_keeps_its_digits_on_a_large_load_and_after_a_spike(spark):
+    loads = [1e15] + [1e9 + i % 2 for i in range(200)]
+    demand = frame(spark, [(at("2024-01-01") + i * SLOT, "a", mw) for i, mw in enumerate(loads)], DEMAND.schema)
+    deviations = to_pandas(trailing_day(demand).where("max_mw < 1e15")).stddev_mw
     assert deviations.tolist() == pytest.approx([np.std([0, 1] * 48, ddof=1)] * 105)
 
 
