@@ -17,6 +17,7 @@ from loadcast.functions.timegrid import (
     time_literal,
 )
 from loadcast.operators.series import history_slice
+from loadcast.operators.skew import has_hot_group
 from loadcast.session import spread
 from loadcast.window import ForecastWindow
 
@@ -89,9 +90,14 @@ def pair_on_hour(demand: DataFrame, temperature: DataFrame) -> DataFrame:
     """
     loads = with_hour(demand).withColumnRenamed("utc_ts", "demand_ts")
     weather = with_hour(temperature).withColumnRenamed("utc_ts", "temperature_ts")
-    return weather.join(loads, ["region", "hour"], "left").select(
-        "region", "temperature_ts", "demand_ts", "load_mw", "temperature", "flag"
-    )
+    key = ["region", "hour"]
+    if has_hot_group(loads, *key):
+        # Adaptive execution splits a crowded hour in an inner join, but not on the optional side of an outer one.
+        lone = weather.join(loads.select(*key).distinct(), key, "left_anti")
+        pairs = loads.join(weather, key).unionByName(lone, allowMissingColumns=True)
+    else:
+        pairs = weather.join(loads, key, "left")
+    return pairs.select("region", "temperature_ts", "demand_ts", "load_mw", "temperature", "flag")
 
 
 def gap_fill_join(spine: DataFrame, demand: DataFrame, temperature: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Order-dependent work on sequences of any length.
 
 A window over a whole key would put a busy key's rows into one task. These operators cut each key's rows into
-stretches of time and run the window per stretch. What a stretch must know about the others comes either from copies
-of the rows just across its border, or from one summary row per stretch, of which a key has no more than the calendar
-allows.
+stretches and run the window per stretch. What a stretch must know about the others comes either from copies of the
+rows just across its border, or from one summary row per stretch.
 
 In all of them `order` starts with a time column and is unique within `keys`, and neither holds nulls.
 """
@@ -11,10 +10,13 @@ In all of them `order` starts with a time column and is unique within `keys`, an
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import HOUR, period_number
+from loadcast.operators.skew import has_hot_group
+from loadcast.session import task_count
+from loadcast.sources.folders import materialize
 
 STRETCH = 6 * HOUR
 
@@ -22,41 +24,55 @@ STRETCH = 6 * HOUR
 Total = Callable[[Column | str], Column]
 
 
+def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a `stretch` number that never falls along a key's order. Rows that already have one keep it.
+
+    A stretch is normally six hours. If a burst makes one of those too large, all rows are instead cut into ranges of
+    equal size and stored with their range's number, so that every later pass sees the same cuts.
+    """
+    if "stretch" in rows.columns:
+        return rows
+    if _has_burst(rows, keys, order[0]):
+        return _in_ranges(rows, keys, order)
+    return rows.withColumn("stretch", period_number(order[0], STRETCH))
+
+
 def with_next_within(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
     """Add the key's `next` row as a struct, or null if none follows within `reach`."""
     length = max(STRETCH, 4 * reach)
-    own, earliest = period_number(time, length), period_number(F.col(time) - F.lit(reach), length)
-    following = F.lead(_row(rows, keys, [time])).over(Window.partitionBy("stretch", *keys).orderBy(time))
-    return (
-        rows.select("*", F.posexplode(F.sequence(own, earliest)).alias("copy_no", "stretch"))
-        .withColumn("next", following)
-        .where(F.col("copy_no") == 0)
-        .select(*rows.columns, F.when(F.col("next")[time] - F.col(time) <= F.lit(reach), F.col("next")).alias("next"))
-    )
+    if _has_burst(rows, keys, time, length):
+        paired = with_neighbours(_in_ranges(rows, keys, [time]), keys, [time])
+    else:
+        own, earliest = period_number(time, length), period_number(F.col(time) - F.lit(reach), length)
+        paired = (
+            rows.select("*", F.posexplode(F.sequence(own, earliest)).alias("copy_no", "stretch"))
+            .withColumn("next", F.lead(_row(rows, keys, [time])).over(_each_stretch(keys).orderBy(time)))
+            .where(F.col("copy_no") == 0)
+        )
+    is_near = F.col("next")[time] - F.col(time) <= F.lit(reach)
+    return paired.select(*rows.columns, F.when(is_near, F.col("next")).alias("next"))
 
 
 def asof_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
     """Add as the struct `state` the key's latest row of `states` that is 0 to `reach` older than the row, or null."""
-    own, last_reached = period_number(time, STRETCH), period_number(F.col(time) + F.lit(reach), STRETCH)
-    reached = F.explode(F.sequence(own, last_reached)).alias("stretch")
-    offers = states.select(*keys, time, _row(states, keys, [time]).alias("offer"), reached)
-    in_order = Window.partitionBy("stretch", *keys).orderBy(time, F.col("offer").isNull())
+    order = [time, "is_row"]
+    offers = states.select(*keys, time, _row(states, keys, [time]).alias("state"), F.lit(False).alias("is_row"))
+    timeline = rows.withColumn("is_row", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+    if _has_burst(timeline, keys, time):
+        matched = running_totals(_in_ranges(timeline, keys, order), keys, order, {"state": F.max})
+    else:
+        counts_until = F.when(F.col("is_row"), F.col(time)).otherwise(F.col(time) + F.lit(reach))
+        reached = F.sequence(period_number(time, STRETCH), period_number(counts_until, STRETCH))
+        so_far = _each_stretch(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        copied = timeline.withColumn("stretch", F.explode(reached))
+        matched = copied.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
     is_fresh = F.col(time) - F.col("state")[time] <= F.lit(reach)
-    return (
-        rows.withColumn("stretch", own)
-        .unionByName(offers, allowMissingColumns=True)
-        .withColumn("state", F.last("offer", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("offer").isNull())
-        .select(*rows.columns, F.when(is_fresh, F.col("state")).alias("state"))
-    )
+    return matched.where("is_row").select(*rows.columns, F.when(is_fresh, F.col("state")).alias("state"))
 
 
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: timedelta = STRETCH
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its key, counted from 1, and the `previous` and `next` row, however far away."""
-    row = _row(rows, keys, order)
-    cut = rows.withColumn("stretch", period_number(order[0], stretch))
+    row, cut = _row(rows, keys, order), in_stretches(rows, keys, order)
     across = Window.partitionBy(*keys).orderBy("stretch")
     surroundings = (
         cut.groupBy("stretch", *keys)
@@ -69,7 +85,7 @@ def with_neighbours(
             (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
         )
     )
-    within = Window.partitionBy("stretch", *keys).orderBy(*order)
+    within = _each_stretch(keys).orderBy(*order)
     return cut.join(surroundings, ["stretch", *keys]).select(
         *rows.columns,
         (F.col("rows_before") + F.row_number().over(within)).alias("position"),
@@ -83,7 +99,8 @@ def find_runs(
 ) -> DataFrame:
     """One row per maximal run of two or more rows in which `continues(row, next_row)` holds throughout.
 
-    A run has its `row_count`, and as structs its `first` and `last` row and the row `following` it.
+    A run has its `row_count`, as structs its `first` and `last` row and the row `following` it, and the `stretch` in
+    which it starts.
     """
 
     def links(earlier: Column, later: Column) -> Column:
@@ -93,9 +110,9 @@ def find_runs(
         return F.when(F.col("links_on"), F.lead(column).over(within)).otherwise(F.col(column))
 
     row, previous, following = _row(rows, keys, order), F.col("previous"), F.col("next")
-    within = Window.partitionBy("stretch", *keys).orderBy(*order)
+    within = _each_stretch(keys).orderBy(*order)
     pieces = (
-        rows.withColumn("stretch", period_number(order[0], STRETCH))
+        in_stretches(rows, keys, order)
         .withColumns(
             {"previous": F.lag(row).over(within), "next": F.lead(row).over(within), "at": F.row_number().over(within)}
         )
@@ -119,26 +136,27 @@ def find_runs(
             F.min("row").alias("first"),
             F.max("last").alias("last"),
             F.max_by("following", "last").alias("following"),
+            F.min("stretch").alias("stretch"),
         )
         .where(F.col("row_count") > 1)
         .drop("lane", "run_no")
     )
 
 
-def totals_from_here_on(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total], backwards: bool = False
 ) -> DataFrame:
-    """Replace each column of `totals` by its total over the row itself and all later rows of the key."""
-    cut = rows.withColumn("stretch", period_number(order[0], STRETCH))
-    later = Window.partitionBy(*keys).orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    """Replace each column of `totals` by its total over the row and all earlier ones, or `backwards` all later ones."""
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+    cut = in_stretches(rows, keys, order)
+    passed = Window.partitionBy(*keys).orderBy(direction("stretch")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         cut.groupBy("stretch", *keys)
         .agg(*[total(name).alias(name) for name, total in totals.items()])
-        .select(*keys, "stretch", *[total(name).over(later).alias(name) for name, total in totals.items()])
+        .select(*keys, "stretch", *[total(name).over(passed).alias(name) for name, total in totals.items()])
     )
     # The carried row has no time of its own and is met first in its stretch.
-    backwards = Window.partitionBy("stretch", *keys).orderBy(*map(F.desc_nulls_first, order))
-    so_far = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _each_stretch(keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
     return (
         cut.unionByName(carried, allowMissingColumns=True)
         .select(*[totals[name](name).over(so_far).alias(name) if name in totals else name for name in rows.columns])
@@ -146,6 +164,19 @@ def totals_from_here_on(
     )
 
 
+def _has_burst(rows: DataFrame, keys: Sequence[str], time: str, length: timedelta = STRETCH) -> bool:
+    return has_hot_group(rows, *keys, period_number(time, length))
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+    return materialize(ranges.withColumn("stretch", F.spark_partition_id()), "stretches")
+
+
+def _each_stretch(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("stretch", *keys)
+
+
 def _row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """All columns but the keys, as a struct that sorts like the rows."""
-    return F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
+    """A row's own columns, as a struct that sorts like the rows."""
+    return F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order, "stretch")])

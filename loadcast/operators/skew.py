@@ -1,12 +1,28 @@
-"""Joining per-group facts back to groups of very different sizes."""
+"""Noticing groups that are too large for one task, and joining to them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
 
+# One task handles a group of up to this many rows without trouble, even in memory.
+TASK_ROWS = 250_000
+
+_MEASURED_SHARE = 0.001
+
+
+def has_hot_group(rows: DataFrame, *group: Column | str) -> bool:
+    """Whether a group has more than `TASK_ROWS` and more than twice a core's even share of all rows.
+
+    Sizes are estimated from one row in a thousand. Callers use the answer only to choose between two exact plans.
+    """
+    sizes = rows.sample(_MEASURED_SHARE, seed=0).groupBy(*group).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return total is not None and largest > max(TASK_ROWS * _MEASURED_SHARE, 2 * total / cores)
+
 
 def salted_join(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"

@@ -15,7 +15,7 @@ from loadcast.operators.order_statistics import count_values, percent_positions,
 from loadcast.operators.per_region import Columns, per_region
 from loadcast.operators.sequences import find_runs
 from loadcast.operators.series import history_slice, measured_loads, slot_loads, stack_series
-from loadcast.operators.skew import salted_join
+from loadcast.operators.skew import TASK_ROWS, salted_join
 from loadcast.schemas import LONG, REAL, Series, optional
 from loadcast.sources.folders import materialize
 from loadcast.window import ForecastWindow
@@ -24,9 +24,6 @@ from loadcast.window import ForecastWindow
 _SCORE_FACTOR = 0.6745
 OUTLIER_SCORE = 3.5
 
-# A median over a window holds the group's distinct values in memory.
-MAX_WINDOW_ROWS = 250_000
-
 _DECILES = range(10, 100, 10)
 _MIN_SLOTS_PER_DAY = SLOTS_PER_DAY // 2
 _MIN_SEGMENT_DAYS = 3
@@ -53,7 +50,7 @@ def stuck_runs(demand: DataFrame, min_duration: timedelta = HOUR, max_pause: tim
     )
 
 
-def outliers(demand: DataFrame, limit: float = OUTLIER_SCORE, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def outliers(demand: DataFrame, limit: float = OUTLIER_SCORE, max_window_rows: int = TASK_ROWS) -> DataFrame:
     """Readings far from the median of their region, hour and day type, measured in median absolute deviations.
 
     The groups are counted first. Those of up to `max_window_rows` get both medians from a window, in one shuffle.

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.timegrid import MINUTE, SECOND, SLOT, elapsed
+from loadcast.functions.timegrid import SECOND, SLOT, elapsed
 from loadcast.operators.constraints import check_constraints
 from loadcast.operators.order_statistics import count_values, percent_positions, values_at
-from loadcast.operators.sequences import with_neighbours
+from loadcast.operators.sequences import in_stretches, with_neighbours
 from loadcast.operators.series import stack_series
 from loadcast.operators.writes import valid_writes
 from loadcast.schemas import DEMAND, TEMPERATURE, WRITE_ORDER, Series, required_names
@@ -29,12 +29,10 @@ def violations(feeds: Mapping[Series, DataFrame]) -> DataFrame:
 
 def revisions(demand_feed: DataFrame) -> DataFrame:
     """Every value that each load reading has had, with the time from which and until which it was the known one."""
-    writes = valid_writes(demand_feed, DEMAND).distinct()
+    writes = in_stretches(valid_writes(demand_feed, DEMAND).distinct(), _KEY, WRITE_ORDER)
     changes_value = F.col("previous").isNull() | ~F.col("previous.load_mw").eqNullSafe(F.col("load_mw"))
-
-    # A storm of writes to one key arrives close together, so the stretches are short.
-    versions = with_neighbours(writes, _KEY, WRITE_ORDER, MINUTE).where(changes_value).select(*writes.columns)
-    return with_neighbours(versions, _KEY, WRITE_ORDER, MINUTE).select(
+    versions = with_neighbours(writes, _KEY, WRITE_ORDER).where(changes_value).select(*writes.columns)
+    return with_neighbours(versions, _KEY, WRITE_ORDER).select(
         *_KEY,
         F.col("position").cast("int").alias("version_no"),
         "write_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadcast.functions.parsing import format_whole_seconds
 from loadcast.functions.timegrid import SECOND, SLOT, elapsed, is_on_grid, period_number, period_number_up, time_literal
 from loadcast.operators.alignment import time_spine
-from loadcast.operators.sequences import find_runs, totals_from_here_on, with_neighbours
+from loadcast.operators.sequences import find_runs, running_totals, with_neighbours
 from loadcast.operators.series import time_range
 from loadcast.schemas import FEATURE_STEP, STEPS, SUCCESS
 from loadcast.session import spread
@@ -79,6 +79,7 @@ def incidents(run_log: DataFrame) -> DataFrame:
     decided = run_log.where(F.col("success_flag").isNotNull())
     streaks = find_runs(decided, group, ["run_ts", "utc_ts"], both_failed).select(
         *group,
+        "stretch",
         "first.utc_ts",
         F.col("first.run_ts").alias("first_run_ts"),
         F.col("last.run_ts").alias("last_run_ts"),
@@ -87,7 +88,7 @@ def incidents(run_log: DataFrame) -> DataFrame:
         F.col("following.run_ts").alias("recovered_ts"),
     )
     numbered = with_neighbours(streaks, group, ["first_run_ts", "utc_ts"])
-    return numbered.select(*group, F.col("position").cast("int").alias("streak_no"), *streaks.columns[3:])
+    return numbered.select(*group, F.col("position").cast("int").alias("streak_no"), *streaks.columns[4:])
 
 
 def cycle_models(run_log: DataFrame, archive: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def stale_cycles(run_log: DataFrame, demand_feed: DataFrame) -> DataFrame:
     totals = {"late_writes": F.sum, "slots_changed": F.sum, "stale_since": F.min}
     timeline = _tile_training_years(cycles).withColumn("is_cycle", F.lit(True)).unionByName(filed, True)
     return (
-        totals_from_here_on(timeline, ["region", "size", "block"], ["at", "is_cycle"], totals)
+        running_totals(timeline, ["region", "size", "block"], ["at", "is_cycle"], totals, backwards=True)
         .where(F.col("is_cycle") & (F.col("late_writes") > 0))
         .groupBy("region", "start_ts", F.col("at").alias("built_ts"))
         .agg(*[total(name).alias(name) for name, total in totals.items()])

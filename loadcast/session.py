@@ -30,14 +30,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` for a stage that does far more work than the size of its input suggests.
-
-    Adaptive execution would merge such partitions; it leaves an explicit number alone.
-    """
-    spark = rows.sparkSession
+def task_count(spark: SparkSession) -> int:
+    """The number of partitions for a stage whose partitions adaptive execution should not merge."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for a stage that does far more work than the size of its input suggests."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 @contextmanager

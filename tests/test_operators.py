@@ -9,16 +9,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import HOUR, MICROSECOND, MINUTE
-from loadcast.operators import neighbours
+from loadcast.operators import alignment, neighbours
+from loadcast.operators import sequences as sequence_operators
 from loadcast.operators.neighbours import nearest_neighbours
 from loadcast.operators.order_statistics import count_values, percent_positions, values_at
-from loadcast.operators.sequences import asof_join, find_runs, totals_from_here_on, with_neighbours, with_next_within
-from loadcast.operators.skew import salted_join
-from tests.helpers import at, frame, rows_of
+from loadcast.operators.sequences import asof_join, find_runs, running_totals, with_neighbours, with_next_within
+from loadcast.operators.skew import TASK_ROWS, has_hot_group, salted_join
+from loadcast.plans.catalog import named_queries, sql_definition
+from tests.helpers import assert_same_rows, at, frame, rows_of, run_sql
 
 EVENTS = "key string, time timestamp_ntz, value long"
 
 
+def pretend_a_burst(monkeypatch) -> None:
+    for module in (alignment, sequence_operators):
+        monkeypatch.setattr(module, "has_hot_group", lambda *_: True)
+
+
+@pytest.fixture(params=["by time", "by range"])
+def either_cut(request, monkeypatch) -> None:
+    if request.param == "by range":
+        pretend_a_burst(monkeypatch)
+
+
 def sequences(seed: int) -> dict[str, list[tuple]]:
     """Per key, `(time, value)` in time order, with rows on stretch borders and with empty stretches between."""
     draw = random.Random(seed)
@@ -37,7 +50,7 @@ def events(spark, by_key):
     return frame(spark, [(key, *row) for key, rows in by_key.items() for row in reversed(rows)], EVENTS)
 
 
-def test_neighbours_in_sequence(spark):
+def test_neighbours_in_sequence(spark, either_cut):
     by_key = sequences(1)
     expected = [
         (key, *row, position, previous, following)
@@ -48,7 +61,7 @@ def test_neighbours_in_sequence(spark):
 
 
 @pytest.mark.parametrize("reach", [HOUR, 6 * HOUR, 50 * HOUR])
-def test_next_row_and_latest_state_within_reach(spark, reach):
+def test_next_row_and_latest_state_within_reach(spark, either_cut, reach):
     by_key, states = sequences(2), sequences(3)
     following, latest = [], []
     for key, rows in sorted(by_key.items()):
@@ -62,24 +75,41 @@ def test_next_row_and_latest_state_within_reach(spark, reach):
 
 
 @pytest.mark.parametrize("seed", [4, 5, 6])
-def test_runs_across_stretches(spark, seed):
+def test_runs_across_stretches(spark, either_cut, seed):
     by_key, expected = sequences(seed), []
     for key, rows in by_key.items():
         runs = [list(run) for _, run in itertools.groupby(rows, key=lambda row: row[1])]
         after = [run[0] for run in runs[1:]] + [None]
         expected += [(key, len(run), run[0], run[-1], following) for run, following in zip(runs, after) if len(run) > 1]
     found = find_runs(events(spark, by_key), ["key"], ["time"], lambda row, later: row["value"] == later["value"])
-    assert rows_of(found) == sorted(expected)
+    assert rows_of(found.drop("stretch")) == sorted(expected)
 
 
-def test_totals_from_here_on(spark):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_running_totals(spark, either_cut, backwards):
     by_key = sequences(7)
     expected = [
-        (key, time, sum(value for _, value in rows[position:]))
+        (key, time, sum(value for _, value in (rows[position:] if backwards else rows[: position + 1])))
         for key, rows in sorted(by_key.items())
         for position, (time, _) in enumerate(rows)
     ]
-    assert rows_of(totals_from_here_on(events(spark, by_key), ["key"], ["time"], {"value": F.sum})) == expected
+    assert rows_of(running_totals(events(spark, by_key), ["key"], ["time"], {"value": F.sum}, backwards)) == expected
+
+
+@pytest.mark.parametrize(
+    "name", ["hour_align_join", "reading_revision_history", "failure_streaks", "runs_stale_from_late_data"]
+)
+def test_a_burst_changes_the_plan_but_not_the_result(spark, awkward_dir, monkeypatch, name):
+    pretend_a_burst(monkeypatch)
+    assert_same_rows(named_queries()[name](spark, awkward_dir).toArrow(), run_sql(awkward_dir, sql_definition(name)))
+
+
+def test_only_a_large_group_with_a_large_share_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    a_third_alike = F.when(F.col("id") % 3 > 0, F.col("id"))
+    assert has_hot_group(spark.range(6 * TASK_ROWS), a_third_alike)
+    assert not has_hot_group(spark.range(TASK_ROWS), a_third_alike)
+    assert not has_hot_group(spark.range(40 * TASK_ROWS), F.col("id") % 20)
 
 
 def test_order_statistics_of_any_magnitude(spark):
