@@ -2,7 +2,7 @@
 
 No group is sorted or held as a whole. Equal values are counted, the counts are summed per narrow band of values,
 and the running total over a group's bands shows which few bands hold the wanted positions. Only those are sorted,
-each on its own.
+each on its own. If values crowd into one band, ranges of equal size take the place of the bands.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.operators.skew import salted_join
+from loadcast.operators.skew import has_hot_group, in_ranges, salted_join
 from loadcast.sources.folders import materialize
 
 # A band spans about 1.6 percent of its values' magnitude. The shift makes the logarithm of every double positive.
@@ -18,12 +18,6 @@ _BANDS_PER_E_FOLD = 64
 _LOG_SHIFT = 746
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """Each group's distinct non-null values as `value`, with their `frequency`."""
-    values = rows.withColumn("value", F.col(value) if isinstance(value, str) else value)
-    return values.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
-
-
 def percent_positions(percents: Iterable[int]) -> Callable[[Column], Column]:
     """The positions `ceiling(percent * n / 100)`, but at least 1, in whole-number arithmetic."""
     wanted = F.expr(f"array({', '.join(map(str, percents))})")
@@ -32,13 +26,19 @@ def percent_positions(percents: Iterable[int]) -> Callable[[Column], Column]:
     )
 
 
-def values_at(counts: DataFrame, keys: Sequence[str], positions: Callable[[Column], Column]) -> DataFrame:
-    """Per group of `counts`, its `size` and the array `picked` of its values at the wanted positions.
+def values_at(rows: DataFrame, keys: Sequence[str], value: Column, positions: Callable[[Column], Column]) -> DataFrame:
+    """Per group, the number `size` of its non-null values and the array `picked` of those at the wanted positions.
 
-    `counts` comes from `count_values`. `positions` maps a group's size to an ascending array of
-    positions, counted from 1 at the lowest value. `at_or_below` counts the values that do not exceed each picked one.
+    `positions` maps a group's size to an ascending array of positions, counted from 1 at the lowest value.
+    `at_or_below` counts the values that do not exceed each picked one.
     """
-    banded = counts.select(*keys, "value", "frequency", _band(F.col("value")).alias("band"))
+    values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
+    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
+    if has_hot_group(values, *keys, _band(F.col("value"))):
+        banded = in_ranges(counts, [*keys, "value"], "band")
+    else:
+        banded = counts.withColumn("band", _band(F.col("value")))
+
     by_band = Window.partitionBy(*keys).orderBy("band")
     all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wanted_bands = (
@@ -74,7 +74,7 @@ def with_median(rows: DataFrame, keys: Sequence[str], value: Column, name: str,
     def middle(size: Column) -> Column:
         return F.array(F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1)
 
-    picked = values_at(count_values(rows, keys, value), keys, middle)
+    picked = values_at(rows, keys, value, middle)
     medians = picked.select(*keys, ((F.col("picked")[0] + F.col("picked")[1]) / 2).alias(name))
     return salted_join(rows, materialize(medians, "medians"), keys, spread_by)
 

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import HOUR, period_number
-from loadcast.operators.skew import has_hot_group
-from loadcast.session import task_count
-from loadcast.sources.folders import materialize
+from loadcast.operators.skew import has_hot_group, in_ranges
 
 STRETCH = 6 * HOUR
 
@@ -27,13 +25,12 @@ Total = Callable[[Column | str], Column]
 def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a `stretch` number that never falls along a key's order. Rows that already have one keep it.
 
-    A stretch is normally six hours. If a burst makes one of those too large, all rows are instead cut into ranges of
-    equal size and stored with their range's number, so that every later pass sees the same cuts.
+    A stretch is normally six hours. If a burst makes one of those too large, it is a range of rows instead.
     """
     if "stretch" in rows.columns:
         return rows
     if _has_burst(rows, keys, order[0]):
-        return _in_ranges(rows, keys, order)
+        return in_ranges(rows, [*keys, *order], "stretch")
     return rows.withColumn("stretch", period_number(order[0], STRETCH))
 
 
@@ -41,7 +38,7 @@ def with_next_within(rows: DataFrame, keys: Sequence[str], time: str, reach: tim
     """Add the key's `next` row as a struct, or null if none follows within `reach`."""
     length = max(STRETCH, 4 * reach)
     if _has_burst(rows, keys, time, length):
-        paired = with_neighbours(_in_ranges(rows, keys, [time]), keys, [time])
+        paired = with_neighbours(in_ranges(rows, [*keys, time], "stretch"), keys, [time])
     else:
         own, earliest = period_number(time, length), period_number(F.col(time) - F.lit(reach), length)
         paired = (
@@ -59,7 +56,7 @@ def asof_join(rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str
     offers = states.select(*keys, time, _row(states, keys, [time]).alias("state"), F.lit(False).alias("is_row"))
     timeline = rows.withColumn("is_row", F.lit(True)).unionByName(offers, allowMissingColumns=True)
     if _has_burst(timeline, keys, time):
-        matched = running_totals(_in_ranges(timeline, keys, order), keys, order, {"state": F.max})
+        matched = running_totals(in_ranges(timeline, [*keys, *order], "stretch"), keys, order, {"state": F.max})
     else:
         counts_until = F.when(F.col("is_row"), F.col(time)).otherwise(F.col(time) + F.lit(reach))
         reached = F.sequence(period_number(time, STRETCH), period_number(counts_until, STRETCH))
@@ -168,11 +165,6 @@ def _has_burst(rows: DataFrame, keys: Sequence[str], time: str, length: timedelt
     return has_hot_group(rows, *keys, period_number(time, length))
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-    return materialize(ranges.withColumn("stretch", F.spark_partition_id()), "stretches")
-
-
 def _each_stretch(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("stretch", *keys)
 

@@ -1,10 +1,13 @@
-"""Noticing groups that are too large for one task, and joining to them."""
+"""Noticing groups that are too large for one task, and splitting them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.session import task_count
+from loadcast.sources.folders import materialize
+
 SALTS = 16
 
 # One task handles a group of up to this many rows without trouble, even in memory.
@@ -24,6 +27,15 @@ def has_hot_group(rows: DataFrame, *group: Column | str) -> bool:
     return total is not None and largest > max(TASK_ROWS * _MEASURED_SHARE, 2 * total / cores)
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a column `name` that cuts the rows, in `order`, into ranges of equal size however they are distributed.
+
+    Spark picks the cuts anew in each execution, so the result is stored and every later pass sees the same ones.
+    """
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return materialize(ranges.withColumn(name, F.spark_partition_id()), "ranges")
+
+
 def salted_join(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import DAY, HOUR, SLOT, elapsed, is_on_grid
 from loadcast.operators.lookups import with_region_details
-from loadcast.operators.order_statistics import count_values, percent_positions, values_at
+from loadcast.operators.order_statistics import percent_positions, values_at
 from loadcast.operators.sequences import with_neighbours
 from loadcast.operators.series import actual_loads, time_range
 from loadcast.operators.upsert import latest_per_key
@@ -94,8 +94,7 @@ def error_bands(runs: DataFrame, demand: DataFrame) -> DataFrame:
     group = ["region", "lead_hour"]
     predictions = runs.withColumn("lead_hour", _lead(HOUR))
     scored = predictions.join(actual_loads(demand, *time_range(runs)), _SLOT_KEY)
-    errors = count_values(scored, group, F.col("actual_mw") - F.col("load_pred"))
-    bands = values_at(errors, group, percent_positions([10, 90]))
+    bands = values_at(scored, group, F.col("actual_mw") - F.col("load_pred"), percent_positions([10, 90]))
     newest = latest_per_key(runs.select("region", *RUN_ORDER), ["region"], RUN_ORDER)
     band = F.when(F.col("size") >= _MIN_BAND_ERRORS, F.col("picked"))
     return (

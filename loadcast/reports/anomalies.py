@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType
 from loadcast.functions.numeric import array_sum
 from loadcast.functions.seasonality import is_weekend
 from loadcast.functions.timegrid import DAY, HOUR, MICROSECOND, SLOTS_PER_DAY
-from loadcast.operators.order_statistics import count_values, percent_positions, values_at, with_median
+from loadcast.operators.order_statistics import percent_positions, values_at, with_median
 from loadcast.operators.per_region import Columns, per_region
 from loadcast.operators.sequences import find_runs
 from loadcast.operators.series import history_slice, measured_loads, slot_loads, stack_series
@@ -82,8 +82,8 @@ def input_drift(tables: Mapping[Series, DataFrame], window: ForecastWindow, rece
     """
     group = ["series", "region"]
     readings = stack_series(tables).where(F.col("reading").isNotNull())
-    baseline = count_values(history_slice(readings, window.start, window.end - recent), group, "reading")
-    edges = values_at(baseline, group, percent_positions(_DECILES))
+    baseline = history_slice(readings, window.start, window.end - recent)
+    edges = values_at(baseline, group, F.col("reading"), percent_positions(_DECILES))
     up_to_each_edge = [F.count_if(F.col("reading") <= F.col("picked")[edge]) for edge in range(len(_DECILES))]
     counted = (
         salted_join(history_slice(readings, window.end - recent + MICROSECOND, window.end), edges, group, "utc_ts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import SECOND, SLOT, elapsed
 from loadcast.operators.constraints import check_constraints
-from loadcast.operators.order_statistics import count_values, percent_positions, values_at
+from loadcast.operators.order_statistics import percent_positions, values_at
 from loadcast.operators.sequences import in_stretches, with_neighbours
 from loadcast.operators.series import stack_series
 from loadcast.operators.writes import valid_writes
@@ -59,7 +59,7 @@ def lateness(feeds: Mapping[Series, DataFrame]) -> DataFrame:
         F.count_if(F.col("delay") > SLOT / SECOND).alias("late_writes"),
     )
     percents = {"median_delay_s": 50, "p95_delay_s": 95, "max_delay_s": 100}
-    delays = values_at(count_values(writes, group, "delay"), group, percent_positions(percents.values()))
+    delays = values_at(writes, group, F.col("delay"), percent_positions(percents.values()))
     named = [F.col("picked")[index].alias(name) for index, name in enumerate(percents)]
     return tallies.join(delays.select(*group, *named), group)
 

@@ -17,7 +17,7 @@ from loadcast.functions.timegrid import (
     period_start,
 )
 from loadcast.operators.lookups import with_region_details
-from loadcast.operators.order_statistics import count_values, percent_positions, values_at
+from loadcast.operators.order_statistics import percent_positions, values_at
 from loadcast.operators.sequences import with_next_within
 from loadcast.operators.series import measured_loads, slot_loads
 
@@ -139,8 +139,8 @@ def steepest_ramps(demand: DataFrame, top: int = 10) -> DataFrame:
 
 def duration_curve(demand: DataFrame) -> DataFrame:
     """Per region and whole percent, the exact load that this share of its readings reaches or exceeds."""
-    highest_first = count_values(demand, ["region"], -F.col("load_mw"))
-    curves = values_at(highest_first, ["region"], percent_positions(range(101)))
+    highest_first = -F.col("load_mw")
+    curves = values_at(demand, ["region"], highest_first, percent_positions(range(101)))
     return curves.select("region", "size", F.posexplode("picked").alias("exceeded_percent", "value")).select(
         "region", "exceeded_percent", F.col("size").alias("reading_count"), (0 - F.col("value")).alias("load_mw")
     )

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import HOUR, MICROSECOND, MINUTE
-from loadcast.operators import alignment, neighbours
+from loadcast.operators import alignment, neighbours, order_statistics
 from loadcast.operators import sequences as sequence_operators
 from loadcast.operators.neighbours import nearest_neighbours
-from loadcast.operators.order_statistics import count_values, percent_positions, values_at
+from loadcast.operators.order_statistics import percent_positions, values_at
 from loadcast.operators.sequences import asof_join, find_runs, running_totals, with_neighbours, with_next_within
 from loadcast.operators.skew import TASK_ROWS, has_hot_group, salted_join
 from loadcast.plans.catalog import named_queries, sql_definition
@@ -22,11 +22,11 @@ EVENTS = "key string, time timestamp_ntz, value long"
 
 
 def pretend_a_burst(monkeypatch) -> None:
-    for module in (alignment, sequence_operators):
+    for module in (alignment, order_statistics, sequence_operators):
         monkeypatch.setattr(module, "has_hot_group", lambda *_: True)
 
 
-@pytest.fixture(params=["by time", "by range"])
+@pytest.fixture(params=["fixed", "by range"])
 def either_cut(request, monkeypatch) -> None:
     if request.param == "by range":
         pretend_a_burst(monkeypatch)
@@ -112,7 +112,7 @@ def test_only_a_large_group_with_a_large_share_is_hot(spark, monkeypatch):
     assert not has_hot_group(spark.range(40 * TASK_ROWS), F.col("id") % 20)
 
 
-def test_order_statistics_of_any_magnitude(spark):
+def test_order_statistics_of_any_magnitude(spark, either_cut):
     draw = random.Random(8)
     groups = {
         "wide": [draw.choice([-1, 1]) * 10 ** draw.uniform(-320, 308) for _ in range(300)] + [0.0, -0.0, 5e-324],
@@ -125,7 +125,7 @@ def test_order_statistics_of_any_magnitude(spark):
     for key, values in sorted(groups.items()):
         picked = [sorted(values)[max(1, math.ceil(percent * len(values) / 100)) - 1] for percent in range(101)]
         expected.append((key, len(values), picked, [sum(x <= edge for x in values) for edge in picked]))
-    assert rows_of(values_at(count_values(rows, ["key"], "x"), ["key"], percent_positions(range(101)))) == expected
+    assert rows_of(values_at(rows, ["key"], F.col("x"), percent_positions(range(101)))) == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
