@@ -12,6 +12,7 @@ from loadcast.operators.sequences import with_neighbours
 from loadcast.operators.series import actual_loads, time_range
 from loadcast.operators.upsert import latest_per_key
 from loadcast.schemas import RUN_ORDER
+from loadcast.sources.folders import materialize
 
 _SLOT_KEY = ["region", "utc_ts"]
 _MIN_BAND_ERRORS = 5
@@ -94,7 +95,8 @@ def error_bands(runs: DataFrame, demand: DataFrame) -> DataFrame:
     group = ["region", "lead_hour"]
     predictions = runs.withColumn("lead_hour", _lead(HOUR))
     scored = predictions.join(actual_loads(demand, *time_range(runs)), _SLOT_KEY)
-    bands = values_at(scored, group, F.col("actual_mw") - F.col("load_pred"), percent_positions([10, 90]))
+    errors = materialize(scored.select(*group, (F.col("actual_mw") - F.col("load_pred")).alias("error")), "errors")
+    bands = values_at(errors, group, F.col("error"), percent_positions([10, 90]))
     newest = latest_per_key(runs.select("region", *RUN_ORDER), ["region"], RUN_ORDER)
     band = F.when(F.col("size") >= _MIN_BAND_ERRORS, F.col("picked"))
     return (

@@ -12,6 +12,7 @@ from loadcast.operators.sequences import in_stretches, with_neighbours
 from loadcast.operators.series import stack_series
 from loadcast.operators.writes import valid_writes
 from loadcast.schemas import DEMAND, TEMPERATURE, WRITE_ORDER, Series, required_names
+from loadcast.sources.folders import materialize
 
 _KEY = ["region", "utc_ts"]
 _NULL_RULES = {"region": "null_region", "utc_ts": "null_time", "flag": "null_flag"}
@@ -29,7 +30,8 @@ def violations(feeds: Mapping[Series, DataFrame]) -> DataFrame:
 
 def revisions(demand_feed: DataFrame) -> DataFrame:
     """Every value that each load reading has had, with the time from which and until which it was the known one."""
-    writes = in_stretches(valid_writes(demand_feed, DEMAND).distinct(), _KEY, WRITE_ORDER)
+    each_once = materialize(valid_writes(demand_feed, DEMAND).distinct(), "distinct-writes")
+    writes = in_stretches(each_once, _KEY, WRITE_ORDER)
     changes_value = F.col("previous").isNull() | ~F.col("previous.load_mw").eqNullSafe(F.col("load_mw"))
     versions = with_neighbours(writes, _KEY, WRITE_ORDER).where(changes_value).select(*writes.columns)
     return with_neighbours(versions, _KEY, WRITE_ORDER).select(
@@ -46,11 +48,12 @@ def revisions(demand_feed: DataFrame) -> DataFrame:
 def lateness(feeds: Mapping[Series, DataFrame]) -> DataFrame:
     """Per series and region: how many writes came twice, rewrote a slot or were late, and their exact delays."""
     group = ["series", "region"]
-    writes = (
+    writes = materialize(
         stack_series(feeds)
         .dropna(subset=_KEY)
         .groupBy(*group, "utc_ts", "write_id", elapsed("utc_ts", "received_at", SECOND).alias("delay"))
-        .agg(F.count("*").alias("deliveries"))
+        .agg(F.count("*").alias("deliveries")),
+        "distinct-writes",
     )
     tallies = writes.groupBy(*group).agg(
         F.count("*").alias("write_count"),
