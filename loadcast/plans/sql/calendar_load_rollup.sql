@@ -8,5 +8,6 @@ WITH totals AS (
     GROUP BY CUBE (region, month_start)
     HAVING count(*) > 0
 )
-SELECT rollup_level, t.region, month_start, region_name, slot_count, energy_mwh, business_mwh, weekend_mwh, min_mw, max_mw
+SELECT rollup_level, t.region, month_start, region_name, slot_count, energy_mwh, business_mwh, weekend_mwh, min_mw,
+    max_mw
 FROM totals t LEFT JOIN region_lookup l ON l.region::VARCHAR = t.region

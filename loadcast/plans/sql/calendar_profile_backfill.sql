@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT day, strftime(CASE WHEN strftime(day, '%m-%d') = '02-29' THEN day ELSE day + INTERVAL 1 DAY END, '%m-%d') AS source
+    SELECT day, strftime(CASE WHEN strftime(day, '%m-%d') = '02-29' THEN day
+        ELSE day + INTERVAL 1 DAY END, '%m-%d') AS source
     FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) AS days(day)
 )
 SELECT series, region, day + (h.utc_ts - date_trunc('day', h.utc_ts)) AS utc_ts, h.utc_ts AS source_ts, reading, flag

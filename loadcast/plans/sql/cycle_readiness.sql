@@ -6,7 +6,8 @@ hours AS (
     FROM temperature_real JOIN bounds ON utc_ts BETWEEN first_slot AND last_slot
     GROUP BY ALL
 ),
-horizon AS (SELECT unnest(generate_series(tick + INTERVAL 15 MINUTE, last_slot, INTERVAL 15 MINUTE)) AS slot FROM bounds)
+horizon AS (SELECT unnest(generate_series(tick + INTERVAL 15 MINUTE, last_slot, INTERVAL 15 MINUTE)) AS slot
+    FROM bounds)
 SELECT region, first_slot AS train_from, tick + INTERVAL 15 MINUTE AS start_ts, last_slot AS score_until,
     (SELECT max(utc_ts) FROM loads WHERE region = r.region) AS last_load_ts,
     (SELECT count(*) FROM loads WHERE region = r.region) AS load_slots,

@@ -1,6 +1,7 @@
 WITH expected AS (
     SELECT region, unnest((
-        SELECT generate_series(time_bucket(INTERVAL 15 MINUTE, min(utc_ts)), max(utc_ts), INTERVAL 15 MINUTE) FROM run_logs
+        SELECT generate_series(time_bucket(INTERVAL 15 MINUTE, min(utc_ts)), max(utc_ts), INTERVAL 15 MINUTE)
+            FROM run_logs
     )) AS utc_ts
     FROM (SELECT DISTINCT region FROM demand_history)
 ), steps AS (

@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT *, epoch_us(least(
-        lead(utc_ts) OVER (PARTITION BY region ORDER BY utc_ts), utc_ts + INTERVAL 15 MINUTE, utc_ts::DATE + INTERVAL 1 DAY
+        lead(utc_ts) OVER (PARTITION BY region ORDER BY utc_ts), utc_ts + INTERVAL 15 MINUTE,
+            utc_ts::DATE + INTERVAL 1 DAY
     ) - utc_ts) / 3600e6 AS hours
     FROM demand_real
     WHERE load_mw IS NOT NULL

@@ -1,7 +1,8 @@
 -- The feature rows of the relation `raw`.
 SELECT *,
     cos(2 * pi() * lineartrend) * weekend AS wkfreqcos1, sin(2 * pi() * lineartrend) * weekend AS wkfreqsin1,
-    cos(2 * pi() * lineartrend) * (1 - weekend) AS wdfreqcos1, sin(2 * pi() * lineartrend) * (1 - weekend) AS wdfreqsin1,
+    cos(2 * pi() * lineartrend) * (1 - weekend) AS wdfreqcos1,
+        sin(2 * pi() * lineartrend) * (1 - weekend) AS wdfreqsin1,
     cos(4 * pi() * lineartrend) * weekend AS wkfreqcos2, sin(4 * pi() * lineartrend) * weekend AS wkfreqsin2,
     cos(4 * pi() * lineartrend) * (1 - weekend) AS wdfreqcos2, sin(4 * pi() * lineartrend) * (1 - weekend) AS wdfreqsin2
 FROM (

@@ -1,5 +1,6 @@
 WITH writes AS (
-    SELECT series, region, write_id, utc_ts, (epoch_us(received_at) - epoch_us(utc_ts)) / 1e6 AS delay, count(*) AS copies
+    SELECT series, region, write_id, utc_ts, (epoch_us(received_at) - epoch_us(utc_ts)) / 1e6 AS delay,
+        count(*) AS copies
     FROM ({{delivered_writes}})
     WHERE region IS NOT NULL AND utc_ts IS NOT NULL
     GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH revised AS (
-    SELECT *, coalesce(abs(load_pred - lag(load_pred) OVER (PARTITION BY region, utc_ts ORDER BY run_ts, start_ts)), 0) AS step
+    SELECT *, coalesce(abs(load_pred - lag(load_pred)
+        OVER (PARTITION BY region, utc_ts ORDER BY run_ts, start_ts)), 0) AS step
     FROM forecast_runs
     WHERE load_pred IS NOT NULL
 )
