@@ -29,6 +29,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """`location` with its scheme and host, so that it names the same place for libraries outside Spark."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def claim_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder for new files and return its `full_uri`. One that already holds something is refused."""
+    file_system, path = _hadoop_path(spark, location)
+    if file_system.exists(path) and len(file_system.listStatus(path)):
+        raise FileExistsError(f"{location} is not empty")
+    file_system.mkdirs(path)
+    return full_uri(spark, location)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a folder for intermediate data. It is removed when the application ends."""
     location = new_folder(spark, label)
