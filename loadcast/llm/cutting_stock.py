@@ -6,7 +6,8 @@ of items.
 
 import numpy as np
 
-_EPSILON = 1e-9
+# Rounding to whole sequences loses more than this anyway.
+_NEGLIGIBLE_SEQUENCES = 0.5
 
 # Every basis is a valid plan, so this guard against stalling can only cost some padding.
 _PIVOTS_PER_SIZE = 40
@@ -50,18 +51,16 @@ def solve_relaxation(
 
     This is the revised simplex method, with a knapsack over the dual prices in place of a list of all columns.
     """
-    basis = np.diag(capacity // sizes)
-
     # Slightly unequal extra demand breaks the ties on which the method could cycle.
     wanted = demand + 1e-4 * np.sqrt(np.arange(2, len(sizes) + 2) / len(sizes))
-    lower_bound = wanted @ sizes / capacity
+    basis, lower_bound = _first_basis(sizes, wanted, capacity), wanted @ sizes / capacity
     for pivot in range(_PIVOTS_PER_SIZE * len(sizes)):
         if pivot % _PIVOTS_BETWEEN_INVERSIONS == 0:
             inverse = np.linalg.inv(basis)
         amounts = np.maximum(inverse @ wanted, 0)
         value, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
         lower_bound = max(lower_bound, amounts.sum() / value)
-        if amounts.sum() <= lower_bound * (1 + tolerance + _EPSILON):
+        if amounts.sum() - lower_bound <= max(tolerance * lower_bound, _NEGLIGIBLE_SEQUENCES):
             break
         direction = inverse @ pattern
         shrinking = np.flatnonzero(direction > 1e-7)
@@ -88,6 +87,19 @@ def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[
     return best[capacity], pattern
 
 
+def _first_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
+    """Greedy patterns of which each uses up one size, so that they are independent and cover the demand."""
+    left, is_open, patterns = wanted.copy(), np.ones(len(sizes), bool), []
+    while is_open.any():
+        pattern = _largest_first(sizes, capacity * is_open, capacity)
+        held = np.flatnonzero(pattern)
+        scarcest = held[(left[held] / pattern[held]).argmin()]
+        left -= pattern * left[scarcest] / pattern[scarcest]
+        is_open[scarcest] = False
+        patterns.append(pattern)
+    return np.column_stack(patterns)
+
+
 def _largest_first(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
     pattern = np.zeros(len(sizes), np.int64)
     for item in np.flatnonzero(left)[::-1]:
