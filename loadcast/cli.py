@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from loadcast.functions.timegrid import MINUTE
 from loadcast.jobs.cycle import catch_up, run_cycle
-from loadcast.jobs.ingest import backfill_from_profile
 from loadcast.jobs.install import install_files
 from loadcast.jobs.run_log import utc_now
 from loadcast.jobs.upkeep import expire_models
@@ -46,13 +45,6 @@ def _catch_up(options: Namespace) -> None:
     catch_up(_store(options), options.first, options.last, _forest(options))
 
 
-def _backfill(options: Namespace) -> None:
-    """Write the live tables over a time range from the history's matching calendar days, with noise."""
-    store = _store(options)
-    histories = {series: table.read() for series, table in store.history.items()}
-    backfill_from_profile(store, histories, options.first, options.last)
-
-
 def _stream(options: Namespace) -> None:
     """Process the Parquet files of writes that arrive in the two inbox folders."""
     store = _store(options)
@@ -126,8 +118,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every-minutes", type=float, help="keep running; default: stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
 
-    command("backfill", _backfill, store, time_range)
-
     compact = command("compact", _compact, store)
     compact.add_argument("--expire-models", action="store_true", help="also thin the registry; no cycle may be running")
 

@@ -13,7 +13,7 @@ from tests.seasonal_data import TICK, demand_rows, temperature_rows
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_install_backfill_stream_forecast_and_compact(tmp_path, capsys):
+def test_install_stream_forecast_and_compact(tmp_path, capsys):
     store, now = str(tmp_path / "store"), TICK - 2 * DAY
     files, inboxes = [], []
     for name, rows in {"demand": demand_rows({"61752": 1000}), "temperature": temperature_rows(["61752"])}.items():
@@ -25,14 +25,13 @@ def test_install_backfill_stream_forecast_and_compact(tmp_path, capsys):
     pq.write_table(arrow_table([write], DEMAND.feed_schema), tmp_path / "demand" / "0.parquet")
 
     main(["install", store, *files, "--now", f"{now}Z"])
-    main(["backfill", store, "--first", str(now + SLOT), "--last", str(now + SLOT)])
     main(["stream", store, *inboxes, "--job", "upsert"])
     main(["cycle", store, "--now", str(now + 2 * SLOT), "--region", "61752", "--trees", "4"])
     main(["catch-up", store, "--first", str(now + SLOT), "--last", str(now + 2 * SLOT)])
     main(["compact", store, "--expire-models"])
     assert f"{store}/forecasts/" in capsys.readouterr().out
 
-    for table, rows in {"forecasts": 25, "demand_real": 28 * 96 + 3, "run_log": 6}.items():
+    for table, rows in {"forecasts": 25, "demand_real": 28 * 96 + 2, "run_log": 6}.items():
         main(["show", store, table, "--output", str(tmp_path / f"{table}.parquet")])
         assert len(pq.read_table(tmp_path / f"{table}.parquet")) == rows
 

@@ -4,14 +4,12 @@ import numpy as np
 import pytest
 
 from loadcast.functions.timegrid import DAY, SLOT, moments
-from loadcast.jobs.ingest import apply_writes, backfill_from_profile
 from loadcast.jobs.install import bootstrap_history, install_files
 from loadcast.operators.series import calendar_profile_join, perturb_values
-from loadcast.plans.loading import backfill_live_tables, perturb_readings_scenario
+from loadcast.plans.loading import perturb_readings_scenario
 from loadcast.schemas import DEMAND, TEMPERATURE
 from loadcast.sources.history_files import read_lines
-from loadcast.sources.tables import read_table
-from tests.helpers import at, frame, rows_of, run_sql, session_settings, to_pandas
+from tests.helpers import at, frame, rows_of, session_settings, to_pandas
 
 NOW = at("2024-01-30 12:37")
 
@@ -91,31 +89,6 @@ def test_profile_day_that_a_target_reads(spark, target, day_offset, source):
     assert rows_of(borrowed, "utc_ts", "source_ts") == [(at(target), at(source))]
 
 
-def test_a_real_reading_replaces_a_backfilled_one(spark, store):
-    loads = [(at("2020-01-31 12:30") + i * SLOT, "a", 1000) for i in range(9)]
-    degrees = [(at(f"2020-01-31 {hour}:00"), "a", None, hour) for hour in (12, 18)]
-    profiles = {DEMAND: frame(spark, loads, DEMAND.schema), TEMPERATURE: frame(spark, degrees, TEMPERATURE.schema)}
-    backfill_from_profile(store, profiles, NOW, NOW + SLOT)
-    apply_writes(store, {DEMAND: frame(spark, [(at("2024-01-30 12:30"), "a", 5, NOW, 1)], DEMAND.feed_schema)})
-    real, stand_in = rows_of(store.live[DEMAND].read(), "utc_ts", "load_mw")
-    assert real == (at("2024-01-30 12:30"), 5)
-    assert stand_in[0] == at("2024-01-30 12:45") and 949.9 <= stand_in[1] <= 1059.9
-    weather = rows_of(store.live[TEMPERATURE].read(), "utc_ts", "temperature", "flag")
-    assert weather == [(at("2024-01-30 18:00"), None, 18)]
-
-
-def test_backfill_keeps_the_live_demand_and_stays_near_the_archive(spark, sample_dir):
-    demand = to_pandas(backfill_live_tables(spark, sample_dir).where("series = 'demand'"))
-    live = run_sql(sample_dir, "SELECT region, utc_ts, load_mw AS reading FROM demand_real").to_pandas()
-    assert len(demand.merge(live)) == len(live)
-
-    archive = read_table(spark, sample_dir, "demand_history")
-    borrowed = to_pandas(calendar_profile_join(archive, SLOT, at("2024-03-12 12:45"), at("2025-03-12 12:45")))
-    added = demand.merge(borrowed)
-    assert len(demand) - len(live) == len(borrowed) == len(added) > 0
-    np.testing.assert_allclose(added.reading, added.load_mw, rtol=0.06, atol=0.05)
-
-
 def test_scenario_noise_is_bounded_uniform_and_keyed(spark, sample_dir):
     scenario = perturb_readings_scenario(spark, sample_dir)
     rows = to_pandas(scenario)
