@@ -17,7 +17,6 @@ from loadcast.functions.timegrid import (
     time_literal,
 )
 from loadcast.operators.series import history_slice
-from loadcast.operators.skew import has_hot_group
 from loadcast.session import spread
 from loadcast.window import ForecastWindow
 
@@ -91,12 +90,10 @@ def pair_on_hour(demand: DataFrame, temperature: DataFrame) -> DataFrame:
     loads = with_hour(demand).withColumnRenamed("utc_ts", "demand_ts")
     weather = with_hour(temperature).withColumnRenamed("utc_ts", "temperature_ts")
     key = ["region", "hour"]
-    if has_hot_group(loads, *key):
-        # Adaptive execution splits a crowded hour in an inner join, but not on the optional side of an outer one.
-        lone = weather.join(loads.select(*key).distinct(), key, "left_anti")
-        pairs = loads.join(weather, key).unionByName(lone, allowMissingColumns=True)
-    else:
-        pairs = weather.join(loads, key, "left")
+
+    # Adaptive execution splits a crowded hour in an inner join, but not on the optional side of an outer one.
+    lone = weather.join(loads.select(*key).distinct(), key, "left_anti")
+    pairs = loads.join(weather, key).unionByName(lone, allowMissingColumns=True)
     return pairs.select("region", "temperature_ts", "demand_ts", "load_mw", "temperature", "flag")
 
 
@@ -154,6 +151,11 @@ def align_on_grid(inputs: CycleInputs, keep_unmatched: bool = False) -> DataFram
     )
 
 
+def alignment_outcomes(grid: DataFrame, window: ForecastWindow) -> DataFrame:
+    """Each region of an aligned grid once, with its fault or null as `error_message`."""
+    return history_slice(grid, window.end, window.end).select("region", F.col("fault").alias("error_message"))
+
+
 def region_order() -> WindowSpec:
     """A region's slots in time order. On the gap-free grid, a number of rows is a number of quarter hours."""
     return Window.partitionBy("region").orderBy("utc_ts")

@@ -17,14 +17,12 @@ _MEASURED_SHARE = 0.001
 
 
 def has_hot_group(rows: DataFrame, *group: Column | str) -> bool:
-    """Whether a group has more than `TASK_ROWS` and more than twice a core's even share of all rows.
+    """Whether a group has more than `TASK_ROWS`, however large the table or the cluster is.
 
     Sizes are estimated from one row in a thousand. Callers use the answer only to choose between two exact plans.
     """
     sizes = rows.sample(_MEASURED_SHARE, seed=0).groupBy(*group).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return total is not None and largest > max(TASK_ROWS * _MEASURED_SHARE, 2 * total / cores)
+    return (sizes.agg(F.max("count")).first()[0] or 0) > TASK_ROWS * _MEASURED_SHARE
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

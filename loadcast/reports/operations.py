@@ -10,6 +10,7 @@ from loadcast.operators.sequences import find_runs, running_totals, with_neighbo
 from loadcast.operators.series import time_range
 from loadcast.schemas import FEATURE_STEP, STEPS, SUCCESS
 from loadcast.session import spread
+from loadcast.sources.folders import materialize
 
 # Blocks of 1, 2, 4, ... slots. Sixteen sizes can tile any range of up to 65,535 slots, which is more than a year.
 _BLOCK_SIZES = 16
@@ -137,7 +138,8 @@ def stale_cycles(run_log: DataFrame, demand_feed: DataFrame) -> DataFrame:
     )
 
     totals = {"late_writes": F.sum, "slots_changed": F.sum, "stale_since": F.min}
-    timeline = _tile_training_years(cycles).withColumn("is_cycle", F.lit(True)).unionByName(filed, True)
+    tiles = _tile_training_years(cycles).withColumn("is_cycle", F.lit(True))
+    timeline = materialize(tiles.unionByName(filed, allowMissingColumns=True), "timeline")
     return (
         running_totals(timeline, ["region", "size", "block"], ["at", "is_cycle"], totals, backwards=True)
         .where(F.col("is_cycle") & (F.col("late_writes") > 0))
