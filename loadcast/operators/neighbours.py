@@ -1,4 +1,4 @@
-"""Nearest neighbours without comparing every pair.
+"""Exact nearest neighbours in few dimensions, such as on the map, without comparing every pair.
 
 Candidates are sorted into cells around a few pivots, and each cell is packed into blocks of limited size. A seeker
 first searches one block of its own cell, which tells it how far it must look at most. It then searches only the
@@ -52,12 +52,11 @@ class _Cells:
         return np.cumsum(self.blocks) - self.blocks
 
 
-def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, slack: float = 0.0) -> DataFrame:
+def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each seeker `id`, the `count` nearest other candidates: `neighbour`, `distance` and `rank`.
 
     Both inputs have a unique `id` and a unit-length `vector`. `candidates` is read several times, so it should be a
-    stored table. The result is exact when `slack` is 0. Otherwise a candidate may be missed only if its squared
-    distance beats that of the last one found by less than `slack`, which ends the search early among near copies.
+    stored table.
     """
     cells = _plan_cells(candidates)
 
@@ -79,14 +78,13 @@ def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, sl
         "neighbour-blocks",
     )
 
-    squared_reach = F.get(_closest_members(count), count - 1)["distance"] ** 2 - slack
-    reach = F.when(F.col("squared_reach") < 0, -1.0).otherwise(F.coalesce(F.sqrt("squared_reach"), F.lit(math.inf)))
+    reach = F.coalesce(F.get(_closest_members(count), count - 1)["distance"], F.lit(math.inf))
     searches = (
         seekers.repartition(max(1, int(cells.blocks.sum())), "id")
         .select("id", "vector", home_block)
         .join(blocks, "block", "left")
-        .select("id", "vector", "block", squared_reach.alias("squared_reach"))
-        .withColumn("block", F.explode(F.array_union(F.array("block"), blocks_within("vector", reach))))
+        .select("id", "vector", "block", reach.alias("reach"))
+        .withColumn("block", F.explode(F.array_union(F.array("block"), blocks_within("vector", "reach"))))
     )
     return (
         searches.join(blocks, "block")

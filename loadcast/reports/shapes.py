@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import euclidean_distance
 from loadcast.functions.timegrid import HOURS_PER_DAY
-from loadcast.operators.neighbours import nearest_neighbours
+from loadcast.operators.hashed_search import likely_neighbours
 from loadcast.operators.series import measured_loads
 from loadcast.sources.folders import materialize
 
 _MIN_PROFILE_RANGE_MW = 1e-6
 
 
-def most_similar(demand: DataFrame, count: int = 3, tolerance: float = 0.0005) -> DataFrame:
+def most_similar(demand: DataFrame, count: int = 3) -> DataFrame:
     """For each region, the `count` others whose mean day correlates best with its own.
 
-    No region is missed whose correlation exceeds that of the last one listed by more than `tolerance`.
+    Correlations are exact. Among very many regions, the search may now and then miss a slightly better one.
     """
     centred = F.transform("hourly", lambda load: load - F.col("mean"))
     profiles = materialize(
@@ -29,12 +29,12 @@ def most_similar(demand: DataFrame, count: int = 3, tolerance: float = 0.0005) -
         .select("id", F.transform(centred, lambda offset: offset / F.col("norm")).alias("vector")),
         "load-profiles",
     )
-    # Between centred profiles of unit length, the squared distance is twice one minus the correlation.
-    return nearest_neighbours(profiles, profiles, count, slack=2 * tolerance).select(
+    # Between centred profiles of unit length, the cosine is the correlation.
+    return likely_neighbours(profiles, count).select(
         F.col("id").alias("region"),
         F.col("neighbour").alias("similar_region"),
         F.col("rank").alias("similarity_rank"),
-        F.greatest(1 - F.col("distance") ** 2 / 2, F.lit(-1.0)).alias("correlation"),
+        F.col("cosine").alias("correlation"),
     )
 
 

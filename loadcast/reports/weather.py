@@ -64,16 +64,18 @@ def borrow_temperature(
 ) -> DataFrame:
     """For each hour with load but no temperature, that of the nearest of the region's `donors` that has one."""
     known = measured_temperatures(temperature)
-    lacking = (
+    lacking = materialize(
         with_hour(known.unionByName(demand.select("region", "utc_ts"), allowMissingColumns=True))
         .groupBy("region", "hour")
         .agg(F.count("temperature").alias("own_values"))
-        .where(F.col("own_values") == 0)
+        .where(F.col("own_values") == 0),
+        "hours-without-temperature",
     )
+    stations = _nearest_stations(region_lookup, distinct_regions(lacking), distinct_regions(known), donors)
     lent = hourly_temperature(known).withColumnRenamed("region", "donor_region")
     offer = F.when(F.col("temperature").isNotNull(), F.struct("rank", "donor_region", "distance_km", "temperature"))
     return (
-        lacking.join(_nearest_stations(region_lookup, distinct_regions(known), donors), "region", "left")
+        lacking.join(stations, "region", "left")
         .join(lent, ["donor_region", "hour"], "left")
         .groupBy("region", period_start("hour", HOUR).alias("hour_ts"))
         .agg(F.min(offer).alias("best"))
@@ -129,18 +131,21 @@ def _hourly_observations(demand: DataFrame, temperature: DataFrame) -> DataFrame
     return loads.join(hourly_temperature(measured_temperatures(temperature)), ["region", "hour"])
 
 
-def _nearest_stations(region_lookup: DataFrame, reporting: DataFrame, count: int) -> DataFrame:
-    """For each region with a position, the `count` nearest other regions among the `reporting` ones."""
+def _nearest_stations(region_lookup: DataFrame, seeking: DataFrame, reporting: DataFrame, count: int) -> DataFrame:
+    """For each `seeking` region with a position, the `count` nearest other regions among the `reporting` ones."""
     placed = region_lookup.dropna(subset=["latitude", "longitude"]).select(
         F.col("region").alias("id"), sphere_point("latitude", "longitude").alias("vector")
     )
+    is_listed = F.col("id").cast("string") == F.col("region")
+    seekers = placed.join(seeking, is_listed, "left_semi")
+
     # Ties go to the lower number, so of the stations at one position only the first few can ever be chosen.
     stations = (
-        placed.join(reporting, F.col("id").cast("string") == F.col("region"), "left_semi")
+        placed.join(reporting, is_listed, "left_semi")
         .withColumn("place_in_line", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
         .where(F.col("place_in_line") <= count + 1)
     )
-    return nearest_neighbours(placed, materialize(stations, "stations"), count).select(
+    return nearest_neighbours(seekers, materialize(stations, "stations"), count).select(
         F.col("id").cast("string").alias("region"),
         F.col("neighbour").cast("string").alias("donor_region"),
         "rank",
@@ -167,5 +172,7 @@ def _huber_line(x: np.ndarray, y: np.ndarray, bend: float) -> Columns:
         if cost(best) >= cost(line):
             break
         line = best
+    else:
+        raise ArithmeticError(f"The robust fit still improves after {_MAX_HUBER_STEPS} steps")
     slope = line[1] / x.std()
     return {"intercept": line[0] - slope * x.mean(), "slope": slope, "mean_cost": cost(line)}

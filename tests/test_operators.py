@@ -8,21 +8,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loadcast.functions.timegrid import HOUR, MICROSECOND, MINUTE
-from loadcast.operators import alignment, neighbours, order_statistics
+from loadcast.functions.timegrid import HOUR, MICROSECOND, MINUTE, time_literal
+from loadcast.operators import hashed_search, neighbours, order_statistics
 from loadcast.operators import sequences as sequence_operators
+from loadcast.operators.hashed_search import likely_neighbours
 from loadcast.operators.neighbours import nearest_neighbours
 from loadcast.operators.order_statistics import percent_positions, values_at
 from loadcast.operators.sequences import asof_join, find_runs, running_totals, with_neighbours, with_next_within
 from loadcast.operators.skew import TASK_ROWS, has_hot_group, salted_join
 from loadcast.plans.catalog import named_queries, sql_definition
-from tests.helpers import assert_same_rows, at, frame, rows_of, run_sql
+from tests.helpers import assert_same_rows, at, frame, rows_of, run_sql, to_pandas
 
 EVENTS = "key string, time timestamp_ntz, value long"
 
 
 def pretend_a_burst(monkeypatch) -> None:
-    for module in (alignment, order_statistics, sequence_operators):
+    for module in (order_statistics, sequence_operators):
         monkeypatch.setattr(module, "has_hot_group", lambda *_: True)
 
 
@@ -96,20 +97,24 @@ def test_running_totals(spark, either_cut, backwards):
     assert rows_of(running_totals(events(spark, by_key), ["key"], ["time"], {"value": F.sum}, backwards)) == expected
 
 
-@pytest.mark.parametrize(
-    "name", ["hour_align_join", "reading_revision_history", "failure_streaks", "runs_stale_from_late_data"]
-)
+@pytest.mark.parametrize("name", ["reading_revision_history", "failure_streaks", "runs_stale_from_late_data"])
 def test_a_burst_changes_the_plan_but_not_the_result(spark, awkward_dir, monkeypatch, name):
     pretend_a_burst(monkeypatch)
     assert_same_rows(named_queries()[name](spark, awkward_dir).toArrow(), run_sql(awkward_dir, sql_definition(name)))
 
 
-def test_only_a_large_group_with_a_large_share_is_hot(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+def test_a_group_is_hot_by_its_size_whatever_its_share(spark):
     a_third_alike = F.when(F.col("id") % 3 > 0, F.col("id"))
     assert has_hot_group(spark.range(6 * TASK_ROWS), a_third_alike)
     assert not has_hot_group(spark.range(TASK_ROWS), a_third_alike)
-    assert not has_hot_group(spark.range(40 * TASK_ROWS), F.col("id") % 20)
+    assert has_hot_group(spark.range(40 * TASK_ROWS), F.col("id") % 20)
+
+
+def test_a_real_burst_is_split(spark):
+    time = (time_literal(at("2024-03-09")) + F.col("id") * F.lit(MICROSECOND)).alias("time")
+    burst = spark.range(2 * TASK_ROWS).select(F.lit("busy").alias("key"), time)
+    sizes = dict(sequence_operators.in_stretches(burst, ["key"], ["time"]).groupBy("stretch").count().collect())
+    assert sum(sizes.values()) == 2 * TASK_ROWS and max(sizes.values()) < TASK_ROWS
 
 
 def test_order_statistics_of_any_magnitude(spark, either_cut):
@@ -158,13 +163,27 @@ def test_nearest_neighbours_are_exact_when_cells_span_several_blocks(spark, monk
     assert rows_of(found, "id", "rank", "neighbour") == expected
 
 
-def test_slack_bounds_what_a_neighbour_search_can_miss(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 6)
-    vectors = clustered_vectors(24)
-    third_nearest = np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))[:, 3]
-    found = nearest_neighbours(points(spark, vectors), points(spark, vectors), 3, slack=0.01).collect()
-    assert len({(row.id, row.neighbour) for row in found}) == 3 * len(vectors)
-    assert all(row.distance**2 <= third_nearest[row.id] ** 2 + 0.01 for row in found)
+@pytest.mark.parametrize(("size", "noise"), [(2_000, 0.02), (20_000, 0.02), (20_000, 0.05)])
+def test_hashed_search_stays_accurate_on_a_fixed_number_of_comparisons(spark, size, noise):
+    draw = np.random.default_rng(size)
+    shapes = np.sin(np.arange(24) * np.pi / 12 + draw.normal(0, 0.3, (20, 1))) / 12**0.5
+    vectors = draw.normal(shapes[np.arange(size) % 20], noise)
+    vectors[: size // 10] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = to_pandas(likely_neighbours(points(spark, vectors), 3))
+    assert len(found[found.id != found.neighbour].drop_duplicates(["id", "neighbour"])) == len(found) == 3 * size
+    np.testing.assert_allclose(found.cosine, (vectors[found.id] * vectors[found.neighbour]).sum(axis=1))
+
+    third_best = np.partition(vectors[-500:] @ vectors.T, -4)[:, -4]
+    checked = found[found.id >= size - 500]
+    assert (checked.cosine >= third_best[checked.id - size] - 0.001).mean() >= 0.95
+
+
+def test_hashed_search_is_exact_within_one_block(spark):
+    vectors = clustered_vectors(24)[: hashed_search.BLOCK_ROWS]
+    found = to_pandas(likely_neighbours(points(spark, vectors), 3)).sort_values(["id", "rank"])
+    np.testing.assert_allclose(found.cosine, np.sort(vectors @ vectors.T)[:, -2:-5:-1].ravel())
+    assert rows_of(likely_neighbours(points(spark, np.eye(2)), 3)) == [(0, 1, 0, 1), (1, 0, 0, 1)]
 
 
 def test_fewer_candidates_than_wanted(spark):
