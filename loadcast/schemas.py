@@ -50,8 +50,8 @@ class Series:
 
     @property
     def history_schema(self) -> T.StructType:
-        """A reading with the number of the line that it was loaded from."""
-        return T.StructType(self.schema.fields + optional(LONG, "line_id"))
+        """A reading with the file and the number of the line that it was loaded from."""
+        return T.StructType(self.schema.fields + optional(TEXT, "file_name") + optional(LONG, "line_id"))
 
     @property
     def live_schema(self) -> T.StructType:
@@ -105,6 +105,7 @@ FEATURES = T.StructType(
 FIT_FIELDS = (
     optional(LONG, "train_rows")
     + optional(REAL, "mean_load_mw", "mean_temperature", "baseline_rmse", "train_rmse", "holdout_mae")
+    + optional(T.ArrayType(TEXT), "predictor_names")
     + required(T.BinaryType(), "model_blob")
 )
 MODELS = T.StructType(required(TEXT, "region") + required(TIME, "start_ts", "trend_origin") + FIT_FIELDS)
@@ -143,6 +144,13 @@ RUN_LOG = T.StructType(
 REGIONS = T.StructType(required(TEXT, "region"))
 HISTORY_LINES = T.StructType(required(LONG, "line_id") + required(TEXT, "series", "file_name", "line"))
 REJECTED_LINES = T.StructType(HISTORY_LINES.fields + required(TEXT, "reason"))
+LOADED_FILES = T.StructType(
+    required(TEXT, "series", "file_name")
+    + required(LONG, "line_count", "loaded_lines", "malformed_lines", "duplicate_lines")
+    + optional(LONG, "first_rejected_line")
+    + required(LONG, "region_count")
+    + optional(TIME, "first_ts", "last_ts")
+)
 REJECTED_WRITES = T.StructType(
     required(TEXT, "series")
     + WRITE_ORDER_FIELDS

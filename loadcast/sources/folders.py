@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +68,30 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in `parent` that a Spark write has completed."""
     file_system, markers = _hadoop_path(spark, f"{parent}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, path = _hadoop_path(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(path) or []]
+
+
+class OwnFolders:
+    """Names new folders in `parent`, and is the only way to remove one: it can remove just those that it named."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark, self._parent = spark, parent
+        self._locations: dict[str, str] = {}
+
+    def add(self, prefix: str) -> str:
+        """A name that was never used, so that a retry also stays clear of the remains of a failed attempt."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self._locations[name] = f"{self._parent}/{name}"
+        return name
+
+    def remove(self, names: Collection[str]) -> None:
+        """Remove those of `names` that came from `add`. Any other is left alone."""
+        for name in [name for name in self._locations if name in names]:
+            file_system, path = _hadoop_path(self._spark, self._locations[name])
+            file_system.delete(path, True)
+            del self._locations[name]

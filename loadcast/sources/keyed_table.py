@@ -3,29 +3,35 @@
 A table is a folder of numbered Parquet folders: a snapshot, followed by sets of changed rows. Writers only add
 folders and readers only see finished ones. An upsert therefore costs as much as its own rows, a failed write loses
 nothing, and a DataFrame keeps showing the table as it was when it was read. A table has one writer at a time.
+
+`tidy` keeps a table bounded. It merges many sets of changes into one, folds them into the snapshot once they are a
+fair share of it, and frees what that replaced. Merged and folded rows are stored by day.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadcast.functions.timegrid import MICROSECOND, period_number, period_of
+from loadcast.functions.timegrid import DAY, MICROSECOND, period_number, period_of
 from loadcast.operators.constraints import require_filled, require_unique
 from loadcast.operators.upsert import latest_per_key, upsert_series
 from loadcast.schemas import LONG, optional, required_names
-from loadcast.sources.folders import finished_folders
+from loadcast.session import task_count
+from loadcast.sources.folders import OwnFolders, finished_folders, matching_paths
 
 VERSION = "table_version"
 
 # Spark does not use Parquet statistics on a `timestamp_ntz` column, so each row's time is also stored as a number.
 _TIME_NUMBER = "table_time"
+_DAY_NUMBER = "table_day"
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# Folders of one version sort in this order, in which each kind replaces more than the one before.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
 # The success marker is what finishes a folder. Short pages let a filter on time skip most of a region's year.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.page.row.count.limit": "4096"}
@@ -33,12 +39,25 @@ _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "p
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Retention:
+    """When a table is tidied, and how much of its past stays for readers that are still at work.
+
+    Nothing happens up to `max_change_sets`. Beyond that they are merged, or folded into the snapshot if they have
+    `fold_share` of its rows. `grace` is the number of further merges or folds that replaced folders outlive.
+    """
+
+    max_change_sets: int = 8
+    fold_share: float = 0.5
+    grace: int = 1
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per `key`. `time` names the key column by which `between` can skip stored data.
 
     The row written last wins, unless `precedence` names columns: then the row that is highest in them wins,
-    whatever the order of the writes.
+    whatever the order of the writes. With `changes_by_day`, even fresh changes are stored by the day of their `time`.
     """
 
     spark: SparkSession
@@ -47,26 +66,34 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[str] = ()
     time: str | None = None
+    changes_by_day: bool = False
 
-    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
-        """The current rows. `narrow` may filter on key columns; it runs before competing rows are compared."""
-        return self._resolve(self._current_folders(), narrow).select(*self.schema.names)
+    def read(self, narrow: KeyFilter | None = None, days: Container[int] | None = None) -> DataFrame:
+        """The current rows. `narrow` may filter on key columns; it runs before competing rows are compared.
+
+        If it only keeps rows of certain `days`, by `period_number`, naming them spares the files of all others.
+        """
+        return self._resolve(self._current_folders(), narrow, days).select(*self.schema.names)
 
     def read_between(self, first: datetime, last: datetime) -> DataFrame:
         """The current rows whose time lies from `first` through `last`."""
-        return self.read(lambda rows: rows.where(self.between(first, last)))
+        return self.read(lambda rows: rows.where(self.between(first, last)), _days(first, last))
 
     def read_versioned(self) -> DataFrame:
         """The current rows, each with the `table_version` that wrote it."""
         return self._resolve(self._current_folders()).select(*self.schema.names, VERSION)
 
-    def between(self, first: datetime, last: datetime) -> Column:
+    @staticmethod
+    def between(first: datetime, last: datetime) -> Column:
         """A filter on stored rows, such as those that `upsert` returns, that skips the files and pages outside it."""
         return F.col(_TIME_NUMBER).between(period_of(first, MICROSECOND), period_of(last, MICROSECOND))
 
-    def keys(self, since: datetime | None = None) -> DataFrame:
-        """The stored keys, from the time `since` on and possibly repeated. Cheaper than `read`: nothing is compared."""
-        rows = self._scan(self._current_folders())
+    def keys(self, since: datetime | None = None, days: Container[int] | None = None) -> DataFrame:
+        """The stored keys, possibly repeated. Cheaper than `read`: nothing is compared.
+
+        Only those from the time `since` on are given, and files that hold none of `days` may be left out.
+        """
+        rows = self._scan(self._current_folders(), _days(since, datetime.max) if since else days)
         return (rows.where(self.between(since, datetime.max)) if since else rows).select(*self.key)
 
     def version(self) -> int:
@@ -93,14 +120,38 @@ class KeyedTable:
         """Fold the changes into a new snapshot, which makes reads plain scans again. May run beside the writer."""
         folders = self._current_folders()
         if len(folders) > 1:
-            rows = self._resolve(folders)
-            in_time_order = rows.sortWithinPartitions(_TIME_NUMBER) if self.time else rows
-            self._add_folder(in_time_order, _last_version(folders), _SNAPSHOT)
+            self._add_folder(self._resolve(folders), _last_version(folders), _SNAPSHOT, self._folds_by_day)
+
+    def tidy(self, retention: Retention = Retention()) -> None:
+        """Merge or fold the changes if `retention` asks for it, and free the folders that it no longer keeps.
+
+        Only folders that this very object wrote are removed; those of earlier runs stay in `obsolete_folders`.
+        Readers get the same rows at every moment, so it can be stopped and repeated at will.
+        """
+        folders = self._current_folders()
+        changes = [name for name in folders if _SNAPSHOT not in name]
+        if len(folders) > 1 and len(changes) > retention.max_change_sets:
+            if self._scan(changes).count() >= retention.fold_share * self._scan(folders[: -len(changes)]).count():
+                self.compact()
+            elif len(changes) > 1:
+                self._add_folder(self._resolve(changes), _last_version(changes), _MERGED, self._folds_by_day)
+        self._own_folders.remove(_replaced(finished_folders(self.spark, self.path), retention.grace))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that a later snapshot has replaced. Their owner may delete them once no job reads them."""
-        folders = finished_folders(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in folders[: _snapshot_position(folders)]]
+        """The folders that later ones have replaced. Their owner may delete them once no job reads them."""
+        return [f"{self.path}/{name}" for name in _replaced(finished_folders(self.spark, self.path))]
+
+    def stored_rows(self) -> int:
+        """The rows in all data files that lie in the table's folder, replaced ones included."""
+        return self._read_files(matching_paths(self.spark, f"{self.path}/*")).count()
+
+    @cached_property
+    def _own_folders(self) -> OwnFolders:
+        return OwnFolders(self.spark, self.path)
+
+    @property
+    def _folds_by_day(self) -> bool:
+        return self.time is not None
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.precedence) if self.precedence else require_unique(rows, self.key)
@@ -110,9 +161,11 @@ class KeyedTable:
             changes = latest_per_key(changes, self.key, [*self.precedence, VERSION])
         return changes if snapshot is None else upsert_series(snapshot, changes, self.key, self.precedence)
 
-    def _resolve(self, folders: list[str], narrow: KeyFilter | None = None) -> DataFrame:
+    def _resolve(
+        self, folders: list[str], narrow: KeyFilter | None = None, days: Container[int] | None = None
+    ) -> DataFrame:
         def scan(names: list[str]) -> DataFrame:
-            return narrow(self._scan(names)) if narrow else self._scan(names)
+            return narrow(self._scan(names, days)) if narrow else self._scan(names, days)
 
         if len(folders) <= 1:
             return scan(folders)
@@ -121,15 +174,21 @@ class KeyedTable:
         return self._overlay(None, scan(folders), len(folders))
 
     def _current_folders(self) -> list[str]:
-        folders = finished_folders(self.spark, self.path)
-        return folders[_snapshot_position(folders) :]
+        return _in_use(finished_folders(self.spark, self.path))
+
+    def _scan(self, folders: list[str], days: Container[int] | None = None) -> DataFrame:
+        paths = []
+        for folder in (f"{self.path}/{name}" for name in folders):
+            parts = [] if days is None else matching_paths(self.spark, f"{folder}/{_DAY_NUMBER}=*")
+            paths += [part for part in parts if int(part.rpartition("=")[2]) in days] if parts else [folder]
+        return self._read_files(paths)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _read_files(self, paths: list[str]) -> DataFrame:
         hidden = [VERSION, _TIME_NUMBER] if self.time else [VERSION]
         stored = StructType(self.schema.fields + optional(LONG, *hidden))
-        if not folders:
+        if not paths:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored]).limit(0)
-        return self.spark.read.schema(stored).parquet(*[f"{self.path}/{name}" for name in folders])
+        return self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the table's columns; one that they lack is null."""
@@ -142,18 +201,26 @@ class KeyedTable:
         stamped = require_filled(rows, required_names(self.schema)).withColumn(VERSION, F.lit(version).cast(LONG))
         if self.time:
             stamped = stamped.withColumn(_TIME_NUMBER, period_number(self.time, MICROSECOND))
-        return self._scan([self._add_folder(stamped, version, kind)])
-
-    def _add_folder(self, rows: DataFrame, version: int, kind: str) -> str:
-        # The random ending keeps a retry clear of the remains of a failed attempt.
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{name}")
+        return self._scan([self._add_folder(stamped, version, kind, self.changes_by_day)])
+
+    def _add_folder(self, rows: DataFrame, version: int, kind: str, by_day: bool) -> str:
+        name, writer = self._own_folders.add(f"{version:010d}-{kind}"), rows.write
+        if by_day:
+            # Ranges of time give each day few files, and still split a day that holds most of the rows.
+            ranges = rows.repartitionByRange(task_count(self.spark), _TIME_NUMBER, *self.key)
+            dated = ranges.withColumn(_DAY_NUMBER, period_number(self.time, DAY))
+            writer = dated.sortWithinPartitions(_DAY_NUMBER, _TIME_NUMBER).write.partitionBy(_DAY_NUMBER)
+        writer.options(**_WRITE_OPTIONS).parquet(f"{self.path}/{name}")
         return name
 
 
 class GroupedTable(KeyedTable):
     """A table in which `key` names a group of rows, such as a region's, that an upsert replaces as a whole."""
 
+    @property
+    def _folds_by_day(self) -> bool:
+        return False
+
     def _settle(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -166,8 +233,25 @@ class GroupedTable(KeyedTable):
         return changes if snapshot is None else snapshot.join(newest, list(self.key), "left_anti").unionByName(changes)
 
 
-def _snapshot_position(folders: list[str]) -> int:
-    return max((position for position, name in enumerate(folders) if _SNAPSHOT in name), default=0)
+def _in_use(folders: list[str]) -> list[str]:
+    """Of the finished folders in order: the last snapshot, the last merge after it, and the changes after that."""
+    used = []
+    for name in folders:
+        if _CHANGES not in name:
+            used = [earlier for earlier in used if _SNAPSHOT in earlier and _MERGED in name]
+        used.append(name)
+    return used
+
+
+def _replaced(folders: list[str], grace: int = 0) -> list[str]:
+    """The folders that were out of use already before the last `grace` merges or snapshots."""
+    turns = [position for position, name in enumerate(folders) if _CHANGES not in name] + [len(folders)]
+    earlier = folders[: turns[-1 - grace]] if grace < len(turns) else []
+    return sorted(set(earlier) - set(_in_use(earlier)))
+
+
+def _days(first: datetime, last: datetime) -> range:
+    return range(period_of(first, DAY), period_of(last, DAY) + 1)
 
 
 def _last_version(folders: list[str]) -> int:

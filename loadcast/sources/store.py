@@ -1,13 +1,16 @@
 """The tables of one forecasting service."""
 
+import zlib
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadcast import schemas
 from loadcast.schemas import ALL_SERIES, READING_KEY, WRITE_ORDER
-from loadcast.sources.keyed_table import GroupedTable, KeyedTable
+from loadcast.session import run_together
+from loadcast.sources.keyed_table import GroupedTable, KeyedTable, Retention
 
 
 class Store:
@@ -22,6 +25,7 @@ class Store:
         self.history = {s: table(f"{s.name}_history", s.history_schema, READING_KEY) for s in ALL_SERIES}
         self.live = {s: table(f"{s.name}_real", s.live_schema, READING_KEY, WRITE_ORDER, "utc_ts") for s in ALL_SERIES}
         self.rejected_lines = table("rejected_lines", schemas.REJECTED_LINES, ["series", "file_name", "line_id"])
+        self.loaded_files = table("loaded_files", schemas.LOADED_FILES, ["series", "file_name"])
         self.rejected_writes = table("rejected_writes", schemas.REJECTED_WRITES, write_key, ["received_at"])
 
         self.regions = table("regions", schemas.REGIONS, ["region"])
@@ -34,6 +38,17 @@ class Store:
         self.forecasts = table("forecasts", schemas.FORECASTS, READING_KEY, time="utc_ts")
         self.run_log = table("run_log", schemas.RUN_LOG, ["step", "utc_ts", "region", "run_ts"], time="utc_ts")
 
+    def features_like(self, rows: DataFrame) -> KeyedTable:
+        """The feature table for the columns of `rows`. Each set of columns, in any order, has a table of its own."""
+        if set(rows.columns) == set(schemas.FEATURES.names):
+            return self.features
+        name = f"features_{zlib.crc32(repr(sorted(rows.dtypes)).encode()):08x}"
+        return self.tables.get(name) or self._declare(name, rows.schema, ["region"], time="utc_ts", kind=GroupedTable)
+
+    def tidy(self, retention: Retention = Retention()) -> None:
+        """Keep every table bounded; see `KeyedTable.tidy`."""
+        run_together(self.spark, *[partial(table.tidy, retention) for table in self.tables.values()])
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
         return f"{self.root}/checkpoints/{stream_name}"

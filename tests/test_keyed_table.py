@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loadcast.functions.timegrid import DAY, MICROSECOND, SLOT
 from loadcast.schemas import DEMAND, LONG, TEXT, optional, required
-from loadcast.sources.keyed_table import GroupedTable, KeyedTable
+from loadcast.sources.keyed_table import GroupedTable, KeyedTable, Retention
 from tests.helpers import frame, rows_of
 from tests.seasonal_data import TICK, demand_rows
 
@@ -67,6 +67,46 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table):
     assert content(table) == [("a", 7), ("b", 5), ("c", 6)]
 
 
+def test_tidying_bounds_the_folders_and_spares_a_recent_reader(spark, table):
+    table.load(frame(spark, [(f"k{number}", 0, None) for number in range(20)], SCHEMA))
+    expected, folders = dict(content(table)), []
+    for number in range(1, 25):
+        reader, seen = table.read(), sorted(expected.items())
+        write(table, (f"k{number % 15}", number))
+        expected[f"k{number % 15}"] = number
+        table.tidy(Retention(max_change_sets=3))
+        folders.append([folder.name for folder in Path(table.path).iterdir()])
+        assert rows_of(reader, "key", "value") == seen
+    assert content(table) == sorted(expected.items()) and max(map(len, folders)) <= 9
+    assert any("merged" in name for name in folders[5]) and not set(folders[0]) & set(folders[-1])
+
+
+def test_tidying_removes_only_what_this_table_object_wrote(spark, table):
+    (Path(table.path) / "notes").mkdir()
+    earlier = set(Path(table.path).iterdir())
+    reopened = KeyedTable(spark, table.path, SCHEMA, ["key"])
+    write(reopened, ("a", 5))
+    reopened.compact()
+
+    # As if a stop had interrupted the removal of the replaced changes.
+    next(Path(table.path).glob("*changes*/*.parquet")).unlink()
+    for _ in range(2):
+        assert content(reopened) == [("a", 5), ("b", 2)]
+        reopened.tidy(Retention(grace=0))
+    assert len(set(Path(table.path).iterdir()) - earlier) == 1 and all(folder.exists() for folder in earlier)
+    assert len(reopened.obsolete_folders()) == 1 and reopened.stored_rows() == 4
+
+
+def test_a_folded_table_is_read_by_day(spark, store):
+    table = store.live[DEMAND]
+    table.load(frame(spark, demand_rows({"a": 1}, TICK - 3 * DAY), DEMAND.schema))
+    table.upsert(frame(spark, [(TICK, "a", 9)], DEMAND.schema))
+    table.compact()
+    today = table.read_between(TICK, TICK)
+    assert rows_of(today, "load_mw") == [(9,)] and table.read().count() == 3 * 96 + 1
+    assert len({Path(file).parent for file in today.inputFiles()}) == 1 < len(table.read().inputFiles())
+
+
 def test_create_leaves_an_existing_table_alone(spark, tmp_path, table):
     fresh = KeyedTable(spark, str(tmp_path / "fresh"), SCHEMA, ["key"])
     assert content(fresh) == []
