@@ -105,11 +105,17 @@ def grow_forest(inputs: np.ndarray, load: np.ndarray, settings: ForestSettings)
         raise ValueError("No training row is free of nulls")
     columns = np.ascontiguousarray(inputs.T)
     edges = np.array([_bin_edges(column) for column in columns])
-    bins = np.column_stack([cuts.searchsorted(column).astype(np.uint8) for cuts, column in zip(edges, columns)])
+    bins = np.array([cuts.searchsorted(column) for cuts, column in zip(edges, columns)], np.uint8)
     centre, min_gain = load.mean(), _NEGLIGIBLE_GAIN * np.square(load).sum()
+    seen = tree_rows(len(load), settings)
+
+    # Successive rows that no tree can tell apart, as in a filled outage, count as one row with a weight.
+    differs = (bins[:, 1:] != bins[:, :-1]).any(axis=0) | (seen[:, 1:] != seen[:, :-1]).any(axis=0)
+    firsts = np.flatnonzero(np.append(True, differs | (np.diff(load) != 0)))
+    bins, weight, surplus = bins.T[firsts], np.diff(firsts, append=len(load)).astype(float), load[firsts] - centre
     trees = [
-        _grow_tree(bins[rows], load[rows] - centre, min_gain, settings, np.random.default_rng([settings.seed, tree, 1]))
-        for tree, rows in enumerate(tree_rows(len(load), settings))
+        _grow_tree(bins[rows], surplus[rows], weight[rows], min_gain, settings, [settings.seed, tree, 1])
+        for tree, rows in enumerate(seen[:, firsts])
     ]
     predictor, cut, value, gain = map(np.array, zip(*trees))
     return Forest(
@@ -138,7 +144,7 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
 
 
 def _grow_tree(
-    bins: np.ndarray, load: np.ndarray, min_gain: float, settings: ForestSettings, random: np.random.Generator
+    bins: np.ndarray, load: np.ndarray, weight: np.ndarray, min_gain: float, settings: ForestSettings, seed: list[int]
 ) -> tuple[np.ndarray, ...]:
     """One tree as arrays by node. A node that finds no split sends all rows left, where other predictors are tried."""
     row_count, predictor_count = bins.shape
@@ -149,34 +155,41 @@ def _grow_tree(
     value = np.zeros(2 * inner_nodes)
     gain = np.zeros(predictor_count)
 
+    random, total = np.random.default_rng(seed), load * weight
     flat_bins, row_start = bins.ravel(), np.arange(row_count) * predictor_count
-    value[1] = load.mean()
-    place = np.zeros(row_count, dtype=np.intp)
+    starts, weights, totals = (np.repeat(of_row, tried_count) for of_row in (row_start, weight, total))
+    cell = np.zeros(len(starts), dtype=np.intp)
+    value[1] = total.sum() / weight.sum()
+
+    # `nodes` are those of the current level that hold rows, and `place` is each row's index among them.
+    nodes, place = np.array([1]), np.zeros(row_count, dtype=np.intp)
 
-    def bin_in(predictor_by_node: np.ndarray) -> np.ndarray:
-        return flat_bins.take(row_start + predictor_by_node.take(place))
+    def of_each_row(by_node: np.ndarray) -> np.ndarray:
+        return by_node.take(place, axis=0, out=cell.reshape(row_count, -1), mode="clip").ravel()
 
     for level in range(settings.max_depth):
-        width = 2**level
-        tried = random.random((predictor_count, width)).argsort(axis=0)[:tried_count]
-        first_cell = place * _BINS
-        offers = np.hstack([_error_removed(first_cell + bin_in(choice), load, width, settings) for choice in tried])
+        tried = random.random((predictor_count, 2**level)).T[nodes - 2**level].argsort(axis=1)[:, :tried_count]
+        tried_bins = flat_bins.take(np.add(of_each_row(tried), starts, out=cell), mode="clip")
+        np.add(of_each_row(np.arange(tried.size).reshape(tried.shape) * _BINS), tried_bins, out=cell)
+        sums = [np.bincount(cell, each, tried.size * _BINS).reshape(-1, _BINS) for each in (weights, totals)]
+        offers = _error_removed(*sums, settings).reshape(len(nodes), -1)
         split = np.flatnonzero(offers.max(axis=1) > min_gain)
-        best, cut[width + split] = np.divmod(offers[split].argmax(axis=1), _BINS)
-        predictor[width + split] = tried[best, split]
-        gain += np.bincount(tried[best, split], offers[split].max(axis=1), predictor_count)
-
-        place += place + (bin_in(predictor[width:]) > cut[width:].take(place))
-        sizes = np.bincount(place, minlength=2 * width)
-        value[2 * width : 4 * width] = np.bincount(place, load, 2 * width) / np.maximum(sizes, 1)
+        best, cut[nodes[split]] = np.divmod(offers.argmax(axis=1)[split], _BINS)
+        predictor[nodes[split]] = tried[split, best]
+        gain += np.bincount(tried[split, best], offers.max(axis=1)[split], predictor_count)
+
+        child = 2 * place + (flat_bins.take(predictor[nodes].take(place) + row_start) > cut[nodes].take(place))
+        sizes = np.bincount(child, weight)
+        filled = np.flatnonzero(sizes)
+        nodes, place = 2 * nodes[filled // 2] + filled % 2, (np.cumsum(sizes > 0) - 1).take(child)
+        value[nodes] = np.bincount(place, total) / sizes[filled]
     return predictor, cut, value, gain
 
 
-def _error_removed(cell: np.ndarray, load: np.ndarray, width: int, settings: ForestSettings) -> np.ndarray:
-    """By node and bin, the squared error that a cut after the bin removes. `cell` is each row's node and bin."""
-    left_rows = np.bincount(cell, minlength=width * _BINS).reshape(width, _BINS).cumsum(axis=1)
-    left_sum = np.bincount(cell, load, width * _BINS).reshape(width, _BINS).cumsum(axis=1)
-    rows = np.maximum(left_rows[:, -1:], 1)
+def _error_removed(bin_rows: np.ndarray, bin_sums: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """For each histogram of rows and of summed load, the squared error that a cut after each bin removes."""
+    left_rows, left_sum = bin_rows.cumsum(axis=1), bin_sums.cumsum(axis=1)
+    rows = left_rows[:, -1:]
     right_rows = rows - left_rows
     surplus = left_sum - left_rows * (left_sum[:, -1:] / rows)
     is_allowed = np.minimum(left_rows, right_rows) >= settings.min_leaf_rows
