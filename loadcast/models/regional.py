@@ -13,12 +13,12 @@ from pyspark.sql.types import StructField, StructType
 
 from loadcast.functions.timegrid import SLOTS_PER_DAY, time_literal
 from loadcast.models.forest import Forest, ForestSettings, grow_forest, tree_rows
-from loadcast.operators.features import select_predictors
+from loadcast.operators.features import predictor_names, select_predictors
 from loadcast.operators.per_region import Columns, per_region, to_numpy
-from loadcast.schemas import FIT_FIELDS, PREDICTORS, REAL, TEXT, optional
+from loadcast.schemas import FIT_FIELDS, REAL, TEXT, optional
 from loadcast.window import ForecastWindow
 
-# A model's `holdout_mae` is measured on this many of its latest training rows.
+# A model's `holdout_mae` is measured on this many of its latest observed loads.
 HOLDOUT_SLOTS = 7 * SLOTS_PER_DAY
 
 _LABELLED = ("region", "utc_ts", "load_mw")
@@ -53,38 +53,47 @@ def fit_each_region(
 
 
 def train_forests(features: DataFrame, window: ForecastWindow, settings: ForestSettings) -> DataFrame:
-    """One registry row per region. If its fit fails, the row has an `error_message` instead of a model."""
+    """One registry row per region, from all predictors in `features`. A failed fit has an `error_message` instead.
+
+    If `features` has a boolean `is_observed`, only those loads count towards `holdout_mae`.
+    """
+    names = predictor_names(features)
 
     def run(columns: dict[str, np.ndarray]) -> Columns:
         try:
-            return _fit_and_measure(_split(columns, window.end)[0], settings)
+            training = _split(columns, window.end)[0]
+            is_observed = columns["is_observed"][columns["utc_ts"].searchsorted(training.times)]
+            return _fit_and_measure(training, names, is_observed, settings)
         except Exception as error:
             return {"error_message": describe(error)}
 
-    fits = per_region(select_predictors(features, *_LABELLED), "utc_ts", run, FIT_FIELDS + _ERROR_FIELD)
+    marked = features if "is_observed" in features.columns else features.withColumn("is_observed", F.lit(True))
+    rows = select_predictors(marked, *_LABELLED, "is_observed", names=names)
+    fits = per_region(rows, "utc_ts", run, FIT_FIELDS + _ERROR_FIELD)
     return fits.withColumns({"start_ts": time_literal(window.score_start), "trend_origin": time_literal(window.start)})
 
 
-def score(rows: DataFrame, models: DataFrame, keep: Sequence[str], on: Sequence[str] = ("region",)) -> DataFrame:
-    """Predict `load_pred` for each of `rows` with the model that matches it `on` the given columns.
+def score(rows: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Predict `load_pred` for each of `rows` with its region's model, which picks its predictors by name.
 
-    The result has the columns `on` and `keep`. Where a model is missing or damaged, or a predictor is null, that
-    model's rows get an `error_message` instead, and the other models are not affected.
+    The result also has `region` and the columns to `keep`. Where a model is missing or damaged, or a predictor is
+    absent or null, that region's rows get an `error_message` instead, and the others are not affected.
     """
-    carried = [*on, *keep]
+    carried, names = ["region", *keep], predictor_names(rows)
     schema = StructType(rows.select(*carried).schema.fields + optional(REAL, "load_pred") + _ERROR_FIELD).toNullable()
 
     def run(group: pa.Table, model: pa.Table) -> pa.Table:
         try:
-            predictions, message = _predict(group, model), None
+            predictions, message = _predict(group, names, model), None
         except Exception as error:
             predictions, message = pa.nulls(len(group)), describe(error)
         columns = [*group.select(carried).columns, predictions, pa.repeat(message, len(group))]
         return pa.table(columns, schema=to_arrow_schema(schema))
 
     # Fresh aliases keep the two sides apart when `rows` were derived from `models`.
-    blobs = models.select(*[F.col(name).alias(name) for name in (*on, "model_blob")])
-    return select_predictors(rows, *carried).groupBy(*on).cogroup(blobs.groupBy(*on)).applyInArrow(run, schema)
+    blobs = models.select(*[F.col(name).alias(name) for name in ("region", "predictor_names", "model_blob")])
+    groups = select_predictors(rows, *carried, names=names).groupBy("region")
+    return groups.cogroup(blobs.groupBy("region")).applyInArrow(run, schema)
 
 
 def succeeded(outcomes: DataFrame) -> DataFrame:
@@ -105,30 +114,34 @@ def _split(columns: dict[str, np.ndarray], cutoff: datetime) -> tuple[Sample, Sa
     return training, later
 
 
-def _fit_and_measure(training: Sample, settings: ForestSettings) -> Columns:
+def _fit_and_measure(training: Sample, names: list[str], is_observed: np.ndarray, settings: ForestSettings) -> Columns:
     """Fit a forest, and measure the copy that comes back from its stored bytes."""
     blob = grow_forest(training.inputs, training.load, settings).to_bytes()
     forest = Forest.from_bytes(blob)
 
     # A row's held-out prediction comes from the trees that never saw it.
     unseen = ~tree_rows(len(training), settings)
-    rows = np.flatnonzero(unseen.any(axis=0))[-HOLDOUT_SLOTS:]
+    rows = np.flatnonzero(unseen.any(axis=0) & is_observed)[-HOLDOUT_SLOTS:]
     held_out = np.nanmedian(np.where(unseen[:, rows], forest.votes(training.inputs[rows]), np.nan), axis=0)
     return {
         "train_rows": len(training),
         "mean_load_mw": training.load.mean(),
-        "mean_temperature": training.inputs[:, PREDICTORS.index("temperature")].mean(),
+        "mean_temperature": training.inputs[:, names.index("temperature")].mean() if "temperature" in names else None,
         "baseline_rmse": training.load.std(),
         "train_rmse": np.sqrt(np.square(forest.predict(training.inputs) - training.load).mean()),
         "holdout_mae": np.abs(held_out - training.load[rows]).mean() if len(rows) else None,
+        "predictor_names": names,
         "model_blob": blob,
     }
 
 
-def _predict(group: pa.Table, model: pa.Table) -> np.ndarray:
+def _predict(group: pa.Table, offered: list[str], model: pa.Table) -> np.ndarray:
     if not len(model):
         raise LookupError("No model is stored for this region and forecast start")
-    inputs = to_numpy(group["predictors"])
+    wanted = model["predictor_names"][0].as_py()
+    if absent := [name for name in wanted if name not in offered]:
+        raise LookupError(f"The features lack the model's predictors {', '.join(absent)}")
+    inputs = to_numpy(group["predictors"])[:, [offered.index(name) for name in wanted]]
     if np.isnan(inputs).any():
         raise ValueError("A row to score has a null predictor")
     return Forest.from_bytes(model["model_blob"][0].as_py()).predict(inputs)

@@ -1,20 +1,50 @@
 """From the aligned grid to the model's predictors. Nothing here shuffles: the grid is already split by region."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from loadcast.functions.seasonality import calendar_flags, calendar_parts, fourier_features, trend_index
+from pyspark.sql.types import NumericType
+
+from loadcast.functions.seasonality import (
+    HARMONICS,
+    TREND_STEP,
+    calendar_flags,
+    calendar_parts,
+    fourier_features,
+    trend_index,
+)
 from loadcast.functions.timegrid import SLOTS_PER_DAY, time_literal
 from loadcast.operators.alignment import CycleInputs, align_on_grid, region_order, whole_region
-from loadcast.schemas import FEATURES, LAG_COLUMNS, LAGS, PREDICTORS
-from loadcast.window import ForecastWindow
+from loadcast.schemas import LAG_COLUMNS, LAGS, PREDICTORS
+from loadcast.window import HORIZON_SLOTS, ForecastWindow
 
 # The columns that are filled, each with the column that says where its value came from.
 _FILLED = {"load_mw": "load_source", "temperature": "temperature_source"}
 
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """Which predictors a cycle derives, and from how much history. The defaults give the standard 27 from a year.
+
+    `added` maps the names of further predictors to numeric SQL expressions over the others. `keep_unmatched` is
+    explained at `align_on_grid`.
+    """
+
+    lags: Sequence[int] = LAGS
+    harmonics: Sequence[int] = HARMONICS
+    trend_step: timedelta = TREND_STEP
+    added: Mapping[str, str] = field(default_factory=dict)
+    lookback: timedelta | None = None
+    keep_unmatched: bool = False
+
+    def __post_init__(self) -> None:
+        if any(lag < HORIZON_SLOTS for lag in self.lags):
+            raise ValueError(f"A lag below the horizon of {HORIZON_SLOTS} slots would read future load")
+
+
 def without_faults(grid: DataFrame) -> DataFrame:
     """The rows of the regions that could be aligned."""
     return grid.where(F.col("fault").isNull()).drop("fault")
@@ -58,22 +88,25 @@ def lag_features(series: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     return series.withColumns({f"lag{slots}": F.lag("load_mw", slots).over(in_order) for slots in lags})
 
 
-def time_features(slots: DataFrame, trend_origin: Column) -> DataFrame:
+def time_features(slots: DataFrame, trend_origin: Column, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
     """Add the calendar fields, the trend counted from `trend_origin`, and the Fourier terms."""
-    dated = slots.withColumns(
-        {**calendar_parts("utc_ts"), **calendar_flags("utc_ts"), "lineartrend": trend_index("utc_ts", trend_origin)}
-    )
-    return dated.withColumns(fourier_features(F.col("lineartrend"), F.col("weekend")))
+    trend = trend_index("utc_ts", trend_origin, feature_set.trend_step)
+    dated = slots.withColumns({**calendar_parts("utc_ts"), **calendar_flags("utc_ts"), "lineartrend": trend})
+    return dated.withColumns(fourier_features(F.col("lineartrend"), F.col("weekend"), feature_set.harmonics))
 
 
-def derive_features(series: DataFrame, window: ForecastWindow) -> DataFrame:
-    """The feature rows of a gap-free series: time, region, load and the 27 predictors."""
-    return time_features(lag_features(without_faults(series)), time_literal(window.start)).select(*FEATURES.names)
+def derive_features(
+    series: DataFrame, window: ForecastWindow, feature_set: FeatureSet = FeatureSet(), kept: Sequence[str] = ()
+) -> DataFrame:
+    """The feature rows of a gap-free series: time, region, load, its `kept` columns and the predictors."""
+    base = without_faults(series).select("utc_ts", "region", "load_mw", *kept, "temperature")
+    derived = time_features(lag_features(base, feature_set.lags), time_literal(window.start), feature_set)
+    return derived.withColumns({name: F.expr(sql).cast("double") for name, sql in feature_set.added.items()})
 
 
-def feature_engineering(inputs: CycleInputs, keep_unmatched: bool = False) -> DataFrame:
-    """The feature rows of all regions that can be aligned, in one lazy plan."""
-    return derive_features(gap_free_series(inputs, keep_unmatched), inputs.window)
+def feature_engineering(inputs: CycleInputs, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
+    """The feature rows of all regions that can be aligned, over the window of `inputs`, in one lazy plan."""
+    return derive_features(gap_free_series(inputs, feature_set.keep_unmatched), inputs.window, feature_set)
 
 
 def train_score_split(features: DataFrame, window: ForecastWindow) -> DataFrame:
@@ -89,6 +122,12 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.where(" AND ".join(f"{name} IS NOT NULL" for name in ("temperature", *LAG_COLUMNS)))
 
 
-def select_predictors(features: DataFrame, *kept: str) -> DataFrame:
-    """The `kept` columns, and the 27 predictors as one array of doubles, `predictors`, neither scaled nor encoded."""
-    return features.select(*kept, F.array(*PREDICTORS).alias("predictors"))
+def predictor_names(features: DataFrame) -> list[str]:
+    """The predictors that a table offers, in lower case: all its numeric columns but the load."""
+    numeric = [column.name.lower() for column in features.schema if isinstance(column.dataType, NumericType)]
+    return [name for name in numeric if name != "load_mw"]
+
+
+def select_predictors(features: DataFrame, *kept: str, names: Sequence[str] = PREDICTORS) -> DataFrame:
+    """The `kept` columns, and those in `names` as one array of doubles, `predictors`, neither scaled nor encoded."""
+    return features.select(*kept, F.array(*names).cast("array<double>").alias("predictors"))

@@ -7,6 +7,7 @@ from loadcast.jobs.cycle import build_features
 from loadcast.jobs.upkeep import refresh_corrected_features
 from loadcast.operators.alignment import CycleInputs, align_on_grid, pair_on_hour
 from loadcast.operators.features import (
+    FeatureSet,
     complete_rows,
     feature_engineering,
     gap_free_series,
@@ -48,7 +49,7 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows built so that missing weather costs no real load, and missing load no weather."""
-    return feature_engineering(current_inputs(spark, data_dir), keep_unmatched=True)
+    return feature_engineering(current_inputs(spark, data_dir), FeatureSet(keep_unmatched=True))
 
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
