@@ -1,6 +1,6 @@
 """Running a NumPy step on each region's rows, for fits and recurrences that SQL cannot state."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -16,9 +16,13 @@ Columns = Mapping[str, Any]
 
 
 def per_region(
-    rows: DataFrame, order: str, task: Callable[[dict[str, np.ndarray]], Columns | None], fields: list[StructField]
+    rows: DataFrame,
+    order: str,
+    task: Callable[[dict[str, np.ndarray]], Columns | None],
+    fields: list[StructField],
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Call `task` once per region and return what it gives, with `region` in front.
+    """Call `task` once per region and value of `split_by`, and return what it gives, with `region` in front.
 
     `task` gets the region's columns from `to_numpy`, sorted by `order`. It returns an array or a single value per
     field, where NaN or a missing field means null, or None to leave the region out.
@@ -39,7 +43,7 @@ def per_region(
         arrays = [pa.array(column, kind, from_pandas=True) for column, kind in zip(columns, arrow_schema.types)]
         return pa.table(arrays, schema=arrow_schema)
 
-    return rows.groupBy("region").applyInArrow(run, schema)
+    return rows.groupBy("region", *split_by).applyInArrow(run, schema)
 
 
 def to_numpy(column: pa.ChunkedArray) -> np.ndarray:
