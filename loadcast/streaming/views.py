@@ -1,20 +1,22 @@
 """Tables derived from the feeds and kept current batch by batch. Each view lives in a folder of its own.
 
 A correction must take back what it replaces, even a minimum, which a running aggregate cannot do. So the views
-store the readings and work out again only the hours, slots or sessions that a batch touches.
+store the readings and work out again only the hours, slots or sessions that a batch touches. Their state is
+stored by day, and a batch reads only the days that it touches, however long the stream has run.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from loadcast.functions.timegrid import HOUR, MINUTE, SECOND, elapsed, floor_time, period_number
+from loadcast.functions.timegrid import DAY, HOUR, MINUTE, SECOND, elapsed, floor_time, period_number
 from loadcast.operators.alignment import hourly_temperature, with_hour
+from loadcast.operators.series import time_range
 from loadcast.operators.writes import last_writes, valid_writes
 from loadcast.schemas import (
     BOOLEAN,
@@ -34,21 +36,23 @@ from loadcast.schemas import (
     required,
 )
 from loadcast.session import run_together
-from loadcast.sources.keyed_table import KeyedTable
+from loadcast.sources.keyed_table import KeyedTable, Retention
 from loadcast.streaming.feeds import Batch, StreamJob
 
 
 class LiveView(ABC):
     """A result that a stream keeps current, with its checkpoint and its `tables` under `root`.
 
-    The tables can be compacted like those of a store, also while the stream runs.
+    After each batch the tables are tidied as `retention` says.
     """
 
+    retention = Retention()
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
         self.tables: dict[str, KeyedTable] = {}
-        self.job = StreamJob(self.update, f"{root}/checkpoint")
+        self.job = StreamJob(self._handle, f"{root}/checkpoint")
 
     @abstractmethod
     def update(self, batch: Batch, batch_id: int) -> None:
@@ -58,10 +62,21 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         """The result after the batches so far."""
 
+    def _handle(self, batch: Batch, batch_id: int) -> None:
+        self.update(batch, batch_id)
+        for table in self.tables.values():
+            table.tidy(self.retention)
+
     def _table(
-        self, name: str, fields: list[StructField], key: Sequence[str], precedence: Sequence[str] = ()
+        self,
+        name: str,
+        fields: list[StructField],
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        by_day_of: str | None = None,
     ) -> KeyedTable:
-        self.tables[name] = KeyedTable(self.spark, f"{self.root}/{name}", StructType(fields), key, precedence)
+        path, schema = f"{self.root}/{name}", StructType(fields)
+        self.tables[name] = KeyedTable(self.spark, path, schema, key, precedence, by_day_of, by_day_of is not None)
         return self.tables[name]
 
 
@@ -70,15 +85,18 @@ class ViewByHour(LiveView):
 
     def __init__(self, spark: SparkSession, root: str, *feeds: Series) -> None:
         super().__init__(spark, root)
-        self._readings = {s: self._table(s.name, s.live_schema.fields, READING_KEY, WRITE_ORDER) for s in feeds}
+        self._readings = {
+            series: self._table(series.name, series.live_schema.fields, READING_KEY, WRITE_ORDER, by_day_of="utc_ts")
+            for series in feeds
+        }
 
     def _readings_of_touched_hours(self, batch: Batch) -> list[DataFrame]:
         """Store the batch, and return per feed all current readings of the region-hours that it writes to."""
         upserts = [partial(table.upsert, valid_writes(batch[s], s)) for s, table in self._readings.items()]
-        written = [with_hour(rows).select("region", "hour") for rows in run_together(self.spark, *upserts)]
-        touched = reduce(DataFrame.union, written).distinct()
+        written = reduce(DataFrame.union, [rows.select(*READING_KEY) for rows in run_together(self.spark, *upserts)])
+        touched, days = with_hour(written).select("region", "hour").distinct(), _days_of(written, "utc_ts")
         return [
-            table.read(lambda rows: with_hour(rows).join(touched, ["region", "hour"], "left_semi"))
+            table.read(lambda rows: with_hour(rows).join(touched, ["region", "hour"], "left_semi"), days)
             for table in self._readings.values()
         ]
 
@@ -160,15 +178,20 @@ class ReportingSessions(LiveView):
         region, bounds = required(TEXT, "region"), required(TIME, "first_received_at", "last_received_at")
         seen = region + WRITE_ORDER_FIELDS + required(LONG, "batch_id")
         sessions = region + bounds + required(LONG, "write_count") + required(BOOLEAN, "is_absorbed")
-        self._seen = self._table("seen_writes", seen, ["write_id", "batch_id"])
-        self._sessions = self._table("sessions", sessions, ["region", "first_received_at"])
+        self._seen = self._table("seen_writes", seen, ["write_id", "batch_id"], by_day_of="received_at")
+        self._sessions = self._table(
+            "sessions", sessions, ["region", "first_received_at"], by_day_of="last_received_at"
+        )
 
     def update(self, batch: Batch, batch_id: int) -> None:
         # Each batch writes the sessions exactly once, so their version shows whether this one has been counted.
         if self._sessions.version() > batch_id:
             return
         arrivals = batch[DEMAND].select("region", *WRITE_ORDER).dropna().distinct()
-        unseen = arrivals.join(self._seen.keys().where(F.col("batch_id") < batch_id), "write_id", "left_anti")
+
+        # A redelivery repeats the time of its first arrival, so only the days in this batch can hold its writes.
+        seen = self._seen.keys(days=_days_of(batch[DEMAND], "received_at")).where(F.col("batch_id") < batch_id)
+        unseen = arrivals.join(seen, "write_id", "left_anti")
         new_writes = self._seen.upsert(unseen.withColumn("batch_id", F.lit(batch_id)))
 
         # Writes within one gap-long period always share a session, so a busy region shrinks to one row per period.
@@ -177,9 +200,11 @@ class ReportingSessions(LiveView):
             F.max("received_at").alias("last_received_at"),
             F.count("*").alias("write_count"),
         )
-        regions = new_writes.select("region").distinct()
-        stored = self._sessions.read(lambda rows: rows.join(regions, "region", "left_semi"))
-        self._sessions.upsert(self._merge(stored.where(~F.col("is_absorbed")), bursts))
+
+        # A session's end only ever moves on, so a range that is open to the future finds its newest version.
+        earliest = time_range(new_writes, "received_at")[0] or datetime.max
+        within_reach = self._sessions.read_between(max(earliest, datetime.min + self._gap) - self._gap, datetime.max)
+        self._sessions.upsert(self._merge(within_reach.where(~F.col("is_absorbed")), bursts))
 
     def read(self) -> DataFrame:
         previous_end = F.lag("last_received_at").over(Window.partitionBy("region").orderBy("first_received_at"))
@@ -206,3 +231,7 @@ class ReportingSessions(LiveView):
             )
             .where(F.col("has_changed") & ~(F.col("is_absorbed") & F.col("is_new")))
         )
+
+
+def _days_of(rows: DataFrame, time: str) -> set[int]:
+    return {day for (day,) in rows.select(period_number(time, DAY)).distinct().collect()}

@@ -8,21 +8,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from loadcast.functions.timegrid import DAY, HOUR, MINUTE, SECOND, SLOT, time_literal
+from loadcast.functions.timegrid import DAY, HOUR, MINUTE, SECOND, SLOT, period_of, time_literal
 from loadcast.jobs.cycle import run_cycle
 from loadcast.jobs.ingest import copy_live_tables, merge_demand
 from loadcast.models.forest import ForestSettings
+from loadcast.operators.features import FeatureSet
 from loadcast.plans.catalog import sql_definition
+from loadcast.plans.streams import drift_triggered_retraining
 from loadcast.reports.accuracy import published_forecasts
 from loadcast.schemas import ALL_SERIES, DEMAND, TEMPERATURE, Series
+from loadcast.sources.keyed_table import Retention
 from loadcast.sources.store import Store
 from loadcast.sources.tables import read_both_series, read_table
 from loadcast.streaming.feeds import StreamJob, start_stream
-from loadcast.streaming.retraining import retrain_on_drift
+from loadcast.streaming.retraining import TOLERANCE, retrain_on_drift, review_and_forecast
 from loadcast.streaming.service import rolling_forecast, stream_upsert
 from loadcast.streaming.views import AlignedReadings, ForecastMisses, HourlyLoad, ReportingSessions
 from tests.awkward_tables import awkward_tables
-from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, run_sql, to_pandas
+from tests.helpers import arrow_table, assert_same_rows, frame, rows_of, run_sql, to_pandas, write_tables
 from tests.seasonal_data import TICK, demand_rows, fill_store, temperature_rows
 
 Delivery = Mapping[Series, list[tuple]]
@@ -102,6 +105,32 @@ def test_views(spark, awkward_dir, tmp_path, name, kind):
     assert_same_rows(view.read().toArrow(), run_sql(awkward_dir, sql_definition(name)))
 
 
+@pytest.mark.parametrize("kind", [HourlyLoad, AlignedReadings, ReportingSessions])
+def test_a_batch_reads_no_file_of_an_untouched_day(spark, tmp_path, kind):
+    view, untouched, year_ago = kind(spark, str(tmp_path)), TICK - 9 * DAY, TICK - 365 * DAY
+
+    def update(writes: list[tuple], batch_id: int) -> None:
+        feeds = {DEMAND: writes, TEMPERATURE: []}
+        view.update({series: frame(spark, rows, series.feed_schema) for series, rows in feeds.items()}, batch_id)
+
+    update([(time, "a", 1, time, number) for number, time in enumerate([year_ago, untouched, TICK])], 0)
+
+    # That day's files are corrupted for the test while the batch runs, so reading one would fail it.
+    saved = {file: file.read_bytes() for file in tmp_path.glob(f"**/*={period_of(untouched, DAY)}/*.parquet")}
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    update([(year_ago, "a", 7, TICK + MINUTE, 3), (TICK, "a", 1, TICK, 2)], 1)
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+    column, expected = {
+        HourlyLoad: ("max_mw", [7, 1, 1]),
+        AlignedReadings: ("load_mw", [7, 1, 1]),
+        ReportingSessions: ("write_count", [1, 1, 2]),
+    }[kind]
+    assert saved and [row[column] for row in sorted(view.read().collect())] == expected
+
+
 def test_a_late_write_joins_two_sessions(spark, tmp_path):
     view = ReportingSessions(spark, str(tmp_path))
     arrivals = [[TICK, TICK + 25 * MINUTE], [TICK + SECOND], [TICK - SECOND, TICK + SECOND]]
@@ -170,7 +199,7 @@ def test_only_a_drifting_region_is_retrained(spark, store, tmp_path):
     assert rows_of(store.model_reviews.read(), "region", "start_ts", "reviewed_slots", "verdict") == [
         ("jumps", first, 0, "no_model"),
         ("jumps", second, 96, "degraded"),
-        ("jumps", third, 0, "healthy"),
+        ("jumps", third, 0, "unreviewed"),
         ("no weather", first, 0, "no_model"),
         ("no weather", second, 0, "no_model"),
         ("no weather", third, 0, "waiting"),
@@ -187,3 +216,51 @@ def test_only_a_drifting_region_is_retrained(spark, store, tmp_path):
     published = to_pandas(store.forecasts.read().where(F.col("start_ts") == time_literal(third))).groupby("region")
     assert published.size().to_dict() == {"jumps": 24, "steady": 24}
     assert 115 < published.load_mw.mean()["steady"] < 135 < published.load_mw.mean()["jumps"]
+
+
+def test_drift_in_the_middle_of_a_feed_is_caught_on_its_day(spark, tmp_path):
+    noise, sizes, first = random.Random(2), {"steady": 100, "jumps": 100}, TICK - 7 * DAY
+    jump_day, last = (first + 2 * DAY).date(), first + 3 * DAY
+    readings = [
+        (time, region, load * (1.6 if (region, time.date()) == ("jumps", jump_day) else 1) + noise.gauss(0, 3))
+        for time, region, load in demand_rows(sizes, first - 365 * DAY, last)
+    ]
+    tables = {
+        "demand_real": [row for row in readings if row[0] <= first],
+        "demand_feed": [(*row, row[0], number) for number, row in enumerate(readings) if row[0] > first],
+        "demand_history": demand_rows(sizes, TICK),
+        "temperature_real": temperature_rows(sizes, first - 365 * DAY, last + 6 * HOUR),
+    }
+    reviews = to_pandas(drift_triggered_retraining(spark, write_tables(tmp_path, tables))).sort_values("start_ts")
+    jumps, steady = (reviews[reviews.region == region] for region in ("jumps", "steady"))
+    assert list(zip(jumps.verdict, jumps.was_trained))[:3] == [("no_model", 1), ("healthy", 0), ("degraded", 1)]
+    assert list(zip(steady.verdict, steady.reviewed_slots)) == [("no_model", 0), *[("healthy", 96)] * 3]
+
+
+def test_a_review_covers_all_since_the_last_one_and_logs_a_crowded_hour(spark, store):
+    later, settings = TICK + 3 * DAY, ForestSettings(trees=2, max_depth=4)
+    fill_store(store, demand_rows({"a": 100, "b": 100}, last=later), temperature_rows("ab", last=later + 6 * HOUR))
+    review_and_forecast(store, TICK, TOLERANCE, settings)
+    store.live[TEMPERATURE].upsert(frame(spark, [(later, "b", 1, 0)], TEMPERATURE.schema))
+    review_and_forecast(store, later, TOLERANCE, settings)
+
+    start = later + SLOT
+    reviews = rows_of(store.model_reviews.read_between(start, start), "region", "reviewed_slots", "verdict")
+    assert reviews[0][:2] == ("a", 3 * 96) and reviews[1] == ("b", 0, "unreviewed")
+    assert rows_of(store.run_log.read().where("success_flag <> 0"), "region", "step", "utc_ts") == [("b", 1, start)]
+    assert rows_of(store.forecasts.read_between(start, start), "region") == [("a",)]
+
+
+def test_a_rolling_forecast_does_not_let_the_store_grow(spark, store, tmp_path):
+    fill_store(store, demand_rows({"a": 100}), temperature_rows("a", last=TICK + DAY))
+    retention, feature_set = Retention(max_change_sets=0), FeatureSet(lookback=7 * DAY)
+    job, folders, feature_bytes = rolling_forecast(store, ForestSettings(2, 2), retention, feature_set), [], []
+    for number in range(1, 6):
+        now = TICK + number * SLOT
+        job.handle({DEMAND: frame(spark, [(now, "a", 100, now, number)], DEMAND.feed_schema)}, number)
+        folders.append(max(len(list(table.iterdir())) for table in (tmp_path / "store").iterdir()))
+        feature_bytes.append(sum(file.stat().st_size for file in (tmp_path / "store/features").rglob("*.parquet")))
+
+    # The most are the run log's: a snapshot, a merge and the cycle's three steps, and the merge that replaced them.
+    assert max(folders) <= 6 and feature_bytes[-1] < 1.1 * feature_bytes[1]
+    assert store.forecasts.read().count() == 24 + 4 and store.models.read().count() == 5
