@@ -7,15 +7,18 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from loadcast.functions.timegrid import MINUTE
+from loadcast.functions.timegrid import DAY, HOUR, MINUTE
 from loadcast.jobs.cycle import catch_up, run_cycle
+from loadcast.jobs.history_folder import ingest_folder
 from loadcast.jobs.install import install_files
 from loadcast.jobs.run_log import utc_now
 from loadcast.jobs.upkeep import expire_models
 from loadcast.models.forest import ForestSettings
+from loadcast.operators.features import FeatureSet
 from loadcast.plans.catalog import named_queries
 from loadcast.schemas import ALL_SERIES, Series
 from loadcast.session import build_session
+from loadcast.sources.keyed_table import Retention
 from loadcast.sources.store import Store
 from loadcast.streaming.feeds import start_stream
 from loadcast.streaming.retraining import retrain_on_drift
@@ -35,24 +38,30 @@ def _install(options: Namespace) -> None:
     install_files(build_session(), _paths(options), options.store, options.now)
 
 
+def _ingest(options: Namespace) -> None:
+    """Append the new files of a folder to the stored histories, and record each in the ledger."""
+    ingest_folder(_store(options), options.folder)
+
+
 def _cycle(options: Namespace) -> None:
     """Build features, train, and publish the next six hours."""
-    run_cycle(_store(options), options.now, options.region, _forest(options))
+    run_cycle(_store(options), options.now, options.region, _forest(options), _feature_set(options))
 
 
 def _catch_up(options: Namespace) -> None:
     """Run the cycles of a time range that have not finished."""
-    catch_up(_store(options), options.first, options.last, _forest(options))
+    catch_up(_store(options), options.first, options.last, _forest(options), _feature_set(options))
 
 
 def _stream(options: Namespace) -> None:
     """Process the Parquet files of writes that arrive in the two inbox folders."""
     store = _store(options)
     every = options.every_minutes and options.every_minutes * MINUTE
+    retention = Retention(max_change_sets=options.max_change_sets, grace=options.grace)
     if options.job in FORECASTING_STREAMS:
-        job = FORECASTING_STREAMS[options.job](store, settings=_forest(options))
+        job = FORECASTING_STREAMS[options.job](store, settings=_forest(options), retention=retention)
     else:
-        job = stream_upsert(store)
+        job = stream_upsert(store, retention)
     start_stream(store.spark, _paths(options), job, every, options.files_per_batch).awaitTermination()
 
 
@@ -95,7 +104,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    store, paths, now, time_range, forest, output = (ArgumentParser(add_help=False) for _ in range(6))
+    store, paths, now, time_range, forest, features, output = (ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("store", help="the store's folder on shared storage")
     for series in ALL_SERIES:
         paths.add_argument(f"--{series.name}", required=True, help=f"where the {series.name} files are")
@@ -104,19 +113,30 @@ def _parser() -> ArgumentParser:
     time_range.add_argument("--last", type=_utc_time, default=utc_now(), help="default: the clock")
     forest.add_argument("--trees", type=int, default=ForestSettings.trees)
     forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    features.add_argument("--lags", type=int, nargs="+", default=FeatureSet.lags, help="in quarter hours, from 24")
+    features.add_argument("--harmonics", type=int, nargs="+", default=FeatureSet.harmonics)
+    features.add_argument("--trend-step-hours", type=float, default=FeatureSet.trend_step / HOUR)
+    features.add_argument("--add", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="a predictor")
+    features.add_argument("--lookback-days", type=float, help="default: one calendar year")
+    features.add_argument("--keep-unmatched", action="store_true", help="keep load without weather, and the reverse")
     output.add_argument("--output", help="write all rows to this new Parquet folder instead of printing the first")
 
     command("install", _install, store, paths, now)
 
-    cycle = command("cycle", _cycle, store, now, forest)
+    ingest = command("ingest", _ingest, store)
+    ingest.add_argument("folder", help="holds the subfolders demand and temperature")
+
+    cycle = command("cycle", _cycle, store, now, forest, features)
     cycle.add_argument("--region", action="append", help="only this region; may be repeated")
 
-    command("catch-up", _catch_up, store, time_range, forest)
+    command("catch-up", _catch_up, store, time_range, forest, features)
 
     stream = command("stream", _stream, store, paths, forest)
     stream.add_argument("--job", choices=["upsert", *FORECASTING_STREAMS], default="forecast")
     stream.add_argument("--every-minutes", type=float, help="keep running; default: stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    stream.add_argument("--max-change-sets", type=int, default=Retention.max_change_sets, help="merge beyond so many")
+    stream.add_argument("--grace", type=int, default=Retention.grace, help="merges that replaced folders outlive")
 
     compact = command("compact", _compact, store)
     compact.add_argument("--expire-models", action="store_true", help="also thin the registry; no cycle may be running")
@@ -145,6 +165,17 @@ def _forest(options: Namespace) -> ForestSettings:
     return ForestSettings(trees=options.trees, max_depth=options.max_depth)
 
 
+def _feature_set(options: Namespace) -> FeatureSet:
+    return FeatureSet(
+        lags=options.lags,
+        harmonics=options.harmonics,
+        trend_step=options.trend_step_hours * HOUR,
+        added=dict(options.add),
+        lookback=options.lookback_days * DAY if options.lookback_days else None,
+        keep_unmatched=options.keep_unmatched,
+    )
+
+
 def _paths(options: Namespace) -> dict[Series, str]:
     return {series: getattr(options, series.name) for series in ALL_SERIES}
 

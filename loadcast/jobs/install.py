@@ -11,16 +11,17 @@ from loadcast.operators.series import distinct_regions, rebase_series
 from loadcast.operators.writes import as_writes
 from loadcast.schemas import ALL_SERIES, DEMAND, Series
 from loadcast.session import run_together
-from loadcast.sources.history_files import loadable_rows, read_lines, rejected_lines
+from loadcast.sources.history_files import loadable_rows, parse_lines, read_lines, rejected_lines
 from loadcast.sources.lookups import lookup_tables
 from loadcast.sources.store import Store
 
 
 def load_histories(store: Store, lines: DataFrame, wanted: Sequence[Series] = ALL_SERIES) -> None:
     """Upsert the valid `lines` of the wanted series into their history tables, and quarantine the others."""
-    upserts = [partial(store.history[series].upsert, loadable_rows(lines, series)) for series in wanted]
+    parsed = parse_lines(lines, wanted)
+    upserts = [partial(store.history[series].upsert, loadable_rows(parsed, series)) for series in wanted]
     loaded = dict(zip(wanted, run_together(store.spark, *upserts)))
-    store.rejected_lines.upsert(rejected_lines(lines, loaded))
+    store.rejected_lines.upsert(rejected_lines(parsed, loaded))
 
 
 def bootstrap_history(store: Store, histories: Mapping[Series, DataFrame], now: datetime) -> None:

@@ -3,7 +3,7 @@
 Nothing is unquoted or trimmed, an empty field is null, and lines may end in a carriage return.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadcast.functions.parsing import parse_integer, parse_number, parse_region, parse_time
 from loadcast.operators.series import stack_series
 from loadcast.schemas import ALL_SERIES, HISTORY_LINES, READING_KEY, Series
+from loadcast.sources.folders import materialize
 
 # For each column, how its text is read, and the reason given when it cannot be.
 _PARSERS = {
@@ -26,59 +27,90 @@ _MOST_FIELDS = max(len(series.schema) for series in ALL_SERIES)
 
 def read_lines(spark: SparkSession, files: Mapping[Series, str]) -> DataFrame:
     """The raw lines of the files, folders or patterns given, numbered per series by file name and position."""
-    columns = [
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("read_order"),
-    ]
-    texts = {series: spark.read.text(path, lineSep="\n").select(*columns) for series, path in files.items()}
-    lines = stack_series(texts)
-    split = ["series", "file_name", "split_start"]
-
-    # Only one row per file split passes through the running total.
-    so_far = F.sum("count").over(Window.partitionBy("series").orderBy("file_name", "split_start"))
-    offsets = lines.groupBy(*split).count().withColumn("skip", so_far - F.col("count"))
-    line_id = F.col("skip") + F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return lines.join(offsets, split).withColumn("line_id", line_id).select(*HISTORY_LINES.names)
-
-
-def loadable_rows(lines: DataFrame, series: Series) -> DataFrame:
-    """The reading of the first well-formed line of each key, with that line's `line_id`."""
-    measures = [F.min_by(name, "line_id").alias(name) for name in series.schema.names if name not in READING_KEY]
+    name = F.col("_metadata.file_path").alias("file_name")
+    texts = {series: _text_rows(spark.read.text(path, lineSep="\n"), name) for series, path in files.items()}
+    return _numbered(stack_series(texts), ["series"])
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `series` and `file_name` of each file in a folder that has a subfolder per series. No file is opened."""
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select(*_series_and_name())
 
-    # Spark would copy the parsing into the filter below; a generator of one row keeps it from doing the work twice.
-    return (
-        lines.where(F.col("series") == series.name)
-        .withColumn("fields", _fields())
-        .withColumn("values", F.explode(F.array(_values(series))))
-        .where(_fault(series, F.col("values")).isNull())
-        .select("line_id", "values.*")
-        .groupBy(*READING_KEY)
-        .agg(*measures, F.min("line_id").alias("line_id"))
-    )
 
+def read_folder(spark: SparkSession, folder: str, files: Collection[tuple[str, str]]) -> DataFrame:
+    """The raw lines of some of the `list_folder` files, with their position in the file, from 1, as `line_id`."""
+    is_wanted = F.concat_ws("/", *_series_and_name()).isin(["/".join(file) for file in files])
+    texts = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_wanted)
+    return _numbered(_text_rows(texts, *_series_and_name()), ["series", "file_name"])
 
-def rejected_lines(lines: DataFrame, loaded: Mapping[Series, DataFrame]) -> DataFrame:
-    """The lines of the `loaded` series that were not loaded, and those of no known series, each with its `reason`.
 
-    They are found by `line_id`, which stays evenly spread however often a key repeats. Only they are parsed again.
+def parse_lines(lines: DataFrame, wanted: Sequence[Series] = ALL_SERIES) -> DataFrame:
+    """The lines of the `wanted` series, and of no known series, with their typed fields or else their `fault`.
+
+    The result is stored, so that loading and rejecting share one pass of parsing and read only their own columns.
     """
-    ids = stack_series({series: rows.select("line_id") for series, rows in loaded.items()})
-    left_over = lines.join(ids, ["line_id", "series"], "left_anti").withColumn("fields", _fields())
-    reasons = [
-        F.when(F.col("series") == series.name, F.coalesce(_fault(series, _values(series)), F.lit("duplicate")))
-        for series in loaded
-    ]
     is_unknown = ~F.col("series").isin([series.name for series in ALL_SERIES])
-    reason = F.coalesce(*reasons, F.lit("series")).alias("reason")
-    is_wanted = is_unknown | F.col("series").isin([series.name for series in loaded])
-    return left_over.where(is_wanted).select(*HISTORY_LINES.names, reason)
+    parsed = lines.where(is_unknown).select(*HISTORY_LINES.names, F.lit("series").alias("fault"))
+    for series in wanted:
+        typed = lines.where(F.col("series") == series.name).withColumn("fields", _fields())
+        fault = _fault(series, F.col("values")).alias("fault")
+        own = typed.withColumn("values", _values(series)).select(*HISTORY_LINES.names, fault, "values.*")
+        parsed = parsed.unionByName(own, allowMissingColumns=True)
+    return materialize(parsed, "parsed-lines")
+
+
+def well_formed(parsed: DataFrame, series: Series) -> DataFrame:
+    """The readings of one series among `parse_lines`, each with its `file_name` and `line_id`."""
+    return parsed.where((F.col("series") == series.name) & F.col("fault").isNull()).select(*series.history_schema.names)
+
+
+def loadable_rows(parsed: DataFrame, series: Series) -> DataFrame:
+    """The reading of the well-formed line with the lowest `line_id` for each key, and that id."""
+    measures = [F.min_by(name, "line_id").alias(name) for name in series.schema.names if name not in READING_KEY]
+    return well_formed(parsed, series).groupBy(*READING_KEY).agg(*measures, F.min("line_id").alias("line_id"))
+
+
+def rejected_lines(
+    parsed: DataFrame, loaded: Mapping[Series, DataFrame], by: Sequence[str] = ("line_id",)
+) -> DataFrame:
+    """The lines of `parse_lines` that were not `loaded`, each with its `reason`. `by` identifies a line in its series.
+
+    Malformed lines need no join. Duplicates are found on the identifying columns alone, which stay evenly spread
+    however often a key repeats, and only then is their text fetched.
+    """
+    identity, is_well_formed = ["series", *by], F.col("fault").isNull()
+    taken = stack_series({series: rows.select(*by) for series, rows in loaded.items()})
+    repeats = materialize(parsed.where(is_well_formed).select(*identity).join(taken, identity, "left_anti"), "repeats")
+    duplicates = parsed.join(repeats, identity, "left_semi").withColumn("fault", F.lit("duplicate"))
+    rejected = parsed.where(~is_well_formed).unionByName(duplicates)
+    return rejected.select(*HISTORY_LINES.names, F.col("fault").alias("reason"))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every line that a load would reject, with its reason, without loading anything."""
-    return rejected_lines(lines, {series: loadable_rows(lines, series) for series in ALL_SERIES})
+    parsed = parse_lines(lines)
+    return rejected_lines(parsed, {series: loadable_rows(parsed, series) for series in ALL_SERIES})
+
+
+def _series_and_name() -> list[Column]:
+    # A plus sign in a path stands for itself, but `url_decode` would read it as a space.
+    steps = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
+    return [F.element_at(steps, -2).alias("series"), F.element_at(steps, -1).alias("file_name")]
+
+
+def _text_rows(texts: DataFrame, *labels: Column) -> DataFrame:
+    split_start, read_order = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return texts.select(*labels, split_start.alias("split_start"), "value", read_order.alias("read_order"))
+
+
+def _numbered(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Number the lines without sorting them. `read_order` counts up by one in a split, so each needs only an offset."""
+    lines, split = materialize(rows.withColumnRenamed("value", "line"), "lines"), ["series", "file_name", "split_start"]
+    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
+    so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("file_name", "split_start"))
+    offsets = materialize(splits.select(*split, (so_far - F.col("last_read")).alias("offset")), "split-offsets")
+    numbered = lines.join(offsets, split).withColumn("line_id", F.col("read_order") + F.col("offset"))
+    return numbered.select(*HISTORY_LINES.names)
 
 
 def _fields() -> Column:

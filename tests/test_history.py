@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from loadcast.functions.timegrid import DAY, SLOT, moments
+from loadcast.jobs import history_folder
 from loadcast.jobs.install import bootstrap_history, install_files
 from loadcast.operators.series import calendar_profile_join, perturb_values
 from loadcast.plans.loading import perturb_readings_scenario
@@ -59,6 +60,35 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
         assert rows_of(read_lines(spark, {DEMAND: folder}), "line_id", "line") == list(enumerate(lines, start=1))
 
 
+def test_a_folder_is_appended_once_even_across_a_stop(spark, store, tmp_path, monkeypatch):
+    inbox, midnight = tmp_path / "in box", at("2015-01-01")
+    inbox.mkdir()
+    folder_of(inbox / "demand", {**DEMAND_FILES, "é 50%.txt": "\n"})
+    folder_of(inbox / "temperature", TEMPERATURE_FILES)
+    store.history[DEMAND].load(frame(spark, [(midnight + SLOT, "7", 5)], DEMAND.schema))
+
+    def stop(*_):
+        raise OSError("storage went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(history_folder, "_ledger", stop)
+        history_folder.ingest_folder(store, str(inbox))
+    (inbox / "demand" / "0 + late.txt").write_text("2015-01-01 00:00:00\t7\t1\n")
+    for _ in range(2):
+        history_folder.ingest_folder(store, str(inbox))
+
+    assert store.loaded_files.version() == 1 and rows_of(store.loaded_files.read().drop("last_ts")) == [
+        ("demand", "0 + late.txt", 1, 0, 0, 1, 1, 0, None),
+        ("demand", "a.txt", 4, 1, 2, 1, 1, 1, midnight),
+        ("demand", "b.txt", 3, 1, 1, 1, 1, 1, midnight),
+        ("demand", "é 50%.txt", 1, 0, 1, 0, 1, 0, None),
+        ("temperature", "c.txt", 2, 1, 1, 0, 2, 1, midnight),
+    ]
+    assert rows_of(store.history[DEMAND].read(), "region", "load_mw") == [(" 7", -40), ("7", 5), ("7", 1500.5)]
+    quarantined = rows_of(store.rejected_lines.read().where("file_name = 'b.txt'"), "line_id", "reason")
+    assert quarantined == [(1, "duplicate"), (2, "value")]
+
+
 def test_bootstrap_moves_all_regions_by_one_offset(spark, store):
     live = [(at("2024-01-30 12:30"), "a", 1), (at("2024-01-30 12:30"), "b", 2)]
     store.live[DEMAND].load(frame(spark, live, DEMAND.schema))

@@ -7,10 +7,12 @@ import pytest
 from loadcast.models.forest import ForestSettings
 from loadcast.models.regional import train_forests
 from loadcast.operators.features import feature_engineering
-from loadcast.plans import load, monitoring, quality, weather
+from loadcast.plans import load, loading, monitoring, quality, weather
 from loadcast.plans.catalog import named_queries
 from loadcast.plans.inputs import current_inputs
+from loadcast.schemas import DEMAND
 from loadcast.sources.folders import CHECKPOINT_SETTING, materialize
+from loadcast.sources.history_files import read_lines
 
 REPORT_MODULES = {module.__name__ for module in (load, monitoring, quality, weather)}
 REPORTS = {name: query for name, query in named_queries().items() if query.__module__ in REPORT_MODULES}
@@ -40,6 +42,12 @@ def test_the_window_reaches_both_scans(spark, sample_dir, capsys):
     assert "flag" not in plan
 
 
+def test_raw_lines_are_numbered_and_rejected_without_a_shuffle(spark, sample_dir, tmp_path, capsys):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    for lines in (read_lines(spark, {DEMAND: str(tmp_path)}), loading.history_line_rejects(spark, sample_dir)):
+        assert not re.search("hashpartitioning|regexp", physical_plan(lines, capsys))
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
