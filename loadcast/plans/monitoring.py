@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.plans.inputs import forecast_regions
-from loadcast.reports import accuracy, operations
+from loadcast.reports import accuracy, operations, system
 from loadcast.sources.tables import read_table, read_tables
 
 
@@ -13,6 +13,11 @@ def forecast_vs_actual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.side_by_side(accuracy.published_forecasts(runs), demand, lookup)
 
 
+def system_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional forecasts of every cycle added up, with stand-ins for the regions that failed."""
+    return system.system_forecast(*read_tables(spark, data_dir, "forecast_runs", "demand_real"))
+
+
 def forecast_accuracy_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published forecast scored against actual load, per region and day."""
     return accuracy.daily_accuracy(*read_tables(spark, data_dir, "forecast_runs", "demand_real"))

@@ -5,12 +5,15 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from loadcast.functions.timegrid import DAY, HOUR, SLOT, moments
-from loadcast.plans import cycles, forecasts
-from loadcast.schemas import LAG_COLUMNS, PREDICTORS
-from tests.helpers import defined_rows, to_pandas
+from loadcast.plans import cycles, forecasts, streams
+from loadcast.plans.catalog import sql_definition
+from loadcast.schemas import CALENDAR_COLUMNS, LAG_COLUMNS, PREDICTORS
+from loadcast.sources.tables import TABLE_SCHEMAS
+from tests.helpers import defined_rows, run_sql, to_pandas
 
 KEY = ["region", "utc_ts"]
 
@@ -36,14 +39,25 @@ class Truth:
 
     def check(self, predicted: pd.DataFrame, slots: int = 24, is_bounded: bool = True) -> None:
         """Every trainable region has its slots, stays in its training range and clearly beats its training mean."""
+        rows = self.with_training_loads(predicted, slots, is_bounded).merge(self.actuals)
+        assert (rows.load_pred - rows.actual).abs().mean() <= ERROR_SHARE * (rows["mean"] - rows.actual).abs().mean()
+
+    def with_training_loads(self, predicted: pd.DataFrame, slots: int = 24, is_bounded: bool = True) -> pd.DataFrame:
+        """Check the slots and their range, which takes no actuals, and add each region's training figures."""
         loads = self.training.groupby("region").load_mw.agg(["min", "mean", "max"])
         times = moments(self.tick + SLOT, self.tick + slots * SLOT)
         assert sorted(zip(predicted.region, predicted.utc_ts)) == [(region, t) for region in loads.index for t in times]
         rows = predicted.join(loads, on="region")
         assert np.isfinite(rows.load_pred).all()
         assert not is_bounded or rows.load_pred.between(rows["min"], rows["max"]).all()
-        rows = rows.merge(self.actuals)
-        assert (rows.load_pred - rows.actual).abs().mean() <= ERROR_SHARE * (rows["mean"] - rows.actual).abs().mean()
+        return rows
+
+
+def altered_copy(folder, data_dir: str, **tables: str) -> str:
+    """A copy of a data folder in which the named tables are the results of SQL over the original."""
+    for name in TABLE_SCHEMAS:
+        pq.write_table(run_sql(data_dir, tables.get(name, f"FROM {name}")), folder / f"{name}.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
@@ -59,8 +73,12 @@ def test_registry(spark, sample_dir, truth):
     assert (models.train_rmse < models.baseline_rmse).all() and models.model_ref.is_unique
 
 
-def test_prediction_with_stored_models(spark, sample_dir, truth):
-    predicted = to_pandas(cycles.predict_demand(spark, sample_dir))
+@pytest.fixture(scope="module")
+def predicted(spark, sample_dir) -> pd.DataFrame:
+    return to_pandas(cycles.predict_demand(spark, sample_dir))
+
+
+def test_prediction_with_stored_models(predicted, truth):
     truth.check(predicted)
     assert (predicted.start_ts == truth.tick + SLOT).all()
 
@@ -73,6 +91,76 @@ def test_a_cycle_leaves_other_forecasts_as_they_were(spark, sample_dir, truth):
     pd.testing.assert_frame_equal(table.loc[~table.is_new, expected.columns].sort_index(), expected.sort_index())
 
 
+def test_catching_up_two_cycles_leaves_25_slots_of_which_24_are_the_newest(spark, sample_dir, truth, predicted):
+    table = to_pandas(cycles.forecast_catch_up(spark, sample_dir)).rename(columns={"load_mw": "load_pred"})
+    assert set(table.groupby("region").size()) == {25} and len(table.merge(predicted)) == len(predicted)
+    assert table[table.start_ts == truth.tick].utc_ts.tolist() == [truth.tick] * predicted.region.nunique()
+
+
+def test_the_stream_ends_with_the_horizon_of_the_final_tables(spark, sample_dir, tmp_path):
+    final = {f"{name}_real": sql_definition(f"stream_{name}_upsert") for name in ("demand", "temperature")}
+    at_the_end = Truth.of(altered_copy(tmp_path, sample_dir, **final))
+    streamed = to_pandas(streams.rolling_forecast_stream(spark, sample_dir)).rename(columns={"load_mw": "load_pred"})
+    assert (at_the_end.with_training_loads(streamed).start_ts == at_the_end.tick + SLOT).all()
+    assert len(streamed.merge(to_pandas(cycles.predict_demand(spark, str(tmp_path))))) == len(streamed)
+
+
+def test_replay_of_the_first_half_hour_of_the_feeds(spark, sample_dir, truth, predicted, tmp_path):
+    arrived = f"received_at > TIMESTAMP '{truth.tick}' AND received_at < TIMESTAMP '{truth.tick + 3 * SLOT}'"
+    feeds = {name: f"FROM {name} WHERE {arrived}" for name in ("demand_feed", "temperature_feed")}
+    rows = to_pandas(forecasts.point_in_time_replay(spark, altered_copy(tmp_path, sample_dir, **feeds)))
+    regions, starts = defined_rows(sample_dir, "cycle_readiness").region, [truth.tick + n * SLOT for n in (1, 2, 3)]
+    assert sorted(zip(rows.region, rows.start_ts)) == [(region, t) for region in sorted(regions) for t in starts]
+
+    first = rows[(rows.start_ts == starts[0]) & rows.as_known_failure.isna()].set_index("region").as_known_mae_mw
+    scored = predicted.merge(defined_rows(str(tmp_path), "last_demand_writes").dropna())
+    errors = (scored.load_pred - scored.load_mw).abs().groupby(scored.region).mean()
+    assert set(first.index) == set(predicted.region) and first.dropna().to_dict() == pytest.approx(errors.to_dict())
+
+
+def test_a_cycle_on_other_feature_columns(spark, sample_dir, truth):
+    rows = to_pandas(cycles.forecast_from_feature_columns(spark, sample_dir)).sort_values(KEY)
+    truth.check(rows)
+    table = defined_rows(sample_dir, "build_feature_table").sort_values(KEY)
+    own = table[[*KEY, "temperature", "lag24", "lag48", "lag96", *CALENDAR_COLUMNS]].assign(
+        lag672=table.groupby("region").load_mw.shift(672),
+        lineartrend=table.groupby("region").cumcount() // 96 / 365.25,
+        heating_degrees=(18 - table.temperature).clip(lower=0),
+    )
+    for harmonic in (1, 2, 3):
+        for wave in (np.cos, np.sin):
+            for days, applies in (("wk", own.weekend), ("wd", 1 - own.weekend)):
+                own[f"{days}freq{wave.__name__}{harmonic}"] = wave(2 * np.pi * harmonic * own.lineartrend) * applies
+    own, names = own.dropna(), sorted(own.columns.drop(KEY))
+    assert all(list(stored) == names for stored in rows.predictor_names)
+    np.testing.assert_allclose(np.stack(rows.predictor_values), own.loc[own.utc_ts > truth.tick, names], atol=1e-9)
+    assert dict(zip(rows.region, rows.train_rows)) == own[own.utc_ts <= truth.tick].groupby("region").size().to_dict()
+
+
+def test_the_method_with_the_lowest_trial_error_is_published(spark, sample_dir, truth, predicted, tmp_path):
+    rows = to_pandas(cycles.select_region_forecaster(spark, sample_dir)).set_index(KEY).sort_index()
+    candidates = {
+        "naive": defined_rows(sample_dir, "seasonal_naive_forecast"),
+        "smoothing": to_pandas(forecasts.seasonal_smoothing_forecast(spark, sample_dir)),
+        "ridge": to_pandas(forecasts.ridge_baseline_forecast(spark, sample_dir)),
+        "forest": predicted,
+    }
+    errors = rows[[f"{method}_mae_mw" for method in candidates]].set_axis(list(candidates), axis=1)
+    assert len(rows) == len(candidates["naive"]) and (errors.fillna(np.inf).idxmin(axis=1) == rows.winner).all()
+    assert set(errors.forest.dropna().reset_index().region) <= set(predicted.region) and rows.winner.nunique() > 1
+    for method, forecast in candidates.items():
+        won = rows[rows.winner == method]
+        np.testing.assert_allclose(won.load_pred, forecast.set_index(KEY).load_pred[won.index])
+
+    known = [f"FROM demand_real WHERE utc_ts <= TIMESTAMP '{truth.tick - hours * HOUR}'" for hours in (24, 18, 12, 6)]
+    folders = (altered_copy(tmp_path, sample_dir, demand_real=sql) for sql in known)
+    runs = [defined_rows(folder, "seasonal_naive_forecast") for folder in folders]
+    trial = pd.concat(runs).merge(defined_rows(sample_dir, "slot_loads"))
+    expected = (trial.load_pred - trial.load_mw).abs().groupby(trial.region).agg(["count", "mean"])
+    found = rows.groupby("region")[["trial_slots", "naive_mae_mw"]].first().dropna()
+    np.testing.assert_allclose(found, expected.loc[found.index])
+
+
 def test_cycle_log_names_the_step_at_which_each_region_stopped(spark, awkward_dir):
     log = to_pandas(cycles.forecast_cycle_log(spark, awkward_dir))
     features = defined_rows(awkward_dir, "build_feature_table")
@@ -125,10 +213,16 @@ def test_quantile_forecast_beats_the_training_quantiles(spark, sample_dir, truth
     assert sum(cost(share, rows[name]) for name, share in shares.items()) <= ERROR_SHARE * unconditional
 
 
-def test_backtest(spark, sample_dir, truth):
+def test_backtest(spark, sample_dir, truth, tmp_path):
     rows = to_pandas(forecasts.forest_backtest(spark, sample_dir))
     assert set(rows.origin_ts) == {truth.tick - 12 * HOUR, truth.tick - 6 * HOUR}
     assert len(rows) == 2 * len(truth.horizon) and (rows.utc_ts - rows.origin_ts).between(SLOT, 6 * HOUR).all()
+    measured = rows.merge(defined_rows(sample_dir, "slot_loads"), how="left")
+    np.testing.assert_array_equal(measured.actual_mw, measured.load_mw)
+    for origin, own in rows.groupby("origin_ts"):
+        known = f"FROM demand_real WHERE utc_ts <= TIMESTAMP '{origin}'"
+        checked = Truth.of(altered_copy(tmp_path, sample_dir, demand_real=known)).with_training_loads(own)
+        np.testing.assert_allclose(checked.baseline_mw, checked["mean"])
     model_error, mean_error = ((rows[name] - rows.actual_mw).abs().mean() for name in ("load_pred", "baseline_mw"))
     assert model_error <= ERROR_SHARE * mean_error
 
@@ -155,6 +249,13 @@ def test_importances(spark, sample_dir, truth):
     assert rows.importance[daily_cycle].sum() / rows.region.nunique() > 0.4
 
 
+def test_a_constant_predictor_is_marked_and_has_no_importance(spark, sample_dir, tmp_path):
+    always_mild = "SELECT * REPLACE (7e0 AS temperature) FROM temperature_real"
+    folder = altered_copy(tmp_path, sample_dir, temperature_real=always_mild)
+    rows = to_pandas(forecasts.predictor_importance(spark, folder))
+    assert rows.is_constant.equals(rows.predictor == "temperature") and not rows.importance[rows.is_constant].any()
+
+
 def test_ridge_equals_least_squares_with_penalty_rows(spark, data_dir):
     known = Truth.of(data_dir)
     predicted = to_pandas(forecasts.ridge_baseline_forecast(spark, data_dir)).sort_values(KEY)

@@ -39,6 +39,16 @@ def test_query_matches_its_sql(results, data_dir, name):
     assert_same_rows(results[name].result(), expected, TOLERANCES.get(name, 1e-9))
 
 
+def test_freeing_space_bounds_the_stored_rows_and_changes_no_live_one(spark, awkward_dir):
+    report = QUERIES["reclaim_store_space"](spark, awkward_dir).toArrow()
+    usage = report.to_pandas()
+    assert usage.stored_rows.between(usage.live_rows, 2 * usage.live_rows).all()
+    last = usage[usage.arrival_date == usage.arrival_date.max()]
+    assert len(last) == 3 and last.stored_rows.equals(last.live_rows) and last.live_rows.all()
+    live_tables = report.drop_columns("stored_rows").filter((usage.table_name != "features").to_numpy())
+    assert_same_rows(live_tables, run_sql(awkward_dir, sql_definition("live_rows_by_arrival_date")))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(results_without_data, name):
     assert len(results_without_data[name].result()) == 0
