@@ -64,12 +64,33 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, length_classes: int =
     at most `length_classes` sizes, which bounds the linear program and the broadcast plan. Pieces of one size are
     ranked by a hash of `doc_id`, then by `doc_id` and `start`. A length outside 1 to `capacity` is an error.
     """
+    # The pieces may hold all tokens of the corpus, so they are placed by their numbers and moved only once.
+    piece, number = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
+    stored = materialize(pieces.drop("sequence_id", "offset").select(piece, number), "pieces")
+    layout = _layout(stored.select("number", "piece.doc_id", "piece.start", "piece.length"), capacity, length_classes)
+    return stored.join(layout, "number").select("piece.*", "sequence_id", "offset")
+
+
+def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """Per `sequence_id`: its `ids`, `n_tokens` before padding, and the `doc_ids` and `offsets` of its pieces.
+
+    A sequence is padded to `capacity`, unless its length is a power of two and can be batched as it is.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    tokens = F.col("n_tokens")
+    width = F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity).cast("int")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.call_function("rpad", joined, width * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    sequences = placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
+    origins = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", *origins)
+
+
+def _layout(pieces: DataFrame, capacity: int, length_classes: int) -> DataFrame:
     spark, unit = pieces.sparkSession, math.ceil(capacity / length_classes)
     room = capacity // unit
     size = F.when(F.col("length").between(1, capacity), F.least(F.ceil(F.col("length") / unit), F.lit(room)))
-    carried = pieces.drop("sequence_id", "offset")
-    share = lane("doc_id", task_count(spark)).alias("share")
-    sized = materialize(carried.select(F.struct("*").alias("piece"), size.alias("size"), share), "pieces")
+    sized = pieces.withColumns({"size": size, "share": lane("doc_id", task_count(spark))})
 
     # Most pieces may have one size, so they are ranked within shares; only the shares' counts are added up in order.
     shares = materialize(sized.groupBy("size", "share").count(), "piece-counts")
@@ -77,30 +98,15 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, length_classes: int =
     if None in histogram:
         raise ValueError(f"Every length must lie between 1 and {capacity}")
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("share")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("size", "share").orderBy("piece.doc_id", "piece.start")) - 1
+    within = F.row_number().over(Window.partitionBy("size", "share").orderBy("doc_id", "start", "number")) - 1
     ranked = sized.join(shares.withColumn("earlier", earlier), ["size", "share"])
     ranked = ranked.withColumn("rank", F.col("earlier") + within)
 
     places = F.broadcast(spark.createDataFrame(_places(plan_patterns(histogram, room))))
     placed = ranked.join(places, "size").where("rank >= first_rank AND rank < stop_rank")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-    filled = F.sum("piece.length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
-    return placed.select("piece.*", "sequence_id", (filled - F.col("piece.length")).alias("offset"))
-
-
-def assemble_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Per `sequence_id`: its `ids`, `n_tokens` before padding, and the `doc_ids` and `offsets` of its pieces.
-
-    A sequence is padded to `capacity`, unless its length is a power of two and can be batched as it is.
-    """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    tokens = F.col("n_tokens")
-    width = F.when(F.bit_count(tokens) == 1, tokens).otherwise(capacity).cast("int")
-    joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.call_function("rpad", joined, width * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    sequences = placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
-    origins = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
-    return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", *origins)
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
+    return placed.select("number", "sequence_id", (filled - F.col("length")).alias("offset"))
 
 
 def _places(plan: list[tuple[Pattern, int]]) -> pa.Table:
