@@ -15,7 +15,7 @@ from loadcast.functions.timegrid import SLOTS_PER_DAY, time_literal
 from loadcast.models.forest import Forest, ForestSettings, grow_forest, tree_rows
 from loadcast.operators.features import predictor_names, select_predictors
 from loadcast.operators.per_region import Columns, per_region, to_numpy
-from loadcast.schemas import FIT_FIELDS, REAL, TEXT, optional
+from loadcast.schemas import FIT_FIELDS, PREDICTORS, REAL, TEXT, optional
 from loadcast.window import ForecastWindow
 
 # A model's `holdout_mae` is measured on this many of its latest observed loads.
@@ -138,7 +138,9 @@ def _fit_and_measure(training: Sample, names: list[str], is_observed: np.ndarray
 def _predict(group: pa.Table, offered: list[str], model: pa.Table) -> np.ndarray:
     if not len(model):
         raise LookupError("No model is stored for this region and forecast start")
-    wanted = model["predictor_names"][0].as_py()
+
+    # A model that was stored without names uses the standard predictors.
+    wanted = model["predictor_names"][0].as_py() or PREDICTORS
     if absent := [name for name in wanted if name not in offered]:
         raise LookupError(f"The features lack the model's predictors {', '.join(absent)}")
     inputs = to_numpy(group["predictors"])[:, [offered.index(name) for name in wanted]]

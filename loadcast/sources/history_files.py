@@ -1,6 +1,7 @@
 """History files: headerless, tab-separated text with the fields of a series' schema, in order.
 
-Nothing is unquoted or trimmed, an empty field is null, and lines may end in a carriage return.
+Nothing is unquoted or trimmed, an empty field is null, and lines may end in a carriage return. A byte-order mark at
+the start of a file is skipped.
 """
 
 from collections.abc import Collection, Mapping, Sequence
