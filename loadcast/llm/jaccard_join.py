@@ -72,6 +72,9 @@ def similarity_classes(
     tiles = materialize(tiles, "tile-links")
     roots = connected_components(tiles.where("node != parent").select("node", "parent"))
     linked = tiles.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
+
+    # Against a stored table, adaptive execution can split the join where one text has very many copies.
+    linked = materialize(linked, "linked")
     return members.join(linked, F.col("leader_id") == F.col("node"), "left").select(
         "doc_id",
         F.coalesce("parent", "leader_id").alias("class_id"),
