@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from loadcast.llm.batches import MEGABYTE, small_batches, text_portions
 from loadcast.llm.guess_cost import Guesser
 from loadcast.llm.words import split_words
+from loadcast.sources.folders import materialize
 
 # Each kind's pattern, whose last group is the secret, and the secret's least length.
 _FORMS = {
@@ -63,8 +64,11 @@ def frequent_words(docs: DataFrame, size: int = 30_000) -> list[str]:
             yield pa.record_batch({"word": words, "uses": counts}).filter(pc.utf8_is_alpha(words))
 
     words = docs.select("text").mapInArrow(tally, "word string, uses long").where(F.length("word").between(3, 20))
-    ranked = words.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word")
-    return [row.word for row in ranked.take(size)]
+    totals = words.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+    # Collected directly, the best words of every partition would travel to this process to be merged here.
+    best = materialize(totals.orderBy(F.desc("uses"), "word").limit(size), "frequent-words")
+    return [word for _, word in sorted((-uses, word) for word, uses in best.collect())]
 
 
 def find_secrets(docs: DataFrame, words: Sequence[str] = ()) -> DataFrame:
