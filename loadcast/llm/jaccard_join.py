@@ -8,7 +8,10 @@
 
 Words are separated by ASCII white space and compared in lower case. A text shorter than a shingle is one shingle.
 Null and texts without words are linked to nothing. Repeated rows count as one document, and rows without an id take
-no part. Every link is verified, so n different texts that all resemble each other cost n ** 2 steps, spread over tiles.
+no part.
+
+Among n different texts that all resemble each other, counting or listing the links takes n ** 2 steps, spread over
+tiles. `class_ids` needs only a multiple of n there, because it skips pairs that are already known to be connected.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.batches import (
@@ -68,9 +71,8 @@ def similarity_classes(
     `class_id` is the smallest id that a chain of links leads to. Links are counted inside the tiles and never listed.
     """
     members, sketches = _representatives(docs, similarity)
-    tiles = _verify(docs, sketches, similarity, block_docs, _summarise, "node long, parent long, n_links long")
-    tiles = materialize(tiles, "tile-links")
-    roots = connected_components(tiles.where("node != parent").select("node", "parent"))
+    tiles = _tile_links(docs, _tiles(_seats(sketches, similarity, block_docs)), sketches, similarity)
+    roots = _roots(tiles)
     linked = tiles.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
 
     # Against a stored table, adaptive execution can split the join where one text has very many copies.
@@ -82,6 +84,22 @@ def similarity_classes(
     )
 
 
+def class_ids(docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """The `doc_id` and `class_id` of `similarity_classes`, without looking at links that cannot change a class.
+
+    Each block first meets only itself and its two neighbours, which connects a crowd of near copies. In a bucket of
+    more blocks, only the documents that this left outside its largest class then have to meet all the others.
+    """
+    members, sketches = _representatives(docs, similarity)
+    seats = _seats(sketches, similarity, block_docs)
+    roots = _roots(_tile_links(docs, _tiles(seats, reach=1), sketches, similarity))
+    if not (crowded := seats.where("blocks > 2")).isEmpty():
+        more = _tile_links(docs, _tiles_of_strays(crowded, roots), sketches, similarity)
+        roots = _roots(roots.unionByName(more.select(*roots.columns)))
+    classes = members.join(roots, F.col("leader_id") == F.col("node"), "left")
+    return classes.select("doc_id", F.coalesce("parent", "leader_id").alias("class_id"))
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS) -> DataFrame:
     """`left_id`, a larger `right_id`, `jaccard` and `is_copy`: each link of two representatives, and each copy once."""
 
@@ -90,14 +108,15 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_
         return pa.record_batch({"left_id": left, "right_id": right, "jaccard": links.jaccard})
 
     members, sketches = _representatives(docs, similarity)
-    pairs = _verify(docs, sketches, similarity, block_docs, list_pairs, "left_id long, right_id long, jaccard double")
+    tiles = _tiles(_seats(sketches, similarity, block_docs))
+    pairs = _verify(docs, tiles, sketches, similarity, list_pairs, "left_id long, right_id long, jaccard double")
     copies = members.where("doc_id != leader_id").select("leader_id", "doc_id", F.lit(1.0), F.lit(True))
     return pairs.withColumn("is_copy", F.lit(False)).union(copies)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` that have the smallest id of their class. Rows without an id stay."""
-    return without_ids(docs, similarity_classes(docs, similarity).where("doc_id != class_id"))
+    return without_ids(docs, class_ids(docs, similarity).where("doc_id != class_id"))
 
 
 def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -127,8 +146,8 @@ def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
     return members, sketches.where("n_words > 0").drop("digest").join(leaders, "doc_id")
 
 
-def _tiles(sketches: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
-    """A row for each document in each tile of the buckets that it shares with another."""
+def _seats(sketches: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
+    """A row for each document in each bucket that it shares with another, with that bucket's number of `blocks`."""
     width = similarity.band_rows * VALUE_TYPE.itemsize
     keys = F.array(*[F.xxhash64(F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)])
     entries = sketches.select("doc_id", "n_words", F.posexplode(keys).alias(*_BUCKET))
@@ -137,25 +156,60 @@ def _tiles(sketches: DataFrame, similarity: Similarity, block_docs: int) -> Data
     shared = entries.groupBy(*_BUCKET).agg(F.count("*").alias("docs"), blocks).where("docs > 1").drop("docs")
 
     # Against a stored table, adaptive execution can split this join where a bucket is large.
-    seats = entries.drop("n_words").join(materialize(shared, "buckets"), _BUCKET)
+    return materialize(entries.drop("n_words").join(materialize(shared, "buckets"), _BUCKET), "seats")
+
+
+def _tiles(seats: DataFrame, reach: int | None = None) -> DataFrame:
+    """Each seat in the tiles of its block with the blocks up to `reach` away, by default with all of its bucket."""
+    block, steps = lane("doc_id", F.col("blocks")), F.col("blocks") if reach is None else F.lit(reach)
+    return _in_tiles(seats, block, F.greatest(block - steps, F.lit(0)), F.least(block + steps, F.col("blocks") - 1))
+
+
+def _tiles_of_strays(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles for all pairs of a bucket but those within its largest class. The strays get the first blocks."""
+    classed = seats.join(roots, F.col("doc_id") == F.col("node"), "left")
+    classed = classed.select(*seats.columns, F.coalesce("parent", "doc_id").alias("class_id"))
+    stray_blocks = F.ceil(F.col("blocks") * (F.sum("count") - F.max("count")) / F.sum("count")).cast("int")
+    largest = (
+        classed.groupBy(*_BUCKET, "blocks", "class_id")
+        .count()
+        .groupBy(*_BUCKET, "blocks")
+        .agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), stray_blocks.alias("stray_blocks"))
+        .where("stray_blocks > 0")
+    )
+    is_stray, strays, blocks = F.col("class_id") != F.col("largest"), F.col("stray_blocks"), F.col("blocks")
+    block = F.when(is_stray, lane("doc_id", strays)).otherwise(strays + lane("doc_id", blocks))
+    last_other = F.when(is_stray, strays + blocks).otherwise(strays) - 1
+    return _in_tiles(classed.join(materialize(largest.drop("blocks"), "largest"), _BUCKET), block, F.lit(0), last_other)
+
+
+def _in_tiles(seats: DataFrame, block: Column, first_other: Column, last_other: Column) -> DataFrame:
     return (
-        seats.join(sketches.drop("n_words"), "doc_id")
-        .withColumn("block", lane("doc_id", F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        seats.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(first_other, last_other)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "doc_id", "group_size", "signature")
+        .select(*_TILE, "block", "doc_id")
     )
 
 
+def _tile_links(docs: DataFrame, tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    summaries = _verify(docs, tiles, sketches, similarity, _summarise, "node long, parent long, n_links long")
+    return materialize(summaries, "tile-links")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node != parent").select("node", "parent"))
+
+
 def _verify(
     docs: DataFrame,
+    tiles: DataFrame,
     sketches: DataFrame,
     similarity: Similarity,
-    block_docs: int,
     report: Callable[[pa.RecordBatch, _Links], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Prune and verify all tiles, and return what `report` makes of their links."""
+    """Prune and verify the `tiles`, and return what `report` makes of their links."""
     least_matches = similarity.least_matches()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +220,8 @@ def _verify(
             distinct = rows.take(group_edges(rows, [*_TILE, "seat"])[:-1])
             yield report(distinct, _exact_links(distinct, similarity))
 
-    tiles = spread(_tiles(sketches, similarity, block_docs), *_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
+    tiles = spread(tiles.join(sketches.drop("n_words"), "doc_id"), *_TILE)
+    tiles = tiles.sortWithinPartitions(*_TILE, "block", "doc_id")
     carried = tiles.drop("block", "signature").schema.toDDL()
     survivors = materialize(tiles.mapInArrow(prune, f"{carried}, seat long, partners binary"), "survivors")
     wanted = broadcast_if_few(materialize(survivors.select("doc_id").distinct(), "wanted"))

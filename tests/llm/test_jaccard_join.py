@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from loadcast.llm import jaccard_join
 from loadcast.llm.groups import connected_components
-from loadcast.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from loadcast.llm.jaccard_join import class_ids, drop_near_duplicates, similar_pairs, similarity_classes
 from loadcast.llm.minhash import Similarity, promising_pairs, signatures
 from loadcast.llm.queries import near_duplicate_classes
 from loadcast.llm.words import split_words
@@ -65,6 +66,26 @@ def test_a_large_group_copies_and_a_chain_match_brute_force_across_tiles(spark):
     assert found == brute_force_classes(dict(enumerate(texts)))
 
 
+def test_classes_alone_lose_no_link_between_distant_blocks(spark):
+    # A shared passage crowds the buckets with documents of which only twins are linked.
+    twins = [" ".join(prose(0, 100) + prose(pair + 1, 20) + [end]) for pair in range(60) for end in "ab"]
+    texts = dict(enumerate(twins + variants(80)))
+    found = rows_of(class_ids(documents(spark, texts.items()), block_docs=8))
+    assert found == [row[:2] for row in brute_force_classes(texts)]
+
+
+def test_a_crowd_of_near_copies_is_connected_without_meeting_in_all_tiles(spark, monkeypatch):
+    verify, tile_rows, text = jaccard_join._verify, [], " ".join(prose(6, 100))
+
+    def counting(docs, tiles, *rest):
+        tile_rows.append(tiles.count())
+        return verify(docs, tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    found = class_ids(documents(spark, [(number, f"{text} {number}") for number in range(600)]), block_docs=30)
+    assert rows_of(found) == [(number, 0) for number in range(600)] and sum(tile_rows) <= 3 * 600 * Similarity.bands
+
+
 def test_pairs_are_exact_and_the_threshold_itself_counts(spark):
     words = prose(3, 104)
     texts = dict(enumerate([*variants(20), *[" ".join(words[:count]) for count in (104, 84, 83)]]))
