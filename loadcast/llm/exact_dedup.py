@@ -83,8 +83,16 @@ def duplicate_groups(
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` without those whose text also occurs under a larger id. Rows without an id stay."""
-    return without_ids(docs, duplicate_groups(docs).where(~F.col("kept")))
+    """The rows of `docs` without those whose text also occurs under a larger id.
+
+    A repeated row stays once, and rows without an id all stay.
+    """
+    kept = without_ids(docs, duplicate_groups(docs).where(~F.col("kept")))
+    repeated = materialize(docs.groupBy("doc_id").count().dropna().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return without_ids(kept, repeated).unionByName(once)
 
 
 def _powers(base: int, prime: int, count: int) -> np.ndarray:

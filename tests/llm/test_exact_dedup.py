@@ -37,7 +37,7 @@ def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark):
 
 
 def test_repeated_rows_and_rows_without_id(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "a"), (3, None), (4, "")])
+    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (2, "a"), (None, "a"), (3, None), (4, "")])
     assert rows_of(duplicate_groups(docs)) == [(1, 2, 2, False), (2, 2, 2, True), (3, 4, 2, False), (4, 4, 2, True)]
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(None,), (2,), (4,)]
