@@ -56,7 +56,7 @@ def solve_relaxation(
     basis, lower_bound = _first_basis(sizes, wanted, capacity), wanted @ sizes / capacity
     for pivot in range(_PIVOTS_PER_SIZE * len(sizes)):
         if pivot % _PIVOTS_BETWEEN_INVERSIONS == 0:
-            inverse = np.linalg.inv(basis)
+            inverse = _inverted(basis)
         amounts = np.maximum(inverse @ wanted, 0)
         value, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
         lower_bound = max(lower_bound, amounts.sum() / value)
@@ -65,10 +65,9 @@ def solve_relaxation(
         direction = inverse @ pattern
         shrinking = np.flatnonzero(direction > 1e-7)
         leaving = shrinking[(amounts[shrinking] / direction[shrinking]).argmin()]
-        row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
-        inverse[leaving], basis[:, leaving] = row, pattern
-    return basis, np.maximum(np.linalg.solve(basis, demand), 0)
+        _eliminate(inverse, direction, leaving)
+        basis[:, leaving] = pattern
+    return basis, np.maximum(_inverted(basis) @ demand, 0)
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -87,6 +86,23 @@ def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[
     return best[capacity], pattern
 
 
+def _eliminate(matrix: np.ndarray, column: np.ndarray, pivot: int) -> None:
+    """Apply to `matrix` the row operations that would turn `column` into the unit vector at `pivot`."""
+    row = matrix[pivot] / column[pivot]
+    matrix -= np.outer(column, row)
+    matrix[pivot] = row
+
+
+def _inverted(basis: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan inversion. The threaded one behind `np.linalg` can deadlock in a process that has started Spark."""
+    both = np.hstack([basis, np.eye(len(basis))])
+    for step in range(len(basis)):
+        largest = step + np.abs(both[step:, step]).argmax()
+        both[[step, largest]] = both[[largest, step]]
+        _eliminate(both, both[:, step], step)
+    return both[:, len(basis) :].copy()
+
+
 def _first_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
     """Greedy patterns of which each uses up one size, so that they are independent and cover the demand."""
     left, is_open, patterns = wanted.copy(), np.ones(len(sizes), bool), []
