@@ -46,7 +46,7 @@ def likely_neighbours(points: DataFrame, count: int, tables: int = TABLES) -> Da
                 yield _best_matches(current[0], pa.concat_batches(before + current + after), count)
             before, current = current, after
 
-    partitions = min(task_count(points.sparkSession), tables * points.count() // _MIN_PARTITION_ROWS + 1)
+    partitions = min(task_count(points.sparkSession), tables * points.count() // _MIN_PARTITION_ROWS + 2)
     best_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour")
     return (
         points.select("id", "vector")
