@@ -7,6 +7,7 @@ columns of `documents`. Nulls, repeated rows and ties are treated as each operat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.llm.batches import ask_for_small_batches
 from loadcast.llm.exact_dedup import drop_exact_duplicates
 from loadcast.llm.jaccard_join import drop_near_duplicates
 from loadcast.llm.language_id import drop_rejected, fit_languages
@@ -19,26 +20,31 @@ from loadcast.sources.folders import materialize
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that are like none of them or have no letter."""
+    ask_for_small_batches(spark)
     return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id."""
+    ask_for_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a Jaccard index of 0.8 on five-word shingles, keep the one with the smallest id."""
+    ask_for_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, but replace its secrets by a mask and count its characters again."""
+    ask_for_small_batches(spark)
     return redact_secrets(docs, frequent_words(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece of each document: its token `ids`, their checksum, and its place in a sequence of 1,024."""
+    ask_for_small_batches(spark)
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

@@ -5,9 +5,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 MEGABYTE = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def ask_for_small_batches(spark: SparkSession) -> None:
+    """Have the session hand text to Python a few megabytes at a time, unless its owner has chosen a size.
+
+    Both sides hold several copies of a batch outside the JVM's heap, and keep that memory for later tasks.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * MEGABYTE)
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and the `len(values) + 1` edges between them. Null is empty."""
@@ -46,7 +58,10 @@ def text_portions(texts: pa.Array, budget: int = 2 * MEGABYTE) -> Iterator[slice
 
 def small_batches(batches: Iterable[pa.RecordBatch], budget: int = 2 * MEGABYTE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `budget` bytes of `text`."""
-    return (batch[rows] for batch in batches for rows in text_portions(batch["text"], budget))
+    yield from (batch[rows] for batch in batches for rows in text_portions(batch["text"], budget))
+
+    # The worker lives on for other tasks, and Arrow would keep what this one has used.
+    pa.default_memory_pool().release_unused()
 
 
 def group_edges(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
