@@ -45,6 +45,16 @@ def with_leader(rows: DataFrame, keys: Sequence[str], member: str, choose: Calla
     return salted.join(shares.withColumns(totals), [*keys, "salt"]).drop("salt")
 
 
+def with_group_row(rows: DataFrame, per_group: DataFrame, key: str, member: str) -> DataFrame:
+    """Add the columns of the one row of `per_group` with the same `key`, or nulls if there is none.
+
+    Groups are salted by `member`, and a group's row is copied only to the shares that the group really has.
+    """
+    salted = rows.withColumn("salt", lane(member, task_count(rows.sparkSession)))
+    copies = salted.select(key, "salt").distinct().join(per_group, key)
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links from a `node` to a smaller `parent`: the smallest node of its component as each node's `parent`.
 
@@ -54,8 +64,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.distinct(), "links")
     while not _are_stars(links):
         lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))
-        links = links.join(lowest, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
-        links = materialize(links, "links")
+        links = with_group_row(links, lowest, "parent", "node")
+        links = materialize(links.select("node", F.coalesce("lowest", "parent").alias("parent")), "links")
         lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
         moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
         links = links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
