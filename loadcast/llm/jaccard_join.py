@@ -10,8 +10,9 @@ Words are separated by ASCII white space and compared in lower case. A text shor
 Null and texts without words are linked to nothing. Repeated rows count as one document, and rows without an id take
 no part.
 
-Among n different texts that all resemble each other, counting or listing the links takes n ** 2 steps, spread over
-tiles. `class_ids` needs only a multiple of n there, because it skips pairs that are already known to be connected.
+A crowd of near copies is not compared pair by pair. Documents whose relation is already known form a *cluster*, and
+only pairs from different clusters meet. For `class_ids` a cluster need only be connected. For counting links it is a
+clique, proved by one comparison per member; texts that are too loosely alike for that still meet all the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.batches import (
@@ -34,16 +35,20 @@ from loadcast.llm.batches import (
     small_batches,
     whole_groups,
 )
-from loadcast.llm.groups import broadcast_if_few, connected_components, identified_texts, lane, with_leader, without_ids
+from loadcast.llm.bucket_tiles import BLOCK_DOCS, IS_CROWDED, TILE, block_tiles, bucket_seats, hub_tiles, stray_tiles
+from loadcast.llm.groups import (
+    broadcast_if_few,
+    connected_components,
+    identified_texts,
+    with_group_row,
+    with_leader,
+    without_ids,
+)
 from loadcast.llm.minhash import VALUE_TYPE, Similarity, promising_pairs, shingle_ranges, signatures
 from loadcast.llm.words import split_words
 from loadcast.session import spread
 from loadcast.sources.folders import materialize
 
-# A block holds about so many documents, or so many words if those are reached first.
-BLOCK_DOCS = 768
-_BLOCK_WORDS = 400_000
-
 # So many pairs, and so many cells of a document-by-shingle matrix, exist in a task at a time.
 _PAIRS_AT_ONCE = 1 << 17
 _CELLS_AT_ONCE = 1 << 22
@@ -51,8 +56,10 @@ _CELLS_AT_ONCE = 1 << 22
 # Beyond so many pairs per document, one matrix product is cheaper than intersecting pair by pair.
 _DENSE_PAIRS_PER_DOC = 4
 
-_BUCKET = ["band", "bucket"]
-_TILE = [*_BUCKET, "low_block", "high_block"]
+# Keeps rounding from admitting a document to a clique.
+_MARGIN = 1e-9
+
+_FOR_PRUNING = ["block", "cluster", "signature"]
 
 
 class _Links(NamedTuple):
@@ -71,9 +78,8 @@ def similarity_classes(
     `class_id` is the smallest id that a chain of links leads to. Links are counted inside the tiles and never listed.
     """
     members, sketches = _representatives(docs, similarity)
-    tiles = _tile_links(docs, _tiles(_seats(sketches, similarity, block_docs)), sketches, similarity)
-    roots = _roots(tiles)
-    linked = tiles.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node", "left")
+    links = _counted_links(docs, bucket_seats(sketches, similarity, block_docs), sketches, similarity)
+    linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(_roots(links), "node", "left")
 
     # Against a stored table, adaptive execution can split the join where one text has very many copies.
     linked = materialize(linked, "linked")
@@ -91,10 +97,10 @@ def class_ids(docs: DataFrame, similarity: Similarity = Similarity(), block_docs
     more blocks, only the documents that this left outside its largest class then have to meet all the others.
     """
     members, sketches = _representatives(docs, similarity)
-    seats = _seats(sketches, similarity, block_docs)
-    roots = _roots(_tile_links(docs, _tiles(seats, reach=1), sketches, similarity))
-    if not (crowded := seats.where("blocks > 2")).isEmpty():
-        more = _tile_links(docs, _tiles_of_strays(crowded, roots), sketches, similarity)
+    seats = bucket_seats(sketches, similarity, block_docs)
+    roots = _roots(_tile_links(docs, block_tiles(seats, reach=1), sketches, similarity))
+    if not (crowded := seats.where(IS_CROWDED)).isEmpty():
+        more = _tile_links(docs, stray_tiles(_in_clusters(crowded, roots)), _in_clusters(sketches, roots), similarity)
         roots = _roots(roots.unionByName(more.select(*roots.columns)))
     classes = members.join(roots, F.col("leader_id") == F.col("node"), "left")
     return classes.select("doc_id", F.coalesce("parent", "leader_id").alias("class_id"))
@@ -108,7 +114,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_
         return pa.record_batch({"left_id": left, "right_id": right, "jaccard": links.jaccard})
 
     members, sketches = _representatives(docs, similarity)
-    tiles = _tiles(_seats(sketches, similarity, block_docs))
+    tiles = block_tiles(bucket_seats(sketches, similarity, block_docs))
     pairs = _verify(docs, tiles, sketches, similarity, list_pairs, "left_id long, right_id long, jaccard double")
     copies = members.where("doc_id != leader_id").select("leader_id", "doc_id", F.lit(1.0), F.lit(True))
     return pairs.withColumn("is_copy", F.lit(False)).union(copies)
@@ -120,7 +126,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each document's `leader_id` and `group_size`, and the signatures of the leaders that have words."""
+    """Each document's `leader_id` and `group_size`, and the signatures of the leaders that have words.
+
+    Each leader starts as a `cluster` of its own.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -142,54 +151,45 @@ def _representatives(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame
     apart = F.when(F.col("n_words") > 0, 0).otherwise(F.col("doc_id")).alias("apart")
     members = with_leader(sketches.select("doc_id", "digest", apart), ["digest", "apart"], "doc_id", F.min)
     members = materialize(members.select("doc_id", "leader_id", "group_size"), "members")
-    leaders = members.where("doc_id = leader_id").select("doc_id", "group_size")
+    leaders = members.where("doc_id = leader_id").select("doc_id", "group_size", F.col("doc_id").alias("cluster"))
     return members, sketches.where("n_words > 0").drop("digest").join(leaders, "doc_id")
 
 
-def _seats(sketches: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
-    """A row for each document in each bucket that it shares with another, with that bucket's number of `blocks`."""
-    width = similarity.band_rows * VALUE_TYPE.itemsize
-    keys = F.array(*[F.xxhash64(F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)])
-    entries = sketches.select("doc_id", "n_words", F.posexplode(keys).alias(*_BUCKET))
-    by_words = F.sum(F.least("n_words", F.lit(_BLOCK_WORDS))) / _BLOCK_WORDS
-    blocks = F.ceil(F.greatest(F.count("*") / block_docs, by_words)).cast("int").alias("blocks")
-    shared = entries.groupBy(*_BUCKET).agg(F.count("*").alias("docs"), blocks).where("docs > 1").drop("docs")
-
-    # Against a stored table, adaptive execution can split this join where a bucket is large.
-    return materialize(entries.drop("n_words").join(materialize(shared, "buckets"), _BUCKET), "seats")
-
-
-def _tiles(seats: DataFrame, reach: int | None = None) -> DataFrame:
-    """Each seat in the tiles of its block with the blocks up to `reach` away, by default with all of its bucket."""
-    block, steps = lane("doc_id", F.col("blocks")), F.col("blocks") if reach is None else F.lit(reach)
-    return _in_tiles(seats, block, F.greatest(block - steps, F.lit(0)), F.least(block + steps, F.col("blocks") - 1))
-
-
-def _tiles_of_strays(seats: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles for all pairs of a bucket but those within its largest class. The strays get the first blocks."""
-    classed = seats.join(roots, F.col("doc_id") == F.col("node"), "left")
-    classed = classed.select(*seats.columns, F.coalesce("parent", "doc_id").alias("class_id"))
-    stray_blocks = F.ceil(F.col("blocks") * (F.sum("count") - F.max("count")) / F.sum("count")).cast("int")
-    largest = (
-        classed.groupBy(*_BUCKET, "blocks", "class_id")
-        .count()
-        .groupBy(*_BUCKET, "blocks")
-        .agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), stray_blocks.alias("stray_blocks"))
-        .where("stray_blocks > 0")
-    )
-    is_stray, strays, blocks = F.col("class_id") != F.col("largest"), F.col("stray_blocks"), F.col("blocks")
-    block = F.when(is_stray, lane("doc_id", strays)).otherwise(strays + lane("doc_id", blocks))
-    last_other = F.when(is_stray, strays + blocks).otherwise(strays) - 1
-    return _in_tiles(classed.join(materialize(largest.drop("blocks"), "largest"), _BUCKET), block, F.lit(0), last_other)
-
-
-def _in_tiles(seats: DataFrame, block: Column, first_other: Column, last_other: Column) -> DataFrame:
-    return (
-        seats.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(first_other, last_other)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "doc_id")
-    )
+def _counted_links(docs: DataFrame, seats: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of a `node`, a `parent` that it is connected to, and `n_links`, which add up to all links of the node."""
+    crowded = seats.where(IS_CROWDED)
+    if crowded.isEmpty():
+        return _tile_links(docs, block_tiles(seats), sketches, similarity)
+    cliques = _cliques(docs, crowded, sketches, similarity)
+    tiles = block_tiles(seats.where(f"NOT {IS_CROWDED}")).unionByName(stray_tiles(_in_clusters(crowded, cliques)))
+    return _tile_links(docs, tiles, _in_clusters(sketches, cliques), similarity).unionByName(cliques)
+
+
+def _cliques(docs: DataFrame, seats: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Disjoint sets in which all are linked: each `node`, the smallest of its set as `parent`, and its `n_links` there.
+
+    Jaccard distance obeys the triangle inequality, so documents within half the allowed distance of one hub are linked.
+    """
+
+    def close_to_hub(rows: pa.RecordBatch, links: _Links) -> pa.RecordBatch:
+        is_close = links.jaccard >= (1 + similarity.threshold) / 2 + _MARGIN
+        hubs, others = links.left[is_close], links.right[is_close]
+        members = rows.select(["doc_id", "group_size"]).take(np.append(others, np.unique(hubs)))
+        return members.append_column("hub", rows["doc_id"].take(np.append(hubs, np.unique(hubs))))
+
+    schema = "doc_id long, group_size long, hub long"
+    close = _verify(docs, hub_tiles(seats), sketches, similarity, close_to_hub, schema)
+    members = materialize(close.groupBy("doc_id", "group_size").agg(F.min("hub").alias("hub")), "clique-members")
+    totals = members.groupBy("hub").agg(F.min("doc_id").alias("parent"), F.sum("group_size").alias("clique_size"))
+    n_links = (F.col("clique_size") - F.col("group_size")).alias("n_links")
+    cliques = with_group_row(members, totals, "hub", "doc_id")
+    return materialize(cliques.select(F.col("doc_id").alias("node"), "parent", n_links), "cliques")
+
+
+def _in_clusters(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """`rows` with their document's `parent` in `roots` as `cluster`, or else its own id."""
+    rooted = rows.join(roots.select(F.col("node").alias("doc_id"), "parent"), "doc_id", "left")
+    return rooted.withColumn("cluster", F.coalesce("parent", "doc_id")).drop("parent")
 
 
 def _tile_links(docs: DataFrame, tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -213,28 +213,29 @@ def _verify(
     least_matches = similarity.least_matches()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_prune(rows, similarity, least_matches) for rows in whole_groups(batches, _TILE))
+        return (_prune(rows, similarity, least_matches) for rows in whole_groups(batches, TILE))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(small_batches(batches), _TILE):
-            distinct = rows.take(group_edges(rows, [*_TILE, "seat"])[:-1])
+        for rows in whole_groups(small_batches(batches), TILE):
+            distinct = rows.take(group_edges(rows, [*TILE, "seat"])[:-1])
             yield report(distinct, _exact_links(distinct, similarity))
 
-    tiles = spread(tiles.join(sketches.drop("n_words"), "doc_id"), *_TILE)
-    tiles = tiles.sortWithinPartitions(*_TILE, "block", "doc_id")
-    carried = tiles.drop("block", "signature").schema.toDDL()
+    tiles = spread(tiles.join(sketches.drop("n_words"), "doc_id"), *TILE)
+    tiles = tiles.sortWithinPartitions(*TILE, "block", "doc_id")
+    carried = tiles.drop(*_FOR_PRUNING).schema.toDDL()
     survivors = materialize(tiles.mapInArrow(prune, f"{carried}, seat long, partners binary"), "survivors")
     wanted = broadcast_if_few(materialize(survivors.select("doc_id").distinct(), "wanted"))
     texts = identified_texts(docs).join(wanted, "doc_id", "left_semi").join(survivors, "doc_id")
-    return spread(texts, *_TILE).sortWithinPartitions(*_TILE, "seat").mapInArrow(verify, schema)
+    return spread(texts, *TILE).sortWithinPartitions(*TILE, "seat").mapInArrow(verify, schema)
 
 
 def _prune(rows: pa.RecordBatch, similarity: Similarity, least_matches: list[int]) -> pa.RecordBatch:
     """The rows that are in a promising pair, with their `seat` in the tile and a bitmap of their later `partners`."""
-    tile_edges, block_edges = group_edges(rows, _TILE), group_edges(rows, [*_TILE, "block"])
+    tile_edges, block_edges = group_edges(rows, TILE), group_edges(rows, [*TILE, "block"])
     tiles, seats = expand(np.diff(tile_edges))
     values = flat_bytes(rows["signature"])[0].view(VALUE_TYPE).reshape(len(rows), similarity.bands, -1)
     values, bands = np.ascontiguousarray(values.transpose(1, 2, 0)), rows["band"].to_numpy()
+    clusters = rows["cluster"].to_numpy()
 
     # A row is paired with those after it in a tile of one block, and with the next block in a tile of two.
     is_one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
@@ -245,11 +246,12 @@ def _prune(rows: pa.RecordBatch, similarity: Similarity, least_matches: list[int
     bits, is_paired = np.zeros(8 * bitmap_edges[-1], bool), np.zeros(len(rows), bool)
     for start, stop in portions(counts, _PAIRS_AT_ONCE):
         owners, numbers = expand(counts[start:stop])
-        left = start + owners
-        left, right = promising_pairs(values, bands, left, first_partner[left] + numbers, least_matches)
+        left, right = start + owners, first_partner[start + owners] + numbers
+        is_open = clusters[left] != clusters[right]
+        left, right = promising_pairs(values, bands, left[is_open], right[is_open], least_matches)
         bits[8 * bitmap_edges[left] + seats[right]] = is_paired[left] = is_paired[right] = True
     partners = cut_bytes(np.packbits(bits), bitmap_edges, pa.binary())
-    seated = rows.drop_columns(["block", "signature"]).append_column("seat", pa.array(seats))
+    seated = rows.drop_columns(_FOR_PRUNING).append_column("seat", pa.array(seats))
     return seated.append_column("partners", partners).filter(is_paired)
 
 
@@ -258,7 +260,7 @@ def _exact_links(rows: pa.RecordBatch, similarity: Similarity) -> _Links:
     sizes, seats = np.array([len(shingles) for shingles in sets]), rows["seat"].to_numpy()
     bitmaps, bitmap_edges = flat_bytes(rows["partners"])
     found = []
-    for start, stop in pairwise(group_edges(rows, _TILE).tolist()):
+    for start, stop in pairwise(group_edges(rows, TILE).tolist()):
         bits = np.unpackbits(bitmaps[bitmap_edges[start] : bitmap_edges[stop]]).reshape(stop - start, -1)
         left, right = np.nonzero(bits[:, seats[start:stop]])
         common = _overlaps(sets[start:stop], left, right)

@@ -17,7 +17,7 @@ ODD_TEXTS = [None, "", " \t\n", "\n\n", "x", "1234 5678", "é𝄞 漢字 İK\x0
 CLASHING_NAMES = (
     "line lines key position flips edges kept n_lines chunk offset data salt leader_id group_size keep_id digest "
     "payload refers_to draw verdict score rejected rank start end spans removed ids length size share findings "
-    "signature block shard class_id n_links node parent is_query count"
+    "signature block shard class_id n_links node parent is_query count cluster hub"
 ).split()
 
 

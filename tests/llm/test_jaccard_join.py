@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from loadcast.llm import jaccard_join
 from loadcast.llm.groups import connected_components
@@ -74,18 +75,42 @@ def test_classes_alone_lose_no_link_between_distant_blocks(spark):
     assert found == [row[:2] for row in brute_force_classes(texts)]
 
 
-def test_a_crowd_of_near_copies_is_connected_without_meeting_in_all_tiles(spark, monkeypatch):
-    verify, tile_rows, text = jaccard_join._verify, [], " ".join(prose(6, 100))
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The number of rows in each set of tiles that is verified."""
+    verify, counts = jaccard_join._verify, []
 
     def counting(docs, tiles, *rest):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return verify(docs, tiles, *rest)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_connected_without_meeting_in_all_tiles(spark, tile_rows):
+    text = " ".join(prose(6, 100))
     found = class_ids(documents(spark, [(number, f"{text} {number}") for number in range(600)]), block_docs=30)
     assert rows_of(found) == [(number, 0) for number in range(600)] and sum(tile_rows) <= 3 * 600 * Similarity.bands
 
 
+def test_the_links_of_a_close_crowd_are_counted_without_meeting_in_all_tiles(spark, tile_rows):
+    text = " ".join(prose(6, 100))
+    docs = documents(spark, [(number, f"{text} {number % 600}") for number in range(700)])
+    assert rows_of(similarity_classes(docs, block_docs=30)) == [(number, 0, 699) for number in range(700)]
+    assert sum(tile_rows) <= 3 * 600 * Similarity.bands
+
+
+def test_cliques_and_the_texts_around_them_match_brute_force(spark):
+    draw, texts = random.Random(3), {}
+    for number in range(240):
+        words = prose(number % 2, 300)
+        for _ in range(draw.choice([0, 1, 1, 1, 2, 3, 5, 8])):
+            words[draw.randrange(300)] = f"edit{number}"
+        texts[number] = " ".join(words)
+    assert rows_of(similarity_classes(documents(spark, texts.items()), block_docs=10)) == brute_force_classes(texts)
+
+
 def test_pairs_are_exact_and_the_threshold_itself_counts(spark):
     words = prose(3, 104)
     texts = dict(enumerate([*variants(20), *[" ".join(words[:count]) for count in (104, 84, 83)]]))
