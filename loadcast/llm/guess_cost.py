@@ -5,7 +5,7 @@ Costs are decimal logarithms of guesses, so the cost of a segmentation is the su
 
 import re
 from collections.abc import Iterable, Iterator
-from math import comb, inf, log10
+from math import comb, log10
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -53,6 +53,14 @@ class Part(NamedTuple):
     cost: float
 
 
+class _Path(NamedTuple):
+    """The cheapest known segmentation of a prefix: its `last` part, and the path `before` that."""
+
+    cost: float
+    last: Part | None = None
+    before: "_Path | None" = None
+
+
 class Guesser:
     """Knows the common passwords and then `words`, which are in lower case and the most frequent first."""
 
@@ -61,28 +69,32 @@ class Guesser:
         self._prefixes = {word[:end] for word in self._ranks for end in range(1, len(word) + 1)}
 
     def cheapest(self, value: str) -> tuple[float, list[Part]]:
-        """The lowest cost of `value` over all segmentations, and the parts of that one. The empty value costs 0."""
-        per_character = log10(alphabet_size(value))
-        best, last = [-JOINT_COST] + [inf] * len(value), [None] * (len(value) + 1)
+        """The lowest cost of `value` over all segmentations, and the parts of that one. The empty value costs 0.
+
+        Only paths that can still be extended are held, so a very long value needs little more memory than its result.
+        """
+        per_character, paths = log10(alphabet_size(value)), {0: _Path(-JOINT_COST)}
 
-        def offer(part: Part) -> None:
-            if (total := best[part.start] + JOINT_COST + part.cost) < best[part.end]:
-                best[part.end], last[part.end] = total, part
+        def offer(before: _Path, part: Part) -> None:
+            total = before.cost + JOINT_COST + part.cost
+            if part.end not in paths or total < paths[part.end].cost:
+                paths[part.end] = _Path(total, part, before)
 
         # Brute force costs the same for every character, so only its most favourable start so far can win.
-        brute_start = 0
+        brute_start, before_brute = 0, paths[0]
         for start in range(len(value)):
-            if best[start] < best[brute_start] + (start - brute_start) * per_character:
-                brute_start = start
+            here = paths.pop(start)
+            if here.cost < before_brute.cost + (start - brute_start) * per_character:
+                brute_start, before_brute = start, here
             for part in self.patterns_at(value, start):
-                offer(part)
-            offer(Part("brute", brute_start, start + 1, (start + 1 - brute_start) * per_character))
-
-        parts, end = [], len(value)
-        while end:
-            parts.append(last[end])
-            end = last[end].start
-        return max(best[-1], 0.0), parts[::-1]
+                offer(here, part)
+            offer(before_brute, Part("brute", brute_start, start + 1, (start + 1 - brute_start) * per_character))
+
+        parts, path = [], paths[len(value)]
+        while path.last:
+            parts.append(path.last)
+            path = path.before
+        return max(paths[len(value)].cost, 0.0), parts[::-1]
 
     def patterns_at(self, value: str, start: int) -> Iterator[Part]:
         """Every word, date, repeat and walk that begins at `start`."""

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from math import log10
 
 import pytest
@@ -90,6 +91,18 @@ def test_cost_is_the_lowest_of_all_segmentations():
     assert guesser.cheapest("") == (0, [])
 
 
+def test_a_very_long_value_is_rated_whole_in_little_more_memory_than_its_parts():
+    guesser, value = Guesser(), random.Random(1).randbytes(5000).hex() + "iloveyou"
+    tracemalloc.start()
+    try:
+        parts = guesser.cheapest(value)[1]
+        result_bytes, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert "".join(value[part.start : part.end] for part in parts) == value and parts[-1].kind == "common"
+    assert peak_bytes < 2 * result_bytes
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     leak = f'é token = "{"ab12" * 10}" and AKIA{"X7" * 8}.'
     docs = documents(spark, [(None, leak), (1, leak), (1, leak), (2, None), (3, "a clean token")])
