@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -16,15 +18,19 @@ def test_each_stage_removes_what_was_planted_for_it_and_the_rest_is_packed(spark
 
     # The password is made up for the test.
     texts = [None, "", "совсем другой язык " * 30, fresh, fresh, f"{fresh} one more", f"{other} password=Xk29vLq81"]
+    texts.append(" ".join(random.Random(1).choices(words, k=100_000)))
     planted = [(10**6 + number, text, None, None, None) for number, text in enumerate(texts)]
+    planted += [planted[6], (None, fresh, None, None, None)]
     docs, survivors = with_clashing_columns(sample.union(frame(spark, planted, sample.schema))), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, sample_dir)
         assert result.dtypes == docs.dtypes
         result.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         docs, kept = read_documents(spark, f"{tmp_path}/{name}"), sample_texts(f"{tmp_path}/{name}")
-        survivors.append([doc_id - 10**6 for doc_id in sorted(kept) if doc_id >= 10**6])
-    assert survivors == [[3, 4, 5, 6], [4, 5, 6], [4, 6], [4, 6]]
+        numbers = docs.where("doc_id >= 1000000 OR doc_id IS NULL").selectExpr("doc_id - 1000000")
+        survivors.append([number for (number,) in rows_of(numbers)])
+    assert survivors == [[None, 3, 4, 5, 6, 6, 7], [None, 4, 5, 6, 7], [None, 4, 6, 7], [None, 4, 6, 7]]
+    assert kept.pop(None) == fresh
     assert kept[10**6 + 6] == f"{other} password=<SECRET>" and len(kept) > 0.8 * sample.count()
     assert docs.where("n_chars != length(text)").isEmpty()
 
