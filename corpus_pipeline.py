@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns of `documents`. Nulls, repeated rows and ties are treated as each operator in `loadcast.llm` describes.
+columns that they were given, extra ones of any name included. Texts of any length are read whole, nulls in the columns
+that a stage does not read pass through, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +20,49 @@ from loadcast.sources.folders import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that are like none of them or have no letter."""
+    """Learn the languages from the labelled documents, and drop texts that are like none of them or have no letter.
+
+    So null and empty texts go. A row without `lang` is judged but teaches nothing. Repeated rows and rows without an id
+    are judged like any other.
+    """
     ask_for_small_batches(spark)
     return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null equals the empty text. A repeated row stays once, and rows without an id all stay.
+    """
     ask_for_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by a Jaccard index of 0.8 on five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by a Jaccard index of 0.8 on five-word shingles, keep the one with the smallest id.
+
+    Null texts, texts without words and rows without an id are linked to nothing and stay. The copies of a repeated row
+    stay or go together.
+    """
     ask_for_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, but replace its secrets by a mask and count its characters again."""
+    """Keep every document, but replace its secrets by a mask and count its characters again.
+
+    A null text stays null, and so does its count. Repeated rows and rows without an id are masked like any other.
+    """
     ask_for_small_batches(spark)
     return redact_secrets(docs, frequent_words(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of each document: its token `ids`, their checksum, and its place in a sequence of 1,024."""
+    """A row for each piece of each document: its token `ids`, their checksum, and its place in a sequence of 1,024.
+
+    A null or empty text is just the end-of-document id. A repeated row is packed once per copy, and rows without an id
+    are left out. Pieces of equal size take their places in an order fixed by `doc_id` and `start`.
+    """
     ask_for_small_batches(spark)
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
