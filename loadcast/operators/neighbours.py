@@ -1,12 +1,13 @@
 """Exact nearest neighbours in few dimensions, such as on the map, without comparing every pair.
 
-Candidates are sorted into cells around a few pivots, and each cell is packed into blocks of limited size. A seeker
-first searches one block of its own cell, which tells it how far it must look at most. It then searches only the
+The n candidates are sorted into cells around `sqrt(n)` pivots, and each cell is packed into blocks of limited size. A
+seeker first searches one block of its own cell, which tells it how far it must look at most. It then searches only the
 cells that geometry cannot rule out. Each search of a block yields just its best few members.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from loadcast.functions.numeric import euclidean_distance
 from loadcast.sources.folders import materialize
 
-MAX_CELLS = 1024
 BLOCK_ROWS = 512
 
+# So many distances to pivots exist in a task at a time.
+STRIP_DISTANCES = 1 << 20
+
 # Distances that agree to this resolution are ties, which the lower id wins.
 _RESOLUTION = 1e-12
 
@@ -28,25 +31,36 @@ _MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class _Cells:
-    """Per cell: its pivot, the distance to its farthest candidate, and its number of blocks."""
+    """Per cell: its pivot, the distance to its farthest candidate, and its number of blocks.
+
+    Vectors are measured against all pivots in strips of `strip_rows`.
+    """
 
     pivots: np.ndarray
     radii: np.ndarray
     blocks: np.ndarray
+    strip_rows: int
+
+    def nearest(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each vector."""
+        return np.concatenate([_distances(strip, self.pivots).argmin(axis=1) for strip in self._strips(vectors)])
 
     def block_of(self, vectors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The block, within its nearest cell, to which each hash deals its vector."""
-        cell = _distances(vectors, self.pivots).argmin(axis=1)
+        cell = self.nearest(vectors)
         return self._first_blocks()[cell] + hashes % self.blocks[cell]
 
-    def blocks_within(self, vectors: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
+    def blocks_within(self, vectors: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
         """For each vector, the blocks of all cells that may hold a candidate no farther than its `reach`."""
-        to_pivot = _distances(vectors, self.pivots)
-        home = to_pivot.argmin(axis=1)
-        spacing = _distances(self.pivots, self.pivots)[home] + _MARGIN
-        to_border = (to_pivot**2 - to_pivot.min(axis=1, keepdims=True) ** 2) / (2 * spacing)
-        is_near = np.maximum(to_border, to_pivot - self.radii) <= reach[:, None] + _MARGIN
-        return [np.flatnonzero(np.repeat(cells, self.blocks)) for cells in is_near]
+        for strip, limits in zip(self._strips(vectors), self._strips(reach)):
+            to_pivot = _distances(strip, self.pivots)
+            spacing = _distances(self.pivots[to_pivot.argmin(axis=1)], self.pivots) + _MARGIN
+            to_border = (to_pivot**2 - to_pivot.min(axis=1, keepdims=True) ** 2) / (2 * spacing)
+            is_near = np.maximum(to_border, to_pivot - self.radii) <= limits[:, None] + _MARGIN
+            yield from (np.flatnonzero(np.repeat(cells, self.blocks)) for cells in is_near)
+
+    def _strips(self, rows: np.ndarray) -> list[np.ndarray]:
+        return np.split(rows, range(self.strip_rows, len(rows), self.strip_rows))
 
     def _first_blocks(self) -> np.ndarray:
         return np.cumsum(self.blocks) - self.blocks
@@ -66,7 +80,7 @@ def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int) ->
 
     @F.pandas_udf("array<long>")
     def blocks_within(vectors: pd.Series, reach: pd.Series) -> pd.Series:
-        return pd.Series(cells.blocks_within(np.stack(vectors), reach.to_numpy()))
+        return pd.Series(list(cells.blocks_within(np.stack(vectors), reach.to_numpy())))
 
     if not len(cells.pivots):
         seekers = seekers.limit(0)
@@ -96,21 +110,22 @@ def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int) ->
 
 
 def _plan_cells(candidates: DataFrame) -> _Cells:
-    """Choose at most `MAX_CELLS` pivots and measure their cells."""
-    wanted = min(math.isqrt(candidates.count()) + 1, MAX_CELLS)
-    chosen = candidates.orderBy(F.xxhash64("id")).limit(wanted).collect()
-    pivots = np.unique([row.vector for row in chosen], axis=0)
+    """Choose the pivots and measure their cells. For a billion places on the map these take about a megabyte."""
+    chosen = candidates.orderBy(F.xxhash64("id")).limit(math.isqrt(candidates.count()) + 1).toArrow()
+    pivots = np.unique(chosen["vector"].to_pylist(), axis=0)
+    radii, blocks = np.zeros(len(pivots)), np.ones(len(pivots), dtype=np.int64)
+    unmeasured = _Cells(pivots, radii.copy(), blocks.copy(), math.ceil(STRIP_DISTANCES / max(1, len(pivots))))
 
     @F.pandas_udf("cell long, offset double")
     def place(vectors: pd.Series) -> pd.DataFrame:
-        to_pivot = _distances(np.stack(vectors), pivots)
-        return pd.DataFrame({"cell": to_pivot.argmin(axis=1), "offset": to_pivot.min(axis=1)})
+        points = np.stack(vectors)
+        cell = unmeasured.nearest(points)
+        return pd.DataFrame({"cell": cell, "offset": np.linalg.norm(points - pivots[cell], axis=1)})
 
-    radii, blocks = np.zeros(len(pivots)), np.ones(len(pivots), dtype=np.int64)
     placed = candidates.select(place("vector").alias("place")).select("place.*")
     for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
         radii[cell], blocks[cell] = radius, math.ceil(size / BLOCK_ROWS)
-    return _Cells(pivots, radii, blocks)
+    return replace(unmeasured, radii=radii, blocks=blocks)
 
 
 def _closest_members(count: int) -> Column:

@@ -154,6 +154,7 @@ def clustered_vectors(dimensions: int) -> np.ndarray:
 @pytest.mark.parametrize("dimensions", [3, 24])
 def test_nearest_neighbours_are_exact_when_cells_span_several_blocks(spark, monkeypatch, dimensions):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 6)
+    monkeypatch.setattr(neighbours, "STRIP_DISTANCES", 50)
     vectors = clustered_vectors(dimensions)
     distances = np.linalg.norm(vectors[:, None] - vectors[:200], axis=2)
     np.fill_diagonal(distances, np.inf)
