@@ -58,10 +58,15 @@ def text_portions(texts: pa.Array, budget: int = 2 * MEGABYTE) -> Iterator[slice
 
 def small_batches(batches: Iterable[pa.RecordBatch], budget: int = 2 * MEGABYTE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `budget` bytes of `text`."""
+    return_spare_memory()
     yield from (batch[rows] for batch in batches for rows in text_portions(batch["text"], budget))
+    return_spare_memory()
 
-    # The worker lives on for other tasks, and Arrow would keep what this one has used.
+
+def return_spare_memory() -> None:
+    """Give back what Arrow's allocator and the system's have freed. A worker would keep both peaks for later tasks."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def group_edges(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

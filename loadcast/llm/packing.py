@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from loadcast.llm.batches import MEGABYTE, cut_bytes, edges_of, expand, flat_bytes, small_batches, text_portions
+from loadcast.llm.batches import (
+    cut_bytes,
+    edges_of,
+    expand,
+    flat_bytes,
+    return_spare_memory,
+    small_batches,
+    text_portions,
+)
 from loadcast.llm.cutting_stock import Pattern, plan_patterns
 from loadcast.llm.groups import identified_texts, lane
 from loadcast.llm.words import WordMemo, is_white
@@ -39,7 +47,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _WordwiseTokenizer(definition)
-        for batch in small_batches(batches, 4 * MEGABYTE):
+        for batch in small_batches(batches):
             ids, text_edges = tokenizer.ids(batch["text"])
             ids, doc_tokens = np.insert(ids, text_edges[1:], end_id), np.diff(text_edges).astype(np.int64) + 1
             owners, numbers = expand(-(-doc_tokens // capacity))
@@ -53,6 +61,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024,
                     "ids": cut_bytes(ids.astype("<u4").view(np.uint8), ID_BYTES * edges_of(lengths), pa.binary()),
                 }
             )
+        del tokenizer
+        return_spare_memory()
 
     return identified_texts(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 

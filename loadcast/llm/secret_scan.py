@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from loadcast.llm.batches import MEGABYTE, small_batches, text_portions
+from loadcast.llm.batches import small_batches, text_portions
 from loadcast.llm.guess_cost import Guesser
 from loadcast.llm.words import split_words
 from loadcast.sources.folders import materialize
@@ -59,7 +59,7 @@ def frequent_words(docs: DataFrame, size: int = 30_000) -> list[str]:
     """A dictionary for the guesser: the `size` most frequent words of 3 to 20 letters in all texts, ties in order."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 * MEGABYTE):
+        for batch in small_batches(batches):
             words, counts = pc.value_counts(pc.ascii_trim(split_words(batch["text"]).lowered, punctuation)).flatten()
             yield pa.record_batch({"word": words, "uses": counts}).filter(pc.utf8_is_alpha(words))
 

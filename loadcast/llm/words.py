@@ -79,16 +79,22 @@ class WordMemo:
         is_edge = np.append(opens_word, True)
         is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, cut_bytes(data, word_edges, pa.string())]).dictionary_encode()
-        self._words = coded.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        per_word = self._ids.take(coded.indices[known:])
+        coded = cut_bytes(data, word_edges, pa.string()).dictionary_encode()
+        per_word = self._recall(coded.dictionary).take(coded.indices)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[np.searchsorted(word_edges, text_edges)]
 
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct `words`. The memo is looked up among them, so that no hash table grows with it."""
+        places, entries = pc.index_in(self._words, words), np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        if len(unknown := words.filter(entries < 0)):
+            entries[entries < 0] = len(self._words) + np.arange(len(unknown))
+            self._words = pa.concat_arrays([self._words, unknown])
+            self._ids = pa.concat_arrays([self._ids, self._encode(unknown)])
+        return self._ids.take(entries)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
