@@ -1,11 +1,12 @@
 """Removing text that has occurred before: units are normalised, grouped by digest, and only the earliest stays.
 
-The units are lines or paragraphs. These alone would miss a passage that was pasted into the middle of a line, so
-stretches of words that the content itself picks (winnowing, Schleimer et al., 2003) are units too: every copy of a
-long passage picks the same ones.
+The units are lines or paragraphs. These alone would miss a passage that was pasted into the middle of a line, so every
+run of a passage's length is a unit too. To spare a shuffled row per word, each run picks a shorter stretch within it
+as its seed (winnowing, Schleimer et al., 2003), and neighbouring runs with one seed travel as one span. Equal runs pick
+equal seeds, so runs need to be compared one by one only where the spans around a seed differ.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadcast.llm.batches import flat_bytes, small_batches
-from loadcast.llm.groups import identified_texts, lane
-from loadcast.llm.words import MIX_FIRST, Words, span_hashes, split_words
+from loadcast.llm.batches import expand, flat_bytes, small_batches
+from loadcast.llm.groups import broadcast_if_few, identified_texts, lane
+from loadcast.llm.words import MIX_FIRST, MIX_SECOND, Words, span_hashes, split_words
 from loadcast.session import task_count
+from loadcast.sources.folders import materialize
 
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
-_DIGEST = ["digest_high", "digest_low"]
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CLEANED = pa.schema(
@@ -33,8 +34,8 @@ class Units:
     """What is compared. Case and the kind and amount of ASCII white space between words never matter.
 
     `kind` is `line`, or `paragraph` for text between blank lines. One with fewer than `min_bytes` after normalising
-    may well recur by chance and always stays. Every repeat of `passage_words` words is found wherever it lies, by
-    stretches of `stretch_words`; at most the difference of the two stays at either end. None turns stretches off.
+    may well recur by chance and always stays. Every repeat of `passage_words` words or more goes whole, wherever it
+    lies; None turns that off. `stretch_words` is the length of the seeds, which affects the work but not the result.
     """
 
     kind: str = "line"
@@ -50,32 +51,32 @@ class Units:
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """`doc_id`, `start` and `end` of every unit but the earliest of its kind, in code points of the original text.
+    """`doc_id`, `start` and `end` of spans that cover just the units that have occurred before, in code points.
 
     Occurrences are ordered by `rank` (nulls last), then `doc_id`, then position, so a repeat within one document
-    counts too. Repeated rows do not count against each other, and rows without an id take no part.
+    counts too. Repeated rows do not count against each other, and rows without an id take no part. Spans may overlap.
     """
     ranks = [] if rank is None else [rank.alias("rank")]
     texts = identified_texts(docs, *ranks)
     carried = texts.drop("text").schema
+    hashed = f"{carried.toDDL()}, start int, end int, seed long, digest long"
+    order = [F.asc_nulls_last(name) for name in [*reversed(carried.names), "start"]]
 
     def find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_hashed_units(batch, units) for batch in small_batches(batches))
 
-    found = texts.mapInArrow(find_units, f"{carried.toDDL()}, start int, end int, digest_high long, digest_low int")
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_hashed_runs(batch, units.passage_words) for batch in small_batches(batches))
 
-    # Two heats keep a frequent unit out of one task: only the earliest of each salted share enters the final.
-    def is_earliest(heat: Column) -> Column:
-        order = [F.asc_nulls_last(name) for name in [*reversed(carried.names), "start"]]
-        return F.rank().over(Window.partitionBy(*_DIGEST, heat).orderBy(*order)) == 1
+    found = texts.mapInArrow(find_units, hashed)
+    if units.passage_words is None:
+        return _later_copies(found, order)
 
-    share = lane("doc_id", task_count(docs.sparkSession))
-    return (
-        found.withColumn("won_heat", is_earliest(share))
-        .withColumn("won_final", is_earliest(F.when(~F.col("won_heat"), share)))
-        .where(~(F.col("won_heat") & F.col("won_final")))
-        .select("doc_id", "start", "end")
-    )
+    matched = materialize(_matched_spans(found, order), "matched-spans")
+    unsettled = _spans_by_document(matched.where(~F.col("is_copy")))
+    revisited = texts.join(broadcast_if_few(unsettled.select("doc_id")), "doc_id", "left_semi")
+    runs = revisited.join(unsettled.hint("merge"), "doc_id").mapInArrow(find_runs, hashed)
+    return matched.where("is_copy").drop("is_copy").union(_later_copies(runs, order))
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -84,8 +85,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     `removed` lists the cuts by their original offsets, end exclusive. Units that overlap, or have only white space
     between them, make one cut. A null text becomes empty.
     """
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    repeats = repeated_units(docs, units, rank).groupBy("doc_id").agg(spans)
+    repeats = _spans_by_document(repeated_units(docs, units, rank))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -94,29 +94,91 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     return identified_texts(docs).join(repeats, "doc_id", "left").mapInArrow(cut, from_arrow_schema(_CLEANED))
 
 
+def _spans_by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+def _later_copies(found: DataFrame, order: list[Column]) -> DataFrame:
+    """Where the spans lie that equal an earlier one."""
+
+    # Two heats keep a frequent unit out of one task: only the earliest of each salted share enters the final.
+    def is_earliest(heat: Column) -> Column:
+        return F.rank().over(Window.partitionBy("seed", "digest", heat).orderBy(*order)) == 1
+
+    share = lane("doc_id", task_count(found.sparkSession))
+    return (
+        found.withColumn("won_heat", is_earliest(share))
+        .withColumn("won_final", is_earliest(F.when(~F.col("won_heat"), share)))
+        .where(~(F.col("won_heat") & F.col("won_final")))
+        .select("doc_id", "start", "end")
+    )
+
+
+def _matched_spans(found: DataFrame, order: list[Column]) -> DataFrame:
+    """The spans that matter: one `is_copy` of an earlier span, or else it shares its seed with a different span.
+
+    The first occurrence of a run never lies in a copy, so the runs of the other spans can be settled among themselves.
+    Seeds meet in the same two heats as in `_later_copies`.
+    """
+    won, is_copy, is_mixed = F.col("won_heat"), F.col("is_copy"), F.col("is_mixed")
+    ordered = Window.partitionBy("seed", "share").orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leads = F.rank().over(ordered) == 1
+    copies = ~leads & (F.col("digest") == F.first("digest").over(whole))
+    differ = F.min("digest").over(whole) != F.max("digest").over(whole)
+    return (
+        found.withColumn("share", lane("doc_id", task_count(found.sparkSession)))
+        .withColumns({"won_heat": leads, "is_copy": copies, "is_mixed": differ})
+        .withColumn("share", F.when(~won, F.col("share")))
+        .withColumns({"is_copy": is_copy | copies, "is_mixed": F.max(is_mixed).over(whole) | differ})
+        .where(is_copy | is_mixed)
+        .select("doc_id", "start", "end", "is_copy")
+    )
+
+
 def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    data, text_edges = flat_bytes(batch["text"])
+    """The lines or paragraphs, each of which is its own seed, and the spans around the picked stretches."""
     words = split_words(batch["text"])
     hashes = words.hashes()
-    firsts, stops = _whole_units(data, words, units)
+    firsts, stops = _whole_units(flat_bytes(batch["text"])[0], words, units)
+    kinds = [(firsts, stops, span_hashes(hashes, firsts, stops, MIX_FIRST))]
     if units.passage_words is not None:
-        picked = _stretch_starts(hashes, words.edges, units)
-        firsts, stops = np.concatenate([firsts, picked]), np.concatenate([stops, picked + units.stretch_words])
-    owners = np.searchsorted(words.edges, firsts, side="right") - 1
-    continuation_bytes = np.flatnonzero((data & 0xC0) == 0x80)
+        kinds.append(_seeded_spans(hashes, words.edges, units))
+    return _span_rows(batch, words, hashes, *map(np.concatenate, zip(*kinds)))
 
-    def code_points(positions: np.ndarray) -> np.ndarray:
-        return positions - np.searchsorted(continuation_bytes, positions)
 
-    origins = code_points(text_edges)[owners]
+def _hashed_runs(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Every run of `width` words within the `spans` of each text."""
+    words = split_words(batch["text"])
+    hashes, code_points = words.hashes(), _code_points(batch["text"])
+    owners, spans = expand(batch["spans"].value_lengths().to_numpy())[0], batch["spans"].flatten()
+    origins, word_starts = code_points(flat_bytes(batch["text"])[1])[owners], code_points(words.byte_starts)
+    lows, highs = (np.searchsorted(word_starts, origins + spans.field(end).to_numpy()) for end in ("start", "end"))
+    within, steps = expand(np.maximum(np.minimum(highs, words.edges[owners + 1]) - lows - width + 1, 0))
+    firsts = lows[within] + steps
+    seeds = span_hashes(hashes, firsts, firsts + width, MIX_FIRST)
+    return _span_rows(batch.drop_columns("spans"), words, hashes, firsts, firsts + width, seeds)
+
+
+def _span_rows(
+    batch: pa.RecordBatch, words: Words, hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray, seeds: np.ndarray
+) -> pa.RecordBatch:
+    owners, code_points = np.searchsorted(words.edges, firsts, side="right") - 1, _code_points(batch["text"])
+    origins = code_points(flat_bytes(batch["text"])[1])[owners]
     columns = {name: batch[name].take(owners) for name in batch.schema.names if name != "text"}
     columns["start"] = (code_points(words.byte_starts[firsts]) - origins).astype(np.int32)
     columns["end"] = (code_points(words.byte_ends[stops - 1]) - origins).astype(np.int32)
-    columns["digest_high"] = span_hashes(hashes, firsts, stops).astype(np.int64)
-    columns["digest_low"] = span_hashes(hashes, firsts, stops, MIX_FIRST).astype(np.int32)
+    columns["seed"] = seeds.astype(np.int64)
+    columns["digest"] = span_hashes(hashes, firsts, stops).astype(np.int64)
     return pa.record_batch(columns)
 
 
+def _code_points(texts: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
+    """Turns byte positions into code point positions, both counted through all texts."""
+    continuation_bytes = np.flatnonzero((flat_bytes(texts)[0] & 0xC0) == 0x80)
+    return lambda positions: positions - np.searchsorted(continuation_bytes, positions)
+
+
 def _whole_units(data: np.ndarray, words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
     """The word ranges of the lines or paragraphs that are long enough."""
     line_numbers = np.searchsorted(np.flatnonzero(data == ord("\n")), words.byte_starts)
@@ -126,12 +188,12 @@ def _whole_units(data: np.ndarray, words: Words, units: Units) -> tuple[np.ndarr
     return edges[:-1][is_long], edges[1:][is_long]
 
 
-def _stretch_starts(hashes: np.ndarray, text_edges: np.ndarray, units: Units) -> np.ndarray:
-    """The first word of the stretch with the smallest hash, for every run of `passage_words` within one text."""
+def _seeded_spans(hashes: np.ndarray, text_edges: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
+    """The word ranges and seeds of the spans. Each run of `passage_words` picks its stretch with the smallest hash."""
     text_ends = np.repeat(text_edges[1:], np.diff(text_edges))
     passages = np.flatnonzero(np.arange(len(hashes)) + units.passage_words <= text_ends)
     if not len(passages):
-        return passages
+        return passages, passages, hashes[:0]
     starts = np.arange(len(hashes) - units.stretch_words + 1)
 
     # With the position in the low bits, a running minimum also tells where it was found.
@@ -140,7 +202,9 @@ def _stretch_starts(hashes: np.ndarray, text_edges: np.ndarray, units: Units) ->
     for shift in range(1, units.passage_words - units.stretch_words + 1):
         np.minimum(smallest, tagged[shift : shift + len(smallest)], out=smallest)
     picked = (smallest[passages] & 0xFFFFFFFF).astype(np.int64)
-    return picked[np.diff(picked, prepend=-1) != 0]
+    opens, closes = np.diff(picked, prepend=-1) != 0, np.diff(picked, append=-1) != 0
+    seeds = span_hashes(hashes, picked[opens], picked[opens] + units.stretch_words, MIX_SECOND)
+    return passages[opens], passages[closes] + units.passage_words, seeds
 
 
 def _cut_out(doc_id: int, text: str, spans: list[dict] | None) -> dict:

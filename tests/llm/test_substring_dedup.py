@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -52,9 +53,7 @@ def test_only_repeated_text_goes_and_offsets_are_the_original_ones(spark, sample
 
     in_lines = set().union(*[words_within(*line) for line in repeated_lines(texts, Units.min_bytes)])
     in_passages = words_in_repeats(texts, Units.passage_words)
-    assert in_lines <= removed <= in_lines | words_in_repeats(texts, Units.stretch_words)
-    assert {doc_id for doc_id, _ in in_passages} <= {doc_id for doc_id, _ in removed}
-    assert len(in_passages & removed) > 0.9 * len(in_passages)
+    assert removed == in_lines | in_passages
 
 
 def test_a_passage_inside_lines_stays_only_in_the_earliest_of_many_documents(spark):
@@ -64,7 +63,24 @@ def test_a_passage_inside_lines_stays_only_in_the_earliest_of_many_documents(spa
     assert found[0] == (0, texts[0])
     for doc_id, text in found[1:]:
         gone = set(texts[doc_id].split()) - set(text.split())
-        assert len(gone & set(passage)) >= 30 and gone <= set(passage)
+        assert gone == set(passage)
+
+
+@pytest.mark.parametrize(("width", "stretch"), [(50, 32), (12, 3), (12, 12)])
+def test_overlapping_excerpts_and_periodic_text_match_brute_force(spark, width, stretch):
+    draw, source, texts = random.Random(width), prose(0, 3000), {}
+    for doc_id in range(120):
+        excerpts = [source[(first := draw.randrange(3000)) : first + draw.randint(5, 90)] for _ in range(2)]
+        periodic = source[: draw.randint(1, 4)] * draw.randint(0, 30)
+        texts[doc_id] = " ".join(excerpts[0] + prose(1 + doc_id, 2) + excerpts[1] + periodic)
+    found = remove_repeats(documents(spark, texts.items()), Units(passage_words=width, stretch_words=stretch))
+    removed = {
+        (doc_id, word.start())
+        for doc_id, cuts in rows_of(found, "doc_id", "removed")
+        for start, end in cuts
+        for word in re.compile(r"\S+").finditer(texts[doc_id], start, end)
+    }
+    assert removed == words_in_repeats(texts, width)
 
 
 def test_paragraphs_ignore_case_and_wrapping_and_follow_the_rank(spark):
