@@ -1,12 +1,18 @@
-"""Approximate nearest neighbours in many dimensions, at a fixed number of comparisons per point.
+"""Approximate nearest neighbours in many dimensions, to an accuracy that is measured on the points themselves.
 
 Each of several tables sorts the points by a locality-sensitive code: the interleaved bits of randomly rotated and
 shifted coordinates. Points with a common prefix share a bucket, and longer prefixes split a crowded bucket further,
 so blocks of consecutive points are neighbourhoods at any density. A point is compared, exactly, with its own block and
 the two beside it.
+
+How many tables that takes depends on the number of points and on how they lie. So some points are also compared with
+all others, and the tables are doubled until the result for these probes is good enough, or until comparing all pairs
+takes no more comparisons.
 """
 
-from collections.abc import Iterator
+import logging
+import math
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,60 +21,148 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.operators.per_region import to_numpy
-from loadcast.session import task_count
+from loadcast.session import spread, task_count
+from loadcast.sources.folders import materialize
 
 TABLES = 16
 BLOCK_ROWS = 128
 
+# At least `CLOSE_SHARE` of the neighbours must have a cosine within `TOLERANCE` of the last true neighbour's.
+CLOSE_SHARE = 0.95
+TOLERANCE = 0.001
+PROBES = 2000
+
+# The share among the probes must exceed `CLOSE_SHARE` by so many standard errors.
+_SAFETY = 3
+
+_TILE_ROWS = 1024
 _CODE_BITS = 10
 
 # Blocks do not reach across partitions, so a partition should hold many.
 _MIN_PARTITION_ROWS = 64 * BLOCK_ROWS
 
+_log = logging.getLogger(__name__)
+
 
 def likely_neighbours(points: DataFrame, count: int, tables: int = TABLES) -> DataFrame:
     """For each `id`, the `count` others with the highest cosine that were found: `neighbour`, `cosine` and `rank`.
 
-    `points` is a stored table with a unique `id` and a unit-length `vector`. More `tables` miss fewer neighbours.
+    `points` is a stored table with a unique `id` and a unit-length `vector`. The search starts with `tables` and adds
+    more until `CLOSE_SHARE` holds. With no more points than the tables would compare each with, it is exact.
     """
+    points, size = points.select("id", "vector"), points.count()
+    best, floors, searched = None, None, 0
+    while 3 * BLOCK_ROWS * tables < size:
+        matches = _hashed_matches(points, size, count, range(searched, tables))
+        if best is None:
+            floors = materialize(_probe_floors(points, count), "probe-floors")
+        else:
+            matches = matches.union(best.drop("rank"))
+        best = materialize(_ranked(matches, count), "likely-neighbours")
+        share, error = _close_share(best, floors)
+        _log.info("%d points, %d tables: %.4f of the probes' neighbours are close enough", size, tables, share)
+        if share - _SAFETY * error >= CLOSE_SHARE:
+            return best
+        searched, tables = tables, 2 * tables
+    return _ranked(_exact_matches(points, size, count), count)
+
+
+def _match_schema(points: DataFrame) -> str:
     id_type = points.schema["id"].dataType.simpleString()
+    return f"id {id_type}, neighbour {id_type}, cosine double"
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour")
+    return (
+        matches.repartition("id")
+        .groupBy("id", "neighbour")
+        .agg(F.max("cosine").alias("cosine"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= count)
+    )
+
+
+def _probe_floors(points: DataFrame, count: int) -> DataFrame:
+    """For the `PROBES` ids with the lowest hash: the neighbours `wanted`, and the `floor` of a close one's cosine."""
+    probes = materialize(points.orderBy(F.xxhash64("id"), "id").limit(PROBES), "probes").toArrow()
+    ids, vectors = probes["id"].combine_chunks(), to_numpy(probes["vector"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more than `count`, as a probe also meets itself.
+        highest = np.full((len(ids), count + 1), -np.inf)
+        for tile in _blocks(batches, _TILE_ROWS):
+            cosines = np.hstack([highest, vectors @ to_numpy(tile["vector"]).T])
+            highest = np.partition(cosines, len(tile))[:, len(tile) :]
+        rows, columns = np.nonzero(np.isfinite(highest))
+        yield pa.record_batch({"id": ids.take(rows), "cosine": highest[rows, columns]})
+
+    return (
+        points.mapInArrow(scan, f"{points.select('id').schema.toDDL()}, cosine double")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"))))
+        .where(F.col("rank").between(2, count + 1))
+        .groupBy("id")
+        .agg(F.count("*").alias("wanted"), (F.min("cosine") - TOLERANCE).alias("floor"))
+    )
+
+
+def _close_share(best: DataFrame, floors: DataFrame) -> tuple[float, float]:
+    """The share of the probes' neighbours that are close enough, and its standard error. A missing one is not close."""
+    close = F.count_if(F.col("cosine") >= F.col("floor")) / F.max("wanted")
+    found = best.join(F.broadcast(floors), "id", "left_semi")
+    shares = floors.join(found, "id", "left").groupBy("id").agg(close.alias("share"))
+    return tuple(shares.agg(F.avg("share"), F.stddev_pop("share") / F.sqrt(F.count("*"))).first())
+
+
+def _exact_matches(points: DataFrame, size: int, count: int) -> DataFrame:
+    """The points are dealt into tiles, and every two tiles meet once."""
+    tiles = max(1, math.ceil(size / _TILE_ROWS))
+
+    def search(pair: pa.Table) -> pa.Table:
+        rows = pa.concat_batches(pair.to_batches())
+        return pa.Table.from_batches([_best_matches(block, rows, count) for block in _blocks([rows], _TILE_ROWS)])
+
+    own = F.pmod(F.xxhash64("id"), F.lit(tiles))
+    copies = points.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    pairs = copies.select("id", "vector", (F.least(own, "other") * tiles + F.greatest(own, "other")).alias("pair"))
+    return spread(pairs, "pair").groupBy("pair").applyInArrow(search, _match_schema(points))
+
+
+def _hashed_matches(points: DataFrame, size: int, count: int, tables: range) -> DataFrame:
+    """The best matches of each point in each of the `tables`."""
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = to_numpy(batch["vector"])
-            yield from (batch.append_column("code", _codes(vectors, table)) for table in range(tables))
+            yield from (batch.append_column("code", _codes(vectors, table)) for table in tables)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[start : start + BLOCK_ROWS] for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
         before, current = [], []
-        for after in chain(([block] for block in blocks), [[]]):
+        for after in chain(([block] for block in _blocks(batches, BLOCK_ROWS)), [[]]):
             if current:
                 yield _best_matches(current[0], pa.concat_batches(before + current + after), count)
             before, current = current, after
 
-    partitions = min(task_count(points.sparkSession), tables * points.count() // _MIN_PARTITION_ROWS + 2)
-    best_first = Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour")
+    partitions = min(task_count(points.sparkSession), len(tables) * size // _MIN_PARTITION_ROWS + 2)
     return (
-        points.select("id", "vector")
-        .mapInArrow(add_codes, f"id {id_type}, vector array<double>, code binary")
+        points.mapInArrow(add_codes, f"{points.schema.toDDL()}, code binary")
         .repartitionByRange(partitions, "code", "id")
         .sortWithinPartitions("code", "id")
-        .mapInArrow(search, f"id {id_type}, neighbour {id_type}, cosine double")
-        .repartition("id")
-        .groupBy("id", "neighbour")
-        .agg(F.max("cosine").alias("cosine"))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= count)
+        .mapInArrow(search, _match_schema(points))
     )
 
 
+def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
+
+
 def _codes(vectors: np.ndarray, table: int) -> pa.Array:
     """The table's number, followed by the highest bit of every coordinate, then the next bit of each, and so on."""
     random, dimensions = np.random.default_rng(table), vectors.shape[1]
     rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions))).Q
     cells = ((vectors @ rotation + random.uniform(1, 3, dimensions)) * 2 ** (_CODE_BITS - 2)).astype(np.uint16)
     bits = np.hstack([(cells >> shift) & 1 for shift in reversed(range(_CODE_BITS))])
-    return pa.array([table.to_bytes(2) + code.tobytes() for code in np.packbits(bits, axis=1)])
+    return pa.array([table.to_bytes(4) + code.tobytes() for code in np.packbits(bits, axis=1)])
 
 
 def _best_matches(block: pa.RecordBatch, around: pa.RecordBatch, count: int) -> pa.RecordBatch:

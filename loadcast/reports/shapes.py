@@ -20,7 +20,8 @@ _MIN_PROFILE_RANGE_MW = 1e-6
 def most_similar(demand: DataFrame, count: int = 3) -> DataFrame:
     """For each region, the `count` others whose mean day correlates best with its own.
 
-    Correlations are exact. Among very many regions, the search may now and then miss a slightly better one.
+    Correlations are exact. Among very many regions, the search may miss a better one; it goes on until, measured on
+    a sample of regions, 95 percent of the rows are within 0.001 of the region's true `count`-th highest correlation.
     """
     centred = F.transform("hourly", lambda load: load - F.col("mean"))
     profiles = materialize(

@@ -180,6 +180,27 @@ def test_hashed_search_stays_accurate_on_a_fixed_number_of_comparisons(spark, si
     assert (checked.cosine >= third_best[checked.id - size] - 0.001).mean() >= 0.95
 
 
+@pytest.mark.parametrize("dimensions", [12, 24])
+def test_hashed_search_goes_on_until_scattered_points_are_served_too(spark, dimensions):
+    size = 30_000
+    vectors = np.random.default_rng(size).normal(size=(size, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = to_pandas(likely_neighbours(points(spark, vectors), 3))
+    assert len(found[found.id != found.neighbour].drop_duplicates(["id", "neighbour"])) == len(found) == 3 * size
+
+    third_best = np.partition(vectors[:1000] @ vectors.T, -4)[:, -4]
+    checked = found[found.id < 1000]
+    assert (checked.cosine >= third_best[checked.id] - 0.001).mean() >= 0.95
+
+
+def test_hashed_search_is_exact_where_that_takes_no_more_comparisons(spark):
+    vectors = np.random.default_rng(1).normal(size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = to_pandas(likely_neighbours(points(spark, vectors), 3)).sort_values(["id", "rank"])
+    np.testing.assert_allclose(found.cosine, np.sort(vectors @ vectors.T)[:, -2:-5:-1].ravel())
+    assert [rows_of(likely_neighbours(points(spark, vectors[:size]), 3)) for size in (0, 1)] == [[], []]
+
+
 def test_hashed_search_is_exact_within_one_block(spark):
     vectors = clustered_vectors(24)[: hashed_search.BLOCK_ROWS]
     found = to_pandas(likely_neighbours(points(spark, vectors), 3)).sort_values(["id", "rank"])
