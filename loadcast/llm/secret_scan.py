@@ -2,8 +2,8 @@
 
 Three kinds are known by their form: `assign` is a value of 6 or more characters assigned to a name like "token",
 `access` is a cloud access key id, and `hex` is 24 or more hexadecimal digits. Beyond those, any value of 6 or more
-characters that stands where a credential would is segmented by `guess_cost`. If it is just an ordinary word, a mask
-or a variable, it is left alone; otherwise it is a `weak` or a `strong` password.
+characters that stands where a credential would is segmented by `guess_cost`. A mask or a variable is left alone, and so
+is an ordinary word in a sentence such as "a password is required"; anything else is a `weak` or a `strong` password.
 """
 
 import re
@@ -35,7 +35,8 @@ KINDS = (*FORM_KINDS, "weak", "strong")
 # Where credentials stand: after a name and a sign or "is", after a command-line option, and in a URL.
 _NAME = r"(?:pass(?:word|wd|phrase|code)|secret|token|api[_-]?key|credentials?|(?<![a-z])(?:pwd|pass|pin))"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
-_CONTEXT = re.compile(rf"""(?ai)(?:{_NAME}["']?(?: *[:=] *| is:? )|--{_NAME} +){_VALUE}|://[^\s/:@]+:([^\s/@]+)@""")
+_LINK = r"(?: *[:=] *| is: |(?P<prose> is ))"
+_CONTEXT = re.compile(rf"""(?ai)(?:{_NAME}["']?{_LINK}|--{_NAME} +){_VALUE}|://[^\s/:@]+:([^\s/@]+)@""")
 _PLACEHOLDER = re.compile(r"\$\{.*\}|\$[A-Z_]+|\{\{.*\}\}|<.*>|\[.*\]|[*xX#._-]+")
 _MIN_PASSWORD = 6
 
@@ -56,11 +57,15 @@ class _Finding(NamedTuple):
 
 
 def frequent_words(docs: DataFrame, size: int = 30_000) -> list[str]:
-    """A dictionary for the guesser: the `size` most frequent words of 3 to 20 letters in all texts, ties in order."""
+    """A dictionary for the guesser: the `size` most frequent words of 3 to 20 letters in all texts, ties in order.
+
+    Values that stand where a credential would are not counted, so no number of copies makes a password a word.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, counts = pc.value_counts(pc.ascii_trim(split_words(batch["text"]).lowered, punctuation)).flatten()
+            lowered = split_words(_without_credentials(batch["text"])).lowered
+            words, counts = pc.value_counts(pc.ascii_trim(lowered, punctuation)).flatten()
             yield pa.record_batch({"word": words, "uses": counts}).filter(pc.utf8_is_alpha(words))
 
     words = docs.select("text").mapInArrow(tally, "word string, uses long").where(F.length("word").between(3, 20))
@@ -96,6 +101,21 @@ def redact_secrets(docs: DataFrame, words: Sequence[str] = (), mask: str = "<SEC
     return docs.withColumn("text", F.coalesce(_scan("text", words, redact, pa.string()), "text"))
 
 
+def _without_credentials(texts: pa.Array) -> pa.Array:
+    """The texts with a digit, which is part of no word, in place of each value that could be a password."""
+
+    def blank(match: re.Match) -> str:
+        start, end = match.span(match.lastindex)
+        if end - start < _MIN_PASSWORD:
+            return match[0]
+        return f"{match.string[match.start() : start]}0{match.string[end : match.end()]}"
+
+    is_suspect = pc.match_substring_regex(texts, _HINT).fill_null(False)
+    suspects = texts.filter(is_suspect).to_pylist()
+    blanked = [re.sub(_FORMS["assign"][0], blank, _CONTEXT.sub(blank, text)) for text in suspects]
+    return pc.replace_with_mask(texts, is_suspect, pa.array(blanked, texts.type))
+
+
 def _scan(text: str, words: Sequence[str], answer: Callable[[str, list], object], kind: pa.DataType) -> Column:
     """`answer` to a text and its findings, or null if it has none."""
 
@@ -127,6 +147,13 @@ def _findings(text: str, guesser: Guesser) -> list[_Finding]:
         if span in known or len(value) < _MIN_PASSWORD or _PLACEHOLDER.fullmatch(value):
             continue
         cost, parts = guesser.cheapest(value)
-        if not (value.isalpha() and [part.kind for part in parts] == ["word"]):
+        if not (_reads_as_prose(match) and [part.kind for part in parts] == ["word"]):
             found.append(_Finding("strong" if cost >= STRONG_COST else "weak", *span, cost))
     return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
+
+
+def _reads_as_prose(match: re.Match) -> bool:
+    """Whether the value follows "is" without a sign or quotes, and has only letters, cased as words usually are."""
+    value = match[match.lastindex]
+    is_usual = value in (value.lower(), value.capitalize(), value.upper())
+    return match.end("prose") == match.start(match.lastindex) and value.isalpha() and is_usual

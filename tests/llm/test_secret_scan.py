@@ -63,6 +63,28 @@ def test_context_values_are_rated_and_ordinary_ones_left_alone(spark):
         assert [(finding.kind, text[finding.start : finding.end]) for finding in findings] == expected
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_password_of_letters_is_masked_however_often_it_occurs(spark, copies):
+    # The passwords are made up for the test.
+    cases = {
+        "pwd: XkqzvBwmTr": "pwd: <SECRET>",
+        "the password is jqvxwmzrtk.": "the password is <SECRET>.",
+        "a password is required, as required by law": "a password is required, as required by law",
+    }
+    docs = documents(spark, enumerate([*cases] * copies))
+    words = frequent_words(docs)
+    assert not {"xkqzvbwmtr", "jqvxwmzrtk"} & set(words)
+    assert rows_of(redact_secrets(docs, words), "doc_id", "text") == list(enumerate([*cases.values()] * copies))
+
+
+def test_a_dictionary_word_is_weak_unless_it_reads_as_prose(spark):
+    # The passwords are made up for the test.
+    leaks = ["pwd: meadow", "--password meadow", "db://me:meadow@host", "pin is: meadow", "pin is 'meadow'"]
+    texts = [*leaks, "pin is meaDow", "pin is meadow"]
+    found = rows_of(find_secrets(documents(spark, enumerate(texts)), ["meadow"]))
+    assert [[finding.kind for finding in findings] for _, findings in found] == [["weak"]] * 6 + [[]]
+
+
 @pytest.mark.parametrize(
     ("value", "kinds"),
     [
