@@ -34,12 +34,13 @@ class Units:
     """What is compared. Case and the kind and amount of ASCII white space between words never matter.
 
     `kind` is `line`, or `paragraph` for text between blank lines. One with fewer than `min_bytes` after normalising
-    may well recur by chance and always stays. Every repeat of `passage_words` words or more goes whole, wherever it
-    lies; None turns that off. `stretch_words` is the length of the seeds, which affects the work but not the result.
+    is a few words that may well recur by chance, and is no unit. Every repeat of `passage_words` words or more goes
+    whole, wherever it lies, and a shorter text counts as one passage; None turns passages off. `stretch_words` is the
+    length of the seeds, which affects the work but not the result.
     """
 
     kind: str = "line"
-    min_bytes: int = 200
+    min_bytes: int = 20
     passage_words: int | None = 50
     stretch_words: int = 32
 
@@ -137,13 +138,13 @@ def _matched_spans(found: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def _hashed_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    """The lines or paragraphs, each of which is its own seed, and the spans around the picked stretches."""
+    """Lines or paragraphs and short texts, each of which is its own seed, and the spans around picked stretches."""
     words = split_words(batch["text"])
     hashes = words.hashes()
     firsts, stops = _whole_units(flat_bytes(batch["text"])[0], words, units)
     kinds = [(firsts, stops, span_hashes(hashes, firsts, stops, MIX_FIRST))]
     if units.passage_words is not None:
-        kinds.append(_seeded_spans(hashes, words.edges, units))
+        kinds += [_short_texts(hashes, words.edges, units), _seeded_spans(hashes, words.edges, units)]
     return _span_rows(batch, words, hashes, *map(np.concatenate, zip(*kinds)))
 
 
@@ -188,6 +189,14 @@ def _whole_units(data: np.ndarray, words: Words, units: Units) -> tuple[np.ndarr
     return edges[:-1][is_long], edges[1:][is_long]
 
 
+def _short_texts(hashes: np.ndarray, text_edges: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
+    """The word ranges and seeds of the texts below `passage_words`. Each kind of seed has a hash base of its own."""
+    sizes = np.diff(text_edges)
+    is_short = (sizes > 0) & (sizes < units.passage_words)
+    firsts, stops = text_edges[:-1][is_short], text_edges[1:][is_short]
+    return firsts, stops, span_hashes(hashes, firsts, stops)
+
+
 def _seeded_spans(hashes: np.ndarray, text_edges: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
     """The word ranges and seeds of the spans. Each run of `passage_words` picks its stretch with the smallest hash."""
     text_ends = np.repeat(text_edges[1:], np.diff(text_edges))

@@ -33,9 +33,10 @@ def repeated_lines(texts: dict[int, str], min_bytes: int) -> list[tuple[int, int
     return repeated
 
 
-def test_lines_match_brute_force(spark, sample_dir):
-    found = repeated_units(read_documents(spark, sample_dir), Units(min_bytes=30, passage_words=None))
-    assert rows_of(found) == repeated_lines(sample_texts(sample_dir), 30)
+@pytest.mark.parametrize("min_bytes", [30, Units.min_bytes])
+def test_lines_match_brute_force(spark, sample_dir, min_bytes):
+    found = repeated_units(read_documents(spark, sample_dir), Units(min_bytes=min_bytes, passage_words=None))
+    assert rows_of(found) == repeated_lines(sample_texts(sample_dir), min_bytes)
 
 
 def test_only_repeated_text_goes_and_offsets_are_the_original_ones(spark, sample_dir):
@@ -53,7 +54,10 @@ def test_only_repeated_text_goes_and_offsets_are_the_original_ones(spark, sample
 
     in_lines = set().union(*[words_within(*line) for line in repeated_lines(texts, Units.min_bytes)])
     in_passages = words_in_repeats(texts, Units.passage_words)
-    assert removed == in_lines | in_passages
+    earliest = {}
+    copies = [n for n, text in sorted(texts.items()) if earliest.setdefault(tuple(text.lower().split()), n) != n]
+    in_copies = set().union(*[words_within(doc_id, 0, len(texts[doc_id])) for doc_id in copies])
+    assert removed == in_lines | in_passages | in_copies
 
 
 def test_a_passage_inside_lines_stays_only_in_the_earliest_of_many_documents(spark):
@@ -83,6 +87,12 @@ def test_overlapping_excerpts_and_periodic_text_match_brute_force(spark, width,
     assert removed == words_in_repeats(texts, width)
 
 
+def test_short_repeated_lines_and_copies_of_short_documents_go(spark):
+    texts = ["Hello\nthere", "hello\nTHERE", "Hello\nAll rights reserved.", "there\nAll rights reserved."]
+    found = rows_of(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert found == list(enumerate([texts[0], "", texts[2], "there\n"]))
+
+
 def test_paragraphs_ignore_case_and_wrapping_and_follow_the_rank(spark):
     rows = [(1, "𝄞 own\n\nSame  words\nhere\n \nend", None), (2, "SAME words here", 9), (3, "same\twords here", 5)]
     docs = documents(spark, rows, ", age int")
