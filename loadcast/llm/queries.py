@@ -12,7 +12,7 @@ from loadcast.llm.jaccard_join import similarity_classes
 from loadcast.llm.language_id import fit_languages, identify_languages
 from loadcast.llm.line_dedup import drop_common_lines
 from loadcast.llm.packing import cut_into_pieces, place_pieces
-from loadcast.llm.secret_scan import FORM_KINDS, find_secrets, frequent_words
+from loadcast.llm.secret_scan import FORM_KINDS, KINDS, find_secrets, frequent_words
 from loadcast.llm.sentence_pieces import encode_documents, load_piece_model
 from loadcast.llm.substring_dedup import remove_repeats
 from loadcast.llm.top_k import is_finite, top_k_search
@@ -98,14 +98,22 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those known by form, all spans, and the easiest one's cost."""
+    """Each document's secrets: counts and a digest of those known by form, all spans, and the easiest one's cost.
+
+    The span of a form is its whole match, so that of an assignment includes the name.
+    """
     docs = read_documents(spark, data_dir)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(finding: Column) -> Column:
+        kind, start = finding["kind"], finding["match_start"]
+        text = F.concat_ws(":", kind, start, finding["end"])
+        return F.struct(start.alias("start"), F.array_position(F.lit([*KINDS]), kind).alias("rank"), text.alias("text"))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["text"], ",")
 
     return find_secrets(docs, frequent_words(docs)).select(
         "doc_id",

@@ -28,7 +28,7 @@ def assert_forms_match_a_plain_scan(spark, data_dir: str) -> None:
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in FORMS.items()
             for match in pattern.finditer(texts[row.doc_id] or "")
             if len(match[group]) >= least
@@ -50,6 +50,14 @@ def test_awkward_texts(spark, tmp_path):
     assert_forms_match_a_plain_scan(spark, write_documents(tmp_path, texts))
 
 
+def test_the_span_of_an_assignment_begins_with_its_name(spark, tmp_path):
+    # The keys are made up for the test. In the second text the last hexadecimal digit also begins the name.
+    texts = [f'𝄞 Token = "{"ab12" * 6}"', f"{'0' * 23}apikey=abcdef"]
+    spans = ["assign:2:35,hex:11:35", "hex:0:24,assign:23:36"]
+    found = rows_of(secret_scan(spark, write_documents(tmp_path, texts)), "spans", "base_sha256")
+    assert found == [(listed, hashlib.sha256(listed.encode()).hexdigest()) for listed in spans]
+
+
 def test_context_values_are_rated_and_ordinary_ones_left_alone(spark):
     cases = {
         "my password is Summer2024!": [("weak", "Summer2024!")],
