@@ -1,19 +1,42 @@
-"""One forest for all regions, fitted across the cluster by MLlib."""
+"""One forest for all regions, grown across the cluster.
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+The training rows are stored once, with a byte for each predictor's bin. Each level of the trees is then a scan of that
+table and a sum by node, predictor and bin. Executors hold a batch of rows and those sums, however many regions there
+are; MLlib's forest would keep every row on them as a handful of objects.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.models.forest import ForestSettings
+from loadcast.functions.numeric import keyed_uniform
+from loadcast.functions.timegrid import SLOT
+from loadcast.models.forest import BINS, Forest, ForestSettings, error_removed
 from loadcast.operators.alignment import CycleInputs, whole_region
 from loadcast.operators.features import complete_rows, feature_engineering, select_predictors, train_score_split
-from loadcast.schemas import LAG_COLUMNS
-from loadcast.session import cached
+from loadcast.operators.per_region import to_numpy
+from loadcast.schemas import LAG_COLUMNS, PREDICTORS
 from loadcast.sources.folders import materialize
 
 POOLED_SETTINGS = ForestSettings(trees=8, max_depth=8, min_leaf_rows=20)
 
+# Only the bin edges come from a sample, of this size. The trees learn from all rows.
+_EDGE_ROWS = 10_000
+_MIN_EDGE_SHARE = 0.001
+
+# Multiples of this step add up exactly, so the forest does not depend on how the rows are split between tasks.
+_LABEL_STEP = 2.0**-20
+
+# How often a bootstrap sample holds a row, by a random byte: the quantiles of a Poisson distribution with mean 1.
+_COPIES = np.cumsum([1 / math.e / math.factorial(n) for n in range(8)]).searchsorted((np.arange(256) + 0.5) / 256)
+
+# This bounds the sums of a scan at about 20 MB. A level with more nodes takes several scans.
+_NODES_PER_SCAN = 4096
+
 
 def pooled_forecast(inputs: CycleInputs, settings: ForestSettings = POOLED_SETTINGS) -> DataFrame:
     """Forecast every region with one shared forest.
@@ -28,21 +51,112 @@ def pooled_forecast(inputs: CycleInputs, settings: ForestSettings = POOLED_SETTI
         .withColumns({name: F.col(name) / F.col("scale_mw") for name in ("label_mw", *LAG_COLUMNS)})
     )
     matrix = select_predictors(scaled, "region", "utc_ts", "scale_mw", "label_mw")
-    learner = RandomForestRegressor(
-        featuresCol="predictors",
-        labelCol="label_mw",
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.predictor_share)),
-        seed=settings.seed,
+    is_horizon = inputs.window.is_horizon()
+    binned = matrix.select(
+        *[F.when(is_horizon, F.col(name)).alias(name) for name in ("region", "utc_ts", "scale_mw")],
+        (F.rint(F.col("label_mw") / _LABEL_STEP) * _LABEL_STEP).alias("label"),
+        F.hash(F.lit(settings.seed), "region", "utc_ts").alias("draw"),
+        _bins(_bin_edges(matrix.where(~is_horizon), inputs, settings.seed)).alias("bins"),
     )
-    with cached(matrix):
-        rows = matrix.withColumn("predictors", array_to_vector("predictors"))
-        training, horizon = rows.where(~inputs.window.is_horizon()), rows.where(inputs.window.is_horizon())
-        if horizon.isEmpty():
-            scored = horizon.withColumn("prediction", F.lit(None))
-        else:
-            scored = learner.fit(training).transform(horizon)
-        load_pred = (F.col("prediction") * F.col("scale_mw")).alias("load_pred")
-        return materialize(scored.select("region", "utc_ts", "scale_mw", load_pred), "pooled-forecast")
+    rows = materialize(binned, "pooled-rows")
+    forest = _grow(rows.where(F.col("label").isNotNull()).select("label", "draw", "bins"), settings)
+
+    @F.arrow_udf("double")
+    def predict(bins: pa.Array) -> pa.Array:
+        return pa.array(forest.votes(_as_matrix(bins)).mean(axis=0))
+
+    load_pred = (predict("bins") * F.col("scale_mw")).alias("load_pred")
+    return rows.where(is_horizon).select("region", "utc_ts", "scale_mw", load_pred)
+
+
+def _bin_edges(training: DataFrame, inputs: CycleInputs, seed: int) -> np.ndarray:
+    """For each predictor, the quantiles that cut a sample of the training rows into bins of equal size."""
+    slots = inputs.regions.count() * ((inputs.window.end - inputs.window.start) // SLOT)
+    drawn = training.select("predictors", keyed_uniform(seed, "region", "utc_ts").alias("draw"))
+    candidates = drawn.where(F.col("draw") < max(2 * _EDGE_ROWS / max(slots, 1), _MIN_EDGE_SHARE))
+    sample = materialize(candidates.orderBy("draw").limit(_EDGE_ROWS), "pooled-sample").toArrow()
+    if not len(sample):
+        return np.empty((len(PREDICTORS), 0))
+    return np.quantile(to_numpy(sample["predictors"]), np.arange(1, BINS) / BINS, axis=0).T
+
+
+def _bins(edges: np.ndarray) -> Column:
+    """A row's `predictors` as one byte each."""
+
+    @F.arrow_udf("binary")
+    def to_bins(predictors: pa.Array) -> pa.Array:
+        bins = np.array([cuts.searchsorted(column) for cuts, column in zip(edges, to_numpy(predictors).T)], np.uint8)
+        buffers = [None, pa.py_buffer(bins.T.tobytes())]
+        return pa.Array.from_buffers(pa.binary(len(edges)), len(predictors), buffers).cast(pa.binary())
+
+    return to_bins("predictors")
+
+
+def _as_matrix(bins: pa.Array) -> np.ndarray:
+    width = len(PREDICTORS)
+    fixed = bins.cast(pa.binary(width))
+    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
+
+
+def _grow(training: DataFrame, settings: ForestSettings) -> Forest:
+    """A forest whose inputs are bins. A node that finds no split sends all rows left, as in a regional forest."""
+    width, shape = len(PREDICTORS), (settings.trees, 2**settings.max_depth)
+    tried_count = max(1, round(width * settings.predictor_share))
+    forest = Forest(
+        predictor=np.zeros(shape, np.uint8),
+        cut=np.full(shape, BINS - 1, np.uint8),
+        value=np.zeros((settings.trees, 2 * shape[1])),
+        centre=np.array(0.0),
+        edges=np.tile(np.arange(BINS, dtype=np.uint8), (width, 1)),
+        gain=np.zeros(width),
+        limits=np.array([-np.inf, np.inf]),
+    )
+    random = np.random.default_rng(settings.seed)
+    mixers = random.integers(2**32, size=settings.trees, dtype=np.uint32) | 1
+    filled = [(tree, 1) for tree in range(settings.trees)]
+    for level in range(settings.max_depth):
+        parents, filled = filled, []
+        for first in range(0, len(parents), _NODES_PER_SCAN):
+            nodes = parents[first : first + _NODES_PER_SCAN]
+            tried = random.random((len(nodes), width)).argsort(axis=1)[:, :tried_count]
+            histograms = _histograms(training, forest, level, np.array(nodes), tried, mixers)
+            for (tree, node), predictors, sizes, totals in zip(nodes, tried, *histograms):
+                offers = error_removed(sizes, totals, settings)
+                best, cut = divmod(offers.argmax(), BINS) if offers.max() > _LABEL_STEP**2 else (0, BINS - 1)
+                forest.predictor[tree, node], forest.cut[tree, node] = predictors[best], cut
+                for child, side in ((2 * node, slice(cut + 1)), (2 * node + 1, slice(cut + 1, BINS))):
+                    if size := sizes[best, side].sum():
+                        forest.value[tree, child] = totals[best, side].sum() / size
+                        filled.append((tree, child))
+    return forest
+
+
+def _histograms(
+    training: DataFrame, forest: Forest, level: int, nodes: np.ndarray, tried: np.ndarray, mixers: np.ndarray
+) -> np.ndarray:
+    """The number of rows and their summed label, for each (tree, node) of `nodes`, predictor `tried` there, and bin."""
+    places = np.full(forest.predictor.shape, -1)
+    places[nodes[:, 0], nodes[:, 1]] = np.arange(len(nodes))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Complex numbers add up the rows and their labels in one step.
+        sums, choices = np.zeros(tried.size * BINS, complex), np.ascontiguousarray(tried.T)
+        for batch in batches:
+            bins, label, draw = _as_matrix(batch["bins"]), batch["label"].to_numpy(), batch["draw"].to_numpy()
+            for place_of, reached, mixer in zip(places, forest.nodes(bins, level), mixers):
+                copies, place = _COPIES.take(draw.view(np.uint32) * mixer >> 24), place_of.take(reached)
+                rows = np.flatnonzero((copies > 0) & (place >= 0))
+                place, row_start, added = place[rows], rows * bins.shape[1], copies[rows] * (1 + 1j * label[rows])
+                first_cell = place * (len(choices) * BINS)
+                for number, choice in enumerate(choices):
+                    np.add.at(sums[number * BINS :], first_cell + bins.take(choice.take(place) + row_start), added)
+        cells = np.flatnonzero(sums.real)
+        yield pa.record_batch({"cell": cells, "size": sums.real[cells], "total": sums.imag[cells]})
+
+    by_task = training.mapInArrow(tally, "cell long, size double, total double")
+    cells, *sums = map(to_numpy, by_task.groupBy("cell").sum("size", "total").toArrow().columns)
+    histograms = np.zeros((2, tried.size * BINS))
+    histograms[:, cells] = sums
+    if not np.isfinite(histograms).all():
+        raise ValueError("A training load is not finite")
+    return histograms.reshape(2, *tried.shape, BINS)

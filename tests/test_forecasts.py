@@ -9,11 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadcast.functions.timegrid import DAY, HOUR, SLOT, moments
+from loadcast.models.forest import ForestSettings
+from loadcast.models.pooled import pooled_forecast
 from loadcast.plans import cycles, forecasts, streams
 from loadcast.plans.catalog import sql_definition
+from loadcast.plans.inputs import current_inputs
 from loadcast.schemas import CALENDAR_COLUMNS, LAG_COLUMNS, PREDICTORS
 from loadcast.sources.tables import TABLE_SCHEMAS
-from tests.helpers import defined_rows, run_sql, to_pandas
+from tests.helpers import defined_rows, rows_of, run_sql, session_settings, to_pandas, write_tables
+from tests.seasonal_data import demand_rows, temperature_rows
 
 KEY = ["region", "utc_ts"]
 
@@ -179,6 +183,17 @@ def test_pooled_forest(spark, sample_dir, truth):
     np.testing.assert_allclose(predicted.scale_mw, scales[predicted.region])
 
 
+def test_the_pooled_forest_keeps_no_rows_on_the_executors_and_ignores_partitioning(spark, tmp_path, monkeypatch):
+    demand = demand_rows({"a": 100, "b": 5000})
+    tables = {"demand_real": demand, "demand_history": demand, "temperature_real": temperature_rows("ab")}
+    inputs, settings = current_inputs(spark, write_tables(tmp_path, tables)), ForestSettings(trees=2, max_depth=3)
+    monkeypatch.setattr(type(inputs.demand), "persist", lambda *_: pytest.fail("Rows were cached"))
+    predicted = rows_of(pooled_forecast(inputs, settings))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "53"}):
+        assert rows_of(pooled_forecast(inputs, settings)) == predicted
+    assert len(predicted) == 48
+
+
 def test_temperature_scenarios(spark, sample_dir, truth):
     scenarios = to_pandas(forecasts.temperature_scenario_forecast(spark, sample_dir))
     announced = scenarios[scenarios.shift_degrees == 0]
