@@ -149,3 +149,13 @@ def test_groups_are_replaced_as_a_whole(spark, tmp_path):
     grouped.compact()
     write(grouped, ("b", 6), ("b", 7))
     assert content(grouped) == [("", 4), ("a", 5), ("b", 6), ("b", 7)]
+
+
+def test_merging_late_writes_makes_no_file_per_day(spark, store):
+    table = store.live[DEMAND]
+    table.load(frame(spark, demand_rows({"a": 1}), DEMAND.schema))
+    for load in (8, 9):
+        table.upsert(frame(spark, [(TICK - days * DAY, "a", load) for days in range(28)], DEMAND.schema))
+    table.tidy(Retention(max_change_sets=0, grace=0))
+    assert 1 <= len(list(Path(table.path).glob("*merged*/**/*.parquet"))) <= 8
+    assert rows_of(table.read_between(TICK - DAY, TICK - DAY), "load_mw") == [(9,)]
