@@ -120,13 +120,13 @@ def _grow(training: DataFrame, settings: ForestSettings) -> Forest:
             nodes = parents[first : first + _NODES_PER_SCAN]
             tried = random.random((len(nodes), width)).argsort(axis=1)[:, :tried_count]
             histograms = _histograms(training, forest, level, np.array(nodes), tried, mixers)
-            for (tree, node), predictors, sizes, totals in zip(nodes, tried, *histograms):
-                offers = error_removed(sizes, totals, settings)
+            for (tree, node), predictors, sums in zip(nodes, tried, histograms):
+                offers = error_removed(sums, settings)
                 best, cut = divmod(offers.argmax(), BINS) if offers.max() > _LABEL_STEP**2 else (0, BINS - 1)
                 forest.predictor[tree, node], forest.cut[tree, node] = predictors[best], cut
                 for child, side in ((2 * node, slice(cut + 1)), (2 * node + 1, slice(cut + 1, BINS))):
-                    if size := sizes[best, side].sum():
-                        forest.value[tree, child] = totals[best, side].sum() / size
+                    if total := sums[best, side].sum():
+                        forest.value[tree, child] = total.imag / total.real
                         filled.append((tree, child))
     return forest
 
@@ -134,7 +134,7 @@ def _grow(training: DataFrame, settings: ForestSettings) -> Forest:
 def _histograms(
     training: DataFrame, forest: Forest, level: int, nodes: np.ndarray, tried: np.ndarray, mixers: np.ndarray
 ) -> np.ndarray:
-    """The number of rows and their summed label, for each (tree, node) of `nodes`, predictor `tried` there, and bin."""
+    """The sums that `error_removed` takes, for each (tree, node) of `nodes` and each predictor `tried` there."""
     places = np.full(forest.predictor.shape, -1)
     places[nodes[:, 0], nodes[:, 1]] = np.arange(len(nodes))
 
@@ -154,9 +154,9 @@ def _histograms(
         yield pa.record_batch({"cell": cells, "size": sums.real[cells], "total": sums.imag[cells]})
 
     by_task = training.mapInArrow(tally, "cell long, size double, total double")
-    cells, *sums = map(to_numpy, by_task.groupBy("cell").sum("size", "total").toArrow().columns)
-    histograms = np.zeros((2, tried.size * BINS))
-    histograms[:, cells] = sums
+    cells, sizes, totals = map(to_numpy, by_task.groupBy("cell").sum("size", "total").toArrow().columns)
+    histograms = np.zeros(tried.size * BINS, complex)
+    histograms[cells] = sizes + 1j * totals
     if not np.isfinite(histograms).all():
         raise ValueError("A training load is not finite")
-    return histograms.reshape(2, *tried.shape, BINS)
+    return histograms.reshape(*tried.shape, BINS)

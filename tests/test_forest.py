@@ -1,5 +1,6 @@
 """The forest that a task fits."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -17,6 +18,21 @@ def noisy_curve(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return inputs, 10 * np.sin(inputs[:, 0]) + 5 * (inputs[:, 1] > 0) + draw.normal(0, 0.1, rows)
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_fit_needs_no_copy_of_its_rows_for_each_tried_predictor():
+    inputs = np.random.default_rng(0).random((20_000, 27))
+    settings = replace(SETTINGS, trees=2, max_depth=3, predictor_share=1)
+    assert peak_bytes(lambda: grow_forest(inputs, inputs[:, 0], settings)) < 2.5 * inputs.nbytes
+
+
 def test_two_flags_give_the_four_group_values():
     flags = np.random.default_rng(0).integers(0, 2, (400, 2)).astype(float)
     forest = grow_forest(flags, 1000 + flags @ [200, -150], replace(SETTINGS, max_depth=2, predictor_share=1))
