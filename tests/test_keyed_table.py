@@ -159,3 +159,16 @@ def test_merging_late_writes_makes_no_file_per_day(spark, store):
     table.tidy(Retention(max_change_sets=0, grace=0))
     assert 1 <= len(list(Path(table.path).glob("*merged*/**/*.parquet"))) <= 8
     assert rows_of(table.read_between(TICK - DAY, TICK - DAY), "load_mw") == [(9,)]
+
+
+def test_groups_that_were_all_replaced_are_freed_without_copying_the_new_ones(spark, tmp_path):
+    grouped, retention = GroupedTable(spark, str(tmp_path), SCHEMA, ["key"]), Retention(max_change_sets=0, grace=0)
+    grouped.load(frame(spark, [("a", 0, None)], SCHEMA))
+    for value in (1, 2):
+        written = grouped.upsert(frame(spark, [("a", value, None), ("b", value, None)], SCHEMA)).inputFiles()
+        for _ in range(2):
+            grouped.tidy(retention)
+            assert set(grouped.read().inputFiles()) == set(written) and grouped.stored_rows() == 2
+    write(grouped, ("a", 3))
+    grouped.tidy(retention)
+    assert content(grouped) == [("a", 3), ("b", 2)] and grouped.stored_rows() == 2
