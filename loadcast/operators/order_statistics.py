@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.operators.skew import has_hot_group, in_ranges, salted_join
+from loadcast.operators.skew import has_hot_group, in_ranges, partition_count, salted_join
 from loadcast.sources.folders import materialize
 
 # A band spans about 1.6 percent of its values' magnitude. The shift makes the logarithm of every double positive.
@@ -33,11 +33,15 @@ def values_at(rows: DataFrame, keys: Sequence[str], value: Column, positions: Ca
     `at_or_below` counts the values that do not exceed each picked one.
     """
     values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
+    partitions, frequency = partition_count(rows), F.count("*").alias("frequency")
+
+    # Most values differ, so they are dealt out before they are counted: a task would otherwise hold its file split.
     if has_hot_group(values, *keys, _band(F.col("value"))):
-        banded = in_ranges(counts, [*keys, "value"], "band")
+        counts = values.repartition(partitions).groupBy(*keys, "value").agg(frequency)
+        banded = in_ranges(counts, [*keys, "value"], "band", partitions).repartition(partitions, *keys, "band")
     else:
-        banded = counts.withColumn("band", _band(F.col("value")))
+        dealt = values.withColumn("band", _band(F.col("value"))).repartition(partitions, *keys, "band")
+        banded = dealt.groupBy(*keys, "band", "value").agg(frequency)
 
     by_band = Window.partitionBy(*keys).orderBy("band")
     all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
