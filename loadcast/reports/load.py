@@ -20,6 +20,7 @@ from loadcast.operators.lookups import with_region_details
 from loadcast.operators.order_statistics import percent_positions, values_at
 from loadcast.operators.sequences import with_next_within
 from loadcast.operators.series import measured_loads, slot_loads
+from loadcast.operators.skew import deal_groups, partition_count
 
 # A KLL sketch of this size misplaces a percentile by about 0.15 percent of the rows at most.
 _SKETCH_SIZE = 2000
@@ -27,7 +28,9 @@ _SKETCH_SIZE = 2000
 
 def resample(demand: DataFrame) -> DataFrame:
     """Readings of any rate summarised per region and quarter hour, so that off-grid telemetry counts."""
-    slots = demand.groupBy("region", period_number("utc_ts").alias("slot")).agg(
+    slotted = demand.withColumn("slot", period_number("utc_ts"))
+    readings = deal_groups(slotted, partition_count(demand), "region", "slot")
+    slots = readings.groupBy("region", "slot").agg(
         F.min("utc_ts").alias("first_ts"),
         F.count("*").alias("row_count"),
         F.count("load_mw").alias("value_count"),

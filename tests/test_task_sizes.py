@@ -8,7 +8,7 @@ from loadcast.operators import skew
 from loadcast.reports import load
 from loadcast.schemas import DEMAND
 from loadcast.session import task_count
-from tests.helpers import frame
+from tests.helpers import frame, rows_of
 from tests.seasonal_data import demand_rows
 
 
@@ -29,3 +29,14 @@ def assert_dealt_before_grouping(report, capsys) -> None:
 
 def test_duration_curve(demand, capsys):
     assert_dealt_before_grouping(load.duration_curve(demand), capsys)
+
+
+def test_resampling(demand, capsys):
+    assert_dealt_before_grouping(load.resample(demand), capsys)
+
+
+def test_a_burst_is_dealt_over_several_tasks(demand, monkeypatch):
+    expected = rows_of(load.resample(demand))
+    monkeypatch.setattr(skew, "has_hot_group", lambda *_: True)
+    assert skew.deal_groups(demand, 4, "region").selectExpr("spark_partition_id()").distinct().count() == 4
+    assert rows_of(load.resample(demand)) == expected
