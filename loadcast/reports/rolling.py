@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import HOURS_PER_DAY, SLOTS_PER_HOUR, is_on_grid, period_number_up, period_start
+from loadcast.operators.skew import deal_groups, partition_count
 
 _TOTALS = {"size": F.sum, "offsets": F.sum, "squares": F.sum, "lowest": F.min, "highest": F.max}
 
@@ -19,10 +20,13 @@ def trailing_day(demand: DataFrame) -> DataFrame:
     quarters = range(SLOTS_PER_HOUR)
     in_order = Window.partitionBy("region").orderBy("hour")
     whole_region = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slotted = demand.withColumns({"slot": period_number_up("utc_ts"), "on_grid": is_on_grid("utc_ts")})
+    partitions = partition_count(demand)
     hours = (
-        demand.withColumns({"slot": period_number_up("utc_ts"), "on_grid": is_on_grid("utc_ts")})
-        .groupBy("region", F.floor(F.col("slot") / SLOTS_PER_HOUR).alias("hour"))
+        deal_groups(slotted.withColumn("hour", F.floor(F.col("slot") / SLOTS_PER_HOUR)), partitions, "region", "hour")
+        .groupBy("region", "hour")
         .agg(F.avg("load_mw").alias("mean"), F.array(*map(_summarise_quarter, quarters)).alias("own"))
+        .repartition(partitions, "region")
         .withColumn("centre", F.percentile_approx("mean", 0.5, 100).over(whole_region))
     )
 

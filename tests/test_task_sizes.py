@@ -5,7 +5,7 @@ import re
 import pytest
 
 from loadcast.operators import skew
-from loadcast.reports import load
+from loadcast.reports import load, rolling
 from loadcast.schemas import DEMAND
 from loadcast.session import task_count
 from tests.helpers import frame, rows_of
@@ -40,3 +40,7 @@ def test_a_burst_is_dealt_over_several_tasks(demand, monkeypatch):
     monkeypatch.setattr(skew, "has_hot_group", lambda *_: True)
     assert skew.deal_groups(demand, 4, "region").selectExpr("spark_partition_id()").distinct().count() == 4
     assert rows_of(load.resample(demand)) == expected
+
+
+def test_trailing_day(demand, capsys):
+    assert_dealt_before_grouping(rolling.trailing_day(demand), capsys)
