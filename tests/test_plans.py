@@ -36,6 +36,11 @@ def test_nothing_is_shuffled_or_sorted_twice_between_alignment_and_training(spar
     assert "Exchange" not in after_alignment and after_alignment.count("Sort ") == 1
 
 
+def test_alignment_holds_a_group_for_each_hour_and_not_for_each_slot(spark, sample_dir, capsys):
+    plan = physical_plan(feature_engineering(current_inputs(spark, sample_dir)), capsys)
+    assert set(re.findall(r"Aggregate\(keys=\[region#\d+, (\w+)#", plan)) == {"hour"}
+
+
 def test_the_window_reaches_both_scans(spark, sample_dir, capsys):
     plan = physical_plan(feature_engineering(current_inputs(spark, sample_dir)), capsys, "formatted")
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(utc_ts.*LessThanOrEqual\(utc_ts", plan)) == 2
