@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import DAY, time_literal
 from loadcast.models.forest import ForestSettings, grow_forest
-from loadcast.models.regional import Sample, fit_each_region
+from loadcast.models.regional import Sample, fit_on_window
 from loadcast.operators.alignment import CycleInputs
-from loadcast.operators.features import feature_engineering
 from loadcast.operators.per_region import Columns
 from loadcast.operators.series import actual_loads
 from loadcast.schemas import BOOLEAN, INT, LONG, PREDICTORS, REAL, TEXT, TIME, optional
@@ -35,7 +34,7 @@ def backtest(
     def from_origin(origin: datetime) -> DataFrame:
         window = forecast_window(origin)
         fields = optional(TIME, "utc_ts") + optional(REAL, "load_pred", "baseline_mw")
-        forecasts = fit_each_region(feature_engineering(replace(inputs, window=window)), window.end, forecast, fields)
+        forecasts = fit_on_window(replace(inputs, window=window), window.end, forecast, fields)
         return forecasts.withColumn("origin_ts", time_literal(window.end))
 
     return (
@@ -73,7 +72,7 @@ def search_depth(
     )
     best_first = Window.partitionBy("region").orderBy("valid_mae_mw", "max_depth")
     return (
-        fit_each_region(feature_engineering(inputs), cutoff, validate, fields)
+        fit_on_window(inputs, cutoff, validate, fields)
         .join(actual_loads(inputs.demand, cutoff, window.end), ["region", "utc_ts"])
         .groupBy("region", "max_depth", "fit_rows")
         .agg(
@@ -98,5 +97,5 @@ def importances(inputs: CycleInputs, settings: ForestSettings = ForestSettings()
 
     fields = optional(TEXT, "predictor") + optional(BOOLEAN, "is_constant") + optional(REAL, "importance")
     by_importance = Window.partitionBy("region").orderBy(F.desc("importance"), "predictor")
-    shares = fit_each_region(feature_engineering(inputs), inputs.window.end, weigh, fields)
+    shares = fit_on_window(inputs, inputs.window.end, weigh, fields)
     return shares.withColumn("importance_rank", F.row_number().over(by_importance))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.timegrid import DAY, SLOT, time_literal
 from loadcast.models.forest import ForestSettings, grow_forest
-from loadcast.models.regional import Sample, fit_each_region
+from loadcast.models.regional import Sample, fit_each_region, fit_on_window
 from loadcast.operators.alignment import CycleInputs
-from loadcast.operators.features import derive_features, feature_engineering, gap_free_series
+from loadcast.operators.features import derive_features, gap_free_series
 from loadcast.operators.per_region import Columns
 from loadcast.schemas import INT, LAG_COLUMNS, LAGS, PREDICTORS, REAL, TIME, optional
 
@@ -39,7 +39,7 @@ def temperature_scenarios(
         }
 
     fields = _SLOT_FIELD + optional(INT, "shift_degrees") + optional(REAL, "temperature", "load_pred", "change_mw")
-    return fit_each_region(feature_engineering(inputs), inputs.window.end, forecast, fields)
+    return fit_on_window(inputs, inputs.window.end, forecast, fields)
 
 
 def day_ahead(inputs: CycleInputs, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -91,4 +91,4 @@ def load_quantiles(
         return {"utc_ts": horizon.times, **dict(zip(names, np.transpose(estimates)))}
 
     fields = _SLOT_FIELD + optional(REAL, *names)
-    return fit_each_region(feature_engineering(inputs), inputs.window.end, forecast, fields)
+    return fit_on_window(inputs, inputs.window.end, forecast, fields)

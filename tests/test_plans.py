@@ -7,7 +7,7 @@ import pytest
 from loadcast.models.forest import ForestSettings
 from loadcast.models.regional import train_forests
 from loadcast.operators.features import feature_engineering
-from loadcast.plans import load, loading, monitoring, quality, weather
+from loadcast.plans import forecasts, load, loading, monitoring, quality, weather
 from loadcast.plans.catalog import named_queries
 from loadcast.plans.inputs import current_inputs
 from loadcast.schemas import DEMAND
@@ -41,6 +41,11 @@ def test_alignment_holds_a_group_for_each_hour_and_not_for_each_slot(spark, samp
     assert set(re.findall(r"Aggregate\(keys=\[region#\d+, (\w+)#", plan)) == {"hour"}
 
 
+def test_a_backtest_sends_no_repeated_predictor_to_its_fits(spark, sample_dir, capsys):
+    plan = physical_plan(forecasts.forest_backtest(spark, sample_dir), capsys, "formatted")
+    assert "FlatMapGroupsInArrow" in plan and not re.search(r"lag24|COS\(", plan)
+
+
 def test_the_window_reaches_both_scans(spark, sample_dir, capsys):
     plan = physical_plan(feature_engineering(current_inputs(spark, sample_dir)), capsys, "formatted")
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(utc_ts.*LessThanOrEqual\(utc_ts", plan)) == 2
