@@ -33,6 +33,13 @@ def test_a_fit_needs_no_copy_of_its_rows_for_each_tried_predictor():
     assert peak_bytes(lambda: grow_forest(inputs, inputs[:, 0], settings)) < 2.5 * inputs.nbytes
 
 
+def test_many_rows_go_down_the_trees_in_blocks():
+    inputs = np.random.default_rng(0).random((27, 40_000)).T
+    forest = grow_forest(inputs[:500], inputs[:500, 0], replace(SETTINGS, trees=2, max_depth=4))
+    assert np.array_equal(forest.nodes(inputs)[:, ::99], forest.nodes(inputs[::99]))
+    assert peak_bytes(lambda: forest.nodes(inputs)) < inputs.nbytes / 2
+
+
 def test_two_flags_give_the_four_group_values():
     flags = np.random.default_rng(0).integers(0, 2, (400, 2)).astype(float)
     forest = grow_forest(flags, 1000 + flags @ [200, -150], replace(SETTINGS, max_depth=2, predictor_share=1))
