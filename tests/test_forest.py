@@ -2,11 +2,13 @@
 
 import tracemalloc
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from loadcast.models.forest import Forest, ForestSettings, grow_forest, tree_rows
+from loadcast.models.regional import _split
 
 SETTINGS = ForestSettings()
 
@@ -40,6 +42,34 @@ def test_many_rows_go_down_the_trees_in_blocks():
     assert peak_bytes(lambda: forest.nodes(inputs)) < inputs.nbytes / 2
 
 
+@pytest.mark.parametrize("trees", [3, 4])
+def test_walking_all_trees_at_once_gives_the_median_of_single_walks(trees):
+    inputs, load = noisy_curve(1700, seed=6)
+    forest = grow_forest(inputs, load, replace(SETTINGS, trees=trees, max_depth=5))
+
+    def vote(tree: int, row: np.ndarray) -> float:
+        node = 1
+        for _ in range(5):
+            tested = forest.predictor[tree, node]
+            node = 2 * node + int(row[tested] > forest.edges[tested, forest.cut[tree, node]])
+        return forest.centre + float(forest.value[tree, node])
+
+    expected = np.median([[vote(tree, row) for row in inputs] for tree in range(trees)], axis=0)
+    assert np.array_equal(forest.predict(inputs), expected)
+
+
+def test_unbroken_training_rows_reach_the_fit_without_a_copy():
+    inputs, load = noisy_curve(10, seed=7)
+    inputs[:2, 0] = np.nan
+    columns = {"utc_ts": np.arange("2024-01-01", "2024-01-11", dtype="M8[D]"), "predictors": inputs, "load_mw": load}
+    training, later = _split(columns, datetime(2024, 1, 8))
+    assert np.shares_memory(training.inputs, inputs)
+    assert np.array_equal(training.inputs, inputs[2:8]) and np.array_equal(later.inputs, inputs[8:])
+
+    load[4] = np.nan
+    assert np.array_equal(_split(columns, datetime(2024, 1, 8))[0].inputs, inputs[[2, 3, 5, 6, 7]])
+
+
 def test_two_flags_give_the_four_group_values():
     flags = np.random.default_rng(0).integers(0, 2, (400, 2)).astype(float)
     forest = grow_forest(flags, 1000 + flags @ [200, -150], replace(SETTINGS, max_depth=2, predictor_share=1))

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from loadcast.functions.timegrid import SLOT
 from loadcast.operators import skew
+from loadcast.operators.alignment import gap_fill_join
 from loadcast.reports import load, rolling
-from loadcast.schemas import DEMAND
+from loadcast.schemas import DEMAND, REGIONS, TEMPERATURE
 from loadcast.session import task_count
 from tests.helpers import frame, rows_of
-from tests.seasonal_data import demand_rows
+from tests.seasonal_data import TICK, demand_rows, temperature_rows
 
 
 @pytest.fixture
@@ -42,5 +44,16 @@ def test_a_burst_is_dealt_over_several_tasks(demand, monkeypatch):
     assert rows_of(load.resample(demand)) == expected
 
 
+def test_more_regions_are_aligned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PARTITION_ROWS", 8)
+    first, names = TICK - 7 * SLOT, [str(number) for number in range(task_count(spark) + 3)]
+    regions = frame(spark, [(name,) for name in names], REGIONS)
+    loads = demand_rows(dict.fromkeys(names, 100), first)
+    weather = frame(spark, temperature_rows(names, first), TEMPERATURE.schema)
+    slots = gap_fill_join(regions, first, TICK, frame(spark, loads, DEMAND.schema), weather)
+    assert slots.rdd.getNumPartitions() == len(names)
+    assert rows_of(slots, "utc_ts", "region", "load_mw") == sorted(loads)
+
+
 def test_trailing_day(demand, capsys):
     assert_dealt_before_grouping(rolling.trailing_day(demand), capsys)
