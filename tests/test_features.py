@@ -1,6 +1,7 @@
 """The window, alignment, filling and predictors, against values worked out by hand."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,15 @@ def test_a_slot_needs_both_series(spark):
     assert set(rows_of(grid, "mean_load_mw", "mean_temperature", "fault")) == {(13.5, 65, None)}
 
 
+@pytest.mark.parametrize("start", [datetime(1969, 12, 31, 23, 30), datetime(2024, 3, 10, 2)])
+def test_only_loads_exactly_on_a_slot_are_aligned(spark, start):
+    window, instant = ForecastWindow(start, start + 3 * SLOT, start + 4 * SLOT), datetime.resolution
+    times = [start, start + SLOT - instant, start + SLOT + instant, start + 2 * SLOT]
+    inputs = cycle_inputs(spark, [(time, "a", load) for load, time in enumerate(times)], [(start, "a", 1, 0)], window)
+    grid = rows_of(align_on_grid(inputs, keep_unmatched=True), "utc_ts", "load_mw")
+    assert [load for _, load in grid] == [0, None, 3, None, None]
+
+
 def test_unmatched_values_can_be_kept(spark):
     grid = align_on_grid(gappy_morning(spark, more_temperature=[("01:30", 70)]), keep_unmatched=True)
     _, loads, temperatures, faults = zip(*rows_of(grid, "utc_ts", "load_mw", "temperature", "fault"))

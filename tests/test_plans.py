@@ -41,6 +41,12 @@ def test_alignment_holds_a_group_for_each_hour_and_not_for_each_slot(spark, samp
     assert set(re.findall(r"Aggregate\(keys=\[region#\d+, (\w+)#", plan)) == {"hour"}
 
 
+def test_alignment_subtracts_no_times_to_find_the_loads_on_the_grid(spark, sample_dir, capsys):
+    plan = physical_plan(feature_engineering(current_inputs(spark, sample_dir)), capsys, "formatted")
+    filters = re.findall(r"Condition : .*utc_ts.*", plan)
+    assert filters and not any(re.search(r"utc_ts#\d+ - ", condition) for condition in filters)
+
+
 def test_a_backtest_sends_no_repeated_predictor_to_its_fits(spark, sample_dir, capsys):
     plan = physical_plan(forecasts.forest_backtest(spark, sample_dir), capsys, "formatted")
     assert "FlatMapGroupsInArrow" in plan and not re.search(r"lag24|COS\(", plan)
